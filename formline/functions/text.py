@@ -15,7 +15,8 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 WORD = f"{WORD_CHAR}+"
 _WORD_WITH_COLONS = r"[\p{L}\p{N}_:]+"
 
-_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+# A sign, digits and a fraction, with spaces around them and commas anywhere.
+_NUMBER = r"\A[ ,]*+[+-]?,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?[ ,]*+\z"
 _YEAR = "(?!0000)[0-9]{4}"
 
 
@@ -43,38 +44,37 @@ def is_blank(value: ColumnOrName) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)) == 0
 
 
-def _bare_number(text: ColumnOrName) -> Column:
-    return F.trim(F.replace(text, F.lit(",")))
+def _without_commas(text: ColumnOrName) -> Column:
+    return F.replace(text, F.lit(","))
 
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text, without commas and outer spaces, is a plain decimal of any size."""
-    return _bare_number(text).rlike(_NUMBER)
+    return as_column(text).rlike(_NUMBER)
 
 
-def _to_whole(text: ColumnOrName, kind: str, safe_digits: int) -> Column:
-    # Nearly all cells are bare digits, which need no clean-up and cannot overflow.
-    return F.when(is_digits(text, 1, safe_digits), as_column(text).try_cast(kind)).when(
-        is_number(text), F.substring_index(_bare_number(text), ".", 1).try_cast(kind)
+def _to_whole(text: ColumnOrName, kind: str) -> Column:
+    # Nearly all cells are bare digits, which need no clean-up.
+    digits = F.when(as_column(text).rlike(r"\A[0-9]++\z"), as_column(text)).when(
+        is_number(text), F.substring_index(_without_commas(text), ".", 1)
     )
+    return digits.try_cast(kind)
 
 
 def to_int(text: ColumnOrName) -> Column:
     """A number as a 32-bit integer. The fraction is cut, so ``1.0`` is 1; overflow is null."""
-    return _to_whole(text, "int", 9)
+    return _to_whole(text, "int")
 
 
 def to_long(text: ColumnOrName) -> Column:
     """A number as a 64-bit integer, by the rules of :func:`to_int`."""
-    return _to_whole(text, "long", 18)
+    return _to_whole(text, "long")
 
 
 def to_double(text: ColumnOrName) -> Column:
     """A number as a finite double. Unlike a cast, this rejects ``NaN``, ``1e3`` and ``1d``."""
-    short_decimal = as_column(text).rlike(r"\A[+-]?[0-9]{1,18}(?:\.[0-9]+)?\z")
-    return F.when(short_decimal, as_column(text).try_cast("double")).when(
-        is_number(text), finite(_bare_number(text).try_cast("double"))
-    )
+    value = F.when(is_number(text), _without_commas(text)).try_cast("double")
+    return finite(value)
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -15,10 +15,10 @@ from formline.sources import storage
 class Boosting:
     """The number and shape of the boosted trees."""
 
-    trees: int = 20
+    trees: int = 10
     depth: int = 3
-    step_size: float = 0.3
-    min_leaf_rows: int = 20
+    step_size: float = 0.5
+    min_leaf_rows: int = 100
     bins: int = 64
     seed: int = 100
 

@@ -31,10 +31,10 @@ TEST_SHARE = 0.3
 SPLIT_SEED = 0
 SAMPLING_SEED = 71
 
-# The ridge penalty weighs as much as this many rows, so a rarely seen jockey stays near zero.
-_PENALTY_ROWS = 20.0
+# A light ridge penalty keeps the weight of a jockey who never won finite.
+_PENALTY = 0.01
 _MAX_ITERATIONS = 50
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 
 def with_class_split(
@@ -77,12 +77,11 @@ def _with_indicator_vector(
 class Study:
     """The rows that both regressions share, and what their vectors' positions mean.
 
-    A vector holds the numeric inputs, each divided by its ``scale``, and then the indicators.
+    A vector holds the numeric inputs and then the indicators.
     """
 
     rows: DataFrame
     indicators: DataFrame
-    scales: tuple[float, ...]
     width: int
 
     @classmethod
@@ -91,10 +90,6 @@ class Study:
         complete = labelled_results.dropna(subset=list(NUMERIC_INPUTS))
         stored = materialize(complete.select("line_id", "rank", *NUMERIC_INPUTS, *TEXT_INPUTS))
         rows, indicators = with_class_split(stored), indicator_table(stored, TEXT_INPUTS)
-        spreads = rows.where(is_training()).agg(*map(F.stddev, NUMERIC_INPUTS)).first()
-        scales = tuple(spread or 1.0 for spread in spreads)
-        rows = rows.withColumns({c: F.col(c) / scale for c, scale in zip(NUMERIC_INPUTS, scales)})
-
         n_levels, n_indicators = class_sizes(indicators, "column_name"), 0
         encoded = [column for column in TEXT_INPUTS if column in n_levels]
         for column in encoded:
@@ -102,25 +97,20 @@ class Study:
             n_indicators += n_levels[column]
         assembler = VectorAssembler(inputCols=[*NUMERIC_INPUTS, *encoded], outputCol="features")
         vectors = assembler.transform(rows).select("line_id", "rank_class", "split", "features")
-        return cls(vectors, indicators, scales, len(NUMERIC_INPUTS) + n_indicators)
+        return cls(materialize(vectors), indicators, len(NUMERIC_INPUTS) + n_indicators)
 
     def fit(self, chosen: Column) -> LogisticRegressionModel:
         """Fit a multinomial regression on the rows for which ``chosen`` holds."""
         # MLlib numbers its classes from 0.
         label = (F.col("rank_class") - WINNERS).alias("label")
         examples = self.rows.where(chosen).select("features", label)
-        n_rows = examples.count()
-        if n_rows == 0:
+        if examples.isEmpty():
             # With nothing to learn from, one blank row per class gives even chances.
             blank = array_to_vector(F.array_repeat(F.lit(0.0), self.width)).alias("features")
             classes = self.rows.sparkSession.range(0, len(CLASSES), 1, 1)
             examples = classes.select(blank, F.col("id").alias("label"))
         regression = LogisticRegression(
-            family="multinomial",
-            standardization=False,
-            regParam=_PENALTY_ROWS / max(n_rows, 1),
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
+            family="multinomial", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
         )
         return regression.fit(examples)
 
@@ -140,7 +130,7 @@ class Study:
         weights = model.coefficientMatrix.toArray()[0]
         numeric = small_table(
             spark,
-            zip(NUMERIC_INPUTS, np.divide(weights[:n_numeric], self.scales).tolist()),
+            zip(NUMERIC_INPUTS, weights[:n_numeric].tolist()),
             schema(feature=TEXT, coefficient=DOUBLE),
         )
         by_idx = small_table(

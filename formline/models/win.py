@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.models.config import ModelConfig, read_model_config, write_model_config
-from formline.operators.metrics import log_loss
+from formline.operators.metrics import constant_log_loss, log_loss
 from formline.operators.ranking import position_within
 from formline.operators.relational import collect_at_most, require_columns, small_table
 from formline.racing.form import is_win
@@ -142,17 +142,19 @@ class WinModel:
 
 def loss_report(scored: DataFrame) -> DataFrame:
     """Per split: the model's log loss, beside that of always predicting the training win rate."""
-    base_rate = split_of(scored, "train").agg(F.avg("target")).first()[0]
-    losses = scored.groupBy("split").agg(
-        F.count("*"),
-        F.sum("target"),
-        log_loss("target", F.lit(base_rate).cast("double")),
-        log_loss("target", F.when(F.lit(base_rate is not None), F.col("pred"))),
-    )
-    measured = {row.split: row for row in collect_at_most(losses, len(SPLITS))}
+    measured = scored.groupBy("split").agg(F.count("*"), F.sum("target"), log_loss("target", "pred"))
+    totals = dict.fromkeys(SPLITS, (0, 0, None))
+    totals |= {row.split: row[1:] for row in collect_at_most(measured, len(SPLITS))}
+    n_trained, n_trained_winners, _ = totals["train"]
+
+    def losses(n_rows: int, n_winners: int, loss: float) -> tuple[float | None, float | None]:
+        if not (n_rows and n_trained):
+            return None, None
+        return constant_log_loss(n_winners / n_rows, n_trained_winners / n_trained), loss
+
     return small_table(
         scored.sparkSession,
-        [measured.get(split, (split, 0, 0, None, None)) for split in SPLITS],
+        [(split, *total[:2], *losses(*total)) for split, total in totals.items()],
         schema(split=TEXT, n_rows=LONG, n_winners=LONG, base_log_loss=DOUBLE, log_loss=DOUBLE),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,13 @@ def log_loss(target: str, probability: ColumnOrName) -> Column:
     """The mean of ``-ln`` of the probability given to what happened, held above 1e-15."""
     probability = as_column(probability)
     given = F.when(F.col(target) == 1, probability).otherwise(1 - probability)
-    return F.avg(-F.ln(F.when(given < _SMALLEST_PROBABILITY, _SMALLEST_PROBABILITY).otherwise(given)))
+    return F.avg(-F.ln(F.greatest(given, F.lit(_SMALLEST_PROBABILITY))))
+
+
+def constant_log_loss(positive_rate: float, probability: float) -> float:
+    """The log loss of giving one probability to all rows, of which that rate is positive."""
+    outcomes = ((positive_rate, probability), (1 - positive_rate, 1 - probability))
+    return -sum(share * math.log(max(given, _SMALLEST_PROBABILITY)) for share, given in outcomes)
 
 
 def accuracy(actual: ColumnOrName, predicted: ColumnOrName) -> Column:

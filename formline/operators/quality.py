@@ -68,10 +68,13 @@ def text_profile(df: DataFrame) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with several rows: the rows beyond the first, and how many different rows there are.
+    """The keys with several rows, and their rows beyond the first. Nulls equal each other."""
+    per_key = df.groupBy(*keys).agg((F.count("*") - 1).alias("n_duplicates"))
+    return per_key.where(F.col("n_duplicates") > 0)
+
 
-    Nulls equal each other. One version means exact copies; more mean that the rows conflict.
-    """
+def repeated_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`repeated_keys`, with each key's number of different rows: 1 for exact copies."""
     versions = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*keys).agg(
         (F.sum("_copies") - 1).alias("n_duplicates"), F.count("*").alias("n_versions")
@@ -81,7 +84,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
     """Fail, with an example, if any key has several rows."""
-    example = df.groupBy(*keys).count().where(F.col("count") > 1).first()
+    example = repeated_keys(df, keys).first()
     if example is not None:
         raise ValueError(f"{', '.join(keys)} should be unique, but found {example.asDict()}")
 

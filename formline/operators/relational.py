@@ -31,7 +31,8 @@ def collect_at_most(df: DataFrame, bound: int) -> list[Row]:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few local rows, such as a model's summary. Going through Arrow starts no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    local = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(local, schema).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

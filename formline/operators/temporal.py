@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from formline.operators.ranking import position_within, top_per_group, total_before
 from formline.operators.skew import find_hot_keys, hot_key_rows, splittable_join
+from formline.sources.storage import materialize
 
 N_EARLIER = "n_earlier"
 
@@ -45,8 +46,27 @@ def _all_present(names: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def _measured(lines: DataFrame, groups: Sequence[str], measures: Mapping[str, LastN]) -> DataFrame:
+    """The questions among the lines with their measures, given the count of events up to each.
+
+    A sliding frame is aggregated anew for every line it is evaluated on. Placing questions far
+    beyond all events, with frames that reach back as far, leaves the frames of events empty, so
+    only questions cost anything.
+    """
+    shift = F.when(F.col("_is_event"), 0).otherwise(_BEYOND_ALL_EVENTS)
+    by_place = Window.partitionBy(*groups).orderBy("_place")
+    framed = {
+        name: aggregate.over(by_place.rangeBetween(1 - n - _BEYOND_ALL_EVENTS, -_BEYOND_ALL_EVENTS))
+        for name, (n, aggregate) in measures.items()
+    }
+    placed = lines.withColumn("_place", F.col(N_EARLIER) + shift)
+    return placed.withColumns(framed).where(~F.col("_is_event"))
+
+
 @dataclass(frozen=True)
 class _LookBack:
+    """Two plans over one timeline of events and questions. A question carries its ``_row``."""
+
     keys: Sequence[str]
     time: str
     tie_break: Sequence[str]
@@ -56,84 +76,56 @@ class _LookBack:
     def instant(self) -> list[str]:
         return [*self.keys, self.time]
 
-    def timeline(self, questions: DataFrame, events: DataFrame) -> DataFrame:
-        return events.withColumn("_is_event", F.lit(True)).unionByName(
-            questions.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
-        )
-
-    def answer(self, timeline: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Aggregate for each question, given the count of events up to each line.
-
-        A sliding frame is aggregated anew for every line it is evaluated on. Placing questions
-        far beyond all events, with frames that reach back as far, leaves the frames of events
-        empty, so only questions cost anything.
-        """
-        shift = F.when(F.col("_is_event"), 0).otherwise(_BEYOND_ALL_EVENTS)
-        by_place = Window.partitionBy(*groups).orderBy("_place")
-        measured = timeline.withColumn("_place", F.col(N_EARLIER) + shift).withColumns(
-            {
-                name: aggregate.over(
-                    by_place.rangeBetween(1 - n - _BEYOND_ALL_EVENTS, -_BEYOND_ALL_EVENTS)
-                )
-                for name, (n, aggregate) in self.measures.items()
-            }
-        )
-        return measured.where(~F.col("_is_event"))
-
-    def for_ordinary_keys(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+    def for_ordinary_keys(self, timeline: DataFrame) -> DataFrame:
         """One shuffle by entity. Rows ride along whole, so nothing is joined back."""
-        questions = rows.select(*self.instant, F.struct(*rows.columns).alias("_row"))
-        # False sorts first, which keeps a question ahead of the events of its own instant.
+        # A question stands before the events of its own instant, and before those without a time.
         so_far = (
             Window.partitionBy(*self.keys)
-            .orderBy(self.time, "_is_event", *self.tie_break)
+            .orderBy(F.asc_nulls_last(self.time), "_is_event", *self.tie_break)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        counted = self.timeline(questions, events).withColumn(
-            N_EARLIER, F.count_if("_is_event").over(so_far)
-        )
-        return self.answer(counted, self.keys).select("_row.*", N_EARLIER, *self.measures)
-
-    def for_hot_keys(self, rows: DataFrame, events: DataFrame) -> DataFrame:
-        """Answer once per instant, with the entity's events cut into overlapping blocks."""
-        per_instant = (
-            self.timeline(rows.select(self.instant), events.select(self.instant))
-            .groupBy(self.instant)
-            .agg(
-                F.count_if("_is_event").alias("_n_events"),
-                F.bool_or(~F.col("_is_event")).alias("_is_asked"),
-            )
+        count = F.when(_all_present(self.instant), F.count_if("_is_event").over(so_far))
+        counted = timeline.withColumn(N_EARLIER, count.otherwise(0))
+        return self._answers(_measured(counted, self.keys, self.measures))
+
+    def for_hot_keys(self, timeline: DataFrame) -> DataFrame:
+        """Answer once per instant, with each entity's events cut into overlapping blocks."""
+        dated = timeline.where(_all_present(self.instant))
+        per_instant = dated.groupBy(self.instant).agg(
+            F.count_if("_is_event").alias("_n_events"),
+            F.bool_or(~F.col("_is_event")).alias("_is_asked"),
         )
         instants = total_before(per_instant, self.keys, [self.time], "_n_events", N_EARLIER)
-        answers = instants.where("_is_asked").select(*self.instant, N_EARLIER)
+        asked = instants.where("_is_asked").select(*self.instant, N_EARLIER)
         if self.measures:
-            answers = self._answer_by_block(answers, events, instants.drop("_is_asked"))
-        answered = splittable_join(rows, answers, self.instant, "left")
-        n_earlier = F.coalesce(N_EARLIER, F.lit(0)).alias(N_EARLIER)
-        return answered.select(*rows.columns, n_earlier, *self.measures)
+            asked = self._measured_by_block(asked, dated.where("_is_event").drop("_row"), instants)
+        questions = timeline.where(~F.col("_is_event")).select(*self.instant, "_row")
+        answered = splittable_join(questions, asked, self.instant, "left")
+        return self._answers(answered.fillna(0, N_EARLIER))
 
-    def _answer_by_block(
-        self, questions: DataFrame, events: DataFrame, instants: DataFrame
+    def _measured_by_block(
+        self, asked: DataFrame, events: DataFrame, instants: DataFrame
     ) -> DataFrame:
         depth = max(measure.n for measure in self.measures.values())
         block_size = max(2 * depth, hot_key_rows(events.sparkSession) // 8)
-
-        def block_of(count: Column) -> Column:
-            return F.floor(count / block_size)
+        own_block = F.floor(F.col(N_EARLIER) / block_size)
+        last_block_to_reach_it = F.floor((F.col(N_EARLIER) + depth - 1) / block_size)
 
         # No question can reach further into an instant than its last ``depth`` events.
         newest_first = [F.desc_nulls_last(name) for name in (self.time, *self.tie_break)]
-        reachable = top_per_group(events, self.instant, newest_first, depth, "_from_end")
-        count = F.col(N_EARLIER) + F.col("_n_events") - F.col("_from_end") + 1
-        numbered = reachable.join(instants, self.instant).withColumn(N_EARLIER, count)
-        # An event also goes to the next block when questions there reach back to it.
-        blocks = F.sequence(block_of(F.col(N_EARLIER)), block_of(F.col(N_EARLIER) + depth - 1))
-        timeline = self.timeline(
-            questions.withColumn("_block", block_of(F.col(N_EARLIER))),
-            numbered.withColumn("_block", F.explode(blocks)),
+        event_lines = (
+            top_per_group(events, self.instant, newest_first, depth, "_from_end")
+            .join(instants, self.instant)
+            .withColumn(N_EARLIER, F.col(N_EARLIER) + F.col("_n_events") - F.col("_from_end") + 1)
+            .withColumn("_block", F.explode(F.sequence(own_block, last_block_to_reach_it)))
         )
-        answers = self.answer(timeline, [*self.keys, "_block"])
-        return answers.select(*self.instant, N_EARLIER, *self.measures)
+        question_lines = asked.withColumns({"_block": own_block, "_is_event": F.lit(False)})
+        lines = event_lines.unionByName(question_lines, allowMissingColumns=True)
+        measured = _measured(lines, [*self.keys, "_block"], self.measures)
+        return measured.select(*self.instant, N_EARLIER, *self.measures)
+
+    def _answers(self, questions: DataFrame) -> DataFrame:
+        return questions.select("_row.*", N_EARLIER, *self.measures)
 
 
 def look_back(
@@ -154,12 +146,17 @@ def look_back(
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
     plan = _LookBack(keys, time, tie_break, measures)
-    events = events.where(_all_present(plan.instant))
-    is_hot = find_hot_keys(events.select(*keys).unionByName(rows.select(*keys)), keys)
+    questions = rows.select(
+        *plan.instant, F.lit(False).alias("_is_event"), F.struct(*rows.columns).alias("_row")
+    )
+    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
+        questions, allowMissingColumns=True
+    )
+    is_hot = find_hot_keys(timeline, keys)
     if is_hot is None:
-        return plan.for_ordinary_keys(rows, events)
-    ordinary = plan.for_ordinary_keys(rows.where(~is_hot), events.where(~is_hot))
-    return ordinary.unionByName(plan.for_hot_keys(rows.where(is_hot), events.where(is_hot)))
+        return plan.for_ordinary_keys(timeline)
+    hot = plan.for_hot_keys(materialize(timeline.where(is_hot)))
+    return plan.for_ordinary_keys(timeline.where(~is_hot)).unionByName(hot)
 
 
 def trailing_sums(

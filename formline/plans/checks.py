@@ -68,8 +68,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     results = inputs.results(coded=True).drop("line_id")
     repeats = {
-        "clean_results": quality.repeated_keys(results, RUNNER_KEY),
-        "clean_history": quality.repeated_keys(inputs.history(coded=True), RUN_KEY),
+        "clean_results": quality.repeated_versions(results, RUNNER_KEY),
+        "clean_history": quality.repeated_versions(inputs.history(coded=True), RUN_KEY),
     }
     return union_labelled(repeats, "table_name").select(
         "table_name", "race_id", "horse_id", "date", "n_duplicates", "n_versions"

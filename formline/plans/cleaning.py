@@ -37,7 +37,8 @@ def clean_results(
     ordered by race and horse number, with ``results_repeats`` and ``results_missing_values``.
     """
     inputs = Inputs(spark, data_dir)
-    results = cleaning.typed_results(inputs.raw("race_results"), inputs.codebook, strict=strict)
+    raw = inputs.raw("race_results", spread=True)
+    results = cleaning.typed_results(raw, inputs.codebook, strict=strict)
     ordered = results.orderBy(*map(F.asc_nulls_last, LEAK_SAFE_ORDER))
     return _export_checked(Outputs(spark, out_dir), "results", ordered, RUNNER_KEY)
 
@@ -68,7 +69,7 @@ def clean_history(
     ``NAME_repeats`` and ``NAME_missing_values``.
     """
     inputs = Inputs(spark, data_dir)
-    history = cleaning.typed_history(inputs.raw(source), inputs.codebook)
+    history = cleaning.typed_history(inputs.raw(source, spread=True), inputs.codebook)
     return _export_checked(Outputs(spark, out_dir), name, history, RUN_KEY)
 
 

@@ -276,7 +276,7 @@ def collection_run(
     missing = {name: gaps(table.wanted, table.parsed) for name, table in tables.items()}
     checks = {
         "results_missing_values": lambda: quality.missing_values(results),
-        "results_repeats": lambda: quality.repeated_keys(results.drop("row_idx"), RUNNER_KEY),
+        "results_repeats": lambda: quality.repeated_keys(results, RUNNER_KEY),
         "missing_pages": lambda: union_labelled(missing, "table_name"),
     }
     concurrently(spark, *(partial(stages.table, name, build) for name, build in checks.items()))

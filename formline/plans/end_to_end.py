@@ -92,7 +92,7 @@ def _race_day_stages(inputs: Inputs, stages: Stages) -> dict[str, DataFrame]:
 
     def features() -> DataFrame:
         outputs = Outputs(inputs.spark, stages.folder)
-        horses = horses_on_live_cards(inputs.raw("race_cards"), inputs.codebook, outputs)
+        horses = horses_on_live_cards(inputs.cards(), inputs.codebook, outputs)
         return cards.card_features(horses, cards.entries_with_form(inputs.entries(), upcoming))
 
     return {

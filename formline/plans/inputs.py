@@ -22,8 +22,12 @@ class Inputs:
     def codebook(self) -> Codebook:
         return read_codebook(self.spark, self.data_dir)
 
-    def raw(self, name: str) -> DataFrame:
-        return read_raw_table(self.spark, self.data_dir, name)
+    def raw(self, name: str, *, spread: bool = False) -> DataFrame:
+        return read_raw_table(self.spark, self.data_dir, name, spread=spread)
+
+    def cards(self) -> DataFrame:
+        """Every download of a race card."""
+        return self.raw("race_cards", spread=True)
 
     def pages(self, kind: str | None = None) -> DataFrame:
         """The download that counts of each page, or of each page of one kind."""
@@ -31,14 +35,14 @@ class Inputs:
 
     def results(self, coded: bool = False) -> DataFrame:
         """The cleaned finishers, repeats included, with their ``line_id``."""
-        raw = self.raw("race_results")
+        raw = self.raw("race_results", spread=coded)
         return cleaning.typed_results(raw, self._codes(coded), keep=["line_id"])
 
     def race_info(self, coded: bool = False) -> DataFrame:
         return cleaning.typed_race_info(self.raw("race_headers"), self._codes(coded))
 
     def history(self, coded: bool = False) -> DataFrame:
-        return cleaning.typed_history(self.raw("horse_runs"), self._codes(coded))
+        return cleaning.typed_history(self.raw("horse_runs", spread=coded), self._codes(coded))
 
     def refreshed_history(self, coded: bool = False) -> DataFrame:
         """The histories that were read again for race day."""

@@ -108,7 +108,7 @@ def prediction_features(
     download with a complete heading. Writes ``prediction_features.tsv`` and ``rejected_cards``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    downloads = inputs.raw("race_cards")
+    downloads = inputs.cards()
     if race_id is not None:
         downloads = downloads.where(F.col("race_id") == str(race_id))
     horses, entries = concurrently(
@@ -122,7 +122,7 @@ def prediction_features(
 def race_card_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the runners on each downloaded race card into the columns used in training."""
     inputs = Inputs(spark, data_dir)
-    return cards.card_runners(inputs.raw("race_cards"), inputs.codebook)
+    return cards.card_runners(inputs.cards(), inputs.codebook)
 
 
 def race_card_conditions(
@@ -133,7 +133,7 @@ def race_card_conditions(
     Writes ``rejected_cards``.
     """
     inputs = Inputs(spark, data_dir)
-    headings = storage.materialize(cards.card_headings(inputs.raw("race_cards"), inputs.codebook))
+    headings = storage.materialize(cards.card_headings(inputs.cards(), inputs.codebook))
     Outputs(spark, out_dir).save(rejected_cards=cards.rejected(headings))
     return cards.accepted(headings).drop("fetched_at")
 
@@ -141,7 +141,7 @@ def race_card_conditions(
 def entry_card_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the horses that get no race-day row because entries and live cards disagree."""
     inputs = Inputs(spark, data_dir)
-    downloads = inputs.raw("race_cards")
+    downloads = inputs.cards()
     conditions = storage.materialize(cards.live(cards.card_headings(downloads, inputs.codebook)))
     horses = cards.listed_horses(downloads, conditions, inputs.codebook)
     return cards.mismatches(inputs.entries(), conditions, horses)
@@ -149,5 +149,5 @@ def entry_card_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_odds_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how each horse's win odds moved over the successive downloads of its race card."""
-    quotes = cards.odds_quotes(Inputs(spark, data_dir).raw("race_cards"))
+    quotes = cards.odds_quotes(Inputs(spark, data_dir).cards())
     return cards.odds_movement(storage.materialize(quotes))

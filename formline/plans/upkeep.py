@@ -24,7 +24,7 @@ def history_refresh_merge(
     """
     inputs = Inputs(spark, data_dir)
     store = HistoryStore(spark, Outputs(spark, out_dir).path("history_store"), inputs.codebook)
-    store.merge("base", inputs.raw("horse_runs"))
+    store.merge("base", inputs.raw("horse_runs", spread=True))
     store.merge(load, inputs.raw("horse_runs_refresh"))
     return store.read()
 

@@ -32,6 +32,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a single file; ``None`` for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]

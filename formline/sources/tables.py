@@ -17,6 +17,7 @@ from formline.sources.tsv import read_tsv
 # Dictionaries are compiled into query plans, so they have to stay the size of a configuration.
 MAX_LABELS = 10_000
 
+_BYTES_WORTH_SPREADING = range(256 * 1024, 8 * 1024 * 1024)
 _PAGE_HEADERS = {
     "race_results": RESULT_HEADERS,
     "horse_runs": RUN_HEADERS,
@@ -24,14 +25,23 @@ _PAGE_HEADERS = {
 }
 
 
-def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, or else ``NAME.tsv``, under the table's declared schema."""
+def read_raw_table(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
+) -> DataFrame:
+    """Read ``NAME.parquet``, or else ``NAME.tsv``, under the table's declared schema.
+
+    Ask to ``spread`` when much work per row follows. A single file too small to be split among
+    the cores is then dealt out to them. Anything larger is never shuffled.
+    """
     parquet, tsv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.tsv"
-    if storage.exists(spark, parquet):
-        return storage.read_snapshot(spark, parquet, RAW_TABLES[name])
-    if storage.exists(spark, tsv):
+    if not storage.exists(spark, parquet):
+        if not storage.exists(spark, tsv):
+            raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.tsv")
         return read_raw_tsv(spark, tsv, name)
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.tsv")
+    table = storage.read_snapshot(spark, parquet, RAW_TABLES[name])
+    if spread and (storage.file_size(spark, parquet) or 0) in _BYTES_WORTH_SPREADING:
+        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+    return table
 
 
 def check_raw_table(spark: SparkSession, data_dir: str, name: str) -> None:
