@@ -42,9 +42,9 @@ def page_text(page: ColumnOrName, encoding: str = PAGE_ENCODING) -> Column:
 
 
 def page_tables(
-    page: ColumnOrName, selector: str = "table", encoding: str = PAGE_ENCODING
+    page: ColumnOrName, css_class: str | None = None, encoding: str = PAGE_ENCODING
 ) -> Column:
-    """The matching tables in page order, each as ``headers`` and data ``rows``.
+    """The page's tables, or those of one class, each as ``headers`` and data ``rows``.
 
     Leading rows of only ``th`` are header rows, and the last of them gives ``headers``, without
     spaces. A data row has its ``cells`` by grid position and the ``hrefs`` of its links.
@@ -52,7 +52,7 @@ def page_tables(
 
     def read(raw: bytes | str) -> list:
         tables = []
-        for _, table in markup.elements(markup.content(raw, encoding), selector):
+        for table in markup.tables(markup.content(raw, encoding), css_class):
             headers, rows = [], []
             for row, written, texts in markup.grid(table):
                 if not rows and written and all(kind in "hH" for _, kind, _ in written):
@@ -66,14 +66,14 @@ def page_tables(
     return _per_page(page, read, f"array<struct<headers: array<string>, rows: array<{row_type}>>>")
 
 
-def table_columns(page: ColumnOrName, selector: str, encoding: str = PAGE_ENCODING) -> Column:
-    """The first matching table by grid column: the cells that start in each, top to bottom.
+def table_columns(page: ColumnOrName, css_class: str, encoding: str = PAGE_ENCODING) -> Column:
+    """The first table of a class by grid column: the cells that start in each, top to bottom.
 
     A merged cell appears once, with its ``text`` and ``hrefs``. Null without such a table.
     """
 
     def read(raw: bytes | str) -> list | None:
-        for _, table in markup.elements(markup.content(raw, encoding), selector):
+        for table in markup.tables(markup.content(raw, encoding), css_class):
             columns: dict[int, list] = {}
             for _, written, _ in markup.grid(table):
                 for at, _, inner in written:

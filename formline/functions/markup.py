@@ -25,6 +25,7 @@ _NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)"
 _TAG = _pattern(rf"<(/?)([a-z][^\s/>]*){_REST}")
 _BREAK = _pattern(rf"<br{_REST}")
 _LINK = _pattern(rf"<a{_REST}")
+_TABLE_TAG = _pattern(rf"<(/?)table{_REST}")
 _ROW = _pattern(rf"<tr{_REST}([^<]*(?:<(?!/?tr\b)[^<]*)*)")
 _CELL = _pattern(rf"<t([dh]){_REST}([^<]*(?:<(?!/?t[dh]\b)[^<]*)*)")
 _ATTRIBUTE = _pattern(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -54,8 +55,10 @@ def attribute(attributes: str, name: str) -> str | None:
     return None
 
 
-def classes(attributes: str) -> list[str]:
-    return (attribute(attributes, "class") or "").split()
+def _has_class(attributes: str, css_class: str | None) -> bool:
+    if not css_class:
+        return True
+    return css_class in attributes and css_class in (attribute(attributes, "class") or "").split()
 
 
 def text(markup: str) -> str:
@@ -89,13 +92,29 @@ def _element_end(markup: str, tag: str, start: int) -> int:
 
 def elements(markup: str, selector: str) -> Iterator[tuple[str, str]]:
     """Attributes and inner markup of each element matching ``tag``, ``tag.cls`` or ``.cls``."""
-    tag, _, wanted_class = selector.partition(".")
+    tag, _, css_class = selector.partition(".")
     for start in _pattern(rf"<({tag or '[a-z][a-z0-9]*'}){_REST}").finditer(markup):
-        if not wanted_class or (wanted_class in start[2] and wanted_class in classes(start[2])):
+        if _has_class(start[2], css_class):
             end = _element_end(markup, start[1].lower(), start.end())
             yield start[2], markup[start.end() : end]
 
 
+def tables(markup: str, css_class: str | None = None) -> list[str]:
+    """The inner markup of each table. A nested table is cut out of the one around it."""
+    found: list[tuple[str, list[str]]] = []
+    still_open: list[list[str]] = []
+    pieces = _TABLE_TAG.split(markup)
+    for is_end, attributes, following in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
+        if is_end:
+            del still_open[-1:]
+        else:
+            still_open.append([])
+            found.append((attributes, still_open[-1]))
+        if still_open:
+            still_open[-1].append(following)
+    return ["".join(parts) for attributes, parts in found if _has_class(attributes, css_class)]
+
+
 def _span(attributes: str, name: str) -> int:
     digits = re.match(r"\s*0*([1-9][0-9]{0,8})", attribute(attributes, name) or "")
     return int(digits[1]) if digits else 1

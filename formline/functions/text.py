@@ -16,7 +16,9 @@ WORD = f"{WORD_CHAR}+"
 _WORD_WITH_COLONS = r"[\p{L}\p{N}_:]+"
 
 # A sign, digits and a fraction, with spaces around them and commas anywhere.
-_NUMBER = r"\A[ ,]*+[+-]?,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?[ ,]*+\z"
+_NUMBER = r"[ ,]*+[+-]?,*+[0-9][0-9,]*+(?:\.,*+[0-9][0-9,]*+)?[ ,]*+"
+# From 309 digits before the point on, a double would be infinite.
+_DOUBLE = rf"(?![ ,+0-]*+(?:[0-9],*+){{309}}){_NUMBER}"
 _YEAR = "(?!0000)[0-9]{4}"
 
 
@@ -50,7 +52,7 @@ def _without_commas(text: ColumnOrName) -> Column:
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text, without commas and outer spaces, is a plain decimal of any size."""
-    return as_column(text).rlike(_NUMBER)
+    return as_column(text).rlike(rf"\A{_NUMBER}\z")
 
 
 def _to_whole(text: ColumnOrName, kind: str) -> Column:
@@ -73,8 +75,16 @@ def to_long(text: ColumnOrName) -> Column:
 
 def to_double(text: ColumnOrName) -> Column:
     """A number as a finite double. Unlike a cast, this rejects ``NaN``, ``1e3`` and ``1d``."""
-    value = F.when(is_number(text), _without_commas(text)).try_cast("double")
-    return finite(value)
+    text = as_column(text)
+    is_bare = text.rlike(r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z")
+    digits = F.when(is_bare, text).when(text.rlike(rf"\A{_DOUBLE}\z"), _without_commas(text))
+    return digits.try_cast("double")
+
+
+def bracketed_double(text: ColumnOrName) -> Column:
+    """The number between the first ``(`` and the last ``)``, by the rules of :func:`to_double`."""
+    inside = first_match(text, rf"\A[^(]*+\(({_DOUBLE})\)[^)]*+\z")
+    return _without_commas(inside).try_cast("double")
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -17,6 +17,7 @@ from formline.operators.relational import collect_at_most, small_table
 from formline.operators.sampling import class_sizes, undersample, with_stratified_split
 from formline.operators.skew import splittable_join
 from formline.schemas import DOUBLE, INT, LONG, TEXT, schema
+from formline.session import concurrently
 from formline.sources.storage import materialize
 
 CLASSES = (1, 2, 3, 4)
@@ -87,9 +88,13 @@ class Study:
     @classmethod
     def prepare(cls, labelled_results: DataFrame) -> Study:
         """Label, split and encode the results whose numeric inputs are all known."""
-        complete = labelled_results.dropna(subset=list(NUMERIC_INPUTS))
-        stored = materialize(complete.select("line_id", "rank", *NUMERIC_INPUTS, *TEXT_INPUTS))
-        rows, indicators = with_class_split(stored), indicator_table(stored, TEXT_INPUTS)
+        inputs = labelled_results.select("line_id", "rank", *NUMERIC_INPUTS, *TEXT_INPUTS)
+        complete = materialize(inputs).dropna(subset=list(NUMERIC_INPUTS))
+        rows, indicators = concurrently(
+            complete.sparkSession,
+            lambda: with_class_split(complete),
+            lambda: indicator_table(complete, TEXT_INPUTS),
+        )
         n_levels, n_indicators = class_sizes(indicators, "column_name"), 0
         encoded = [column for column in TEXT_INPUTS if column in n_levels]
         for column in encoded:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.relational import union_all
-from formline.operators.skew import splittable_join
+from formline.operators.skew import fan_out, splittable_join
 from formline.sources.storage import materialize
 
 
@@ -24,7 +24,7 @@ def ancestor_paths(nodes: DataFrame, node: str, parents: Sequence[str], depth: i
         parent = F.explode(F.array_compact("_parents")).alias("ancestor")
         return tips.select(node, parent, F.lit(length).alias("length"))
 
-    generations = [step_up(links.withColumnRenamed("ancestor", node), 1)]
+    generations = [step_up(fan_out(links, ["ancestor"]).withColumnRenamed("ancestor", node), 1)]
     for length in range(2, depth + 1):
         generations.append(step_up(splittable_join(generations[-1], links, ["ancestor"]), length))
     return union_all(generations)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -60,12 +61,14 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick)
 
 
 def cut_at(df: DataFrame, column: str, cut_offs: Sequence[str]) -> list[DataFrame]:
-    """The rows before the first cut-off, those from there to the next, and so on to the end."""
-    value = F.col(column)
-    edges = [F.lit(cut_off).cast(df.schema[column].dataType) for cut_off in cut_offs]
-    from_start = [F.lit(True), *(value >= edge for edge in edges)]
-    before_end = [*(value < edge for edge in edges), F.lit(True)]
-    return [df.where(start & end) for start, end in zip(from_start, before_end)]
+    """The rows before the first cut-off, those from there to the next, and so on to the end.
+
+    Cut-offs ascend. Rows whose ``column`` is null count as the earliest.
+    """
+    value, kind = F.col(column), df.schema[column].dataType
+    reached = [value.isNotNull() & (value >= F.lit(edge).cast(kind)) for edge in cut_offs]
+    bounds = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [df.where(start & ~end) for start, end in bounds]
 
 
 def strip_header_spaces(df: DataFrame) -> DataFrame:

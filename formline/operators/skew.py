@@ -38,6 +38,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in largest]) if largest else None
 
 
+def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies rows.
+
+    Adaptive execution merges tasks by the size of their input, which says nothing about such a
+    step. It leaves a stated number of partitions alone.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.operators.ranking import position_within, top_per_group, total_before
-from formline.operators.skew import find_hot_keys, hot_key_rows, splittable_join
+from formline.operators.skew import fan_out, find_hot_keys, hot_key_rows, splittable_join
 from formline.sources.storage import materialize
 
 N_EARLIER = "n_earlier"
@@ -84,8 +84,9 @@ class _LookBack:
             .orderBy(F.asc_nulls_last(self.time), "_is_event", *self.tie_break)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        count = F.when(_all_present(self.instant), F.count_if("_is_event").over(so_far))
-        counted = timeline.withColumn(N_EARLIER, count.otherwise(0))
+        is_unanswerable = ~F.col("_is_event") & ~_all_present(self.instant)
+        count = F.when(is_unanswerable, 0).otherwise(F.count_if("_is_event").over(so_far))
+        counted = timeline.withColumn(N_EARLIER, count)
         return self._answers(_measured(counted, self.keys, self.measures))
 
     def for_hot_keys(self, timeline: DataFrame) -> DataFrame:
@@ -207,13 +208,11 @@ def earlier_events(
     they meet, so the long result is neither sorted nor shuffled, and an entity's events are
     joined in blocks that go to different tasks.
     """
-    events = events.where(_all_present([*keys, time]))
+    events = materialize(events.where(_all_present([*keys, time])))
     numbered = position_within(events, keys, [time, *tie_break], "_number").withColumnsRenamed(
         {name: name + suffix for name in rows.columns if name not in keys}
     )
     blocks = [*keys, "_block"]
-    # The result is far larger than its inputs, so tasks must not be merged by input size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_blocks = numbered.withColumn("_block", F.ceil(F.col("_number") / _PAIR_BLOCK))
     reached = F.sequence(F.lit(1).cast("long"), F.ceil(F.col(N_EARLIER) / _PAIR_BLOCK))
     askers = (
@@ -222,8 +221,8 @@ def earlier_events(
         .withColumn("_block", F.explode(reached))
     )
     return (
-        askers.repartition(tasks, *blocks)
-        .join(in_blocks.repartition(tasks, *blocks), blocks)
+        fan_out(askers, blocks)
+        .join(fan_out(in_blocks, blocks), blocks)
         .where(F.col("_number") <= F.col(N_EARLIER))
         .withColumn("recency", F.col(N_EARLIER) - F.col("_number") + 1)
         .drop("_block", "_number", N_EARLIER)

@@ -45,7 +45,7 @@ def card_runners(
     carried = ["fetch_id", *keep]
     rows = (
         cards.where(fields.is_race_id())
-        .select(*carried, "race_id", html.page_tables("html", "table.Shutuba_Table").alias("found"))
+        .select(*carried, "race_id", html.page_tables("html", "Shutuba_Table").alias("found"))
         .select(*carried, "race_id", F.posexplode(F.get("found", 0)["rows"]).alias("row_idx", "row"))
         .withColumns({name: F.get("row.cells", at) for name, at in CARD_CELLS.items()})
     )

@@ -130,7 +130,7 @@ def parse_results(pages: DataFrame) -> DataFrame:
         ids = [html.linked_id(row["hrefs"], *link).alias(name) for name, link in ID_LINKS.items()]
         return [*ids, *_cells_by_header(row, RESULT_HEADERS)]
 
-    table = F.get(html.page_tables("content", "table.race_table_01"), 0)
+    table = F.get(html.page_tables("content", "race_table_01"), 0)
     rows = _record_per_row(F.col("found.rows"), "race_id", fields)
     return _parsed(pages, table, rows, {"no_results_table": F.isnull("found")})
 
@@ -167,7 +167,7 @@ def parse_payouts(pages: DataFrame) -> DataFrame:
         return [F.get(row["cells"], at).alias(name) for at, name in enumerate(PAYOUT_CELLS)]
 
     rows = _record_per_row(F.flatten("found.rows"), "race_id", fields)
-    tables = html.page_tables("content", "table.pay_table")
+    tables = html.page_tables("content", "pay_table")
     return _parsed(pages, tables, rows, {"no_payout_table": F.size("found") == 0})
 
 
@@ -202,6 +202,6 @@ def parse_pedigrees(pages: DataFrame) -> DataFrame:
             ),
         )
 
-    columns = html.table_columns("content", "table.blood_table")
+    columns = html.table_columns("content", "blood_table")
     ancestors = F.flatten(F.transform("found", generation))
     return _parsed(pages, columns, ancestors, {"no_pedigree_table": F.isnull("found")})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.text import (
     ColumnOrName,
+    bracketed_double,
     character,
     first_int,
     is_digits,
@@ -39,7 +40,7 @@ def age(sex_age: ColumnOrName) -> Column:
 
 def weight_change(body_weight: ColumnOrName) -> Column:
     """-8 from ``470(-8)``; null from ``472(前計不)``, a horse not weighed last time."""
-    return to_double(F.regexp_extract(body_weight, r"(?s)\A[^(]*+\((.*)\)", 1))
+    return bracketed_double(body_weight)
 
 
 def runner_numbers() -> dict[str, Column]:

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from formline.operators.skew import HOT_KEY_ROWS_SETTING
 from formline.session import build_session
-from tests.helpers import settings
+from tests.helpers import as_if_large, settings
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +40,5 @@ def large_sample_dir() -> str:
 @pytest.fixture(params=["no hot keys", "hot keys"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice, the second time with every key of over 20 rows counting as hot."""
-    threshold = 20 if request.param == "hot keys" else 1_000_000
-    with settings(spark, {HOT_KEY_ROWS_SETTING: threshold}):
+    with settings(spark, as_if_large(20) if request.param == "hot keys" else {}):
         yield

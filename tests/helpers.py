@@ -8,9 +8,12 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from formline.operators.skew import HOT_KEY_ROWS_SETTING
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
@@ -46,6 +49,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]
     assert len(found) == len(wanted)
 
 
+def area_under_roc(is_positive: pd.Series, score: pd.Series) -> float:
+    """The chance that a positive row outscores a negative one, ties counting half."""
+    n_positive = is_positive.sum()
+    wins = score.rank()[is_positive.astype(bool)].sum() - n_positive * (n_positive + 1) / 2
+    return wins / (n_positive * (len(score) - n_positive))
+
+
 def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -66,6 +76,14 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def as_if_large(hot_key_rows: int) -> dict[str, object]:
+    """Settings under which small tables have hot keys and are cut into several slices."""
+    return {
+        HOT_KEY_ROWS_SETTING: hot_key_rows,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
