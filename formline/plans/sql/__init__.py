@@ -22,16 +22,11 @@ def _building_blocks(sql: str) -> dict[str, str]:
     return blocks
 
 
-def expand(sql: str) -> str:
-    """One self-contained query over the raw tables, from SQL with a ``-- uses:`` line."""
-    blocks = _building_blocks(sql) | {"answer": sql}
-    named = ",\n".join(f"{name} AS (\n{text})" for name, text in blocks.items())
-    return f"WITH {named}\nSELECT * FROM answer"
-
-
 def statement(name: str) -> str:
-    """The self-contained query of ``NAME.sql``."""
-    return expand(_source(name))
+    """``NAME.sql`` with all it builds on, as one query over the raw tables."""
+    blocks = _building_blocks(_source(name)) | {name: _source(name)}
+    named = ",\n".join(f"{block} AS (\n{text})" for block, text in blocks.items())
+    return f"WITH {named}\nSELECT * FROM {name}"
 
 
 def names() -> list[str]:
