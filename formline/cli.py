@@ -15,6 +15,7 @@ from formline.plans import (
     checks,
     cleaning,
     collection,
+    collection_run,
     end_to_end,
     features,
     race_day,
@@ -24,12 +25,12 @@ from formline.plans import (
     win_model,
 )
 from formline.session import build_session
-from formline.sources.storage import snapshot
+from formline.sources.storage import exists, snapshot
 from formline.sources.tsv import export_tsv
 
 _JOB_MODULES = (
-    collection, cleaning, checks, features, win_model, rank_study, race_day, upkeep, streams,
-    end_to_end,
+    collection, collection_run, cleaning, checks, features, win_model, rank_study, race_day,
+    end_to_end, upkeep, streams,
 )
 
 
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--master", help="such as local[8]; leave out under spark-submit")
-        command.add_argument("--save-as", help="write the result here: Parquet, or TSV for *.tsv")
+        command.add_argument("--save-as", help="a new folder for the result: Parquet, or *.tsv")
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
     return parser
 
@@ -79,7 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, save_as, show = map(options.pop, ("job", "master", "save_as", "show"))
-    result = jobs()[job](build_session(master), **options)
+    spark = build_session(master)
+    if save_as and exists(spark, save_as):
+        raise SystemExit(f"{save_as} exists already")
+    result = jobs()[job](spark, **options)
     if save_as:
         result = (export_tsv if save_as.endswith(".tsv") else snapshot)(result, save_as)
     if show:

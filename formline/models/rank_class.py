@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formline.operators.encoding import indicator_table
 from formline.operators.metrics import accuracy
 from formline.operators.relational import collect_at_most, small_table
-from formline.operators.sampling import class_sizes, undersample, with_stratified_split
+from formline.operators.sampling import undersample, with_stratified_split
 from formline.operators.skew import splittable_join
 from formline.schemas import DOUBLE, INT, LONG, TEXT, schema
 from formline.session import concurrently
@@ -95,7 +95,8 @@ class Study:
             lambda: with_class_split(complete),
             lambda: indicator_table(complete, TEXT_INPUTS),
         )
-        n_levels, n_indicators = class_sizes(indicators, "column_name"), 0
+        per_column = indicators.groupBy("column_name").count()
+        n_levels, n_indicators = dict(collect_at_most(per_column, len(TEXT_INPUTS))), 0
         encoded = [column for column in TEXT_INPUTS if column in n_levels]
         for column in encoded:
             rows = _with_indicator_vector(rows, indicators, column, n_indicators, n_levels[column])

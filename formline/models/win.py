@@ -142,7 +142,9 @@ class WinModel:
 
 def loss_report(scored: DataFrame) -> DataFrame:
     """Per split: the model's log loss, beside that of always predicting the training win rate."""
-    measured = scored.groupBy("split").agg(F.count("*"), F.sum("target"), log_loss("target", "pred"))
+    measured = scored.groupBy("split").agg(
+        F.count("*"), F.sum("target"), log_loss("target", "pred")
+    )
     totals = dict.fromkeys(SPLITS, (0, 0, None))
     totals |= {row.split: row[1:] for row in collect_at_most(measured, len(SPLITS))}
     n_trained, n_trained_winners, _ = totals["train"]

@@ -48,11 +48,14 @@ def calibration_bands(
 ) -> DataFrame:
     """Cut the rows into equal bands by score, and compare each band's mean score with its rate."""
     total = max(scored.count(), 1)
-    numbered = number_rows(scored.select(target, probability, *tie_break), [probability, *tie_break])
+    order = [probability, *tie_break]
+    numbered = number_rows(scored.select(target, *order), order)
     band = F.expr(f"CAST({bands} * (position - 1) DIV {total} + 1 AS INT)")
+    # Summing equal scores can overshoot by a last bit, which would break the bands' order.
+    mean = F.greatest(F.min(probability), F.least(F.avg(probability), F.max(probability)))
     return numbered.groupBy(band.alias("band")).agg(
         F.count("*").alias("n_rows"),
-        F.avg(probability).alias("mean_score"),
+        mean.alias("mean_score"),
         F.sum(target).alias("n_positive"),
         F.avg(target).alias("positive_rate"),
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from formline.operators.relational import collect_at_most
+from formline.sources.storage import briefly_stored
 
 Sizes = Mapping[Hashable, int]
 
@@ -16,15 +17,22 @@ MAX_CLASSES = 1000
 _BUCKET_BITS = 14
 
 
-def class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:
-    """The number of rows in each class."""
-    return dict(collect_at_most(df.groupBy(label).count(), MAX_CLASSES))
-
-
 def _per_class(label: str, values: Mapping[Hashable, Column]) -> Column:
     return F.coalesce(*(F.when(F.col(label).eqNullSafe(k), value) for k, value in values.items()))
 
 
+def _last_buckets(queue: DataFrame, label: str, quotas: Callable[[Sizes], Sizes]) -> list[Row]:
+    """Per class with a quota: the bucket in which it runs out, and the places left for that."""
+    with briefly_stored(queue.groupBy(label, "_bucket").count()) as histogram:
+        sizes = dict(collect_at_most(histogram.groupBy(label).sum("count"), MAX_CLASSES))
+        wanted = {key: F.lit(min(n, sizes.get(key, 0))) for key, n in quotas(sizes).items()}
+        if not wanted:
+            return []
+        before = F.sum("count").over(Window.partitionBy(label).orderBy("_bucket")) - F.col("count")
+        placed = histogram.withColumn("_places", _per_class(label, wanted) - before)
+        return collect_at_most(placed.where("_places BETWEEN 1 AND count"), MAX_CLASSES)
+
+
 def draw_exactly(
     df: DataFrame, label: str, row_id: str, quotas: Callable[[Sizes], Sizes], seed: int
 ) -> Column:
@@ -34,32 +42,20 @@ def draw_exactly(
     are drawn. A histogram of the hashes tells which of its 16,384 buckets holds that place, and
     only this bucket is sorted. The rows themselves are never shuffled.
     """
-    sizes = class_sizes(df, label)
-    wanted = {key: min(quota, sizes.get(key, 0)) for key, quota in quotas(sizes).items()}
-    if not any(wanted.values()):
-        return F.lit(False)
     lot = F.xxhash64(F.lit(seed).cast("long"), row_id)
     ticket = F.struct(lot.alias("lot"), F.col(row_id).alias("id"))
     queue = df.select(
         label, ticket.alias("_ticket"), F.shiftright(lot, 64 - _BUCKET_BITS).alias("_bucket")
     )
-
-    in_class = Window.partitionBy(label)
-    before = F.sum("count").over(in_class.orderBy("_bucket")) - F.col("count")
-    quota = _per_class(label, {key: F.lit(value) for key, value in wanted.items()})
-    last_buckets = (
-        queue.groupBy(label, "_bucket")
-        .count()
-        .withColumn("_places", quota - before)
-        .where(F.col("_places").between(1, F.col("count")))
-    )
-    ends = collect_at_most(last_buckets, MAX_CLASSES)
+    ends = _last_buckets(queue, label, quotas)
+    if not ends:
+        return F.lit(False)
 
     last_bucket = _per_class(label, {end[label]: F.lit(end["_bucket"]) for end in ends})
     places = _per_class(label, {end[label]: F.lit(end["_places"]) for end in ends})
     last_drawn = (
         queue.where(F.col("_bucket") == last_bucket)
-        .withColumn("_place", F.row_number().over(in_class.orderBy("_ticket")))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy("_ticket")))
         .where(F.col("_place") == places)
         .select(label, "_ticket.*")
     )

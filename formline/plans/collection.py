@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formline.functions.text import compact_date
-from formline.operators import quality
 from formline.operators.relational import cut_at, union_labelled
 from formline.plans.inputs import Inputs
-from formline.plans.stages import Stages
 from formline.racing import extraction, frontier, pages
 from formline.racing.extraction import gaps, records, set_aside
-from formline.schemas import PAGE_KEY, RUNNER_KEY
-from formline.session import concurrently
+from formline.racing.pedigree import parent_links
+from formline.schemas import PAGE_KEY
 from formline.sources.outputs import Outputs
 from formline.sources.storage import materialize
 
@@ -25,12 +20,14 @@ FIRST_MONTH = "2023-01"
 LAST_MONTH = "2024-06"
 
 
-def _calendars(inputs: Inputs, months: DataFrame) -> DataFrame:
+def parsed_calendars(inputs: Inputs, months: DataFrame) -> DataFrame:
+    """The parsed calendar pages of the given months."""
     in_range = pages.pages_for(inputs.raw("calendar_pages"), months.select("page_key"))
     return extraction.parse_calendars(in_range)
 
 
-def _race_lists(stored_lists: DataFrame, meeting_days: DataFrame) -> DataFrame:
+def parsed_race_lists(stored_lists: DataFrame, meeting_days: DataFrame) -> DataFrame:
+    """The parsed race lists of the given meeting days."""
     of_those_days = pages.pages_for(stored_lists, meeting_days, extraction.meeting_day_of_list())
     return extraction.parse_race_lists(of_those_days)
 
@@ -47,7 +44,7 @@ def collect_meeting_dates(
     Writes ``unreadable_months``.
     """
     months = frontier.month_range(spark, first_month, last_month)
-    calendars = materialize(_calendars(Inputs(spark, data_dir), months))
+    calendars = materialize(parsed_calendars(Inputs(spark, data_dir), months))
     Outputs(spark, out_dir).save(unreadable_months=gaps(months.select("page_key"), calendars))
     return records(calendars).distinct().withColumn("meeting_date", compact_date("kaisai_date"))
 
@@ -64,8 +61,8 @@ def collect_race_ids(
     Writes ``race_ids``, which is returned as reloaded, and ``lists_without_races``.
     """
     inputs = Inputs(spark, data_dir)
-    days = records(_calendars(inputs, frontier.month_range(spark, first_month, last_month)))
-    lists = materialize(_race_lists(inputs.pages("race_list"), days))
+    days = records(parsed_calendars(inputs, frontier.month_range(spark, first_month, last_month)))
+    lists = materialize(parsed_race_lists(inputs.pages("race_list"), days))
     race_ids, _ = Outputs(spark, out_dir).save(
         race_ids=records(lists).distinct(), lists_without_races=set_aside(lists)
     )
@@ -87,7 +84,8 @@ def fetch_frontier(
     """
     inputs = Inputs(spark, data_dir)
     months = frontier.month_range(spark, first_month, last_month)
-    days = materialize(records(_calendars(inputs, months)))
+    days = materialize(records(parsed_calendars(inputs, months)))
+    listed = records(parsed_race_lists(inputs.pages("race_list"), days))
     entries = inputs.raw("race_entries")
     due = frontier.frontier(
         months,
@@ -97,7 +95,7 @@ def fetch_frontier(
             "card": entries.select("race_id"),
         },
         unless_stored={
-            "result": records(_race_lists(inputs.pages("race_list"), days)).select("race_id"),
+            "result": listed.select("race_id"),
             "horse": inputs.raw("race_results").select("horse_id"),
         },
         fetches=inputs.raw("page_fetches"),
@@ -208,76 +206,12 @@ def extract_payouts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return payouts
 
 
-@dataclass(frozen=True)
-class _Collected:
-    """One raw table of a collection run: the keys wanted, their parsed pages and the rows."""
-
-    wanted: DataFrame
-    parsed: DataFrame
-    rows: DataFrame
-
-    def counts(self) -> DataFrame:
-        tallied = {
-            "n_wanted": self.wanted,
-            "n_stored": self.parsed,
-            "n_parsed": self.parsed.where(F.isnull("problem")),
-            "n_rows": self.rows,
-        }
-        marks = union_labelled({name: table.select() for name, table in tallied.items()}, "tally")
-        return marks.agg(*(F.count_if(F.col("tally") == name).alias(name) for name in tallied))
-
-
-def collection_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_month: str = FIRST_MONTH,
-    last_month: str = LAST_MONTH,
+def parents_from_pedigrees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole collection for a range of months, and count what each raw table got.
+    """Turn pedigree pages into one row of sire and dam per horse, for the ancestry jobs.
 
-    Writes the ``archive``, ``race_ids`` and the raw tables ``results``, ``race_info``,
-    ``payouts``, ``history`` and ``pedigrees``. The checks go to ``results_missing_values``,
-    ``results_repeats`` and ``missing_pages``. A rerun with the same ``out_dir`` keeps the stages
-    that are finished.
+    Writes ``horse_parents``.
     """
-    inputs = Inputs(spark, data_dir)
-    stages = Stages(spark, out_dir, data=inputs.data_dir, months=[first_month, last_month])
-    archive = pages.PageArchive(spark, f"{stages.folder}/archive")
-    archive.load("crawl", inputs.raw("page_fetches"))
-
-    def race_ids() -> DataFrame:
-        days = records(_calendars(inputs, frontier.month_range(spark, first_month, last_month)))
-        return records(_race_lists(archive.read("race_list"), days)).distinct()
-
-    def collect_one(name: str, wanted: DataFrame, kind: str, parse: Callable) -> _Collected:
-        parsed = stages.table(
-            f"{name}_pages", lambda: parse(pages.pages_for(archive.read(kind), wanted))
-        )
-        return _Collected(wanted, parsed, stages.table(name, lambda: records(parsed)))
-
-    def collect(wanted: DataFrame, **sources: tuple[str, Callable]) -> dict[str, _Collected]:
-        steps = (partial(collect_one, name, wanted, *source) for name, source in sources.items())
-        return dict(zip(sources, concurrently(spark, *steps)))
-
-    tables = collect(
-        stages.table("race_ids", race_ids).select("race_id").distinct(),
-        results=("result", extraction.parse_results),
-        race_info=("result", extraction.parse_race_headings),
-        payouts=("result", extraction.parse_payouts),
-    )
-    results = tables["results"].rows
-    tables |= collect(
-        stages.table("horse_ids", lambda: results.select("horse_id").dropna().distinct()),
-        history=("horse", extraction.parse_histories),
-        pedigrees=("pedigree", extraction.parse_pedigrees),
-    )
-
-    missing = {name: gaps(table.wanted, table.parsed) for name, table in tables.items()}
-    checks = {
-        "results_missing_values": lambda: quality.missing_values(results),
-        "results_repeats": lambda: quality.repeated_keys(results, RUNNER_KEY),
-        "missing_pages": lambda: union_labelled(missing, "table_name"),
-    }
-    concurrently(spark, *(partial(stages.table, name, build) for name, build in checks.items()))
-    return union_labelled({name: table.counts() for name, table in tables.items()}, "table_name")
+    pedigrees = records(extraction.parse_pedigrees(Inputs(spark, data_dir).pages("pedigree")))
+    return Outputs(spark, out_dir).save(horse_parents=parent_links(materialize(pedigrees)))[0]

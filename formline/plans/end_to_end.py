@@ -43,7 +43,8 @@ FEATURES = schema(
 RACE_DAY_FEATURES = schema(**cards.FEATURE_COLUMNS)
 
 _REQUIRED_TABLES = (
-    "race_results", "race_headers", "horse_runs", "race_entries", "race_cards", "horse_runs_refresh",
+    "race_results", "race_headers", "horse_runs",
+    "race_entries", "race_cards", "horse_runs_refresh",
 )
 _STAGE_KEYS = {"clean_race_info": ["race_id"], "clean_history": RUN_KEY, "clean_refresh": RUN_KEY}
 
@@ -132,7 +133,8 @@ def raw_to_ranking_run(
 
     def rank() -> DataFrame:
         model = WinModel.load(spark, f"{stages.folder}/{MODEL_FOLDER}", config.features)
-        return ranking(model, race_day["prediction_features"]).orderBy("date", "race_id", "position")
+        ranked = ranking(model, race_day["prediction_features"])
+        return ranked.orderBy("date", "race_id", "position")
 
     tables = training | race_day
     tables["ranked_prediction"] = stages.table("ranked_prediction", rank, RANKING)

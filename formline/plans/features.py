@@ -78,7 +78,8 @@ def jockey_trainer_form(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = (10, 1000)
 ) -> DataFrame:
     """Give each runner its jockey's and its trainer's mean rank as it stood before the race."""
-    rides = Inputs(spark, data_dir).population().select(*POPULATION, "rank", "jockey_id", "trainer_id")
+    population = Inputs(spark, data_dir).population()
+    rides = population.select(*POPULATION, "rank", "jockey_id", "trainer_id")
     return form.people_form(materialize(rides), ["jockey", "trainer"], horizons)
 
 

@@ -35,7 +35,7 @@ def _export_population(inputs: Inputs, outputs: Outputs, meeting_day: str) -> Da
         F.lit(day).alias("date"), *(F.col(name).cast("long") for name in RUNNER_KEY)
     )
     return outputs.export(
-        "population", population, races_without_entries=extraction.gaps(races, parsed)
+        "race_entries", population, races_without_entries=extraction.gaps(races, parsed)
     )
 
 
@@ -44,7 +44,7 @@ def prediction_population(
 ) -> DataFrame:
     """List the horses entered in every race of one meeting day, given as ``yyyyMMdd``.
 
-    Writes ``population.tsv`` and ``races_without_entries``.
+    Writes ``race_entries.tsv`` and ``races_without_entries``.
     """
     return _export_population(Inputs(spark, data_dir), Outputs(spark, out_dir), meeting_day)
 
@@ -55,7 +55,8 @@ def race_eve_preparation(
     """Prepare a meeting day from pages alone: its runners, their histories and their form.
 
     Writes what :func:`prediction_population` writes, then ``horse_runs_refresh``,
-    ``history_refresh``, ``upcoming_form`` and ``entries_without_history``.
+    ``history_refresh``, ``upcoming_form`` and ``entries_without_history``. With the race cards
+    added, ``out_dir`` is then both the data folder and the output folder of race day.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     population = _export_population(inputs, outputs, meeting_day)

@@ -250,7 +250,7 @@ def win_model_tuning(
     )
     return small_table(
         spark,
-        [(tried.depth, tried.step_size, tried.trees, loss, tried == best) for tried, loss in trials],
+        [(one.depth, one.step_size, one.trees, loss, one == best) for one, loss in trials],
         schema(depth=INT, step_size=DOUBLE, trees=INT, validation_log_loss=DOUBLE, is_best=BOOLEAN),
     )
 

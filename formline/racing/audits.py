@@ -50,7 +50,9 @@ def label_usage(
     lookups = [
         raw_results.select(character("sex_age").alias("sex")),
         raw_runs.select(
-            character("distance").alias("race_type"), "weather", F.col("going").alias("ground_state")
+            character("distance").alias("race_type"),
+            "weather",
+            F.col("going").alias("ground_state"),
         ),
     ]
     in_results, in_runs = (df.unpivot([], df.columns, "dict_name", "label_text") for df in lookups)

@@ -16,7 +16,7 @@ SINGLE_BETS = ("単勝", "複勝")
 
 def market_metrics(rows: DataFrame) -> DataFrame:
     """Per ``split``: the log loss of the odds as probabilities, and how the favourites fared."""
-    priced = rows.where(F.col("tansho_odds") > 0).select("race_id", "split", "target", "tansho_odds")
+    priced = rows.where(F.col("tansho_odds") > 0)
     chance = 1 / F.col("tansho_odds")
     books = priced.groupBy("race_id").agg(
         F.sum(chance).alias("book"), F.min("tansho_odds").alias("shortest_odds")

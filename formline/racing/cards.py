@@ -43,10 +43,11 @@ def card_runners(
 ) -> DataFrame:
     """The rows of each card that have a horse number, in the columns of cleaned results."""
     carried = ["fetch_id", *keep]
+    table = F.get(html.page_tables("html", "Shutuba_Table"), 0)
     rows = (
         cards.where(fields.is_race_id())
-        .select(*carried, "race_id", html.page_tables("html", "Shutuba_Table").alias("found"))
-        .select(*carried, "race_id", F.posexplode(F.get("found", 0)["rows"]).alias("row_idx", "row"))
+        .select(*carried, "race_id", table["rows"].alias("rows"))
+        .select(*carried, "race_id", F.posexplode("rows").alias("row_idx", "row"))
         .withColumns({name: F.get("row.cells", at) for name, at in CARD_CELLS.items()})
     )
     columns = {

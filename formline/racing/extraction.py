@@ -22,7 +22,9 @@ from formline.functions.text import (
     words,
 )
 from formline.operators.relational import first_that_holds
-from formline.schemas import PAYOUT_CELLS, RESULT_HEADERS, RUN_HEADERS
+from formline.schemas import FETCH_ORDER, PAGE_KEY, PAYOUT_CELLS, RESULT_HEADERS, RUN_HEADERS
+
+Parser = Callable[[DataFrame], DataFrame]
 
 # The path of the link that carries each id, and the id's number of digits.
 ID_LINKS = {
@@ -65,6 +67,19 @@ def _parsed(
     )
 
 
+def parse_together(pages: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
+    """Apply several parsers in one pass over the pages. :func:`part` gives each one's outcome."""
+    for name, parse in parsers.items():
+        parsed = parse(pages.withColumn("kept", F.col("content")))
+        outcome = parsed.withColumn(name, F.struct("records", "problem")).drop("records", "problem")
+        pages = outcome.withColumnRenamed("kept", "content")
+    return pages.drop("content")
+
+
+def part(parsed_together: DataFrame, name: str) -> DataFrame:
+    return parsed_together.select(*PAGE_KEY, *FETCH_ORDER, f"{name}.records", f"{name}.problem")
+
+
 def _record_per_id(
     links: Column, read_id: Callable[[Column], Column], name: str, *leading: Column
 ) -> Column:

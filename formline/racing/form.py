@@ -124,13 +124,16 @@ def form_lines(entries: DataFrame, history: DataFrame) -> DataFrame:
 
 def people_form(population: DataFrame, roles: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """Each row's mean rank of its jockey, trainer or owner over their last rides."""
-    ids = [f"{role}_id" for role in roles]
-    rows = population.select(*POPULATION, *ids)
-    for role, person in zip(roles, ids):
-        rides = population.select(person, *POPULATION, "rank")
-        measures = last_n_means(["rank"], horizons, f"{role}_{FORM_NAME}")
-        rows = look_back(rows, rides, [person], "date", measures, RUNNER_KEY).drop(N_EARLIER)
-    return rows.drop(*ids)
+    rides = population.unpivot([*POPULATION, "rank"], [f"{r}_id" for r in roles], "role", "person")
+    means = last_n_means(["rank"], horizons, FORM_NAME)
+    by_role = look_back(rides.drop("rank"), rides, ["role", "person"], "date", means, RUNNER_KEY)
+    return by_role.groupBy(POPULATION).agg(
+        *(
+            F.max(F.when(F.col("role") == f"{role}_id", F.col(mean))).alias(f"{role}_{mean}")
+            for role in roles
+            for mean in means
+        )
+    )
 
 
 def owner_form(population: DataFrame, days: int) -> DataFrame:

@@ -22,7 +22,7 @@ PAGE_PATHS = {
 
 
 def month_range(spark: SparkSession, first_month: str, last_month: str) -> DataFrame:
-    """``year``, ``month`` and ``page_key`` of the months between two like ``2023-01``, inclusive."""
+    """``year``, ``month`` and ``page_key`` from one month, like ``2023-01``, through another."""
     first, last = (datetime.strptime(month, "%Y-%m").date() for month in (first_month, last_month))
     n_months = max(0, 12 * (last.year - first.year) + last.month - first.month + 1)
     start = F.add_months(F.lit(first), F.col("id").cast("int"))

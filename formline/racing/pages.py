@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from formline.functions.html import page_tables, page_text
 from formline.functions.text import is_blank
 from formline.operators.relational import last_per_key
-from formline.operators.skew import splittable_join
 from formline.schemas import PAGE_KEY, RAW_TABLES, TEXT, extended
 from formline.sources.loads import KeyedTable
 
@@ -26,10 +25,12 @@ def precedence() -> Column:
 
 def stored_pages(fetches: DataFrame, kind: str | None = None) -> DataFrame:
     """Each page's earliest non-empty download for results, and its latest for other kinds."""
+    keys = PAGE_KEY
     if kind is not None:
-        fetches = fetches.where(F.col("kind") == kind)
+        # Partitioned by page key alone, the pages can be joined on it without moving again.
+        fetches, keys = fetches.where(F.col("kind") == kind), ["page_key"]
     candidates = fetches.where(~is_blank("content")).withColumn("precedence", precedence())
-    return last_per_key(candidates, PAGE_KEY, ["precedence"]).drop("precedence")
+    return last_per_key(candidates, keys, ["precedence"]).drop("precedence")
 
 
 def superseding(pages: DataFrame, kept: DataFrame) -> DataFrame:
@@ -81,9 +82,7 @@ class PageArchive:
 def pages_for(pages: DataFrame, keys: DataFrame, page_key: Column | None = None) -> DataFrame:
     """The pages whose key, or the given reading of it, is in the one-column table ``keys``."""
     keyed = pages.withColumn("wanted", F.col("page_key") if page_key is None else page_key)
-    return splittable_join(keyed, keys.toDF("wanted").distinct(), ["wanted"], "left_semi").select(
-        pages.columns
-    )
+    return keyed.join(keys.toDF("wanted"), "wanted", "left_semi").select(pages.columns)
 
 
 def decoded(fetches: DataFrame) -> DataFrame:

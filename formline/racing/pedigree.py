@@ -1,4 +1,4 @@
-"""Ancestry from the table of each horse's sire and dam."""
+"""Ancestry: each horse's sire and dam, and what follows from them."""
 
 from __future__ import annotations
 
@@ -14,6 +14,39 @@ from formline.racing.form import POPULATION, is_win
 PARENTS = ("sire_id", "dam_id")
 
 
+def parent_links(pedigrees: DataFrame) -> DataFrame:
+    """The name, sire and dam of every horse on any pedigree page, its ancestors included.
+
+    A horse stands on the pages of all its descendants. Where those disagree, ``is_disputed`` is
+    true and the value stated most often counts, then the greatest. Unknown values state nothing.
+    """
+    place = ["horse_id", "generation", "slot"]
+    occupants = pedigrees.select(*place, F.col("ancestor_id").alias("foal_id"))
+    at_foals_place = pedigrees.select(
+        "horse_id",
+        (F.col("generation") - 1).alias("generation"),
+        F.shiftright("slot", 1).alias("slot"),
+        F.get(F.lit(list(PARENTS)), F.col("slot") % 2).alias("fact"),
+        "ancestor_id",
+    )
+    foal = F.when(F.col("generation") == 0, F.col("horse_id")).otherwise(F.col("foal_id"))
+    parents = at_foals_place.join(occupants, place, "left").select(foal, "fact", "ancestor_id")
+    names = pedigrees.select("ancestor_id", F.lit("horse_name"), "ancestor_name")
+    statements = parents.union(names).toDF("horse_id", "fact", "value").dropna()
+
+    facts = ("horse_name", *PARENTS)
+    support = {name: F.when(F.col("fact") == name, F.struct("count", "value")) for name in facts}
+    return (
+        statements.groupBy(statements.columns)
+        .count()
+        .groupBy("horse_id")
+        .agg(
+            *(F.max(votes)["value"].alias(name) for name, votes in support.items()),
+            (F.greatest(*map(F.count, support.values())) > 1).alias("is_disputed"),
+        )
+    )
+
+
 def _known_parents(parents: DataFrame) -> DataFrame:
     return parents.select("horse_id", *(F.nullif(name, F.lit("")).alias(name) for name in PARENTS))
 

@@ -68,7 +68,9 @@ class RunnerStore:
         """Insert new runners and replace those that differ, nulls included."""
         row = F.struct(*RESULTS.names)
         stored = self._table.read().select(*RUNNER_KEY, row.alias("stored"))
-        action = first_that_holds({"inserted": F.isnull("stored"), "updated": row != F.col("stored")})
+        action = first_that_holds(
+            {"inserted": F.isnull("stored"), "updated": row != F.col("stored")}
+        )
         compared = runners.join(stored, RUNNER_KEY, "left").withColumn("action", action)
         self._table.replace(load, compared.dropna(subset="action"))
 

@@ -144,7 +144,8 @@ class KeyedTable(_LoadedTable):
         commits = self._live_commits()
         rows = self._scan(commits)
         if only is not None:
-            rows = rows.join(only, [key for key in self.keys if key in only.columns], "left_semi")
+            given = [key for key in self.keys if key in only.columns]
+            rows = splittable_join(rows, only.select(given).distinct(), given, "left_semi")
         if len(commits) <= 1:
             return rows
         # The first commit is the bulk of the table and replaces nothing, so it isn't aggregated.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from formline.operators.relational import small_table
 from formline.schemas import TEXT, schema
 from formline.sources import storage
+from formline.sources.outputs import Outputs
 
 
 def _read_underscored_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -32,8 +33,8 @@ def _read_underscored_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """``kind``, ``page_key`` and undecoded ``content`` of the folder's non-empty ``.bin`` files."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.bin", recursiveFileLookup=True)
-    files = reader.load(folder).select("path", "content")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder, pathGlobFilter="*.bin").select("path", "content")
     underscored = storage.glob(spark, f"{folder}/{{_*/*,[^_]*/_*}}.bin")
     if underscored:
         files = files.unionByName(_read_underscored_files(spark, underscored))
@@ -45,6 +46,6 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def import_page_files(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
-    """Pack a folder's many small files into a Parquet table of few large ones, and return it."""
-    return storage.snapshot(read_page_files(spark, folder).hint("rebalance"), table_path)
+def import_page_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Pack a folder's many small files into a table of few large ones. Writes ``pages``."""
+    return Outputs(spark, out_dir).save(pages=read_page_files(spark, folder).hint("rebalance"))[0]

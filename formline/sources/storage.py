@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -116,3 +117,14 @@ def materialize(df: DataFrame) -> DataFrame:
     file_system, location = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(location)
     return stored
+
+
+@contextmanager
+def briefly_stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the new folder is removed at the end of the block."""
+    folder = new_folder(df.sparkSession, "scratch")
+    file_system, location = _locate(df.sparkSession, folder)
+    try:
+        yield snapshot(df, folder)
+    finally:
+        file_system.delete(location, True)

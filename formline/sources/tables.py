@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,14 @@ from formline.schemas import RAW_TABLES, RESULT_HEADERS, RUN_HEADERS
 from formline.sources import storage
 from formline.sources.tsv import read_tsv
 
+logger = logging.getLogger(__name__)
+
 # Dictionaries are compiled into query plans, so they have to stay the size of a configuration.
 MAX_LABELS = 10_000
 
 _BYTES_WORTH_SPREADING = range(256 * 1024, 8 * 1024 * 1024)
-_PAGE_HEADERS = {
+_OTHER_HEADERS = {
+    "race_entries": {"race_date": "date"},
     "race_results": RESULT_HEADERS,
     "horse_runs": RUN_HEADERS,
     "horse_runs_refresh": RUN_HEADERS,
@@ -61,7 +65,7 @@ def read_raw_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
     ``scraped_at``, that is null.
     """
     schema = RAW_TABLES[name]
-    by_header = {header: column for column, header in _PAGE_HEADERS.get(name, {}).items()}
+    by_header = {header: column for column, header in _OTHER_HEADERS.get(name, {}).items()}
     table = strip_header_spaces(read_tsv(spark, path)).withColumnsRenamed(by_header)
     stand_ins = {"line_id": F.monotonically_increasing_id(), "scraped_at": F.lit(None)}
     absent = set(schema.names) - set(table.columns)
@@ -72,8 +76,11 @@ def read_raw_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def codebook_from_table(labels: DataFrame) -> Codebook:
     """Dictionaries from rows of ``entry_no``, ``dict_name``, ``label_text`` and ``code``."""
+    rows = collect_at_most(labels, MAX_LABELS)
+    if any(None in row for row in rows):
+        raise ValueError(f"Every label needs all of {', '.join(labels.columns)}")
     dictionaries: dict[str, dict[str, int]] = {}
-    for row in sorted(collect_at_most(labels, MAX_LABELS), key=lambda row: row.entry_no):
+    for row in sorted(rows, key=lambda row: row.entry_no):
         dictionaries.setdefault(row.dict_name, {}).setdefault(row.label_text, row.code)
     return Codebook(dictionaries)
 
@@ -93,6 +100,8 @@ def read_codebook(spark: SparkSession, data_dir: str) -> Codebook:
     if storage.exists(spark, f"{data_dir}/code_labels"):
         return codebook_from_json(spark, f"{data_dir}/code_labels")
     try:
-        return codebook_from_table(read_raw_table(spark, data_dir, "code_labels"))
+        labels = read_raw_table(spark, data_dir, "code_labels")
     except FileNotFoundError:
+        logger.warning("%s holds no code_labels; using the built-in dictionaries", data_dir)
         return Codebook.default()
+    return codebook_from_table(labels)

@@ -12,7 +12,8 @@ from formline.models.win import RANKING, WinModel, ranking
 from formline.racing import cards
 from formline.schemas import FETCH_ORDER, LONG, TEXT, TIMESTAMP, extended, schema
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.streaming.inbox import Inbox, cached, run_batches
+from formline.sources.storage import briefly_stored
+from formline.streaming.inbox import Inbox, run_batches
 
 REJECTED_CARDS = schema(fetch_id=LONG, fetched_at=TIMESTAMP, race_id=TEXT, problem=TEXT)
 
@@ -29,7 +30,7 @@ def _run_card_batches(
     rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_CARDS)
 
     def apply_batch(load: str, downloads: DataFrame) -> None:
-        with cached(cards.card_headings(downloads, codebook)) as headings:
+        with briefly_stored(cards.card_headings(downloads, codebook)) as headings:
             rejected.append(load, cards.rejected(headings))
             apply(load, downloads, headings)
 
@@ -83,10 +84,10 @@ def score_race_day(
         latest = cards.live(headings)
         shown = board.receipts(only=latest).select("race_id", fetch.alias("shown"))
         is_newer = F.isnull("shown") | (fetch > F.col("shown"))
-        with cached(latest.join(shown, "race_id", "left").where(is_newer)) as newer:
-            horses = cards.listed_horses(downloads, newer, codebook)
-            with cached(cards.card_features(horses, entries_with_form, FETCH_ORDER)) as features:
-                board.replace(load, ranking(model, features, FETCH_ORDER), receipts=newer)
+        newer = latest.join(shown, "race_id", "left").where(is_newer)
+        horses = cards.listed_horses(downloads, newer, codebook)
+        with briefly_stored(cards.card_features(horses, entries_with_form, FETCH_ORDER)) as rows:
+            board.replace(load, ranking(model, rows, FETCH_ORDER), receipts=newer)
 
     _run_card_batches(spark, inbox, folder, codebook, apply, every)
     leading = ["date", "race_id", "horse_id", "fetch_id"]

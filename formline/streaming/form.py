@@ -16,7 +16,8 @@ from formline.racing.form import FORM_HORIZONS, FORM_NAME, FORM_VALUES, RUN_ORDE
 from formline.schemas import DATE, DOUBLE, INT, LONG, RUN_KEY, RUNNER_KEY, schema
 from formline.session import concurrently
 from formline.sources.loads import KeyedTable
-from formline.streaming.inbox import Inbox, cached, run_batches
+from formline.sources.storage import briefly_stored
+from formline.streaming.inbox import Inbox, run_batches
 
 
 def _mean_of_latest(value: str, n: int) -> Column:
@@ -53,7 +54,7 @@ def maintain_running_form(
     table = KeyedTable(spark, f"{folder}/table", layout, ["horse_id"])
 
     def apply(load: str, batch: DataFrame) -> None:
-        with cached(batch) as runs:
+        with briefly_stored(batch) as runs:
             counts = runs.groupBy("horse_id").agg(F.count("*").alias("n_runs"))
             newest = top_per_group(runs, ["horse_id"], [*map(F.desc, RUN_ORDER)], depth)
             parts = [
@@ -91,7 +92,7 @@ def join_training_population(
     )
 
     def apply(load: str, batch: DataFrame) -> None:
-        with cached(batch) as rows:
+        with briefly_stored(batch) as rows:
             lines = rows.where(F.col("side") == "result").select(runners.schema.names)
             concurrently(
                 spark,

@@ -15,7 +15,8 @@ from formline.racing.cleaning import typed_history
 from formline.racing.pages import stored_pages, superseding
 from formline.schemas import RAW_TABLES
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.streaming.inbox import Inbox, cached, run_batches
+from formline.sources.storage import briefly_stored
+from formline.streaming.inbox import Inbox, run_batches
 
 _ORIGIN = ("kind", "page_key", "fetched_at")
 
@@ -41,7 +42,7 @@ def _mirror_pages(
 
     def apply(load: str, fetches: DataFrame) -> None:
         kept = table.receipts(only=fetches.select("page_key"))
-        with cached(parse(superseding(stored_pages(fetches), kept))) as parsed:
+        with briefly_stored(parse(superseding(stored_pages(fetches), kept))) as parsed:
             # The table goes last: once it has the load, a replay finds nothing left to parse.
             unreadable.append(load, extraction.set_aside(parsed))
             table.replace(load, to_rows(parsed), receipts=parsed)

@@ -101,7 +101,7 @@ class _Mess:
         return date(2022, 9, 1) + timedelta(days=int(self.key("%d", 120)) * 5)
 
     def scraped(self) -> datetime:
-        return datetime(2024, 6, 13) + timedelta(days=self.random.choice([-400, -200, -9, -1, 0, 2]))
+        return datetime(2024, 6, 13) + timedelta(self.random.choice([-400, -200, -9, -1, 0, 2]))
 
     def run(self) -> dict:
         day = self.day()

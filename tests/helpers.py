@@ -23,7 +23,9 @@ def read_rows(path: Path | str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
-def evaluate(spark: SparkSession, expression: Column, cells: Sequence, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, cells: Sequence, kind: str = "string"
+) -> list:
     """The expression's value for each of the cells, which it sees as the column ``cell``."""
     table = spark.createDataFrame(list(enumerate(cells)), f"at int, cell {kind}")
     return [value for _, value in sorted(rows_of(table.coalesce(1).select("at", expression)))]

@@ -233,7 +233,8 @@ def card_rows(cards: list[dict], codes: dict) -> Iterator[tuple]:
                     card["fetch_id"], row_idx, int(card["race_id"]), *ids,
                     number(cells[1]), number(cells[0]), number(cells[9], float), number(cells[10]),
                     number(cells[5], float), codes["sex"].get(cells[4][:1]), number(cells[4][1:]),
-                    number(search("[0-9]+", cells[8])), number(search(r"\((.*)\)", cells[8]), float),
+                    number(search("[0-9]+", cells[8])),
+                    number(search(r"\((.*)\)", cells[8]), float),
                 )
 
 

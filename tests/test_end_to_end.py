@@ -11,7 +11,8 @@ from tests.builders import write_tables
 from tests.helpers import database, read_rows, rows_of
 
 RAW_INPUTS = (
-    "race_results", "race_headers", "horse_runs", "race_entries", "race_cards", "horse_runs_refresh",
+    "race_results", "race_headers", "horse_runs",
+    "race_entries", "race_cards", "horse_runs_refresh",
 )
 
 

@@ -44,7 +44,9 @@ def test_a_nested_table_is_a_table_of_its_own(spark):
 
 def test_classes_match_whole_and_by_case(spark):
     cells = ["Horse_Info_Dam", "x Horse_Info y", "horse_info"]
-    page = "".join(f"<TD CLASS='{name}'><A name=n><A HREF='{at}?a&amp;b'>" for at, name in enumerate(cells))
+    page = "".join(
+        f"<TD CLASS='{name}'><A name=n><A HREF='{at}?a&amp;b'>" for at, name in enumerate(cells)
+    )
     assert evaluate(spark, html.element_links("cell", "td.Horse_Info"), [page]) == [[["1?a&b"]]]
 
 
@@ -73,16 +75,17 @@ def test_time_stays_linear_on_hostile_pages(junk):
 
 
 _CELL = st.builds(
-    "<{0}{1}>{2}{3}".format,
+    "<{}{}>{}".format,
     st.sampled_from(["td", "TD", "th"]),
     st.sampled_from(["", " nowrap", " rowspan=2", " ROWSPAN='3' class=\"a b\"", ' colspan="2"']),
     st.lists(
         st.sampled_from(["馬", " ", "\n", "&nbsp;", "<br>", "<a href='/h'>x</a>", "<!-- <td> -->"]),
         max_size=4,
     ).map("".join),
-    st.just(""),
 )
-_ROW = st.builds("<tr>{}{}".format, st.lists(_CELL, max_size=4).map("".join), st.sampled_from(["", "</tr>"]))
+_ROW = st.builds(
+    "<tr>{}{}".format, st.lists(_CELL, max_size=4).map("".join), st.sampled_from(["", "</tr>"])
+)
 
 
 @settings(database=None, deadline=None, max_examples=300)

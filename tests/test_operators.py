@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from formline.operators import encoding, graph, metrics, quality, ranking, relational, sampling, skew
+from formline.operators import (
+    encoding,
+    graph,
+    metrics,
+    quality,
+    ranking,
+    relational,
+    sampling,
+    skew,
+)
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings
 
 
@@ -61,7 +70,8 @@ class TestRanking:
 
     @pytest.mark.parametrize("limit", [1000, 1])
     def test_top_rows_of_each_group(self, spark, skewed, limit):
-        numbered = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+        window = Window.partitionBy("key").orderBy("id")
+        numbered = skewed.withColumn("n", F.row_number().over(window))
         with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": limit}):
             top = ranking.top_per_group(skewed, ["key"], ["id"], 3)
             assert_same_rows(top, numbered.where("n <= 3"))

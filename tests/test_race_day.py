@@ -33,7 +33,9 @@ def known(sample_dir):
         if row[3] is not None and row[2] in live and live[row[2]][0] == row[0]
     }
     entries = database(sample_dir).sql(sql.statement("entries")).fetchall()
-    return SimpleNamespace(rows=rows, conditions=conditions, live=live, listed=listed, entries=entries)
+    return SimpleNamespace(
+        rows=rows, conditions=conditions, live=live, listed=listed, entries=entries
+    )
 
 
 def test_cards_agree_with_a_tree_parser(spark, sample_dir, known):
@@ -153,3 +155,4 @@ def test_race_eve_works_from_pages_alone(spark, sample_dir, tmp_path):
     assert_matches_sql(form, same_as_tables, sql.statement("upcoming_form"))
     without_history = read_rows(tmp_path / "out" / "entries_without_history.parquet")
     assert 0 < len(without_history) == len(entered) - form.count()
+    assert_same_rows(race_day.upcoming_form(spark, tmp_path / "out"), form)

@@ -52,7 +52,8 @@ def test_the_balanced_model_predicts_every_class(spark, large_sample_dir, tmp_pa
 def test_balancing_finds_more_winners(spark, sample_dir):
     cells = rank_study.rank_class_evaluation(spark, sample_dir).toPandas()
     assert len(cells) == 64
-    assert (cells.groupby(["model", "split", "actual"]).n_rows.transform("sum") == cells.n_actual).all()
+    over_predictions = cells.groupby(["model", "split", "actual"]).n_rows.transform("sum")
+    assert (over_predictions == cells.n_actual).all()
     for _, table in cells.groupby(["model", "split"]):
         right = table[table.pred == table.actual].n_rows.sum()
         assert set(table.accuracy) == {right / table.n_rows.sum()}

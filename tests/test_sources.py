@@ -153,7 +153,8 @@ class TestLoads:
         table.replace("four", pairs(("d", 4)))
         table.replace("two", pairs(("a", 0)))
 
-        assert_same_rows(table.read(with_load=True), [("a", 3, "three"), ("c", 1, "one"), ("d", 4, "four")])
+        current = [("a", 3, "three"), ("c", 1, "one"), ("d", 4, "four")]
+        assert_same_rows(table.read(with_load=True), current)
         assert_same_rows(table.receipts(), [("b", 2)])
         assert not any("entry=one" in path for path in table.read().inputFiles())
 

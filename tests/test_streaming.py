@@ -120,7 +120,8 @@ def test_race_day_board(spark, sample_dir, run_with_a_stop, model_dir):
 
 
 def test_only_a_newer_complete_card_changes_the_board(spark, tmp_path, model_dir):
-    write_tables(tmp_path, race_entries=[{"horse_id": "1"}, {"horse_id": "2"}], horse_runs_refresh=[])
+    entries = [{"horse_id": "1"}, {"horse_id": "2"}]
+    write_tables(tmp_path, race_entries=entries, horse_runs_refresh=[])
 
     def board_after(*cards):
         deliver(tmp_path, "race_cards", cards)
@@ -143,7 +144,9 @@ def test_only_a_newer_complete_card_changes_the_board(spark, tmp_path, model_dir
     ],
     ids=["results", "histories"],
 )
-def test_a_page_without_rows_can_take_precedence(spark, tmp_path, job, kind, page, towards_precedence):
+def test_a_page_without_rows_can_take_precedence(
+    spark, tmp_path, job, kind, page, towards_precedence
+):
     def fetch_ids_after(fetch_id, steps, content):
         download = fetch(fetch_id, kind, RACE, steps * towards_precedence, content)
         path = deliver(tmp_path, "page_fetches", [download])

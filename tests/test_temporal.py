@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.operators.skew import HOT_KEY_ROWS_SETTING
-from formline.operators.temporal import LastN, earlier_events, last_n_means, look_back, trailing_sums
+from formline.operators.temporal import (
+    LastN,
+    earlier_events,
+    last_n_means,
+    look_back,
+    trailing_sums,
+)
 from formline.racing import form
 from formline.racing.cleaning import typed_history
 from tests.builders import HORSE, raw_table

@@ -100,7 +100,8 @@ def test_search_prefers_the_leftmost_label_then_the_first_listed(spark):
     cases = {"賞(GIII)": 6, "GI 新馬": 8, "新馬 GI": 0, "ｇｉ": None, None: None}
     check(spark, Codebook.default().search("race_class", "cell"), cases)
     short_first = Codebook({"class": {"GI": 0, "GIII": 1, "(L)": 2, "a.c": 3}})
-    check(spark, short_first.search("class", "cell"), {"GIII": 0, "x(L)": 2, "L": None, "abc": None})
+    cases = {"GIII": 0, "x(L)": 2, "L": None, "abc": None}
+    check(spark, short_first.search("class", "cell"), cases)
 
 
 def test_search_falls_back_to_the_next_text(spark):

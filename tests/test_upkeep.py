@@ -14,7 +14,8 @@ def test_a_refresh_without_finishes_empties_its_horse(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
         horse_runs=[{"horse_id": horse} for horse in ["1", "1", "2", "3", "?"]],
-        horse_runs_refresh=[{"horse_id": "002", "finish": "中"}, {"horse_id": "3"}, {"horse_id": "4"}],
+        horse_runs_refresh=[{"horse_id": "002", "finish": "中"}]
+        + [{"horse_id": horse} for horse in ["3", "4"]],
     )
     for _ in range(2):
         merged = upkeep.history_refresh_merge(spark, data, tmp_path / "out")
@@ -33,11 +34,14 @@ def test_upserting_crawled_results(spark, sample_dir, tmp_path):
     on_pages = page_reader.results(read_rows(f"{sample_dir}/page_fetches.parquet"))
     crawled = [dict(zip(columns, row)) for row in on_pages]
     stored = runners(sample_dir)
-    incoming = runners(write_tables(tmp_path / "crawl", race_results=crawled, code_labels=label_rows()))
-    expected = [
-        (*row, "inserted" if key not in stored else "updated" if row != stored[key] else "unchanged")
-        for key, row in (stored | incoming).items()
-    ]
+    incoming = runners(write_tables(tmp_path, race_results=crawled, code_labels=label_rows()))
+
+    def action(key, row):
+        if key not in stored:
+            return "inserted"
+        return "unchanged" if row == stored[key] else "updated"
+
+    expected = [(*row, action(key, row)) for key, row in (stored | incoming).items()]
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
     assert_same_rows(upkeep.results_upsert(spark, sample_dir, tmp_path / "out"), expected)
 

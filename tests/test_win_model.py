@@ -79,7 +79,7 @@ class TestTrainedModel:
         np.testing.assert_allclose(picks.returned, np.where(best.target, 100 * best.tansho_odds, 0))
         assert picks.hit.mean() >= 0.22
 
-    def test_it_ranks_race_day_favourites_first(self, spark, large_sample_dir, trained, monkeypatch):
+    def test_it_ranks_favourites_first(self, spark, large_sample_dir, trained, monkeypatch):
         monkeypatch.delattr(WinModel, "fit")
         job = win_model.ranked_prediction
         ranked = job(spark, large_sample_dir, model_dir=trained.model_dir).toPandas()
