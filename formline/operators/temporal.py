@@ -136,6 +136,7 @@ def look_back(
     time: str,
     measures: Mapping[str, LastN],
     tie_break: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every row ``n_earlier``, its entity's number of earlier events, and the measures.
 
@@ -143,6 +144,9 @@ def look_back(
     A measure covers the last ``n`` of them, or all when there are fewer, and is what its
     aggregate gives for no input when there are none. Rows are never paired with events: the work
     is a sort of both tables, and an entity of any size is spread over many tasks.
+
+    Finding the oversized entities takes one pass over both tables. Where those are costly to
+    compute, give a ``census``: any cheaper table in which the keys are about as frequent.
     """
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
@@ -153,7 +157,7 @@ def look_back(
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         questions, allowMissingColumns=True
     )
-    is_hot = find_hot_keys(timeline, keys)
+    is_hot = find_hot_keys(timeline if census is None else census, keys)
     if is_hot is None:
         return plan.for_ordinary_keys(timeline)
     hot = plan.for_hot_keys(materialize(timeline.where(is_hot)))

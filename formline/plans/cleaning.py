@@ -125,6 +125,6 @@ def tsv_roundtrip(
 ) -> DataFrame:
     """Export a raw table as tab-separated files, and return what a reader of them gets.
 
-    Writes ``TABLE.tsv``. Everything survives but empty text, which comes back as null.
+    Writes ``TABLE_export.tsv``. Everything survives but empty text, which comes back as null.
     """
-    return Outputs(spark, out_dir).export(table, Inputs(spark, data_dir).raw(table))
+    return Outputs(spark, out_dir).export(f"{table}_export", Inputs(spark, data_dir).raw(table))

@@ -106,7 +106,7 @@ def collection_run(
     """
     inputs = Inputs(spark, data_dir)
     stages = Stages(spark, out_dir, data=inputs.data_dir, months=[first_month, last_month])
-    archive = PageArchive(spark, f"{stages.folder}/archive")
+    archive = PageArchive(spark, stages.path("archive"))
     archive.load("crawl", inputs.raw("page_fetches"))
 
     def race_ids() -> DataFrame:

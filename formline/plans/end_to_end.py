@@ -34,7 +34,6 @@ from formline.schemas import (
     typed_columns,
 )
 from formline.session import concurrently
-from formline.sources.outputs import Outputs
 from formline.sources.tables import check_raw_table
 
 FEATURES = schema(
@@ -52,7 +51,6 @@ _STAGE_KEYS = {"clean_race_info": ["race_id"], "clean_history": RUN_KEY, "clean_
 def _training_stages(
     inputs: Inputs, stages: Stages, config: ModelConfig, test_start: str
 ) -> dict[str, DataFrame]:
-    outputs = Outputs(inputs.spark, stages.folder)
     # The stored results keep their line, which decides between a result and its amendment.
     results, race_info, history = concurrently(
         inputs.spark,
@@ -72,8 +70,8 @@ def _training_stages(
         rows = with_time_split(features, test_start)
         model = WinModel.fit(split_of(rows, "train"), config)
         scored = model.score(rows)
-        publish(model, outputs)
-        outputs.save(win_log_loss=loss_report(scored))
+        publish(model, stages)
+        stages.save(win_log_loss=loss_report(scored))
         return split_of(scored, "test")
 
     return {
@@ -92,8 +90,7 @@ def _race_day_stages(inputs: Inputs, stages: Stages) -> dict[str, DataFrame]:
     )
 
     def features() -> DataFrame:
-        outputs = Outputs(inputs.spark, stages.folder)
-        horses = horses_on_live_cards(inputs.cards(), inputs.codebook, outputs)
+        horses = horses_on_live_cards(inputs.cards(), inputs.codebook, stages)
         return cards.card_features(horses, cards.entries_with_form(inputs.entries(), upcoming))
 
     return {
@@ -132,7 +129,7 @@ def raw_to_ranking_run(
     )
 
     def rank() -> DataFrame:
-        model = WinModel.load(spark, f"{stages.folder}/{MODEL_FOLDER}", config.features)
+        model = WinModel.load(spark, stages.path(MODEL_FOLDER), config.features)
         ranked = ranking(model, race_day["prediction_features"])
         return ranked.orderBy("date", "race_id", "position")
 

@@ -30,7 +30,8 @@ def last_n_form(
     A run on the race's own day never counts. Debutants are left out.
     """
     inputs = Inputs(spark, data_dir)
-    return form.horse_form(inputs.population().select(POPULATION), inputs.history(), horizons)
+    population = inputs.population().select(POPULATION)
+    return form.horse_form(population, inputs.history(), horizons, inputs.horse_census())
 
 
 def export_features(
@@ -64,13 +65,14 @@ def same_surface_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 def previous_run_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each runner's last run: days of rest, finish, margin and change of distance."""
     inputs = Inputs(spark, data_dir)
-    return form.previous_run(inputs.population(), inputs.history())
+    return form.previous_run(inputs.population(), inputs.history(), inputs.horse_census())
 
 
 def form_relative_to_field(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Express each runner's form over its last ``n`` runs relative to the others in its race."""
     inputs = Inputs(spark, data_dir)
-    recent = form.with_form(inputs.population().select(POPULATION), inputs.history(), [n])
+    population = inputs.population().select(POPULATION)
+    recent = form.with_form(population, inputs.history(), [n], inputs.horse_census())
     return form.relative_to_field(materialize(recent), *form.form_measures([n]))
 
 

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.functions.codes import Codebook
+from formline.functions.text import to_long
+from formline.operators.relational import union_all
 from formline.racing import cleaning, form, pages
 from formline.sources.tables import read_codebook, read_raw_table
 
@@ -59,8 +61,15 @@ class Inputs:
         """The runners of dated races, with the columns of their result and of their race."""
         return form.with_race_info(self.runners(coded), self.race_info(coded))
 
+    def horse_census(self) -> DataFrame:
+        """The ``horse_id`` of every raw result and run, to size horses without cleaning rows."""
+        mentions = union_all(self.raw(name) for name in ("race_results", "horse_runs"))
+        return mentions.select(to_long("horse_id").alias("horse_id"))
+
     def features(self, coded: bool = True) -> DataFrame:
-        return form.feature_table(self.results(coded), self.race_info(coded), self.history())
+        """The training table."""
+        cleaned = self.results(coded), self.race_info(coded), self.history()
+        return form.feature_table(*cleaned, self.horse_census())
 
     def _codes(self, coded: bool) -> Codebook | None:
         return self.codebook if coded else None

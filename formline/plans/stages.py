@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formline.sources import storage
+from formline.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
 
 
-class Stages:
-    """The stages in one output folder. The folder belongs to one set of job parameters."""
+class Stages(Outputs):
+    """An output folder that belongs to one set of job parameters, and keeps finished tables."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None, **parameters: object) -> None:
-        self._spark = spark
-        self.folder = storage.output_folder(spark, out_dir)
-        record = f"{self.folder}/parameters.json"
+        super().__init__(spark, out_dir)
+        record = self.path("parameters.json")
         wanted = json.dumps(parameters, sort_keys=True, default=str)
         recorded = storage.read_text(spark, record) if storage.exists(spark, record) else ""
         if not recorded:
@@ -28,17 +28,14 @@ class Stages:
         elif recorded != wanted:
             raise ValueError(f"{self.folder} holds a run with other parameters: {recorded}")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def table(
         self, name: str, build: Callable[[], DataFrame], schema: StructType | None = None
     ) -> DataFrame:
         """The stage's table as written. It is built unless a write of it has run to its end."""
-        path = self.path(name)
-        if storage.is_complete(self._spark, path):
+        path = self.path(f"{name}.parquet")
+        if storage.is_complete(self.spark, path):
             logger.info("Stage %s is finished already", name)
-            return storage.read_snapshot(self._spark, path, schema)
+            return storage.read_snapshot(self.spark, path, schema)
         built = build()
         storage.write_snapshot(built.select(schema.names) if schema else built, path)
-        return storage.read_snapshot(self._spark, path, schema or built.schema)
+        return storage.read_snapshot(self.spark, path, schema or built.schema)

@@ -1,4 +1,7 @@
-"""Runners and their form: what was known about a horse and its people before each race."""
+"""Runners and their form: what was known about a horse and its people before each race.
+
+The optional ``census`` of some functions is that of :func:`~formline.operators.temporal.look_back`.
+"""
 
 from __future__ import annotations
 
@@ -56,28 +59,40 @@ def form_measures(horizons: Sequence[int] = FORM_HORIZONS) -> dict[str, LastN]:
 
 
 def _looking_back(
-    rows: DataFrame, history: DataFrame, horizons: Sequence[int], keys: Sequence[str]
+    rows: DataFrame,
+    history: DataFrame,
+    horizons: Sequence[int],
+    keys: Sequence[str],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     runs = history.select(*keys, *RUN_ORDER)
-    return look_back(rows, runs, keys, "date", form_measures(horizons), FORM_VALUES)
+    return look_back(rows, runs, keys, "date", form_measures(horizons), FORM_VALUES, census)
 
 
 def with_form(
-    rows: DataFrame, history: DataFrame, horizons: Sequence[int] = FORM_HORIZONS
+    rows: DataFrame,
+    history: DataFrame,
+    horizons: Sequence[int] = FORM_HORIZONS,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row its horse's form before the row's ``date``; null for a debutant."""
-    return _looking_back(rows, history, horizons, ["horse_id"]).drop(N_EARLIER)
+    return _looking_back(rows, history, horizons, ["horse_id"], census).drop(N_EARLIER)
 
 
 def horse_form(
-    rows: DataFrame, history: DataFrame, horizons: Sequence[int] = FORM_HORIZONS
+    rows: DataFrame,
+    history: DataFrame,
+    horizons: Sequence[int] = FORM_HORIZONS,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`with_form`, but only for the rows whose horse has run before."""
-    looked_back = _looking_back(rows, history, horizons, ["horse_id"])
+    looked_back = _looking_back(rows, history, horizons, ["horse_id"], census)
     return looked_back.where(F.col(N_EARLIER) > 0).drop(N_EARLIER)
 
 
-def feature_table(results: DataFrame, race_info: DataFrame, history: DataFrame) -> DataFrame:
+def feature_table(
+    results: DataFrame, race_info: DataFrame, history: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """The training table: each runner with its race's conditions and its form before that race.
 
     ``results`` needs ``line_id`` to tell amendments apart. Cleaned files don't carry it; there,
@@ -85,7 +100,8 @@ def feature_table(results: DataFrame, race_info: DataFrame, history: DataFrame)
     """
     if "line_id" not in results.columns:
         results = results.withColumn("line_id", F.struct(*results.columns))
-    return with_form(with_race_info(runners(results).drop("line_id"), race_info), history)
+    population = with_race_info(runners(results).drop("line_id"), race_info)
+    return with_form(population, history, census=census)
 
 
 def surface_form(population: DataFrame, history: DataFrame, n: int) -> DataFrame:
@@ -94,13 +110,15 @@ def surface_form(population: DataFrame, history: DataFrame, n: int) -> DataFrame
     return looked_back.withColumnRenamed(N_EARLIER, "n_runs")
 
 
-def previous_run(population: DataFrame, history: DataFrame) -> DataFrame:
+def previous_run(
+    population: DataFrame, history: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Each row's latest earlier run. All values come from that one run, nulls included."""
     tie_break = [*FORM_VALUES, "rank_diff", "course_len"]
     runs = history.select("horse_id", "date", *tie_break)
     latest = {"run": LastN(1, F.last(F.struct("date", "rank", "rank_diff", "course_len")))}
     rows = population.select(*POPULATION, "course_len")
-    return look_back(rows, runs, ["horse_id"], "date", latest, tie_break).select(
+    return look_back(rows, runs, ["horse_id"], "date", latest, tie_break, census).select(
         *POPULATION,
         F.col("run.date").alias("prev_date"),
         F.datediff("date", "run.date").alias("rest_days"),

@@ -131,15 +131,15 @@ class FormStore:
         touched = [
             self._runs.read_load(load),
             self._starts.read_load(load),
-            self._starts.read().join(new_races, "race_id", "left_semi"),
+            splittable_join(self._starts.read(), new_races, ["race_id"], "left_semi"),
         ]
         return union_all(touched).groupBy("horse_id").agg(F.min("date").alias("first_new_run"))
 
     def _update_form(self, load: str) -> None:
         horses = materialize(self._affected_horses(load))
         fresh = self._form_of(
-            self._starts.read().join(horses, "horse_id", "left_semi"),
-            self._runs.read().join(horses, "horse_id", "left_semi"),
+            splittable_join(self._starts.read(), horses, ["horse_id"], "left_semi"),
+            splittable_join(self._runs.read(), horses, ["horse_id"], "left_semi"),
         )
         stored = self._form.read(only=horses).select(*RUNNER_KEY, F.col("date").alias("old_date"))
         has_moved = F.col("old_date") != F.col("date")

@@ -12,14 +12,20 @@ from formline.sources.tsv import export_tsv
 
 
 class Outputs:
-    """Writes to ``out_dir``, or to a new shared folder. Each write replaces an older one."""
+    """Writes to ``out_dir``, or to a new shared folder. An output replaces its older self."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = storage.output_folder(spark, out_dir)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        """Claim the place of an output. Whatever no job put there is never replaced."""
+        path, claim = f"{self.folder}/{name}", f"{self.folder}/_outputs/{name}"
+        if not storage.exists(self.spark, claim):
+            if storage.exists(self.spark, path):
+                raise FileExistsError(f"{path} exists, and is not an earlier output of a job")
+            storage.write_text(self.spark, claim, "")
+        return path
 
     def save(self, **tables: DataFrame) -> list[DataFrame]:
         """Write each table to ``NAME.parquet``, side by side, and return them as reloaded."""

@@ -13,6 +13,7 @@ from formline.functions.codes import Codebook
 from formline.schemas import INT, LONG, TEXT, schema
 from formline.sources import storage, tables
 from formline.sources.loads import AppendTable, KeyedTable
+from formline.sources.outputs import Outputs
 from formline.sources.page_files import import_page_files
 from formline.sources.tsv import export_tsv, read_tsv, write_tsv
 from tests.builders import label_rows, write_tables
@@ -98,6 +99,15 @@ def test_a_folder_of_page_files_is_imported_undecoded(spark, tmp_path):
     assert_same_rows(import_page_files(spark, f"{tmp_path}/in", f"{tmp_path}/table"), pages)
 
 
+def test_outputs_replace_themselves_but_nothing_else(spark, tmp_path):
+    write_tables(tmp_path, race_payouts=[{}])
+    for n_rows in (3, 2):
+        assert Outputs(spark, tmp_path).save(numbers=spark.range(n_rows))[0].count() == n_rows
+    with pytest.raises(FileExistsError, match="race_payouts.parquet"):
+        Outputs(spark, tmp_path).save(race_payouts=spark.range(1))
+    assert tables.read_raw_table(spark, tmp_path, "race_payouts").first().tickets == "5"
+
+
 class TestSharedFolder:
     @staticmethod
     def session(master, checkpoint_dir):
