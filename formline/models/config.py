@@ -8,6 +8,7 @@ from importlib import resources
 import yaml
 from pyspark.sql import SparkSession
 
+from formline.functions.codes import Codebook
 from formline.sources import storage
 
 
@@ -25,8 +26,18 @@ class Boosting:
 
 @dataclass(frozen=True)
 class ModelConfig:
+    """What a model is fitted under. ``codebook`` is the one that its features were coded with."""
+
     features: tuple[str, ...]
     boosting: Boosting = Boosting()
+    codebook: Codebook | None = None
+
+    def require_same_inputs(self, other: ModelConfig) -> None:
+        """Fail unless rows prepared under ``other`` mean to the model what its own rows did."""
+        if other.features != self.features:
+            raise ValueError(f"The model was fitted on {self.features}, not on {other.features}")
+        if self.codebook and other.codebook and other.codebook != self.codebook:
+            raise ValueError("The model was fitted with other label dictionaries than these")
 
 
 def read_model_config(spark: SparkSession, path: str | None = None) -> ModelConfig:
@@ -42,9 +53,12 @@ def read_model_config(spark: SparkSession, path: str | None = None) -> ModelConf
     features = settings.get("features")
     if not isinstance(features, list) or not features or len(set(features)) < len(features):
         raise ValueError(f"{path} must list different column names under 'features'")
-    return ModelConfig(tuple(features), Boosting(**settings.get("boosting") or {}))
+    codebook = Codebook(settings["dictionaries"]) if "dictionaries" in settings else None
+    return ModelConfig(tuple(features), Boosting(**settings.get("boosting") or {}), codebook)
 
 
 def write_model_config(spark: SparkSession, config: ModelConfig, path: str) -> None:
     settings = {"features": list(config.features), "boosting": asdict(config.boosting)}
-    storage.write_text(spark, path, yaml.safe_dump(settings, sort_keys=False))
+    if config.codebook:
+        settings["dictionaries"] = config.codebook.dictionaries
+    storage.write_text(spark, path, yaml.safe_dump(settings, sort_keys=False, allow_unicode=True))

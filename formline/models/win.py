@@ -99,17 +99,13 @@ class WinModel:
         return storage.is_complete(spark, path)
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, path: str, features: Sequence[str] | None = None
-    ) -> WinModel:
-        """Load a saved model, making sure that it was fitted on ``features``, in that order."""
+    def load(cls, spark: SparkSession, path: str, used_with: ModelConfig | None = None) -> WinModel:
+        """Load a saved model, making sure that it suits the configuration it is ``used_with``."""
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"{path} holds no completely saved win model")
         config = read_model_config(spark, f"{path}/config.yaml")
-        if features is not None and tuple(features) != config.features:
-            raise ValueError(
-                f"The model in {path} was fitted on {list(config.features)}, not {list(features)}"
-            )
+        if used_with is not None:
+            config.require_same_inputs(used_with)
         return cls(config, GBTClassificationModel.load(f"{path}/trees"))
 
     def save(self, spark: SparkSession, path: str) -> None:

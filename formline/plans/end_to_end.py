@@ -4,23 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.models.config import ModelConfig, read_model_config
-from formline.models.win import (
-    HELD_OUT,
-    RANKING,
-    WinModel,
-    loss_report,
-    ranking,
-    split_of,
-    with_time_split,
-)
+from formline.models.config import ModelConfig
+from formline.models.win import HELD_OUT, RANKING, WinModel, ranking, with_time_split
 from formline.operators.quality import table_health
 from formline.operators.relational import union_labelled
 from formline.plans.cleaning import LEAK_SAFE_ORDER
 from formline.plans.inputs import Inputs
 from formline.plans.race_day import horses_on_live_cards
 from formline.plans.stages import Stages
-from formline.plans.win_model import MODEL_FOLDER, TEST_START, publish
+from formline.plans.win_model import MODEL_FOLDER, TEST_START, train_and_judge
 from formline.racing import cards, form
 from formline.schemas import (
     HISTORY,
@@ -65,21 +57,17 @@ def _training_stages(
     features = stages.table(
         "training_features", lambda: form.feature_table(results, race_info, history), FEATURES
     )
-
-    def train() -> DataFrame:
-        rows = with_time_split(features, test_start)
-        model = WinModel.fit(split_of(rows, "train"), config)
-        scored = model.score(rows)
-        publish(model, stages)
-        stages.save(win_log_loss=loss_report(scored))
-        return split_of(scored, "test")
-
+    held_out = stages.table(
+        "train_win_model",
+        lambda: train_and_judge(with_time_split(features, test_start), config, stages),
+        HELD_OUT,
+    )
     return {
         "clean_results": results.drop("line_id"),
         "clean_race_info": race_info,
         "clean_history": history,
         "training_features": features,
-        "train_win_model": stages.table("train_win_model", train, HELD_OUT),
+        "train_win_model": held_out,
     }
 
 
@@ -114,7 +102,8 @@ def raw_to_ranking_run(
     cells; findings don't stop the run. A rerun with the same ``out_dir`` keeps the stages that are
     finished.
     """
-    inputs, config = Inputs(spark, data_dir), read_model_config(spark, config_path)
+    inputs = Inputs(spark, data_dir)
+    config = inputs.model_config(config_path)
     for table in _REQUIRED_TABLES:
         check_raw_table(spark, inputs.data_dir, table)
     unknown = [name for name in config.features if name not in RACE_DAY_FEATURES.names]
@@ -129,7 +118,7 @@ def raw_to_ranking_run(
     )
 
     def rank() -> DataFrame:
-        model = WinModel.load(spark, stages.path(MODEL_FOLDER), config.features)
+        model = WinModel.load(spark, stages.path(MODEL_FOLDER), config)
         ranked = ranking(model, race_day["prediction_features"])
         return ranked.orderBy("date", "race_id", "position")
 

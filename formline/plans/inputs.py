@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.functions.codes import Codebook
 from formline.functions.text import to_long
+from formline.models.config import ModelConfig, read_model_config
 from formline.operators.relational import union_all
 from formline.racing import cleaning, form, pages
 from formline.sources.tables import read_codebook, read_raw_table
@@ -24,6 +26,10 @@ class Inputs:
     def codebook(self) -> Codebook:
         return read_codebook(self.spark, self.data_dir)
 
+    def model_config(self, path: str | None = None) -> ModelConfig:
+        """A configuration file's settings, together with this folder's dictionaries."""
+        return replace(read_model_config(self.spark, path), codebook=self.codebook)
+
     def raw(self, name: str, *, spread: bool = False) -> DataFrame:
         return read_raw_table(self.spark, self.data_dir, name, spread=spread)
 

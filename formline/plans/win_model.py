@@ -34,38 +34,49 @@ TEST_START = "2023-10-01"
 MODEL_FOLDER = "win_model"
 
 
-def _labelled_features(spark: SparkSession, data_dir: str, test_start: str) -> DataFrame:
-    return with_time_split(materialize(Inputs(spark, data_dir).features()), test_start)
+def _labelled_features(inputs: Inputs, test_start: str) -> DataFrame:
+    return with_time_split(materialize(inputs.features()), test_start)
 
 
-def _fit(rows: DataFrame, config_path: str | None) -> WinModel:
-    return WinModel.fit(split_of(rows, "train"), read_model_config(rows.sparkSession, config_path))
-
-
-def _scored(
+def _model_and_rows(
     spark: SparkSession, data_dir: str, test_start: str, model_dir: str | None
-) -> DataFrame:
-    rows = _labelled_features(spark, data_dir, test_start)
-    return (WinModel.load(spark, model_dir) if model_dir else _fit(rows, None)).score(rows)
+) -> tuple[WinModel, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    rows = _labelled_features(inputs, test_start)
+    if model_dir is not None:
+        return WinModel.load(spark, model_dir), rows
+    return WinModel.fit(split_of(rows, "train"), inputs.model_config()), rows
 
 
-def publish(model: WinModel, outputs: Outputs) -> None:
+def _publish(model: WinModel, outputs: Outputs) -> None:
     """Write ``win_importances`` and then ``win_model``."""
     outputs.save(win_importances=model.importances(outputs.spark))
     model.save(outputs.spark, outputs.path(MODEL_FOLDER))
 
 
+def train_and_judge(rows: DataFrame, config: ModelConfig, outputs: Outputs) -> DataFrame:
+    """Fit on the training rows, write the model and its reports, and score the test rows."""
+    model = WinModel.fit(split_of(rows, "train"), config)
+    scored = model.score(rows)
+    concurrently(
+        outputs.spark,
+        lambda: _publish(model, outputs),
+        lambda: outputs.save(win_log_loss=loss_report(scored)),
+    )
+    return split_of(scored, "test").select(HELD_OUT.names)
+
+
 def saved_model(
     inputs: Inputs, outputs: Outputs, model_dir: str | None, config_path: str | None
 ) -> WinModel:
     """Load the model in ``model_dir``, or else the output folder's, training that if need be."""
-    spark = inputs.spark
+    spark, config = inputs.spark, inputs.model_config(config_path)
     if model_dir is None:
         model_dir = outputs.path(MODEL_FOLDER)
         if not WinModel.is_saved(spark, model_dir):
-            rows = _labelled_features(spark, inputs.data_dir, TEST_START)
-            publish(_fit(rows, config_path), outputs)
-    return WinModel.load(spark, model_dir, read_model_config(spark, config_path).features)
+            training = split_of(_labelled_features(inputs, TEST_START), "train")
+            _publish(WinModel.fit(training, config), outputs)
+    return WinModel.load(spark, model_dir, config)
 
 
 def time_split(spark: SparkSession, data_dir: str, test_start: str = TEST_START) -> DataFrame:
@@ -85,16 +96,9 @@ def train_win_model(
 
     Writes ``win_model``, ``win_importances`` and ``win_log_loss``.
     """
-    outputs = Outputs(spark, out_dir)
-    rows = _labelled_features(spark, data_dir, test_start)
-    model = _fit(rows, config_path)
-    scored = model.score(rows)
-    concurrently(
-        spark,
-        lambda: publish(model, outputs),
-        lambda: outputs.save(win_log_loss=loss_report(scored)),
-    )
-    return split_of(scored, "test").select(HELD_OUT.names)
+    inputs = Inputs(spark, data_dir)
+    config = inputs.model_config(config_path)
+    return train_and_judge(_labelled_features(inputs, test_start), config, Outputs(spark, out_dir))
 
 
 def ranked_prediction(
@@ -137,15 +141,15 @@ def win_model_log_loss(
     spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
 ) -> DataFrame:
     """Report the model's log loss on training and test rows, beside that of the base rate."""
-    return loss_report(_scored(spark, data_dir, test_start, model_dir))
+    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    return loss_report(model.score(rows))
 
 
 def win_model_learning_curve(
     spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
 ) -> DataFrame:
     """Follow training and test log loss tree by tree, to see where more trees stop helping."""
-    rows = _labelled_features(spark, data_dir, test_start)
-    model = WinModel.load(spark, model_dir) if model_dir else _fit(rows, None)
+    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
     curves = (model.log_loss_by_trees(split_of(rows, split)) for split in ("train", "test"))
     points = [(n_trees, *losses) for n_trees, losses in enumerate(zip(*curves), start=1)]
     layout = schema(n_trees=INT, train_log_loss=DOUBLE, test_log_loss=DOUBLE)
@@ -160,7 +164,8 @@ def win_model_calibration(
     bands: int = 10,
 ) -> DataFrame:
     """Compare predicted and actual win rates over equal bands of held-out scores."""
-    held_out = split_of(_scored(spark, data_dir, test_start, model_dir), "test")
+    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    held_out = model.score(split_of(rows, "test"))
     return calibration_bands(held_out, "target", "pred", RUNNER_KEY, bands).withColumnsRenamed(
         {"mean_score": "mean_pred", "n_positive": "n_winners", "positive_rate": "win_rate"}
     )
@@ -170,7 +175,8 @@ def model_pick_returns(
     spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
 ) -> DataFrame:
     """Judge the model race by race: did its top pick win, and what did a flat bet return?"""
-    return betting.top_picks(split_of(_scored(spark, data_dir, test_start, model_dir), "test"))
+    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    return betting.top_picks(model.score(split_of(rows, "test")))
 
 
 def win_model_walk_forward(
@@ -184,9 +190,10 @@ def win_model_walk_forward(
 
     Writes ``win_model_START`` for each fold, and ``fold_log_loss``.
     """
-    outputs, config = Outputs(spark, out_dir), read_model_config(spark, config_path)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    config = inputs.model_config(config_path)
     starts = sorted(fold_starts)
-    rows = _labelled_features(spark, data_dir, starts[0])
+    rows = _labelled_features(inputs, starts[0])
 
     def fold(start: str, period: DataFrame) -> DataFrame:
         training = split_of(with_time_split(rows, start), "train")
@@ -226,15 +233,16 @@ def win_model_tuning(
     influence nothing. Returns one row per pair, with its best number of trees. Writes the best
     as ``win_model``, with ``win_importances`` and ``win_log_loss``.
     """
-    outputs, config = Outputs(spark, out_dir), read_model_config(spark, config_path)
-    rows = _labelled_features(spark, data_dir, test_start)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    config = inputs.model_config(config_path)
+    rows = _labelled_features(inputs, test_start)
     training = split_of(rows, "train")
     validation_start = date.fromisoformat(test_start) - timedelta(days=validation_days)
     fitting, validation = cut_at(training, "date", [validation_start.isoformat()])
 
     def trial(depth: int, step_size: float) -> tuple[Boosting, float | None]:
         boosting = replace(config.boosting, depth=depth, step_size=step_size)
-        model = WinModel.fit(fitting, ModelConfig(config.features, boosting))
+        model = WinModel.fit(fitting, replace(config, boosting=boosting))
         losses = model.log_loss_by_trees(validation)
         if None in losses:
             return boosting, None
@@ -242,12 +250,7 @@ def win_model_tuning(
 
     trials = concurrently(spark, *(partial(trial, *pair) for pair in product(depths, step_sizes)))
     best, _ = min(trials, key=lambda tried: tried[1] or 0.0)
-    model = WinModel.fit(training, ModelConfig(config.features, best))
-    concurrently(
-        spark,
-        lambda: publish(model, outputs),
-        lambda: outputs.save(win_log_loss=loss_report(model.score(rows))),
-    )
+    train_and_judge(rows, replace(config, boosting=best), outputs)
     return small_table(
         spark,
         [(one.depth, one.step_size, one.trees, loss, one == best) for one, loss in trials],

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -155,7 +156,9 @@ def test_drift_describes_both_sides(spark, sample_dir):
 
 
 class TestSmallModels:
-    CONFIG = ModelConfig(("noise", "signal"), Boosting(trees=2, depth=2, min_leaf_rows=1))
+    CONFIG = ModelConfig(
+        ("noise", "signal"), Boosting(trees=2, depth=2, min_leaf_rows=1), Codebook.default()
+    )
 
     @pytest.fixture
     def rows(self, spark):
@@ -177,8 +180,11 @@ class TestSmallModels:
 
         model.save(spark, str(tmp_path))
         assert_same_rows(WinModel.load(spark, str(tmp_path)).score(rows), model.score(rows))
+        assert WinModel.load(spark, str(tmp_path), self.CONFIG).config == self.CONFIG
         with pytest.raises(ValueError, match="was fitted on"):
-            WinModel.load(spark, str(tmp_path), ["signal", "noise"])
+            WinModel.load(spark, str(tmp_path), ModelConfig(("signal", "noise")))
+        with pytest.raises(ValueError, match="other label dictionaries"):
+            WinModel.load(spark, str(tmp_path), replace(self.CONFIG, codebook=Codebook({})))
         with pytest.raises(ValueError, match="lacks the columns: signal"):
             model.score(rows.drop("signal"))
 
