@@ -55,8 +55,12 @@ class Codebook:
         Of labels starting at the same position, the one listed first wins.
         """
         labels = {label: code for label, code in self.dictionaries.get(name, {}).items() if label}
+        if not labels:
+            return F.lit(None).cast("int")
+        # Looking at the first character spares most positions a try of every label.
+        initials = "".join(f"\\x{{{ord(label[0]):x}}}" for label in labels)
+        pattern = f"(?=[{initials}])(?:{'|'.join(map(literal_pattern, labels))})"
         searchable = Codebook({name: labels})
-        pattern = "|".join(map(literal_pattern, labels))
         return F.coalesce(
             *(searchable.encode(name, F.regexp_extract(text, pattern, 0)) for text in texts)
         )

@@ -13,7 +13,7 @@ from html import unescape
 _MAX_SPAN = 1000  # browsers hold a colspan to the same limit
 
 # The rest of a tag after its name. A quoted value may hold '>', and the page may end first.
-_REST = r"""(?![^\s/>])((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
+_REST = r"""(?![^\s/>])((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)"""
 _BLOCKS = "p|div|table|t[rdh]|[uod]l|li|d[td]|h[1-6]|section|body"
 
 
@@ -21,13 +21,13 @@ def _pattern(source: str) -> re.Pattern[str]:
     return re.compile(source, re.IGNORECASE | re.DOTALL | re.ASCII)
 
 
-_NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)")
-_TAG = _pattern(rf"<(/?)([a-z][^\s/>]*){_REST}")
+_NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^<]++|<(?!/\1))*+[^>]*+>?")
+_TAG = _pattern(rf"</?[a-z][^\s/>]*+{_REST}")
 _BREAK = _pattern(rf"<br{_REST}")
 _LINK = _pattern(rf"<a{_REST}")
 _TABLE_TAG = _pattern(rf"<(/?)table{_REST}")
-_ROW = _pattern(rf"<tr{_REST}([^<]*(?:<(?!/?tr\b)[^<]*)*)")
-_CELL = _pattern(rf"<t([dh]){_REST}([^<]*(?:<(?!/?t[dh]\b)[^<]*)*)")
+_ROW = _pattern(rf"<tr{_REST}([^<]*+(?:<(?!/?tr\b)[^<]*+)*+)")
+_CELL = _pattern(rf"<t([dh]){_REST}([^<]*+(?:<(?!/?t[dh]\b)[^<]*+)*+)")
 _ATTRIBUTE = _pattern(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Where an element whose end tag is optional ends.
 _IMPLIED_END = {

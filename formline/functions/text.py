@@ -57,7 +57,7 @@ def is_number(text: ColumnOrName) -> Column:
 
 def _to_whole(text: ColumnOrName, kind: str) -> Column:
     # Nearly all cells are bare digits, which need no clean-up.
-    digits = F.when(as_column(text).rlike(r"\A[0-9]++\z"), as_column(text)).when(
+    digits = F.when(as_column(text).rlike(r"\A[0-9]+\z"), as_column(text)).when(
         is_number(text), F.substring_index(_without_commas(text), ".", 1)
     )
     return digits.try_cast(kind)
@@ -76,7 +76,7 @@ def to_long(text: ColumnOrName) -> Column:
 def to_double(text: ColumnOrName) -> Column:
     """A number as a finite double. Unlike a cast, this rejects ``NaN``, ``1e3`` and ``1d``."""
     text = as_column(text)
-    is_bare = text.rlike(r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z")
+    is_bare = text.rlike(r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z")
     digits = F.when(is_bare, text).when(text.rlike(rf"\A{_DOUBLE}\z"), _without_commas(text))
     return digits.try_cast("double")
 

@@ -106,10 +106,11 @@ class WinModel:
         config = read_model_config(spark, f"{path}/config.yaml")
         if used_with is not None:
             config.require_same_inputs(used_with)
-        return cls(config, GBTClassificationModel.load(f"{path}/trees"))
+        return cls(config, GBTClassificationModel.load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.trees.write().overwrite().save(f"{path}/trees")
+        """Save as an ordinary MLlib model folder, with the configuration inside it."""
+        self.trees.write().overwrite().save(path)
         write_model_config(spark, self.config, f"{path}/config.yaml")
         storage.write_text(spark, f"{path}/{storage.SUCCESS_MARKER}", "")
 

@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.operators.skew import find_hot_keys, splittable_join
+from formline.operators.skew import SALTS, find_hot_keys, splittable_join
 from formline.sources.storage import materialize
 
 Order = Sequence[Column | str]
 
 _SLICE = ["_group", "_slice"]
-_SALTS = 256
 
 
 def _sorted_slices(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -110,7 +109,7 @@ def top_per_group(
         return rows.withColumn(name, position).where(F.col(name) <= n)
 
     if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        salted = df.withColumn("_salt", F.spark_partition_id() % SALTS)
         df = trim(salted, *keys, "_salt").drop("_salt", name)
     return trim(df, *keys)
 

@@ -11,6 +11,9 @@ HOT_KEY_ROWS_SETTING = "spark.formline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key beyond the thousand largest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+# The number of parts into which salting cuts a hot key.
+SALTS = 256
+# How often the sample sees a key of just the threshold's size.
 _SIGHTINGS = 200
 
 
@@ -47,6 +50,20 @@ def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def expanding_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """An inner join with a result far larger than its inputs, and few ``right`` rows per key.
+
+    The ``left`` rows of hot keys are salted, and their ``right`` rows copied to every salt.
+    """
+    n_salts = F.lit(1) if is_hot is None else F.when(is_hot, SALTS).otherwise(1)
+    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), n_salts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    on = [*keys, "_salt"]
+    return fan_out(salted, on).join(fan_out(copied, on), on).drop("_salt")
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -3,6 +3,9 @@
 Each takes ``rows``, which need an answer, and ``events``, which supply it. Both have the entity
 ``keys`` and the ``time`` column. Events at the same instant as a row never count, and neither do
 events with a null key or time.
+
+:func:`look_back` merges both tables into one *timeline* per entity, on which each row stands as a
+*question*. Counting the events along it turns "the last n before this row" into a range of counts.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.operators.ranking import position_within, top_per_group, total_before
-from formline.operators.skew import fan_out, find_hot_keys, hot_key_rows, splittable_join
+from formline.operators.skew import expanding_join, find_hot_keys, hot_key_rows, splittable_join
 from formline.sources.storage import materialize
 
 N_EARLIER = "n_earlier"
@@ -216,17 +219,15 @@ def earlier_events(
     numbered = position_within(events, keys, [time, *tie_break], "_number").withColumnsRenamed(
         {name: name + suffix for name in rows.columns if name not in keys}
     )
-    blocks = [*keys, "_block"]
     in_blocks = numbered.withColumn("_block", F.ceil(F.col("_number") / _PAIR_BLOCK))
     reached = F.sequence(F.lit(1).cast("long"), F.ceil(F.col(N_EARLIER) / _PAIR_BLOCK))
     askers = (
-        look_back(rows, events, keys, time, {})
+        look_back(rows, events.select(*keys, time), keys, time, {})
         .where(F.col(N_EARLIER) > 0)
         .withColumn("_block", F.explode(reached))
     )
     return (
-        fan_out(askers, blocks)
-        .join(fan_out(in_blocks, blocks), blocks)
+        expanding_join(askers, in_blocks, [*keys, "_block"], find_hot_keys(rows, keys))
         .where(F.col("_number") <= F.col(N_EARLIER))
         .withColumn("recency", F.col(N_EARLIER) - F.col("_number") + 1)
         .drop("_block", "_number", N_EARLIER)

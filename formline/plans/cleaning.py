@@ -40,7 +40,7 @@ def clean_results(
     raw = inputs.raw("race_results", spread=True)
     results = cleaning.typed_results(raw, inputs.codebook, strict=strict)
     ordered = results.orderBy(*map(F.asc_nulls_last, LEAK_SAFE_ORDER))
-    return _export_checked(Outputs(spark, out_dir), "results", ordered, RUNNER_KEY)
+    return _export_checked(inputs.coded_outputs(out_dir), "results", ordered, RUNNER_KEY)
 
 
 def clean_race_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def clean_race_info(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes ``race_info.tsv`` and ``malformed_headings``.
     """
     inputs = Inputs(spark, data_dir)
-    return Outputs(spark, out_dir).export(
+    return inputs.coded_outputs(out_dir).export(
         "race_info",
         inputs.race_info(coded=True),
         malformed_headings=cleaning.malformed_headings(inputs.raw("race_headers")),
@@ -70,7 +70,7 @@ def clean_history(
     """
     inputs = Inputs(spark, data_dir)
     history = cleaning.typed_history(inputs.raw(source, spread=True), inputs.codebook)
-    return _export_checked(Outputs(spark, out_dir), name, history, RUN_KEY)
+    return _export_checked(inputs.coded_outputs(out_dir), name, history, RUN_KEY)
 
 
 def clean_payouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,25 +14,10 @@ from formline.plans.race_day import horses_on_live_cards
 from formline.plans.stages import Stages
 from formline.plans.win_model import MODEL_FOLDER, TEST_START, train_and_judge
 from formline.racing import cards, form
-from formline.schemas import (
-    HISTORY,
-    LONG,
-    RACE_INFO,
-    RESULTS,
-    RUN_KEY,
-    RUNNER_KEY,
-    extended,
-    schema,
-    typed_columns,
-)
+from formline.schemas import HISTORY, LONG, RACE_INFO, RESULTS, RUN_KEY, RUNNER_KEY, extended
 from formline.session import concurrently
 from formline.sources.tables import check_raw_table
 
-FEATURES = schema(
-    **typed_columns(*form.POPULATION, *RESULTS.names, *RACE_INFO.names), **form.FORM_COLUMNS
-)
-RACE_DAY_FEATURES = schema(**cards.FEATURE_COLUMNS)
-
 _REQUIRED_TABLES = (
     "race_results", "race_headers", "horse_runs",
     "race_entries", "race_cards", "horse_runs_refresh",
@@ -55,7 +40,7 @@ def _training_stages(
         lambda: stages.table("clean_history", lambda: inputs.history(coded=True), HISTORY),
     )
     features = stages.table(
-        "training_features", lambda: form.feature_table(results, race_info, history), FEATURES
+        "training_features", lambda: form.feature_table(results, race_info, history), form.FEATURES
     )
     held_out = stages.table(
         "train_win_model",
@@ -84,7 +69,7 @@ def _race_day_stages(inputs: Inputs, stages: Stages) -> dict[str, DataFrame]:
     return {
         "clean_refresh": refresh,
         "upcoming_form": upcoming,
-        "prediction_features": stages.table("prediction_features", features, RACE_DAY_FEATURES),
+        "prediction_features": stages.table("prediction_features", features, cards.FEATURES),
     }
 
 
@@ -106,7 +91,7 @@ def raw_to_ranking_run(
     config = inputs.model_config(config_path)
     for table in _REQUIRED_TABLES:
         check_raw_table(spark, inputs.data_dir, table)
-    unknown = [name for name in config.features if name not in RACE_DAY_FEATURES.names]
+    unknown = [name for name in config.features if name not in cards.FEATURES.names]
     if unknown:
         raise ValueError(f"These model inputs aren't known on race day: {', '.join(unknown)}")
 

@@ -35,10 +35,14 @@ def last_n_form(
 
 
 def export_features(
-    results: DataFrame, race_info: DataFrame, history: DataFrame, out_dir: str | None = None
+    results: DataFrame,
+    race_info: DataFrame,
+    history: DataFrame,
+    out_dir: str | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``features.tsv`` from three cleaned tables, and check that no runner repeats."""
-    features = form.feature_table(results, race_info, history)
+    features = form.feature_table(results, race_info, history, census)
     written = Outputs(results.sparkSession, out_dir).export("features", features)
     require_unique(written, RUNNER_KEY)
     return written
@@ -50,9 +54,8 @@ def training_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``features.tsv``.
     """
     inputs = Inputs(spark, data_dir)
-    return export_features(
-        inputs.results(coded=True), inputs.race_info(coded=True), inputs.history(), out_dir
-    )
+    cleaned = inputs.results(coded=True), inputs.race_info(coded=True), inputs.history()
+    return export_features(*cleaned, inputs.coded_outputs(out_dir).folder, inputs.horse_census())
 
 
 def same_surface_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

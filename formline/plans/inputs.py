@@ -6,17 +6,26 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formline.functions.codes import Codebook
 from formline.functions.text import to_long
 from formline.models.config import ModelConfig, read_model_config
 from formline.operators.relational import union_all
 from formline.racing import cleaning, form, pages
-from formline.sources.tables import read_codebook, read_raw_table
+from formline.schemas import HISTORY, RACE_INFO, RESULTS
+from formline.sources.outputs import Outputs
+from formline.sources.storage import exists
+from formline.sources.tables import has_raw_table, read_codebook, read_raw_table
+from formline.sources.tsv import read_numeric_tsv
 
 
 class Inputs:
-    """Lazy views of a data folder. Only views asked for as ``coded`` load the dictionaries."""
+    """Lazy views of a data folder. Only views asked for as ``coded`` load the dictionaries.
+
+    A view is derived from the folder's raw table. Where there is none, it is read from the file
+    that a cleaning or feature job left there, so the steps can also be run one at a time.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -30,6 +39,12 @@ class Inputs:
         """A configuration file's settings, together with this folder's dictionaries."""
         return replace(read_model_config(self.spark, path), codebook=self.codebook)
 
+    def coded_outputs(self, out_dir: str | None) -> Outputs:
+        """An output folder for tables that hold this folder's codes."""
+        outputs = Outputs(self.spark, out_dir)
+        outputs.note_codebook(self.codebook)
+        return outputs
+
     def raw(self, name: str, *, spread: bool = False) -> DataFrame:
         return read_raw_table(self.spark, self.data_dir, name, spread=spread)
 
@@ -42,18 +57,26 @@ class Inputs:
         return pages.stored_pages(self.raw("page_fetches"), kind)
 
     def results(self, coded: bool = False) -> DataFrame:
-        """The cleaned finishers, repeats included, with their ``line_id``."""
+        """The cleaned finishers, repeats included, with the ``line_id`` of their raw row."""
+        if self._has_only_file("results", "race_results"):
+            return self._file("results", RESULTS)
         raw = self.raw("race_results", spread=coded)
         return cleaning.typed_results(raw, self._codes(coded), keep=["line_id"])
 
     def race_info(self, coded: bool = False) -> DataFrame:
+        if self._has_only_file("race_info", "race_headers"):
+            return self._file("race_info", RACE_INFO)
         return cleaning.typed_race_info(self.raw("race_headers"), self._codes(coded))
 
     def history(self, coded: bool = False) -> DataFrame:
+        if self._has_only_file("history", "horse_runs"):
+            return self._file("history", HISTORY)
         return cleaning.typed_history(self.raw("horse_runs", spread=coded), self._codes(coded))
 
     def refreshed_history(self, coded: bool = False) -> DataFrame:
         """The histories that were read again for race day."""
+        if self._has_only_file("history_refresh", "horse_runs_refresh"):
+            return self._file("history_refresh", HISTORY)
         return cleaning.typed_history(self.raw("horse_runs_refresh"), self._codes(coded))
 
     def entries(self) -> DataFrame:
@@ -67,15 +90,26 @@ class Inputs:
         """The runners of dated races, with the columns of their result and of their race."""
         return form.with_race_info(self.runners(coded), self.race_info(coded))
 
-    def horse_census(self) -> DataFrame:
+    def horse_census(self) -> DataFrame | None:
         """The ``horse_id`` of every raw result and run, to size horses without cleaning rows."""
-        mentions = union_all(self.raw(name) for name in ("race_results", "horse_runs"))
-        return mentions.select(to_long("horse_id").alias("horse_id"))
+        tables = ("race_results", "horse_runs")
+        if not all(has_raw_table(self.spark, self.data_dir, name) for name in tables):
+            return None
+        return union_all(map(self.raw, tables)).select(to_long("horse_id").alias("horse_id"))
 
     def features(self, coded: bool = True) -> DataFrame:
         """The training table."""
+        if self._has_only_file("features", "race_results"):
+            return self._file("features", form.FEATURES)
         cleaned = self.results(coded), self.race_info(coded), self.history()
         return form.feature_table(*cleaned, self.horse_census())
 
+    def _has_only_file(self, name: str, raw_name: str) -> bool:
+        has_raw = has_raw_table(self.spark, self.data_dir, raw_name)
+        return not has_raw and exists(self.spark, f"{self.data_dir}/{name}.tsv")
+
+    def _file(self, name: str, schema: StructType) -> DataFrame:
+        return read_numeric_tsv(self.spark, f"{self.data_dir}/{name}.tsv", schema)
+
     def _codes(self, coded: bool) -> Codebook | None:
         return self.codebook if coded else None

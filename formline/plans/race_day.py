@@ -63,6 +63,7 @@ def race_eve_preparation(
     entered = pages_for(inputs.pages("horse"), population.select("horse_id"), to_long("page_key"))
     (raw_runs,) = outputs.save(horse_runs_refresh=records(extraction.parse_histories(entered)))
     (history,) = outputs.save(history_refresh=typed_history(raw_runs, inputs.codebook))
+    outputs.note_codebook(inputs.codebook)
     (saved_form,) = outputs.save(upcoming_form=form.horse_form(population, history))
     outputs.save(entries_without_history=population.join(saved_form, RUNNER_KEY, "left_anti"))
     return saved_form

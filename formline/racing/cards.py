@@ -17,7 +17,15 @@ from formline.racing import fields
 from formline.racing.cleaning import WEATHER_LABEL
 from formline.racing.extraction import ID_LINKS
 from formline.racing.form import FORM_COLUMNS
-from formline.schemas import ENTRY_KEY, FETCH_ORDER, RACE_INFO, RESULTS, RUNNER_KEY, typed_columns
+from formline.schemas import (
+    ENTRY_KEY,
+    FETCH_ORDER,
+    RACE_INFO,
+    RESULTS,
+    RUNNER_KEY,
+    schema,
+    typed_columns,
+)
 
 # Where a runner's cells stand in its row of the card, from 0.
 CARD_CELLS = {
@@ -35,7 +43,7 @@ JUMPS_CODE = 2
 
 RUNNER_COLUMNS = [name for name in RESULTS.names if name not in ("owner_id", "rank")]
 CONDITION_COLUMNS = [name for name in RACE_INFO.names if name not in ("race_id", "date")]
-FEATURE_COLUMNS = typed_columns(*ENTRY_KEY, *RUNNER_COLUMNS, *CONDITION_COLUMNS) | FORM_COLUMNS
+FEATURES = schema(**typed_columns(*ENTRY_KEY, *RUNNER_COLUMNS, *CONDITION_COLUMNS), **FORM_COLUMNS)
 
 
 def card_runners(
@@ -130,7 +138,7 @@ def entries_with_form(entries: DataFrame, form: DataFrame) -> DataFrame:
 
 def card_features(horses: DataFrame, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Model-ready rows for the listed horses that are among the :func:`entries_with_form`."""
-    return splittable_join(horses, entries, RUNNER_KEY).select(*keep, *FEATURE_COLUMNS)
+    return splittable_join(horses, entries, RUNNER_KEY).select(*keep, *FEATURES.names)
 
 
 def mismatches(entries: DataFrame, conditions: DataFrame, horses: DataFrame) -> DataFrame:

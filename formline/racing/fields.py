@@ -61,7 +61,8 @@ def runner_numbers() -> dict[str, Column]:
 def margin_behind(margin: ColumnOrName) -> Column:
     """Seconds behind the winner. A winner's lead, written as negative, is 0; null stays null."""
     seconds = to_double(margin)
-    return F.when(seconds <= 0, 0.0).otherwise(seconds)
+    # Unlike a condition, arithmetic lets Spark parse the cell only once.
+    return (seconds + F.abs(seconds)) / 2
 
 
 def is_race_id(race_id: ColumnOrName = "race_id") -> Column:

@@ -21,7 +21,15 @@ from formline.operators.temporal import (
     look_back,
     trailing_sums,
 )
-from formline.schemas import DATE, DOUBLE, LONG, RUNNER_KEY, schema
+from formline.schemas import (
+    DOUBLE,
+    ENTRY_KEY,
+    RACE_INFO,
+    RESULTS,
+    RUNNER_KEY,
+    schema,
+    typed_columns,
+)
 
 # Form is the mean of these columns over each of these numbers of most recent runs.
 FORM_VALUES = ("rank", "prize")
@@ -30,12 +38,13 @@ FORM_NAME = "{value}_{n}races"
 FORM_COLUMNS = {
     FORM_NAME.format(value=value, n=n): DOUBLE for n in FORM_HORIZONS for value in FORM_VALUES
 }
-UPCOMING_FORM = schema(date=DATE, race_id=LONG, horse_id=LONG, **FORM_COLUMNS)
-
-POPULATION = [*RUNNER_KEY, "date"]
 # Runs of one day are ordered by their values, which makes every mean deterministic.
 RUN_ORDER = ["date", *FORM_VALUES]
 
+POPULATION = [*RUNNER_KEY, "date"]
+FEATURES = schema(**typed_columns(*POPULATION, *RESULTS.names, *RACE_INFO.names), **FORM_COLUMNS)
+UPCOMING_FORM = schema(**typed_columns(*ENTRY_KEY), **FORM_COLUMNS)
+
 
 def is_win() -> Column:
     """1 for a winner, both horses of a dead heat included, else 0."""
@@ -43,8 +52,12 @@ def is_win() -> Column:
 
 
 def runners(results: DataFrame, line: str = "line_id") -> DataFrame:
-    """One cleaned result per race and horse: the last ``line``, since amendments come later."""
-    return last_per_key(results.dropna(subset=RUNNER_KEY), RUNNER_KEY, [line])
+    """One cleaned result per race and horse: the last ``line``, since amendments come later.
+
+    Cleaned files carry no line. There, the greatest of a runner's conflicting rows counts.
+    """
+    order = [line] if line in results.columns else results.columns
+    return last_per_key(results.dropna(subset=RUNNER_KEY), RUNNER_KEY, order)
 
 
 def with_race_info(runners: DataFrame, race_info: DataFrame) -> DataFrame:
@@ -93,13 +106,7 @@ def horse_form(
 def feature_table(
     results: DataFrame, race_info: DataFrame, history: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
-    """The training table: each runner with its race's conditions and its form before that race.
-
-    ``results`` needs ``line_id`` to tell amendments apart. Cleaned files don't carry it; there,
-    the greatest of a runner's conflicting rows counts.
-    """
-    if "line_id" not in results.columns:
-        results = results.withColumn("line_id", F.struct(*results.columns))
+    """The training table: each runner with its race's conditions and its form before it."""
     population = with_race_info(runners(results).drop("line_id"), race_info)
     return with_form(population, history, census=census)
 

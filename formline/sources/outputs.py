@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.functions.codes import Codebook
 from formline.session import concurrently
 from formline.sources import storage
+from formline.sources.tables import CODEBOOK_FILE
 from formline.sources.tsv import export_tsv
 
 
@@ -36,6 +39,11 @@ class Outputs:
         write = partial(export_tsv, table, self.path(f"{name}.tsv"))
         return concurrently(self.spark, write, *self._snapshots(reports))[0]
 
+    def note_codebook(self, codebook: Codebook) -> None:
+        """Leave the dictionaries beside tables of their codes, for the jobs that read on here."""
+        text = json.dumps(codebook.dictionaries, ensure_ascii=False, indent=2)
+        storage.write_text(self.spark, self.path(CODEBOOK_FILE), text)
+
     def _snapshots(self, tables: dict[str, DataFrame]) -> list[partial]:
         return [
             partial(storage.snapshot, table, self.path(f"{name}.parquet"))

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 # Dictionaries are compiled into query plans, so they have to stay the size of a configuration.
 MAX_LABELS = 10_000
+CODEBOOK_FILE = "code_labels.json"
 
 _BYTES_WORTH_SPREADING = range(256 * 1024, 8 * 1024 * 1024)
 _OTHER_HEADERS = {
@@ -29,6 +30,10 @@ _OTHER_HEADERS = {
 }
 
 
+def has_raw_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return any(storage.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "tsv"))
+
+
 def read_raw_table(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
 ) -> DataFrame:
@@ -96,12 +101,12 @@ def codebook_from_json(spark: SparkSession, folder: str) -> Codebook:
 
 
 def read_codebook(spark: SparkSession, data_dir: str) -> Codebook:
-    """The folder's ``code_labels`` table or folder of JSON files; else the built-in labels."""
+    """The data folder's ``code_labels``, in whichever form it has them; else the built-in ones."""
     if storage.exists(spark, f"{data_dir}/code_labels"):
         return codebook_from_json(spark, f"{data_dir}/code_labels")
-    try:
-        labels = read_raw_table(spark, data_dir, "code_labels")
-    except FileNotFoundError:
-        logger.warning("%s holds no code_labels; using the built-in dictionaries", data_dir)
-        return Codebook.default()
-    return codebook_from_table(labels)
+    if has_raw_table(spark, data_dir, "code_labels"):
+        return codebook_from_table(read_raw_table(spark, data_dir, "code_labels"))
+    if storage.exists(spark, f"{data_dir}/{CODEBOOK_FILE}"):
+        return Codebook(json.loads(storage.read_text(spark, f"{data_dir}/{CODEBOOK_FILE}")))
+    logger.warning("%s holds no code_labels; using the built-in dictionaries", data_dir)
+    return Codebook.default()

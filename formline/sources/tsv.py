@@ -7,7 +7,7 @@ backslash is an ordinary character. Null is an empty field, so empty text comes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from formline.sources.storage import ALWAYS_MARK_SUCCESS
 
@@ -45,6 +45,15 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema=schema, mode="FAILFAST")
 
 
+def read_numeric_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_tsv`, but integers may read ``1.0``, as pandas writes columns with gaps."""
+    widened = [
+        StructField(field.name, DoubleType()) if field.dataType == IntegerType() else field
+        for field in schema
+    ]
+    return read_tsv(spark, path, StructType(widened)).to(schema)
+
+
 def export_tsv(df: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as read back under its own schema."""
     write_tsv(df, path)

@@ -50,7 +50,7 @@ def log_card_features(
     Keeps ``card_features``, which also lists the rejected cards.
     """
     folder = f"{out_dir}/card_features"
-    layout = schema(fetch_id=LONG, fetched_at=TIMESTAMP, **cards.FEATURE_COLUMNS)
+    layout = extended(cards.FEATURES, fetch_id=LONG, fetched_at=TIMESTAMP)
     log = AppendTable(spark, f"{folder}/table", layout)
 
     def apply(load: str, downloads: DataFrame, headings: DataFrame) -> None:
@@ -58,7 +58,7 @@ def log_card_features(
         log.append(load, cards.card_features(horses, entries_with_form, keep=FETCH_ORDER))
 
     _run_card_batches(spark, inbox, folder, codebook, apply, every)
-    return log.read()
+    return log.read().select("fetch_id", "fetched_at", *cards.FEATURES.names)
 
 
 def score_race_day(

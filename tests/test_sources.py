@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from formline.sources import storage, tables
 from formline.sources.loads import AppendTable, KeyedTable
 from formline.sources.outputs import Outputs
 from formline.sources.page_files import import_page_files
-from formline.sources.tsv import export_tsv, read_tsv, write_tsv
+from formline.sources.tsv import export_tsv, read_numeric_tsv, read_tsv, write_tsv
 from tests.builders import label_rows, write_tables
 from tests.helpers import assert_same_rows, rows_of
 
@@ -44,6 +45,12 @@ class TestTsv:
         write_tsv(table, str(tmp_path))
         assert rows_of(export_tsv(table, str(tmp_path))) == [(None, None, moment)]
 
+    def test_integers_written_by_pandas(self, spark, tmp_path):
+        with_gap = pd.DataFrame({"a": [1, None], "b": [2, 3]})
+        with_gap.to_csv(tmp_path / "t.tsv", sep="\t", index=False)
+        table = read_numeric_tsv(spark, str(tmp_path), schema(a=INT, b=LONG))
+        assert_same_rows(table, [(1, 2), (None, 3)])
+
     @pytest.mark.parametrize("text", ["b\ta\n1\t2\n", "a\tb\n1\tx\n"])
     def test_a_file_that_contradicts_its_schema_fails(self, spark, tmp_path, text):
         (tmp_path / "t.tsv").write_text(text)
