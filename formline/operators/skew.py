@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 1000
 SALTS = 256
 # How often the sample sees a key of just the threshold's size.
 _SIGHTINGS = 200
+# A key with this share of all rows is hot from a tenth of the threshold on.
+_DOMINANT_SHARE = 1 / 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -31,14 +33,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = hot_key_rows(df.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
     digest = F.xxhash64(*keys)
-    sightings = df.select(digest.alias("digest")).sample(fraction, 0).groupBy("digest").count()
-    largest = (
-        sightings.where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return digest.isin([row.digest for row in largest]) if largest else None
+    sightings = df.select(digest.alias("digest")).sample(fraction, 0).rollup("digest").count()
+    largest = dict(sightings.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1).collect())
+    in_all, at_threshold = largest.pop(None, 0), threshold * fraction
+    limit = min(at_threshold, max(at_threshold / 10, in_all * _DOMINANT_SHARE))
+    hot = [key for key, seen in largest.items() if seen > limit]
+    return digest.isin(hot) if hot else None
 
 
 def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:

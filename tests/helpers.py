@@ -68,8 +68,10 @@ def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(actual: DataFrame, data_dir: Path | str, sql: str) -> None:
     expected = database(data_dir).sql(sql)
+    rows = expected.fetchall()
+    assert rows, "A comparison without rows would prove nothing"
     assert actual.columns == list(expected.columns)
-    assert_same_rows(actual, expected.fetchall())
+    assert_same_rows(actual, rows)
 
 
 def executed_plan(df: DataFrame) -> str:

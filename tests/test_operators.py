@@ -94,6 +94,10 @@ class TestSkew:
         assert set(rows_of(skewed.where(is_hot).select("key"))) == {("hot",), (None,)}
         assert skewed.where(is_hot | ~is_hot).count() == 600
 
+    def test_a_dominant_key_is_hot_below_the_threshold(self, spark):
+        rows = spark.range(45_000).select(F.least("id", F.lit(30_000)).alias("key"))
+        assert rows.where(skew.find_hot_keys(rows, ["key"])).count() == 15_000
+
     def test_a_join_to_an_aggregate_is_split(self, spark):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500)
         rows = spark.range(0, 100_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("x"))
