@@ -13,6 +13,7 @@ from formline.plans.inputs import Inputs
 from formline.racing import cleaning, labelled
 from formline.schemas import RUN_KEY, RUNNER_KEY
 from formline.sources.outputs import Outputs
+from formline.sources.storage import materialize
 
 # Raw results stand in finishing order. This order says nothing about the finish.
 LEAK_SAFE_ORDER = ("race_id", "umaban", "horse_id")
@@ -39,7 +40,8 @@ def clean_results(
     inputs = Inputs(spark, data_dir)
     raw = inputs.raw("race_results", spread=True)
     results = cleaning.typed_results(raw, inputs.codebook, strict=strict)
-    ordered = results.orderBy(*map(F.asc_nulls_last, LEAK_SAFE_ORDER))
+    # A global sort reads its input twice, and the cleaning should run once.
+    ordered = materialize(results).orderBy(*map(F.asc_nulls_last, LEAK_SAFE_ORDER))
     return _export_checked(inputs.coded_outputs(out_dir), "results", ordered, RUNNER_KEY)
 
 

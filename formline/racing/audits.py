@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
 from formline.functions.text import character, is_blank
 from formline.operators.quality import category_counts
-from formline.operators.relational import first_that_holds, one_row_each
+from formline.operators.relational import first_that_holds, one_row_each, union_labelled
 from formline.operators.skew import splittable_join
 from formline.racing import fields
 from formline.racing.cleaning import is_finish
 from formline.racing.form import POPULATION
 from formline.racing.labelled import is_plain_finish
 from formline.schemas import RUN_KEY
-from formline.sources.storage import materialize
 
 
 def finish_categories(raw: DataFrame) -> DataFrame:
@@ -74,22 +73,29 @@ def label_usage(
 
 def history_coverage(population: DataFrame, history: DataFrame) -> DataFrame:
     """Whether each runner's race stands in its horse's history, matched by day and rank."""
-    finishes = materialize(history.dropna(subset=RUN_KEY).groupBy(*RUN_KEY, "rank").count())
-    days = finishes.groupBy(RUN_KEY).agg(F.sum("count").alias("n_same_day"))
-    horses = finishes.groupBy("horse_id").agg(F.max("date").alias("last_date"))
-
+    finish = [*RUN_KEY, "rank"]
     rows = population.select(*POPULATION, "rank")
-    matched = splittable_join(rows, finishes, [*RUN_KEY, "rank"], "left")
-    matched = splittable_join(matched, days, RUN_KEY, "left")
-    matched = splittable_join(matched, horses, ["horse_id"], "left")
+    lines = union_labelled({True: history.select(finish), False: rows.select(finish)}, "is_run")
+    # Counted first, even the largest horse has only one line per day and finishing position.
+    counted = lines.groupBy(finish).agg(
+        F.count_if("is_run").alias("n_runs"), F.bool_or(~F.col("is_run")).alias("is_asked")
+    )
+    by_day = Window.partitionBy("horse_id").orderBy("date")
+    career = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_context = counted.withColumns(
+        {
+            "n_same_day": F.sum("n_runs").over(by_day.rangeBetween(0, 0)),
+            "last_date": F.max(F.when(F.col("n_runs") > 0, F.col("date"))).over(career),
+        }
+    )
     status = first_that_holds(
         {
-            "matched": F.col("count").isNotNull(),
-            "rank_differs": F.col("n_same_day").isNotNull(),
+            "matched": F.col("n_runs") > 0,
+            "rank_differs": F.col("n_same_day") > 0,
             "horse_missing": F.isnull("last_date"),
             "history_stale": F.col("last_date") < F.col("date"),
             "run_missing": F.lit(True),
         }
     )
-    n_same_day = F.coalesce("n_same_day", F.lit(0)).alias("n_same_day")
-    return matched.select(*rows.columns, n_same_day, status.alias("status"))
+    answers = in_context.where("is_asked").select(*finish, "n_same_day", status.alias("status"))
+    return splittable_join(rows, answers, finish).select(*rows.columns, "n_same_day", "status")

@@ -13,10 +13,15 @@ START_RATING = 1500.0
 # The rating points between beating every rival and losing to every rival.
 SCORE_SPREAD = 400.0
 
+_FIELD = ["is_race", "field_id"]
+# Iterations in one query share their shuffles of the links. Between queries, lineage is cut.
+_ITERATIONS_PER_QUERY = 5
+
 
 def _scored_starts(runners: DataFrame) -> DataFrame:
     """Each runner that had rivals, with their number and the share it beat, ties counting half."""
     runners = runners.select(*RUNNER_KEY, "rank")
+    # The window sees one line per finishing position, however many runners share it.
     race = Window.partitionBy("race_id")
     n_rivals = F.sum("count").over(race) - 1
     n_behind = F.sum("count").over(race.orderBy(F.desc("rank"))) - F.col("count")
@@ -31,17 +36,40 @@ def _scored_starts(runners: DataFrame) -> DataFrame:
     )
 
 
-def _next_ratings(rated: DataFrame) -> DataFrame:
-    # The rivals' total is the field's total less one's own, so runners are never paired.
-    fields = rated.groupBy("race_id").agg(F.sum("rating").alias("field_total"))
-    rivals_mean = (F.col("field_total") - F.col("rating")) / F.col("n_rivals")
-    performance = rivals_mean + SCORE_SPREAD * (F.col("score") - 0.5)
+def _links(starts: DataFrame) -> DataFrame:
+    """One iteration as a linear map, with a link between each horse and each of its fields.
+
+    A new rating is the sum, over the horse's links, of ``weight`` times the field's total rating
+    plus ``constant``. The rivals' total is the field's total less the horse's own rating, so
+    runners are never paired. That rating is taken off through a field that holds only the horse.
+    """
+    horses = starts.groupBy("horse_id").agg(
+        (F.count("*") + 1).alias("divisor"),
+        F.sum(-1 / F.col("n_rivals")).alias("weight"),
+        (START_RATING + SCORE_SPREAD * F.sum(F.col("score") - 0.5)).alias("constant"),
+    )
+    to_itself = horses.withColumns({"is_race": F.lit(False), "field_id": F.col("horse_id")})
+    to_races = splittable_join(starts, horses.select("horse_id", "divisor"), ["horse_id"]).select(
+        "horse_id",
+        "divisor",
+        (1 / F.col("n_rivals")).alias("weight"),
+        F.lit(0.0).alias("constant"),
+        F.lit(True).alias("is_race"),
+        F.col("race_id").alias("field_id"),
+    )
+    divided = [(F.col(name) / F.col("divisor")).alias(name) for name in ("weight", "constant")]
+    return to_races.unionByName(to_itself).select("horse_id", *_FIELD, *divided)
+
+
+def _next_ratings(ratings: DataFrame, links: DataFrame) -> DataFrame:
+    members = splittable_join(links, ratings, ["horse_id"])
+    totals = members.groupBy(_FIELD).agg(F.sum("rating").alias("total"))
     return (
-        splittable_join(rated, fields, ["race_id"])
+        splittable_join(links, totals, _FIELD)
         .groupBy("horse_id")
         .agg(
-            F.count("*").alias("n_races"),
-            ((START_RATING + F.sum(performance)) / (F.count("*") + 1)).alias("rating"),
+            F.count_if("is_race").alias("n_races"),
+            F.sum(F.col("weight") * F.col("total") + F.col("constant")).alias("rating"),
         )
     )
 
@@ -54,9 +82,12 @@ def strength_ratings(runners: DataFrame, iterations: int) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("Ratings need at least one iteration")
-    starts = materialize(_scored_starts(runners))
-    ratings = _next_ratings(starts.withColumn("rating", F.lit(START_RATING)))
-    for _ in range(iterations - 1):
-        previous = materialize(ratings.select("horse_id", "rating"))
-        ratings = _next_ratings(splittable_join(starts, previous, ["horse_id"]))
+    links = materialize(_links(materialize(_scored_starts(runners))))
+    # Spark infers this filter for all iterations but the last, which would then shuffle anew.
+    links = links.where(F.col("horse_id").isNotNull())
+    ratings = links.where(~F.col("is_race")).select("horse_id", F.lit(START_RATING).alias("rating"))
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_QUERY == 0:
+            ratings = materialize(ratings.drop("n_races"))
+        ratings = _next_ratings(ratings, links)
     return ratings
