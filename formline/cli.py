@@ -18,6 +18,8 @@ from formline.plans import (
     collection_run,
     end_to_end,
     features,
+    horses,
+    market,
     race_day,
     rank_study,
     streams,
@@ -29,8 +31,8 @@ from formline.sources.storage import exists, snapshot
 from formline.sources.tsv import export_tsv
 
 _JOB_MODULES = (
-    collection, collection_run, cleaning, checks, features, win_model, rank_study, race_day,
-    end_to_end, upkeep, streams,
+    collection, collection_run, cleaning, checks, features, horses, win_model, market, rank_study,
+    race_day, end_to_end, upkeep, streams,
 )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -52,7 +52,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max_by)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     # An aggregate rather than a window: each task passes on one row per key, however hot the
     # key is, and columns that nobody uses later are pruned from the scan.
     ordering = order[0] if len(order) == 1 else F.struct(*order)

@@ -1,4 +1,4 @@
-"""Point-in-time features of past runners, and summaries of horses' careers."""
+"""Point-in-time features of past runners."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from formline.functions.text import finite
 from formline.operators.quality import require_unique
 from formline.operators.temporal import last_n_means, look_back
 from formline.plans.inputs import Inputs
-from formline.racing import form, pedigree, ratings
+from formline.racing import form, pedigree
 from formline.racing.form import FORM_HORIZONS, POPULATION
 from formline.schemas import RUNNER_KEY
 from formline.sources.outputs import Outputs
@@ -112,33 +112,3 @@ def event_last_n_means(
     values = events.select("user_id", "ts", finite("value").alias("value"))
     means = last_n_means(["value"], horizons)
     return look_back(events.drop("value"), values, ["user_id"], "ts", means, ["value"])
-
-
-def latest_runs_per_horse(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Keep each horse's ``n`` most recent finishes."""
-    return form.latest_runs(Inputs(spark, data_dir).history(), n)
-
-
-def horse_career_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each horse's whole history: runs, wins and mean rank, prize and margin."""
-    return form.careers(Inputs(spark, data_dir).history())
-
-
-def top_earning_horses(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Rank the ``n`` horses with the most prize money."""
-    return form.top_earners(Inputs(spark, data_dir).history(), n)
-
-
-def horse_strength_ratings(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Rate horses by their finishes, adjusted for the strength of the rivals they met."""
-    return ratings.strength_ratings(Inputs(spark, data_dir).runners(), iterations)
-
-
-def pedigree_ancestors(spark: SparkSession, data_dir: str, generations: int = 5) -> DataFrame:
-    """Expand parent links into pedigrees, showing the ancestors that appear more than once."""
-    return pedigree.ancestors(Inputs(spark, data_dir).raw("horse_parents"), generations)
-
-
-def sire_line_founders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each horse's male line to its earliest known sire, flagging lines that loop."""
-    return pedigree.sire_lines(Inputs(spark, data_dir).raw("horse_parents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.models import rank_class
@@ -75,7 +75,7 @@ def rank_class_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the plain and the balanced regression by confusion counts and accuracy."""
     study = Study.prepare(clean_results_labelled(spark, data_dir))
 
-    def evaluate(chosen) -> DataFrame:
+    def evaluate(chosen: Column) -> DataFrame:
         return rank_class.confusion_table(study.score(study.fit(chosen)))
 
     plain, balanced = concurrently(

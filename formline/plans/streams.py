@@ -1,7 +1,8 @@
 """The streams as jobs. Files arrive in ``DATA_DIR/inbox/TABLE``, named after their raw table.
 
 Each job processes what has arrived since its last run with the same ``out_dir`` and returns the
-stored table. With ``every``, such as ``"30 seconds"``, it keeps running instead.
+stored table. With ``every``, such as ``"30 seconds"``, it keeps running instead. With
+``files_per_batch``, a backlog is worked off in several batches, so that a stop loses little.
 """
 
 from __future__ import annotations
@@ -17,52 +18,82 @@ from formline.streaming import cards, form, pages
 from formline.streaming.inbox import Inbox
 
 
-def _inbox(data_dir: str, table: str) -> Inbox:
-    return Inbox(f"{data_dir}/inbox/{table}")
+def _inbox(data_dir: str, table: str, files_per_batch: int | None) -> Inbox:
+    return Inbox(f"{data_dir}/inbox/{table}", files_per_batch)
 
 
 def watch_result_pages(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Extract raw results from arriving ``page_fetches``, parsing only what is new."""
-    return pages.ingest_result_pages(spark, _inbox(data_dir, "page_fetches"), out_dir, every)
+    inbox = _inbox(data_dir, "page_fetches", files_per_batch)
+    return pages.ingest_result_pages(spark, inbox, out_dir, every)
 
 
 def watch_horse_pages(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the cleaned history current from arriving ``page_fetches``."""
-    inbox, codebook = _inbox(data_dir, "page_fetches"), Inputs(spark, data_dir).codebook
+    inbox = _inbox(data_dir, "page_fetches", files_per_batch)
+    codebook = Inputs(spark, data_dir).codebook
     return pages.upsert_horse_histories(spark, inbox, out_dir, codebook, every)
 
 
 def watch_crawl(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count arriving ``page_fetches``, their empty answers and their bytes per kind and hour."""
-    return pages.monitor_fetches(spark, _inbox(data_dir, "page_fetches"), out_dir, every)
+    inbox = _inbox(data_dir, "page_fetches", files_per_batch)
+    return pages.monitor_fetches(spark, inbox, out_dir, every)
 
 
 def watch_runs(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain every horse's current form from arriving ``horse_runs``."""
-    return form.maintain_running_form(spark, _inbox(data_dir, "horse_runs"), out_dir, every=every)
+    inbox = _inbox(data_dir, "horse_runs", files_per_batch)
+    return form.maintain_running_form(spark, inbox, out_dir, every=every)
 
 
 def watch_results(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Join arriving ``race_results`` and ``race_headers`` into labelled training rows."""
-    results, headers = _inbox(data_dir, "race_results"), _inbox(data_dir, "race_headers")
+    results = _inbox(data_dir, "race_results", files_per_batch)
+    headers = _inbox(data_dir, "race_headers", files_per_batch)
     return form.join_training_population(spark, results, headers, out_dir, every)
 
 
 def watch_cards(
-    spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Log model-ready rows for every arriving version of the ``race_cards``."""
-    inputs, inbox = Inputs(spark, data_dir), _inbox(data_dir, "race_cards")
+    inputs = Inputs(spark, data_dir)
+    inbox = _inbox(data_dir, "race_cards", files_per_batch)
     entries = materialize(entries_with_saved_form(inputs, Outputs(spark, out_dir)))
     return cards.log_card_features(spark, inbox, out_dir, inputs.codebook, entries, every)
 
@@ -74,10 +105,11 @@ def watch_race_day(
     model_dir: str | None = None,
     config_path: str | None = None,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a board of current rankings from arriving ``race_cards``."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     entries = materialize(entries_with_saved_form(inputs, outputs))
     model = saved_model(inputs, outputs, model_dir, config_path)
-    inbox = _inbox(data_dir, "race_cards")
+    inbox = _inbox(data_dir, "race_cards", files_per_batch)
     return cards.score_race_day(spark, inbox, out_dir, inputs.codebook, entries, model, every)

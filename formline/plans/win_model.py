@@ -23,7 +23,6 @@ from formline.operators.relational import cut_at, small_table, union_all, union_
 from formline.plans.inputs import Inputs
 from formline.plans.race_day import prediction_features
 from formline.racing import betting
-from formline.racing.cleaning import typed_payouts
 from formline.racing.form import POPULATION
 from formline.schemas import BOOLEAN, DOUBLE, INT, RUNNER_KEY, schema
 from formline.session import concurrently
@@ -277,18 +276,3 @@ def train_serve_feature_drift(
     training = split_of(with_time_split(features, test_start), "train")
     train, serve = range_drift(training, serving, read_model_config(spark, config_path).features)
     return union_labelled({"train": train, "serve": serve}, "side")
-
-
-def market_baseline_metrics(
-    spark: SparkSession, data_dir: str, test_start: str = TEST_START
-) -> DataFrame:
-    """Measure how well the odds alone predict winners: the bar a win model has to beat."""
-    labelled = with_time_split(Inputs(spark, data_dir).population(), test_start)
-    rows = labelled.select("race_id", "split", "target", "tansho_odds")
-    return betting.market_metrics(materialize(rows))
-
-
-def returns_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute from the official payouts what flat win and place bets returned, by betting rank."""
-    inputs = Inputs(spark, data_dir)
-    return betting.flat_returns(inputs.runners(), typed_payouts(inputs.raw("race_payouts")))

@@ -2,8 +2,8 @@
 
 A load is one ordinary Spark write to a folder of its own, ``commit=N/entry=NAME``, and counts
 once that write has finished. So a stopped load is invisible, a repeated one is skipped, and a
-load costs its own size rather than the table's. Nothing that was committed is ever rewritten or
-removed. One job at a time may write to a table.
+load writes only its own rows. Nothing that was committed is ever rewritten or removed.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ class _Commit(NamedTuple):
 
 
 class _LoadedTable:
+    """The folders of a table's loads."""
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
@@ -38,6 +40,7 @@ class _LoadedTable:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self._partition_by = partition_by
+        self._known: list[_Commit] = []
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
@@ -49,7 +52,13 @@ class _LoadedTable:
         return written.where(~F.col("is_receipt").eqNullSafe(True)).select(self.schema.names)
 
     def _commits(self) -> list[_Commit]:
-        markers = storage.glob(self.spark, f"{self._folder('*', '*')}/{storage.SUCCESS_MARKER}")
+        # Commits never change, so after the first listing only their successors are looked for.
+        while newer := self._finished(self._known[-1].number + 1 if self._known else "*"):
+            self._known += newer
+        return self._known
+
+    def _finished(self, number: int | str) -> list[_Commit]:
+        markers = storage.glob(self.spark, f"{self._folder(number, '*')}/{storage.SUCCESS_MARKER}")
         found = (re.search(r"/commit=(\d+)/entry=([^/]+)/[^/]+$", marker) for marker in markers)
         return sorted(_Commit(int(match[1]), match[2]) for match in found)
 
@@ -121,7 +130,7 @@ class KeyedTable(_LoadedTable):
             )
         self._commit(load, written.withColumn("load", F.lit(load)))
         if len(self._live_commits()) > self._compact_after:
-            self._commit(_COMPACTED, self._current().drop("commit"))
+            self._commit(_COMPACTED, self._current().drop("commit").sortWithinPartitions(self.keys))
 
     def read(self, only: DataFrame | None = None, *, with_load: bool = False) -> DataFrame:
         """The current rows, of the keys found in ``only`` when that is given.
@@ -142,13 +151,17 @@ class KeyedTable(_LoadedTable):
 
     def _current(self, only: DataFrame | None = None) -> DataFrame:
         commits = self._live_commits()
-        rows = self._scan(commits)
-        if only is not None:
-            given = [key for key in self.keys if key in only.columns]
-            rows = splittable_join(rows, only.select(given).distinct(), given, "left_semi")
+        rows, replacements = self._scan(commits), self._scan(commits[1:])
+        if commits and only is not None:
+            wanted = only.select([key for key in self.keys if key in only.columns])
+            # New ids lie close together, so their range lets Parquet skip most older files.
+            leading = wanted.columns[0]
+            in_range = F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first())
+            rows, replacements = rows.where(in_range), replacements.where(in_range)
+            rows = splittable_join(rows, wanted.distinct(), wanted.columns, "left_semi")
         if len(commits) <= 1:
             return rows
         # The first commit is the bulk of the table and replaces nothing, so it isn't aggregated.
-        latest = self._scan(commits[1:]).groupBy(self.keys).agg(F.max("commit").alias("latest"))
+        latest = replacements.groupBy(self.keys).agg(F.max("commit").alias("latest"))
         is_current = F.col("latest").isNull() | (F.col("commit") == F.col("latest"))
         return splittable_join(rows, latest, self.keys, "left").where(is_current).drop("latest")

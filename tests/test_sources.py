@@ -146,6 +146,13 @@ class TestLoads:
         assert_same_rows(table.read(), [("a", 1), ("a", 1), ("b", 5), ("d", 6)])
         assert_same_rows(table.read(only=pairs(("b", 0)), with_load=True), [("b", 5, "2")])
         assert_same_rows(table.receipts(), [("c", 99)])
+        assert table.read(only=pairs()).isEmpty()
+
+    def test_a_lookup_pushes_its_key_range_to_the_files(self, spark, tmp_path, pairs, capsys):
+        table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
+        table.replace("first", pairs(("a", 1), ("m", 2), ("z", 3)))
+        table.read(only=pairs(("k", 0), ("n", 0))).explain("formatted")
+        assert "GreaterThanOrEqual(key,k), LessThanOrEqual(key,n)" in capsys.readouterr().out
 
     def test_a_stopped_load_is_invisible_and_can_be_repeated(self, spark, tmp_path, pairs):
         table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
@@ -157,10 +164,11 @@ class TestLoads:
         table.replace("next", pairs(("a", 2), ("half", 0)))
         (marker,) = tmp_path.glob("*/entry=next/_SUCCESS")
         marker.unlink()
-        assert_same_rows(table.read(), [("a", 1)])
+        restarted, reader = (KeyedTable(spark, tmp_path, PAIRS, ["key"]) for _ in range(2))
+        assert_same_rows(reader.read(), [("a", 1)])
 
-        table.replace("next", pairs(("a", 2)))
-        assert_same_rows(table.read(), [("a", 2)])
+        restarted.replace("next", pairs(("a", 2)))
+        assert_same_rows(reader.read(), [("a", 2)])
 
     def test_compaction_shortens_reads_and_changes_nothing(self, spark, tmp_path, pairs):
         table = KeyedTable(spark, tmp_path, PAIRS, ["key"], compact_after=2)
