@@ -115,8 +115,8 @@ def numeric_date(text: ColumnOrName) -> Column:
 
 def japanese_date(text: ColumnOrName) -> Column:
     """A day written like ``2023年1月5日``."""
-    shaped = as_column(text).rlike(rf"\A{_YEAR}年[0-9]{{1,2}}月[0-9]{{1,2}}日\z")
-    return F.when(shaped, F.translate(text, "年月日", "--").try_cast("date"))
+    shaped = F.regexp_extract(text, rf"\A{_YEAR}年[0-9]{{1,2}}月[0-9]{{1,2}}(?=日\z)", 0)
+    return F.translate(shaped, "年月", "--").try_cast("date")
 
 
 def compact_date(text: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -104,6 +105,11 @@ def one_row_each(label_as: str, records: Mapping[str, Mapping[str, Column]]) ->
     return F.inline(F.array(*structs))
 
 
+def all_present(names: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this merges with a join's test."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null."""
     return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))

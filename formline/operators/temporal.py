@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.operators.ranking import position_within, top_per_group, total_before
+from formline.operators.relational import all_present
 from formline.operators.skew import expanding_join, find_hot_keys, hot_key_rows, splittable_join
 from formline.sources.storage import materialize
 
@@ -45,10 +44,6 @@ def last_n_means(
     }
 
 
-def _all_present(names: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
 def _measured(lines: DataFrame, groups: Sequence[str], measures: Mapping[str, LastN]) -> DataFrame:
     """The questions among the lines with their measures, given the count of events up to each.
 
@@ -87,14 +82,14 @@ class _LookBack:
             .orderBy(F.asc_nulls_last(self.time), "_is_event", *self.tie_break)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        is_unanswerable = ~F.col("_is_event") & ~_all_present(self.instant)
+        is_unanswerable = ~F.col("_is_event") & ~all_present(self.instant)
         count = F.when(is_unanswerable, 0).otherwise(F.count_if("_is_event").over(so_far))
         counted = timeline.withColumn(N_EARLIER, count)
         return self._answers(_measured(counted, self.keys, self.measures))
 
     def for_hot_keys(self, timeline: DataFrame) -> DataFrame:
         """Answer once per instant, with each entity's events cut into overlapping blocks."""
-        dated = timeline.where(_all_present(self.instant))
+        dated = timeline.where(all_present(self.instant))
         per_instant = dated.groupBy(self.instant).agg(
             F.count_if("_is_event").alias("_n_events"),
             F.bool_or(~F.col("_is_event")).alias("_is_asked"),
@@ -184,7 +179,7 @@ def trailing_sums(
     amounts_by_event = events.select(*instant, *(v.alias(name) for name, v in amounts.items()))
     daily = (
         amounts_by_event.unionByName(rows.select(instant), allowMissingColumns=True)
-        .where(_all_present(instant))
+        .where(all_present(instant))
         .groupBy(instant)
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
@@ -215,7 +210,7 @@ def earlier_events(
     they meet, so the long result is neither sorted nor shuffled, and an entity's events are
     joined in blocks that go to different tasks.
     """
-    events = materialize(events.where(_all_present([*keys, time])))
+    events = materialize(events.where(all_present([*keys, time])))
     numbered = position_within(events, keys, [time, *tie_break], "_number").withColumnsRenamed(
         {name: name + suffix for name in rows.columns if name not in keys}
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.ranking import shared_position_within
-from formline.operators.relational import last_per_key
+from formline.operators.relational import all_present, last_per_key
 from formline.operators.skew import splittable_join
 from formline.operators.temporal import (
     N_EARLIER,
@@ -57,12 +57,12 @@ def runners(results: DataFrame, line: str = "line_id") -> DataFrame:
     Cleaned files carry no line. There, the greatest of a runner's conflicting rows counts.
     """
     order = [line] if line in results.columns else results.columns
-    return last_per_key(results.dropna(subset=RUNNER_KEY), RUNNER_KEY, order)
+    return last_per_key(results.where(all_present(RUNNER_KEY)), RUNNER_KEY, order)
 
 
 def with_race_info(runners: DataFrame, race_info: DataFrame) -> DataFrame:
     """The runners of races with a known date, with their race's columns."""
-    joined = splittable_join(runners, race_info.dropna(subset="date"), ["race_id"])
+    joined = splittable_join(runners, race_info.where(all_present(["date"])), ["race_id"])
     return joined.select(*POPULATION, *joined.drop(*POPULATION).columns)
 
 

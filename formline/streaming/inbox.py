@@ -17,7 +17,10 @@ from formline.schemas import RAW_TABLES
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of arriving files, at most ``files_per_batch`` of which form a micro-batch."""
+    """A folder of arriving files, at most ``files_per_batch`` of which form a micro-batch.
+
+    Files have to appear whole: write them elsewhere and move them in.
+    """
 
     path: str
     files_per_batch: int | None = None

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,6 +95,28 @@ def test_fetch_monitor(spark, sample_dir, run_with_a_stop):
     assert_matches_sql(streamed, sample_dir, sql.statement("hourly_fetches"))
 
 
+def test_a_continuous_stream_picks_up_files_as_they_come(spark, tmp_path):
+    def wait_for_batches(n):
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("out/fetch_monitor/checkpoint/commits/[0-9]*"))) < n:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    for fetch_id in (1, 2):
+        deliver(tmp_path, "page_fetches", [fetch(fetch_id, "horse", "k", 0, "abc")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.watch_crawl, spark, tmp_path, tmp_path / "out", "1 second", 1)
+        try:
+            wait_for_batches(2)
+            late = deliver(tmp_path / "elsewhere", "page_fetches", [fetch(3, "horse", "k", 59, "")])
+            late.rename(tmp_path / "inbox" / "page_fetches" / late.name)
+            wait_for_batches(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result().drop("hour_start")) == [("horse", 3, 1, 6)]
+
+
 def test_running_form(sample_dir, run_with_a_stop):
     streamed = run_with_a_stop(streams.watch_runs, ["horse_runs"])
     assert not streamed.where("n_runs > 2000").isEmpty()
