@@ -42,25 +42,25 @@ def _with_slice_offsets(sliced: DataFrame, weight: Column) -> DataFrame:
         F.sum(weight).alias("_total"), F.min("_serial").alias("_first_serial")
     )
     offset = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("_total")
-    # Callers pass few groups, and sorted groups share slices only at their ends: this table has
-    # at most one row per group plus one per shuffle partition.
-    return sliced.join(F.broadcast(slices.withColumn("_offset", offset)), _SLICE)
+    # Sorted groups share slices only at their ends, so this table has at most one row per group
+    # plus one per shuffle partition. Stored, it has a size by which Spark can choose the join.
+    return splittable_join(sliced, materialize(slices.withColumn("_offset", offset)), _SLICE)
 
 
 def number_rows(
-    df: DataFrame, order: Order, name: str = "position", few_keys: Sequence[str] = ()
+    df: DataFrame, order: Order, name: str = "position", keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Number all rows from 1, or the rows of each of a bounded number of large groups."""
-    placed = _with_slice_offsets(_sorted_slices(df, few_keys, order), F.lit(1))
+    """Number all rows from 1, or the rows of each group, however large."""
+    placed = _with_slice_offsets(_sorted_slices(df, keys, order), F.lit(1))
     position = F.col("_offset") + F.col("_serial") - F.col("_first_serial") + 1
     return placed.select(*df.columns, position.alias(name))
 
 
 def total_before(
-    df: DataFrame, few_keys: Sequence[str], order: Order, weight: str, name: str
+    df: DataFrame, keys: Sequence[str], order: Order, weight: str, name: str
 ) -> DataFrame:
-    """Sum ``weight`` over the rows before each row, in a bounded number of large groups."""
-    placed = _with_slice_offsets(_sorted_slices(df, few_keys, order), F.col(weight))
+    """Sum ``weight`` over the rows before each row in its group, however large."""
+    placed = _with_slice_offsets(_sorted_slices(df, keys, order), F.col(weight))
     so_far = F.sum(weight).over(Window.partitionBy(_SLICE).orderBy("_serial"))
     return placed.select(*df.columns, (F.col("_offset") + so_far - F.col(weight)).alias(name))
 

@@ -13,6 +13,11 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 # The number of parts into which salting cuts a hot key.
 SALTS = 256
+# The estimated size up to which a table is sent to every executor instead of being shuffled.
+BROADCAST_BYTES_SETTING = "spark.formline.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row of a few numbers takes in the hash table of a join.
+_ROW_BYTES = 64
 # How often the sample sees a key of just the threshold's size.
 _SIGHTINGS = 200
 # A key with this share of all rows is hot from a tenth of the threshold on.
@@ -41,6 +46,17 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin(hot) if hot else None
 
 
+def broadcast_if_small(stored: DataFrame, more_bytes: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small enough; else leave it to be shuffled.
+
+    ``more_bytes`` gives the size of a row's strings and arrays.
+    """
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    more = F.lit(0) if more_bytes is None else F.coalesce(more_bytes.cast("long"), F.lit(0))
+    size = stored.agg(F.sum(more + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored
+
+
 def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 

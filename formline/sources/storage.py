@@ -40,6 +40,27 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of the file system that Spark would look for it in."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path):
+        raise FileExistsError(f"{new_path} exists already")
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that the caller has itself made, under a new name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
@@ -69,7 +90,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formline-"))
     return context.getCheckpointDir()
@@ -80,6 +101,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/formline-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty shared folder that is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder a job writes to: the caller's, or else a new one."""
     if out_dir is not None:
@@ -123,8 +153,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def briefly_stored(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the new folder is removed at the end of the block."""
     folder = new_folder(df.sparkSession, "scratch")
-    file_system, location = _locate(df.sparkSession, folder)
     try:
         yield snapshot(df, folder)
     finally:
-        file_system.delete(location, True)
+        discard(df.sparkSession, folder)
