@@ -114,7 +114,7 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_rows"))
     )
-    numbered = number_rows(counts, [F.desc("n_rows"), "value"], few_keys=["column_name"])
+    numbered = number_rows(counts, [F.desc("n_rows"), "value"], keys=["column_name"])
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
