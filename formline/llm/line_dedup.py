@@ -27,6 +27,7 @@ from formline.sources import storage
 MIN_KEY_LENGTH = 10
 
 _HASH = ["high", "low"]
+_ENTRIES = "high long, low long, doc_id long"
 
 
 class LineIndex:
@@ -97,7 +98,9 @@ class LineIndex:
         depth = 0
         while depth < len(levels := self.levels):
             if len(merged := levels[depth]) >= self.fan_in:
-                run = self._write(self._bucketed(union_all(map(self._read, merged))).distinct())
+                paths = (f"{self.folder}/{name}" for name in merged)
+                entries = self.spark.read.schema(_ENTRIES).parquet(*paths)
+                run = self._write(self._bucketed(entries).distinct())
                 below = levels[depth + 1] if depth + 1 < len(levels) else []
                 self._commit([*levels[:depth], [], [*below, run], *levels[depth + 2 :]])
                 for name in self._own_runs.intersection(merged):
@@ -120,7 +123,7 @@ class LineIndex:
     def _read(self, run: str) -> DataFrame:
         table = f"run_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {table} (high LONG, low LONG, doc_id LONG) USING parquet "
+            f"CREATE TABLE {table} ({_ENTRIES}) USING parquet "
             f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self._state['buckets']} BUCKETS "
             "LOCATION {location}",
             location=f"{self.folder}/{run}",
