@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formline.llm.batches import map_texts, sorted_distinct, text_chunks
 from formline.llm.frames import sample_by_id, text_or_empty
@@ -88,7 +89,10 @@ def log_count_ratios(
     counts = materialize(
         examples.mapInArrow(_count_buckets, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").cast("double").alias("clean"), F.sum("toxic").cast("double").alias("toxic"))
+        .agg(
+            F.sum("clean").cast("double").alias("clean"),
+            F.sum("toxic").cast("double").alias("toxic"),
+        )
     )
     clean, toxic, n_all = F.col("clean"), F.col("toxic"), n_clean + n_toxic
     all_clean, all_toxic = counts.agg(F.sum(clean + 1), F.sum(toxic + 1)).first()
@@ -98,20 +102,28 @@ def log_count_ratios(
         (clean + toxic) * (n_all - clean - toxic) * n_clean * n_toxic,
     )
     telling = counts.where(chi_squared >= min_chi_squared).orderBy(chi_squared.desc(), "bucket")
-    chosen = telling.limit(max_features).select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
+    chosen = telling.limit(max_features).withColumn("ratio", ratio).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    def positions(texts: pa.Array) -> list[list]:
-        rows, found = _features(texts, buckets)
-        return [np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, len(texts))))]
+    """Each example's ``label``, and the ratios of the buckets that it holds as ``features``."""
 
-    def vector(found: list[int]) -> SparseVector:
-        return SparseVector(len(ratios), found, ratios[found])
+    def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for labels, texts in text_chunks(batches):
+            rows, found = _features(texts, buckets)
+            offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+            # The fields in which MLlib stores a sparse vector.
+            fields = {
+                "type": np.zeros(len(texts), np.int8),
+                "size": np.full(len(texts), len(buckets), np.int32),
+                "indices": pa.ListArray.from_arrays(offsets, found.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, ratios[found]),
+            }
+            yield labels.append_column("features", pa.record_batch(fields).to_struct_array())
 
-    listed = materialize(map_texts(examples, positions, "found array<int>"))
-    return listed.select("label", F.udf(vector, VectorUDT(), useArrow=False)("found").alias("features"))
+    schema = StructType([examples.schema["label"]]).add("features", VectorUDT())
+    return examples.mapInArrow(vectorise, schema)
 
 
 def train_toxicity_model(
@@ -137,9 +149,8 @@ def train_toxicity_model(
     label = (F.col("toxic").cast("int") > 0).cast("int").alias("label")
     marked = materialize(sample_by_id(labels.select("doc_id", label).dropna(), max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = materialize(
-        texts.join(broadcast_if_small(marked), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
-    )
+    labelled = texts.join(broadcast_if_small(marked), "doc_id")
+    examples = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")))
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == v) for v in (0, 1))).first()
     buckets, ratios = log_count_ratios(examples, n_clean, n_toxic, max_features, min_chi_squared)
     if not len(buckets):
