@@ -107,7 +107,7 @@ def _turn_order() -> list:
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Give turns a ``position`` and ``segment``, and add the copies that are a segment's context."""
+    """Give turns a ``position`` and ``segment``, and add copies as each segment's context."""
     index = F.col("position") - 1
     numbered = number_rows(turns, _turn_order(), keys=["conv"]).withColumn(
         "segment", F.floor(index / budget.segment_turns)
@@ -138,7 +138,9 @@ def format_conversations(
     are each a turn. Other columns are ignored.
     """
     if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Pass a vocabulary, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
+        raise ValueError(
+            f"Pass a vocabulary, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}"
+        )
     rank_file = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     ranks = conversations.sparkSession.sparkContext.broadcast(rank_file.read_bytes())
     turns = conversations.select(
@@ -158,9 +160,12 @@ def format_conversations(
     in_order = (
         fan_out(placed, ["conv.id", "segment"])
         .sortWithinPartitions("conv.id", "segment", "position", *_turn_order())
-        .select("conv.id", "segment", "is_context", F.coalesce("role", F.lit("")).alias("role"), "text")
+        .select("conv.id", "segment", "is_context", "role", "text")
+        .fillna("", "role")
+    )
+    return map_rows(
+        in_order, lambda rows: _windows(rows, budget, token_counter(ranks.value)), WINDOWS
     )
-    return map_rows(in_order, lambda rows: _windows(rows, budget, token_counter(ranks.value)), WINDOWS)
 
 
 def _read_windows(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -170,7 +175,9 @@ def _read_windows(rows: Iterator[tuple]) -> Iterator[tuple]:
         targets = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
         counts = len(turns), len(targets), len(text)
         if is_whole:
-            transcript, targets = (hashlib.sha256(t.encode()).hexdigest() for t in (transcript, targets))
+            # No other window has to join this one, so its texts need not be shuffled.
+            transcript = hashlib.sha256(transcript.encode()).hexdigest()
+            targets = hashlib.sha256(targets.encode()).hexdigest()
         yield conv_id, first_turn, is_whole, transcript, targets, *counts
 
 

@@ -71,7 +71,9 @@ def token_counter(rank_file: bytes) -> Callable[[str], int]:
     """Counts rendered text with a tiktoken vocabulary, in which each marker is one more token."""
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def count(rendered: str) -> int:
         pieces = _CONTROL.split(rendered)

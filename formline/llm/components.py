@@ -38,7 +38,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         target = F.least("from_node", "from_root")
         moved = target != F.col("root")
         ends = F.when(moved, F.array("node", "root")).otherwise(F.array("node"))
-        pointed = seen.select(F.explode(ends).alias("node"), target.alias("root"), moved.alias("moved"))
+        pointed = seen.select(
+            F.explode(ends).alias("node"), target.alias("root"), moved.alias("moved")
+        )
         edges = materialize(pointed.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
         is_settled = edges.where("moved").isEmpty()
         edges = edges.drop("moved")

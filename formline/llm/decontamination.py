@@ -48,7 +48,8 @@ def fingerprints(words: Column, gram: int, width: Column | int) -> Column:
         # With the position in a hash's low bits, a minimum tells where it is, leftmost on a tie.
         ranks = F.transform(hashes, lambda h, i: h.bitwiseAND(~_POSITION_BITS).bitwiseOR(i))
         minima = let(
-            ranks, lambda r: F.transform(_starts(r, width), lambda i: F.array_min(F.slice(r, i, width)))
+            ranks,
+            lambda r: F.transform(_starts(r, width), lambda i: F.array_min(F.slice(r, i, width))),
         )
 
         def chosen(rank: Column) -> Column:
@@ -93,7 +94,9 @@ def _anchors(windows: DataFrame, schemes: list[tuple[int, range]]) -> DataFrame:
     return materialize(anchored.groupBy("hash").agg(F.collect_set(reach).alias("reaches")))
 
 
-def _candidates(texts: DataFrame, anchors: DataFrame, schemes: list[tuple[int, range]]) -> DataFrame:
+def _candidates(
+    texts: DataFrame, anchors: DataFrame, schemes: list[tuple[int, range]]
+) -> DataFrame:
     """Per ``doc``: ``n_words``, and the ``places`` to which its fingerprint hits extend."""
 
     def winnow(words: Column) -> Column:
@@ -103,7 +106,8 @@ def _candidates(texts: DataFrame, anchors: DataFrame, schemes: list[tuple[int, r
         return F.struct(F.size(words).alias("n_words"), F.concat(*kept).alias("prints"))
 
     def extend(reach: Column) -> Column:
-        return F.struct((F.col("position") - reach.before).alias("start"), reach.length.alias("length"))
+        start = F.col("position") - reach.before
+        return F.struct(start.alias("start"), reach.length.alias("length"))
 
     prints = (
         texts.select("doc", F.inline(F.transform(F.array(_words()), winnow)))

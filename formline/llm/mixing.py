@@ -242,7 +242,9 @@ def plan_mix(
     tokens = F.zeroifnull(word_count() if size is None else size).cast("long")
     level = F.lit(None) if hold is None else F.col(hold) if isinstance(hold, str) else hold
     sized = materialize(
-        docs.select("doc_id", "source", _group(), level.cast("string").alias("level"), tokens.alias("size"))
+        docs.select(
+            "doc_id", "source", _group(), level.cast("string").alias("level"), tokens.alias("size")
+        )
     )
     level_number, n_levels = _level_numbers(sized)
     sized = sized.withColumn("level", level_number)
@@ -251,7 +253,10 @@ def plan_mix(
         sized.groupBy("group", "level")
         .agg(F.sum("size").alias("size"))
         .groupBy("group")
-        .agg(F.sum("size").alias("source_size"), F.collect_list(F.struct("level", "size")).alias("cells"))
+        .agg(
+            F.sum("size").alias("source_size"),
+            F.collect_list(F.struct("level", "size")).alias("cells"),
+        )
         .join(given, "group", "left")
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )

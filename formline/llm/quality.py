@@ -62,7 +62,7 @@ class QualityRules:
 
 
 def _window_codes(pieces: Pieces, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window of ``width`` pieces starts, and a code that its equals in its text share."""
+    """Where each window of ``width`` pieces starts, and a code shared by its equals in its text."""
     last_rows = pieces.rows[width - 1 :]
     starts = np.flatnonzero(pieces.rows[: len(last_rows)] == last_rows)
     codes = pieces.rows[starts]

@@ -49,7 +49,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     patterns = ("assign", "access", "hex")
     return secret_scan.find_secrets(docs, model).select(

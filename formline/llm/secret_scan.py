@@ -96,7 +96,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     Only the trigram counts are collected, and the alphabet bounds their number. Without samples
     of both kinds, the model finds no token suspect.
     """
-    counted = samples.select("is_secret", "text").dropna().mapInArrow(_count_trigrams, "cell long, n long")
+    usable = samples.select("is_secret", "text").dropna()
+    counted = usable.mapInArrow(_count_trigrams, "cell long, n long")
     cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * _SIZE**3)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()

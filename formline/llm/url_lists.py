@@ -59,7 +59,9 @@ def _covering_patterns(url: str, max_labels: int, max_segments: int) -> Column:
         depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(max_segments)))
 
         def under(n: Column) -> Column:
-            return F.transform(depths, lambda d: _pattern(F.slice(labels, -n, n), F.slice(segments, 1, d)))
+            return F.transform(
+                depths, lambda d: _pattern(F.slice(labels, -n, n), F.slice(segments, 1, d))
+            )
 
         return F.when(labels.isNotNull(), F.flatten(F.transform(widths, under)))
 
@@ -87,13 +89,19 @@ def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> Da
         .agg(F.max(F.struct(rank, F.lower("action").alias("action"), "category")).alias("entry"))
     )
     # Only the last change of each period has to look beyond it, to the first of the next.
-    in_period = Window.partitionBy("pattern", _period("valid_from", period_days)).orderBy("valid_from")
+    period = _period("valid_from", period_days)
+    in_period = Window.partitionBy("pattern", period).orderBy("valid_from")
     linked = changes.withColumns(
-        {"valid_to": F.lead("valid_from").over(in_period), "first": F.first("valid_from").over(in_period)}
+        {
+            "valid_to": F.lead("valid_from").over(in_period),
+            "first": F.first("valid_from").over(in_period),
+        }
     )
     following = F.lead("first").over(Window.partitionBy("pattern").orderBy("valid_from"))
     is_last = F.col("valid_to").isNull()
-    closed = linked.where(~is_last).unionByName(linked.where(is_last).withColumn("valid_to", following))
+    closed = linked.where(~is_last).unionByName(
+        linked.where(is_last).withColumn("valid_to", following)
+    )
     return closed.where(F.col("entry.action") != "remove").select(
         "pattern", "entry.action", "entry.category", "valid_from", "valid_to"
     )
@@ -147,4 +155,5 @@ def judge_captures(
         .agg(F.max_by(F.struct(*intervals.columns), F.struct(n_labels, n_segments)).alias(entry))
     )
     verdict = {"list_entry": F.col(entry), "blocked": F.col(entry).action.eqNullSafe("block")}
-    return captures.join(deciding, visit == F.col(key), "left").withColumns(verdict).drop(key, entry)
+    judged = captures.join(deciding, visit == F.col(key), "left")
+    return judged.withColumns(verdict).drop(key, entry)

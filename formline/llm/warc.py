@@ -85,7 +85,9 @@ def _shard_number(index: DataFrame, shard_bytes: int, min_shards: int) -> tuple[
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """The ``original`` of every page that is not the one to hold its payload."""
     large = index.where(F.col("size") >= min_bytes)
-    holders = large.groupBy("sha256").agg(F.max("capture").alias("original"), F.count("*").alias("n"))
+    holders = large.groupBy("sha256").agg(
+        F.max("capture").alias("original"), F.count("*").alias("n")
+    )
     copies = splittable_join(large, holders.where(F.col("n") > 1), ["sha256"])
     return copies.where(F.col("capture") != F.col("original")).select(
         "key", "capture", "content_hash", "original"
@@ -168,7 +170,9 @@ def write_warc(
     if storage.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a finished archive")
     moment = (F.col(fetched_at) if fetched_at else F.lit(None)).cast("timestamp")
-    date = F.date_format(F.to_utc_timestamp(moment, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    date = F.date_format(
+        F.to_utc_timestamp(moment, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    )
     page_id = F.col("page_id").cast("long")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     key = F.concat_ws(" ", F.left("url", F.lit(_KEY_CHARS)), F.lpad(F.hex(page_id), 16, "0"))

@@ -103,8 +103,10 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes | Non
             name, _, value = line.partition(b":")
             fields[name.lower().decode()] = value.strip().decode()
         block = stream.read(int(fields.get("content-length", 0)))
-        is_sound = stream.read(4) == _BLANK_LINE and fields["warc-block-digest"] == sha1_label(block)
-        payload = block.partition(_BLANK_LINE)[2] if fields.get("warc-type") == "response" else None
-        if not is_sound or payload is not None and fields["warc-payload-digest"] != sha1_label(payload):
+        digests, payload = {"warc-block-digest": sha1_label(block)}, None
+        if fields.get("warc-type") == "response":
+            payload = block.partition(_BLANK_LINE)[2]
+            digests["warc-payload-digest"] = sha1_label(payload)
+        if stream.read(4) != _BLANK_LINE or not digests.items() <= fields.items():
             raise ValueError(f"The record {fields.get('warc-record-id')} is damaged")
         yield fields, payload
