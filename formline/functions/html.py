@@ -42,19 +42,29 @@ def page_text(page: ColumnOrName, encoding: str = PAGE_ENCODING) -> Column:
 
 
 def page_tables(
-    page: ColumnOrName, css_class: str | None = None, encoding: str = PAGE_ENCODING
+    page: ColumnOrName,
+    css_class: str | None = None,
+    encoding: str = PAGE_ENCODING,
+    *,
+    positions: int | None = None,
 ) -> Column:
     """The page's tables, or those of one class, each as ``headers`` and data ``rows``.
 
     Leading rows of only ``th`` are header rows, and the last of them gives ``headers``, without
     spaces. A data row has its ``cells`` by grid position and the ``hrefs`` of its links.
+
+    A caller that picks cells only by header, or among the first few ``positions``, should say how
+    many. Beyond those, cells still line up with their headers, but a merged cell is repeated only
+    as often as that takes, however wide it claims to be.
     """
 
     def read(raw: bytes | str) -> list:
         tables = []
         for table in markup.tables(markup.content(raw, encoding), css_class):
             headers, rows = [], []
-            for row, written, texts in markup.grid(table):
+            grid = list(markup.grid(table))
+            by_column = markup.in_columns([spans for _, _, spans in grid], positions)
+            for (row, written, _), texts in zip(grid, by_column):
                 if not rows and written and all(kind in "hH" for _, kind, _ in written):
                     headers = [text and text.replace(" ", "") for text in texts]
                 else:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from decimal import Decimal
 from html import unescape
 
-_MAX_SPAN = 1000  # browsers hold a colspan to the same limit
+# A cell in a row of the grid: its first position, the position after its last, and its text.
+Span = tuple[int, int, str | None]
 
 # The rest of a tag after its name. A quoted value may hold '>', and the page may end first.
 _REST = r"""(?![^\s/>])((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)"""
@@ -21,8 +23,11 @@ def _pattern(source: str) -> re.Pattern[str]:
     return re.compile(source, re.IGNORECASE | re.DOTALL | re.ASCII)
 
 
-_NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^<]++|<(?!/\1))*+[^>]*+>?")
+_NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<script\b(?:[^<]++|<(?!/script))*+[^>]*+>?")
 _TAG = _pattern(rf"</?[a-z][^\s/>]*+{_REST}")
+_TAG_OR_NOT_CONTENT = _pattern(rf"{_NOT_CONTENT.pattern}|({_TAG.pattern})")
+_QUOTED_VALUE = _pattern(r"""=\s*(?:"[^"]*"|'[^']*')""")
+_QUOTED_BRACKET = _pattern(r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<""")
 _BREAK = _pattern(rf"<br{_REST}")
 _LINK = _pattern(rf"<a{_REST}")
 _TABLE_TAG = _pattern(rf"<(/?)table{_REST}")
@@ -43,9 +48,20 @@ def decode(page: bytes | str, encoding: str) -> str:
     return page.decode(encoding, "replace") if isinstance(page, bytes) else page
 
 
+def _defused(found: re.Match[str]) -> str:
+    return _QUOTED_VALUE.sub(lambda value: value[0].replace("<", "&lt;"), found[1] or "")
+
+
 def content(page: bytes | str, encoding: str) -> str:
-    """The decoded page without comments, scripts and style sheets."""
-    return _NOT_CONTENT.sub("", decode(page, encoding))
+    """The decoded page without comments and scripts.
+
+    A ``<`` in a quoted attribute value becomes a character reference, so that nothing later takes
+    it for the start of a tag. Only pages that may have one are walked tag by tag.
+    """
+    markup = decode(page, encoding)
+    if _QUOTED_BRACKET.search(markup):
+        return _TAG_OR_NOT_CONTENT.sub(_defused, markup)
+    return _NOT_CONTENT.sub("", markup)
 
 
 def attribute(attributes: str, name: str) -> str | None:
@@ -116,29 +132,52 @@ def tables(markup: str, css_class: str | None = None) -> list[str]:
 
 
 def _span(attributes: str, name: str) -> int:
-    digits = re.match(r"\s*0*([1-9][0-9]{0,8})", attribute(attributes, name) or "")
-    return int(digits[1]) if digits else 1
+    digits = re.match(r"\s*0*([1-9][0-9]*)", attribute(attributes, name) or "")
+    # ``int`` alone refuses very long numbers.
+    return int(Decimal(digits[1])) if digits else 1
 
 
-def grid(table: str) -> Iterator[tuple[str, list[tuple[int, str, str]], list[str | None]]]:
-    """Lay a table out row by row.
+def grid(table: str) -> Iterator[tuple[str, list[tuple[int, str, str]], list[Span]]]:
+    """Lay a table out row by row, at a cost that does not depend on how wide its cells are.
 
-    Yields the row's markup, its cells as written (start column, ``d`` or ``h``, markup) and
-    the text in each of its grid positions, merged cells repeated.
+    Yields the row's markup, its cells as written (start column, ``d`` or ``h``, markup) and the
+    spans in it, those that reach down from above first.
     """
-    reaching_down: dict[int, tuple[int, str | None]] = {}
+    reaching_down: list[tuple[int, Span]] = []
     for row_no, (_, row) in enumerate(_ROW.findall(table)):
-        texts = {at: value for at, (end, value) in reaching_down.items() if end > row_no}
+        reaching_down = [(end, span) for end, span in reaching_down if end > row_no]
+        spans = [span for _, span in reaching_down]
+        taken = sorted((span[:2] for span in spans), reverse=True)
         written, column = [], 0
         for kind, attributes, inner in _CELL.findall(row):
-            while column in texts:
-                column += 1
+            while taken and taken[-1][0] <= column:
+                column = max(column, taken.pop()[1])
+            width = height = 1
+            if "span" in attributes.lower():
+                width, height = _span(attributes, "colspan"), _span(attributes, "rowspan")
             written.append((column, kind, inner))
-            texts[column] = value = cell_text(inner)
-            if attributes:
-                end = row_no + _span(attributes, "rowspan")
-                for at in range(column, column + min(_span(attributes, "colspan"), _MAX_SPAN)):
-                    texts[at] = value
-                    if end > row_no + 1:
-                        reaching_down[at] = (end, value)
-        yield row, written, [texts.get(at) for at in range(max(texts, default=-1) + 1)]
+            spans.append((column, column + width, cell_text(inner)))
+            if height > 1:
+                reaching_down.append((row_no + height, spans[-1]))
+            column += width
+        yield row, written, spans
+
+
+def in_columns(rows: list[list[Span]], separate: int | None) -> list[list[str | None]]:
+    """The texts of a table's rows by column, a merged cell repeated in each that it covers.
+
+    The first ``separate`` positions are a column each, or all of them for ``None``. Further on,
+    neighbouring positions that no cell tells apart are one column.
+    """
+    edges = {edge for spans in rows for span in spans for edge in span[:2]}
+    width = max(edges, default=0)
+    edges.update(range(1 + (width if separate is None else min(separate, width))))
+    column_at = {edge: column for column, edge in enumerate(sorted(edges))}
+    laid_out = []
+    for spans in rows:
+        texts: list[str | None] = [None] * column_at[max((span[1] for span in spans), default=0)]
+        for start, stop, value in spans:
+            for column in range(column_at[start], column_at[stop]):
+                texts[column] = value
+        laid_out.append(texts)
+    return laid_out

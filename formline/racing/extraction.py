@@ -145,7 +145,7 @@ def parse_results(pages: DataFrame) -> DataFrame:
         ids = [html.linked_id(row["hrefs"], *link).alias(name) for name, link in ID_LINKS.items()]
         return [*ids, *_cells_by_header(row, RESULT_HEADERS)]
 
-    table = F.get(html.page_tables("content", "race_table_01"), 0)
+    table = F.get(html.page_tables("content", "race_table_01", positions=0), 0)
     rows = _record_per_row(F.col("found.rows"), "race_id", fields)
     return _parsed(pages, table, rows, {"no_results_table": F.isnull("found")})
 
@@ -182,7 +182,7 @@ def parse_payouts(pages: DataFrame) -> DataFrame:
         return [F.get(row["cells"], at).alias(name) for at, name in enumerate(PAYOUT_CELLS)]
 
     rows = _record_per_row(F.flatten("found.rows"), "race_id", fields)
-    tables = html.page_tables("content", "pay_table")
+    tables = html.page_tables("content", "pay_table", positions=len(PAYOUT_CELLS))
     return _parsed(pages, tables, rows, {"no_payout_table": F.size("found") == 0})
 
 
@@ -195,7 +195,7 @@ def parse_histories(pages: DataFrame) -> DataFrame:
             headers, RUN_HEADERS["finish"]
         )
 
-    table = F.get(F.filter(html.page_tables("content"), lists_runs), 0)
+    table = F.get(F.filter(html.page_tables("content", positions=0), lists_runs), 0)
     rows = _record_per_row(
         F.col("found.rows"), "horse_id", lambda row: _cells_by_header(row, RUN_HEADERS)
     )

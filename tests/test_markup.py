@@ -31,12 +31,22 @@ def tables(spark, page):
         ('<tr><td title="a>b" data-colspan="3">1 < 2', [], [["1 < 2"]]),
         ('<tr><td>a<td><a href="/cut', [], [["a", None]]),
         ("<tr><td>a<!-- never closed <td>b", [], [["a"]]),
+        ("<tr><td colspan=1500>a<td>b", [], [["a"] * 1500 + ["b"]]),
+        ('<tr><td><a title="<td>" href="/horse/1">x</a><td>y', [], [["x", "y"]]),
+        ("<tr title='<table><!--'><td>a<style>b</style><!-- <i x='<' -->c", [], [["abc"]]),
     ],
 )
 def test_table_layout(spark, inside, headers, rows):
     assert tables(spark, "<table>" + inside) == [(headers, rows)]
 
 
+def test_cells_meet_their_headers_without_expanding_a_vast_span(spark):
+    vast = "9" * 5000
+    page = f"<table><tr><th colspan={vast}>a<th>b<tr><td>1<td colspan={vast[:-1]}8>2<td>3"
+    ([found],) = evaluate(spark, html.page_tables("cell", positions=3), [page])
+    assert (found["headers"], found["rows"][0]["cells"]) == (list("aaaab"), list("12223"))
+
+
 def test_a_nested_table_is_a_table_of_its_own(spark):
     page = "<table><tr><td>a<table><tr><td>x</table><td>b<tr><td>c</table>"
     assert tables(spark, page) == [([], [["a", "b"], ["c"]]), ([], [["x"]])]
@@ -79,7 +89,8 @@ _CELL = st.builds(
     st.sampled_from(["td", "TD", "th"]),
     st.sampled_from(["", " nowrap", " rowspan=2", " ROWSPAN='3' class=\"a b\"", ' colspan="2"']),
     st.lists(
-        st.sampled_from(["馬", " ", "\n", "&nbsp;", "<br>", "<a href='/h'>x</a>", "<!-- <td> -->"]),
+        st.sampled_from(["馬", " ", "\n", "&nbsp;", "<br>", "<a href='/h'>x</a>", "<!-- <td> -->"])
+        | st.sampled_from(['<a title="<td><br>" href="/<tr>">y</a>', "<b title='</table><!--'>"]),
         max_size=4,
     ).map("".join),
 )
@@ -93,5 +104,6 @@ _ROW = st.builds(
 def test_grids_agree_with_a_tree_parser(rows):
     page = f"<table><tr><td>first</tr>{rows}</table>"
     (table,) = markup.tables(markup.content(page, "euc_jp"))
-    found = [(texts, markup.hrefs(row)) for row, _, texts in markup.grid(table)]
+    rows, _, spans = zip(*markup.grid(table))
+    found = list(zip(markup.in_columns(spans, None), map(markup.hrefs, rows)))
     assert found == page_reader.lay_out(page_reader.parse(page).first("table")).rows
