@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formline.operators.skew import SALTS, find_hot_keys, splittable_join
+from formline.operators.skew import SALTS, split_off_hot_keys, splittable_join
 from formline.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -70,11 +70,9 @@ def position_within(
 ) -> DataFrame:
     """Number each group's rows from 1, for any number of groups of any size."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    is_hot = find_hot_keys(df, keys)
-    if is_hot is None:
-        return df.withColumn(name, position)
-    ordinary = df.where(~is_hot).withColumn(name, position)
-    return ordinary.unionByName(number_rows(df.where(is_hot), order, name, keys))
+    ordinary, hot = split_off_hot_keys(df, keys)
+    ordinary = ordinary.withColumn(name, position)
+    return ordinary if hot is None else ordinary.unionByName(number_rows(hot, order, name, keys))
 
 
 def shared_position_within(
@@ -83,15 +81,15 @@ def shared_position_within(
     """1 plus the number of the group's smaller values, so that ties share; null for null."""
     ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(value))
     position = F.when(F.col(value).isNotNull(), F.rank().over(ascending)).cast("long")
-    is_hot = find_hot_keys(df, keys)
-    if is_hot is None:
-        return df.withColumn(name, position)
-    hot = df.where(is_hot).withColumn("_key", F.struct(*keys))
+    ordinary, hot = split_off_hot_keys(df, keys)
+    ordinary = ordinary.withColumn(name, position)
+    if hot is None:
+        return ordinary
+    hot = hot.withColumn("_key", F.struct(*keys))
     ties = hot.where(F.col(value).isNotNull()).groupBy("_key", value).count()
     placed = total_before(ties, ["_key"], [value], "count", name).select(
         "_key", value, (F.col(name) + 1).alias(name)
     )
-    ordinary = df.where(~is_hot).withColumn(name, position)
     return ordinary.unionByName(splittable_join(hot, placed, ["_key", value], "left").drop("_key"))
 
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formline.sources.storage import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.formline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# Any key beyond the thousand largest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # The number of parts into which salting cuts a hot key.
 SALTS = 256
 # The estimated size up to which a table is sent to every executor instead of being shuffled.
@@ -29,32 +30,61 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null condition that holds for the rows of oversized keys; ``None`` without any.
+@dataclass(frozen=True)
+class HotKeys:
+    """Any number of oversized values of ``keys``, as a stored table of their hashes."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+
+    def mark(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether a row's key is among them."""
+        hashed = df.withColumn("_key_hash", F.xxhash64(*self.keys))
+        marks = self.hashes.withColumn(name, F.lit(True))
+        marked = splittable_join(hashed, marks, ["_key_hash"], "left")
+        return marked.drop("_key_hash").fillna(False, name)
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The oversized keys of a table that is cheap to read; ``None`` without any.
 
     Sizes are estimated from a sample. That only decides which of two exact plans a key takes,
     so no result depends on it. Null is a key like any other.
     """
     threshold = hot_key_rows(df.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
-    digest = F.xxhash64(*keys)
-    sightings = df.select(digest.alias("digest")).sample(fraction, 0).rollup("digest").count()
-    largest = dict(sightings.orderBy(F.desc("count"), "digest").limit(MAX_HOT_KEYS + 1).collect())
-    in_all, at_threshold = largest.pop(None, 0), threshold * fraction
+    sample = df.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, 0)
+    sightings = sample.groupBy("_key_hash").count()
+    in_all, most = sightings.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    at_threshold = threshold * fraction
     limit = min(at_threshold, max(at_threshold / 10, in_all * _DOMINANT_SHARE))
-    hot = [key for key, seen in largest.items() if seen > limit]
-    return digest.isin(hot) if hot else None
+    if most <= limit:
+        return None
+    return HotKeys(keys, materialize(sightings.where(F.col("count") > limit).drop("count")))
 
 
-def broadcast_if_small(stored: DataFrame, more_bytes: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if it measures small enough; else leave it to be shuffled.
+def split_off_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of oversized keys if there are any."""
+    hot_keys = find_hot_keys(df, keys)
+    if hot_keys is None:
+        return df, None
+    marked, is_hot = hot_keys.mark(df, "_is_hot"), F.col("_is_hot")
+    return marked.where(~is_hot).drop("_is_hot"), marked.where(is_hot).drop("_is_hot")
 
-    ``more_bytes`` gives the size of a row's strings and arrays.
+
+def broadcast_if_small(
+    df: DataFrame, more_bytes: Column | None = None, otherwise: str | None = None
+) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast if it is small enough.
+
+    ``more_bytes`` gives the size of a row's strings and arrays. A larger table is left to be
+    shuffled, with the join hint ``otherwise`` if there is one.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    more = F.lit(0) if more_bytes is None else F.coalesce(more_bytes.cast("long"), F.lit(0))
-    size = stored.agg(F.sum(more + _ROW_BYTES)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    more = F.lit(0) if more_bytes is None else F.zeroifnull(more_bytes.cast("long"))
+    if (df.agg(F.sum(more + _ROW_BYTES)).first()[0] or 0) <= limit:
+        return F.broadcast(df)
+    return df.hint(otherwise) if otherwise else df
 
 
 def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,15 +97,20 @@ def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def expanding_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column | None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None
 ) -> DataFrame:
     """An inner join with a result far larger than its inputs, and few ``right`` rows per key.
 
     The ``left`` rows of hot keys are salted, and their ``right`` rows copied to every salt.
     """
-    n_salts = F.lit(1) if is_hot is None else F.when(is_hot, SALTS).otherwise(1)
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), n_salts))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        marked = hot_keys.mark(df, "_is_hot") if hot_keys else df
+        return marked.withColumn("_salt", salt).drop("_is_hot")
+
+    n_salts = F.when(F.col("_is_hot"), SALTS).otherwise(1) if hot_keys else F.lit(1)
+    salted = with_salt(left, F.pmod(F.hash(*left.columns), n_salts))
+    copied = with_salt(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     on = [*keys, "_salt"]
     return fan_out(salted, on).join(fan_out(copied, on), on).drop("_salt")
 

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from formline.operators.ranking import position_within, top_per_group, total_before
 from formline.operators.relational import all_present
-from formline.operators.skew import expanding_join, find_hot_keys, hot_key_rows, splittable_join
+from formline.operators.skew import (
+    expanding_join,
+    find_hot_keys,
+    hot_key_rows,
+    split_off_hot_keys,
+    splittable_join,
+)
 from formline.sources.storage import materialize
 
 N_EARLIER = "n_earlier"
@@ -134,7 +140,6 @@ def look_back(
     time: str,
     measures: Mapping[str, LastN],
     tie_break: Sequence[str] = (),
-    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every row ``n_earlier``, its entity's number of earlier events, and the measures.
 
@@ -143,8 +148,7 @@ def look_back(
     aggregate gives for no input when there are none. Rows are never paired with events: the work
     is a sort of both tables, and an entity of any size is spread over many tasks.
 
-    Finding the oversized entities takes one pass over both tables. Where those are costly to
-    compute, give a ``census``: any cheaper table in which the keys are about as frequent.
+    Both tables are computed once, into a stored timeline. Entities are sized from its key columns.
     """
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
@@ -152,14 +156,11 @@ def look_back(
     questions = rows.select(
         *plan.instant, F.lit(False).alias("_is_event"), F.struct(*rows.columns).alias("_row")
     )
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        questions, allowMissingColumns=True
-    )
-    is_hot = find_hot_keys(timeline if census is None else census, keys)
-    if is_hot is None:
-        return plan.for_ordinary_keys(timeline)
-    hot = plan.for_hot_keys(materialize(timeline.where(is_hot)))
-    return plan.for_ordinary_keys(timeline.where(~is_hot)).unionByName(hot)
+    happenings = events.withColumn("_is_event", F.lit(True))
+    timeline = materialize(happenings.unionByName(questions, allowMissingColumns=True))
+    ordinary, hot = split_off_hot_keys(timeline, keys)
+    answers = plan.for_ordinary_keys(ordinary)
+    return answers if hot is None else answers.unionByName(plan.for_hot_keys(hot))
 
 
 def trailing_sums(

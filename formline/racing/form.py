@@ -1,7 +1,4 @@
-"""Runners and their form: what was known about a horse and its people before each race.
-
-The optional ``census`` of some functions is that of :func:`~formline.operators.temporal.look_back`.
-"""
+"""Runners and their form: what was known about a horse and its people before each race."""
 
 from __future__ import annotations
 
@@ -10,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.operators.quality import repeated_keys
 from formline.operators.ranking import shared_position_within
-from formline.operators.relational import all_present, last_per_key
+from formline.operators.relational import all_present, last_per_key, union_labelled
 from formline.operators.skew import splittable_join
 from formline.operators.temporal import (
     N_EARLIER,
@@ -30,6 +28,7 @@ from formline.schemas import (
     schema,
     typed_columns,
 )
+from formline.sources.storage import materialize
 
 # Form is the mean of these columns over each of these numbers of most recent runs.
 FORM_VALUES = ("rank", "prize")
@@ -54,10 +53,20 @@ def is_win() -> Column:
 def runners(results: DataFrame, line: str = "line_id") -> DataFrame:
     """One cleaned result per race and horse: the last ``line``, since amendments come later.
 
-    Cleaned files carry no line. There, the greatest of a runner's conflicting rows counts.
+    Without that column, identical repeats count once and conflicting ones fail the job: a row's
+    values can't tell an amendment from what it amends.
     """
-    order = [line] if line in results.columns else results.columns
-    return last_per_key(results.where(all_present(RUNNER_KEY)), RUNNER_KEY, order)
+    identified = results.where(all_present(RUNNER_KEY))
+    if line in results.columns:
+        return last_per_key(identified, RUNNER_KEY, [line])
+    versions = identified.distinct()
+    conflict = repeated_keys(versions, RUNNER_KEY).first()
+    if conflict is not None:
+        raise ValueError(
+            f"Horse {conflict.horse_id} has conflicting results in race {conflict.race_id}, "
+            f"and there is no {line} to tell which came last"
+        )
+    return versions
 
 
 def with_race_info(runners: DataFrame, race_info: DataFrame) -> DataFrame:
@@ -72,43 +81,57 @@ def form_measures(horizons: Sequence[int] = FORM_HORIZONS) -> dict[str, LastN]:
 
 
 def _looking_back(
-    rows: DataFrame,
-    history: DataFrame,
-    horizons: Sequence[int],
-    keys: Sequence[str],
-    census: DataFrame | None = None,
+    rows: DataFrame, history: DataFrame, horizons: Sequence[int], keys: Sequence[str]
 ) -> DataFrame:
     runs = history.select(*keys, *RUN_ORDER)
-    return look_back(rows, runs, keys, "date", form_measures(horizons), FORM_VALUES, census)
+    return look_back(rows, runs, keys, "date", form_measures(horizons), FORM_VALUES)
 
 
 def with_form(
-    rows: DataFrame,
-    history: DataFrame,
-    horizons: Sequence[int] = FORM_HORIZONS,
-    census: DataFrame | None = None,
+    rows: DataFrame, history: DataFrame, horizons: Sequence[int] = FORM_HORIZONS
 ) -> DataFrame:
     """Add to each row its horse's form before the row's ``date``; null for a debutant."""
-    return _looking_back(rows, history, horizons, ["horse_id"], census).drop(N_EARLIER)
+    return _looking_back(rows, history, horizons, ["horse_id"]).drop(N_EARLIER)
 
 
 def horse_form(
-    rows: DataFrame,
-    history: DataFrame,
-    horizons: Sequence[int] = FORM_HORIZONS,
-    census: DataFrame | None = None,
+    rows: DataFrame, history: DataFrame, horizons: Sequence[int] = FORM_HORIZONS
 ) -> DataFrame:
     """Like :func:`with_form`, but only for the rows whose horse has run before."""
-    looked_back = _looking_back(rows, history, horizons, ["horse_id"], census)
+    looked_back = _looking_back(rows, history, horizons, ["horse_id"])
     return looked_back.where(F.col(N_EARLIER) > 0).drop(N_EARLIER)
 
 
-def feature_table(
-    results: DataFrame, race_info: DataFrame, history: DataFrame, census: DataFrame | None = None
+def has_form() -> Column:
+    """Whether a row of :func:`with_form` is that of a horse that has run before."""
+    return F.col(next(iter(FORM_COLUMNS))).isNotNull()
+
+
+def with_refreshed_form(
+    rows: DataFrame, history: DataFrame, refresh: DataFrame, refreshed: DataFrame
 ) -> DataFrame:
+    """Like :func:`with_form`, but for the horses in ``refreshed`` only ``refresh`` counts.
+
+    Each row also says whether its horse is ``refreshed``. Runs of other horses are never sorted.
+    """
+    marks = refreshed.select("horse_id", F.lit(True).alias("refreshed")).distinct()
+    marked = materialize(
+        splittable_join(rows, marks, ["horse_id"], "left").fillna(False, "refreshed")
+    )
+    sources = {
+        False: history.select("horse_id", *RUN_ORDER),
+        True: refresh.select("horse_id", *RUN_ORDER),
+    }
+    on = ["horse_id", "refreshed"]
+    runs = splittable_join(
+        union_labelled(sources, "refreshed"), marked.select(on).distinct(), on, "left_semi"
+    )
+    return with_form(marked, runs)
+
+
+def feature_table(results: DataFrame, race_info: DataFrame, history: DataFrame) -> DataFrame:
     """The training table: each runner with its race's conditions and its form before it."""
-    population = with_race_info(runners(results).drop("line_id"), race_info)
-    return with_form(population, history, census=census)
+    return with_form(with_race_info(runners(results).drop("line_id"), race_info), history)
 
 
 def surface_form(population: DataFrame, history: DataFrame, n: int) -> DataFrame:
@@ -117,15 +140,13 @@ def surface_form(population: DataFrame, history: DataFrame, n: int) -> DataFrame
     return looked_back.withColumnRenamed(N_EARLIER, "n_runs")
 
 
-def previous_run(
-    population: DataFrame, history: DataFrame, census: DataFrame | None = None
-) -> DataFrame:
+def previous_run(population: DataFrame, history: DataFrame) -> DataFrame:
     """Each row's latest earlier run. All values come from that one run, nulls included."""
     tie_break = [*FORM_VALUES, "rank_diff", "course_len"]
     runs = history.select("horse_id", "date", *tie_break)
     latest = {"run": LastN(1, F.last(F.struct("date", "rank", "rank_diff", "course_len")))}
     rows = population.select(*POPULATION, "course_len")
-    return look_back(rows, runs, ["horse_id"], "date", latest, tie_break, census).select(
+    return look_back(rows, runs, ["horse_id"], "date", latest, tie_break).select(
         *POPULATION,
         F.col("run.date").alias("prev_date"),
         F.datediff("date", "run.date").alias("rest_days"),

@@ -90,13 +90,33 @@ class TestSkew:
     def test_only_oversized_keys_are_hot(self, spark, skewed):
         assert skew.find_hot_keys(skewed, ["key"]) is None
         with settings(spark, {skew.HOT_KEY_ROWS_SETTING: 50}):
-            is_hot = skew.find_hot_keys(skewed, ["key"])
-        assert set(rows_of(skewed.where(is_hot).select("key"))) == {("hot",), (None,)}
-        assert skewed.where(is_hot | ~is_hot).count() == 600
+            ordinary, hot = skew.split_off_hot_keys(skewed, ["key"])
+        assert set(rows_of(hot.select("key"))) == {("hot",), (None,)}
+        assert_same_rows(ordinary.union(hot), skewed)
+
+    def test_any_number_of_keys_can_be_hot_without_a_broadcast(self, spark):
+        key = F.when(F.col("id") < 15_000, F.col("id") % 1500).otherwise(F.col("id"))
+        rows = spark.range(16_000).select("id", key.alias("key"))
+        tuning = {skew.HOT_KEY_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with settings(spark, tuning):
+            _, hot = skew.split_off_hot_keys(rows, ["key"])
+            assert hot.select("key").distinct().count() == 1500
+            placed = ranking.position_within(rows, ["key"], ["id"])
+            assert "Broadcast" not in executed_plan(placed)
+        expected = [(at, at // 1500 + 1 if at < 15_000 else 1) for at in range(16_000)]
+        assert_same_rows(placed.select("id", "position"), expected)
+
+    def test_only_a_table_that_measures_small_is_broadcast(self, spark):
+        texts = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 100))
+        tuning = {skew.BROADCAST_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with settings(spark, tuning):
+            for more_bytes, is_small in ((None, True), (F.length("text"), False)):
+                joined = spark.range(9).join(skew.broadcast_if_small(texts, more_bytes), "id")
+                assert ("Broadcast" in executed_plan(joined)) == is_small
 
     def test_a_dominant_key_is_hot_below_the_threshold(self, spark):
         rows = spark.range(45_000).select(F.least("id", F.lit(30_000)).alias("key"))
-        assert rows.where(skew.find_hot_keys(rows, ["key"])).count() == 15_000
+        assert skew.split_off_hot_keys(rows, ["key"])[1].count() == 15_000
 
     def test_a_join_to_an_aggregate_is_split(self, spark):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500)

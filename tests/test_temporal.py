@@ -162,3 +162,18 @@ def test_a_horses_form_by_hand(spark):
     ]
     assert_same_rows(form.with_form(races, history, [3, 5]).drop("horse_id"), expected)
     assert_same_rows(form.horse_form(races, history, [3, 5]).drop("horse_id"), expected[1:])
+
+
+def test_both_tables_are_computed_once_even_with_a_hot_key(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def key_of(number):
+        computed.add(1)
+        return max(number, 60)
+
+    table = spark.range(0, 100, 1, 1).select(key_of("id").alias("key"), F.col("id").alias("time"))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 20}):
+        answers = look_back(table, table, ["key"], "time", {"previous": LastN(1, F.max("time"))})
+        assert "Union" in executed_plan(answers)
+    assert computed.value == 200
