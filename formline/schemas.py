@@ -67,6 +67,8 @@ RESULT_IDS = ("race_id", "horse_id", "jockey_id", "trainer_id", "owner_id")
 PAYOUT_CELLS = ("bet_type", "tickets", "payouts", "popularities")
 
 _RAW_RUNS = schema(horse_id=TEXT, **dict.fromkeys(RUN_HEADERS, TEXT), scraped_at=TIMESTAMP)
+_FETCHES = schema(fetch_id=LONG, kind=TEXT, page_key=TEXT, fetched_at=TIMESTAMP, content=BYTES)
+_CARDS = schema(fetch_id=LONG, race_id=TEXT, fetched_at=TIMESTAMP, html=TEXT)
 
 RAW_TABLES = {
     "calendar_pages": schema(page_key=TEXT, content=BYTES),
@@ -75,10 +77,10 @@ RAW_TABLES = {
     "horse_parents": schema(horse_id=TEXT, horse_name=TEXT, sire_id=TEXT, dam_id=TEXT),
     "horse_runs": _RAW_RUNS,
     "horse_runs_refresh": _RAW_RUNS,
-    "page_fetches": schema(
-        fetch_id=LONG, kind=TEXT, page_key=TEXT, fetched_at=TIMESTAMP, content=BYTES
-    ),
-    "race_cards": schema(fetch_id=LONG, race_id=TEXT, fetched_at=TIMESTAMP, html=TEXT),
+    "meeting_cards": _CARDS,
+    "page_fetches": _FETCHES,
+    "pedigree_fetches": _FETCHES,
+    "race_cards": _CARDS,
     "race_entries": schema(race_date=DATE, race_id=TEXT, horse_id=TEXT),
     "race_headers": schema(race_id=TEXT, title=TEXT, info1=TEXT, info2=TEXT, scraped_at=TIMESTAMP),
     "race_payouts": schema(race_id=TEXT, **dict.fromkeys(PAYOUT_CELLS, TEXT)),

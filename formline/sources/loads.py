@@ -1,85 +1,170 @@
 """Parquet tables that grow by named loads, each applied wholly and once.
 
-A load is one ordinary Spark write to a folder of its own, ``commit=N/entry=NAME``, and counts
-once that write has finished. So a stopped load is invisible, a repeated one is skipped, and a
-load writes only its own rows. Nothing that was committed is ever rewritten or removed.
-One job at a time may write to a table.
+A load is one ordinary Spark write to a folder of its own, ``commit=N``, and counts once its marker
+file is in place. So a stopped load is invisible and a repeated one is skipped. One job at a time
+may write to a table.
+
+What a load costs follows its own size, not the table's. Rows lie in buckets by a hash of their
+key, and a lookup reads only the buckets of its keys. The newest commits are merged with each other
+from time to time, and an older one joins in only when those after it have together outgrown it.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.operators.relational import empty_table
 from formline.operators.skew import splittable_join
-from formline.schemas import BOOLEAN, LONG, TEXT, extended
+from formline.schemas import BOOLEAN, INT, LONG, TEXT, extended
 from formline.sources import storage
 
-_LOAD_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-_COMPACTED = "_compacted"
+# The number of buckets of tables made from now on. A table keeps the number it started with.
+BUCKETS_SETTING = "spark.formline.storeBuckets"
+DEFAULT_BUCKETS = 4
+# Within a bucket's files, rows are sorted by a finer hash, by which Parquet skips pages.
+_SLOTS = 1 << 16
+_MARKER = "_commit.json"
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the commits from ``first`` to its own ``number``."""
+
     number: int
-    name: str
+    first: int
+    loads: list[str]
+    n_bytes: int
+    n_buckets: int
 
 
 class _LoadedTable:
-    """The folders of a table's loads."""
+    """The folders of a table's loads. Rows can be looked up by the first of the ``keys``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        merge_after: int = 8,
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self._partition_by = partition_by
-        self._known: list[_Commit] = []
+        self.keys = list(keys)
+        self._folders = ["is_receipt", *partition_by, "bucket"]
+        self._merge_after = merge_after
+        self._live: list[_Commit] = []
+        self._own: set[int] = set()
+        self._retired: set[int] = set()
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
-        return [commit.name for commit in self._commits() if commit.name != _COMPACTED]
+        return [load for commit in self._commits() for load in commit.loads]
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one load wrote, even if later loads replaced them."""
-        written = self._scan([commit for commit in self._commits() if commit.name == load])
-        return written.where(~F.col("is_receipt").eqNullSafe(True)).select(self.schema.names)
+    def name_for(self, label: str, digest: str) -> str:
+        """A name for a delivery: that of the last load if it is the same, and else a new one."""
+        loads, ending = self.loads(), f"-{label}-{digest}"
+        return loads[-1] if loads and loads[-1].endswith(ending) else f"{len(loads)}{ending}"
 
-    def _commits(self) -> list[_Commit]:
-        # Commits never change, so after the first listing only their successors are looked for.
-        while newer := self._finished(self._known[-1].number + 1 if self._known else "*"):
-            self._known += newer
-        return self._known
+    def read(self, only: DataFrame | None = None, *, with_load: bool = False) -> DataFrame:
+        """The current rows, of the keys found in ``only`` when that is given.
 
-    def _finished(self, number: int | str) -> list[_Commit]:
-        markers = storage.glob(self.spark, f"{self._folder(number, '*')}/{storage.SUCCESS_MARKER}")
-        found = (re.search(r"/commit=(\d+)/entry=([^/]+)/[^/]+$", marker) for marker in markers)
-        return sorted(_Commit(int(match[1]), match[2]) for match in found)
+        ``with_load`` adds the name of the load that wrote each row, as ``load``.
+        """
+        names = [*self.schema.names, "load"] if with_load else self.schema.names
+        return self._current(self._commits(), only).where(~F.col("is_receipt")).select(names)
 
-    def _folder(self, number: int | str, name: str) -> str:
-        return f"{self.path}/commit={number}/entry={name}"
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load wrote. Those that later loads replaced may be gone."""
+        written = self._scan([commit for commit in self._commits() if load in commit.loads])
+        own_rows = written.where((F.col("load") == load) & ~F.col("is_receipt"))
+        return own_rows.select(self.schema.names)
 
-    def _is_new(self, load: str) -> bool:
-        if not re.fullmatch(_LOAD_NAME, load):
-            raise ValueError(f"A load's name must match {_LOAD_NAME}, which {load!r} does not")
-        return load not in self.loads()
+    def _folder(self, number: int | str) -> str:
+        return f"{self.path}/commit={number}"
 
-    def _commit(self, name: str, rows: DataFrame) -> None:
-        number = max((commit.number + 1 for commit in self._commits()), default=0)
-        storage.write_snapshot(rows, self._folder(number, name), self._partition_by)
+    def _commits(self) -> list[_Commit]:
+        def is_marked(number: int) -> bool:
+            return storage.exists(self.spark, f"{self._folder(number)}/{_MARKER}")
+
+        newest = self._live[-1].number if self._live else -1
+        if is_marked(newest + 1) or not is_marked(newest):
+            markers = storage.glob(self.spark, f"{self._folder('*')}/{_MARKER}")
+            numbers = (int(re.search(r"(\d+)/[^/]+$", marker)[1]) for marker in markers)
+            live, number = [], max(numbers, default=-1)
+            while number >= 0:
+                marker = storage.read_text(self.spark, f"{self._folder(number)}/{_MARKER}")
+                live.insert(0, _Commit(**json.loads(marker)))
+                number = live[0].first - 1
+            self._live = live
+        return self._live
+
+    def _slot(self) -> Column:
+        key_hash = F.xxhash64(self.keys[0]) if self.keys else F.lit(0)
+        return F.pmod(key_hash, F.lit(_SLOTS)).cast("int")
+
+    def _write(self, rows: DataFrame, loads: list[str], first: int | None = None) -> None:
+        live = self._commits()
+        number = live[-1].number + 1 if live else 0
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        n_buckets, folder = live[0].n_buckets if live else configured, self._folder(number)
+        placed = rows.withColumns({"slot": self._slot(), "bucket": self._slot() % n_buckets})
+        in_order = placed.hint("rebalance", "bucket").sortWithinPartitions(*self._folders, "slot")
+        storage.write_snapshot(in_order, folder, self._folders)
+        first = number if first is None else first
+        commit = _Commit(number, first, loads, storage.size_of(self.spark, folder), n_buckets)
+        storage.write_text(self.spark, f"{folder}/_draft", json.dumps(commit._asdict()))
+        storage.rename(self.spark, f"{folder}/_draft", f"{folder}/{_MARKER}")
+        self._live = [*(older for older in live if older.number < first), commit]
+        self._own.add(number)
+
+    def _apply(self, load: str, rows: DataFrame) -> None:
+        if load in self.loads():
+            return
+        self._write(rows.withColumn("load", F.lit(load)), [load])
+        for start in range(len(self._live) - self._merge_after):
+            oldest, *newer = self._live[start:]
+            if oldest.n_bytes <= sum(commit.n_bytes for commit in newer):
+                return self._merge([oldest, *newer])
+
+    def _merge(self, commits: list[_Commit]) -> None:
+        # Readers get until the next merge to finish. Folders of earlier runs are never removed.
+        for number in self._retired:
+            storage.discard(self.spark, self._folder(number))
+        loads = [load for commit in commits for load in commit.loads]
+        self._write(self._current(commits).drop("commit"), loads, commits[0].first)
+        self._retired = self._own & {commit.number for commit in commits}
+        self._own -= self._retired
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = extended(self.schema, load=TEXT, is_receipt=BOOLEAN, commit=LONG)
+        schema = extended(
+            self.schema, load=TEXT, slot=INT, commit=LONG, is_receipt=BOOLEAN, bucket=INT
+        )
         if not commits:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(*commit) for commit in commits)).select(schema.names)
+        return reader.parquet(*(self._folder(one.number) for one in commits)).select(schema.names)
+
+    def _current(self, commits: Sequence[_Commit], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(commits)
+        if only is None or not commits:
+            return rows
+        wanted = only.select([key for key in self.keys if key in only.columns])
+        slots = wanted.select(self._slot()).distinct().toArrow().column(0).to_pylist()
+        if not slots:
+            return self._scan([])
+        touched = {"slot": slots, "bucket": {slot % commits[0].n_buckets for slot in slots}}
+        for name, values in touched.items():
+            rows = rows.where(f"{name} IN ({', '.join(map(str, values))})")
+        return splittable_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
 class AppendTable(_LoadedTable):
@@ -87,11 +172,7 @@ class AppendTable(_LoadedTable):
 
     def append(self, load: str, rows: DataFrame) -> None:
         """Add rows, unless a load of this name has been applied."""
-        if self._is_new(load):
-            self._commit(load, rows.select(self.schema.names))
-
-    def read(self) -> DataFrame:
-        return self._scan(self._commits()).select(self.schema.names)
+        self._apply(load, rows.select(*self.schema.names, F.lit(False).alias("is_receipt")))
 
 
 class KeyedTable(_LoadedTable):
@@ -99,69 +180,33 @@ class KeyedTable(_LoadedTable):
 
     Beside its rows, a load can leave a *receipt* for a key. A receipt clears the key even when
     the load has no rows for it, and can record in the table's other columns where the rows came
-    from, such as the download they were read from.
-
-    Reading picks each key's latest load. After ``compact_after`` loads the current rows are
-    written out together, and from then on reading starts there.
+    from, such as the download they were read from. Receipts lie in files of their own.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        compact_after: int = 32,
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self.keys = list(keys)
-        self._compact_after = compact_after
-
     def replace(self, load: str, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Replace the keys of ``rows`` and ``receipts``, unless this load has been applied."""
-        if not self._is_new(load):
-            return
         written = rows.select(*self.schema.names, F.lit(False).alias("is_receipt"))
         if receipts is not None:
             kept = [name for name in self.schema.names if name in receipts.columns]
             written = written.unionByName(
                 receipts.select(*kept, F.lit(True).alias("is_receipt")), allowMissingColumns=True
             )
-        self._commit(load, written.withColumn("load", F.lit(load)))
-        if len(self._live_commits()) > self._compact_after:
-            self._commit(_COMPACTED, self._current().drop("commit").sortWithinPartitions(self.keys))
-
-    def read(self, only: DataFrame | None = None, *, with_load: bool = False) -> DataFrame:
-        """The current rows, of the keys found in ``only`` when that is given.
-
-        ``with_load`` adds the name of the load that wrote each row, as ``load``.
-        """
-        names = [*self.schema.names, "load"] if with_load else self.schema.names
-        return self._current(only).where(~F.col("is_receipt")).select(names)
+        self._apply(load, written)
 
     def receipts(self, only: DataFrame | None = None) -> DataFrame:
-        """The current receipts, of the keys found in ``only`` when that is given."""
-        return self._current(only).where("is_receipt").select(self.schema.names)
-
-    def _live_commits(self) -> list[_Commit]:
+        """Each key's latest receipt, of the keys found in ``only`` when that is given."""
         commits = self._commits()
-        start = max((at for at, one in enumerate(commits) if one.name == _COMPACTED), default=0)
-        return commits[start:]
-
-    def _current(self, only: DataFrame | None = None) -> DataFrame:
-        commits = self._live_commits()
-        rows, replacements = self._scan(commits), self._scan(commits[1:])
-        if commits and only is not None:
-            wanted = only.select([key for key in self.keys if key in only.columns])
-            # New ids lie close together, so their range lets Parquet skip most older files.
-            leading = wanted.columns[0]
-            in_range = F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first())
-            rows, replacements = rows.where(in_range), replacements.where(in_range)
-            rows = splittable_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+        receipts = super()._current(commits, only).where("is_receipt")
+        return self._latest(receipts, commits).select(self.schema.names)
+
+    def _current(self, commits: Sequence[_Commit], only: DataFrame | None = None) -> DataFrame:
+        return self._latest(super()._current(commits, only), commits)
+
+    def _latest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         if len(commits) <= 1:
             return rows
-        # The first commit is the bulk of the table and replaces nothing, so it isn't aggregated.
+        # The first commit is the bulk of the rows and replaces none, so it isn't aggregated.
+        replacements = rows.where(F.col("commit") > commits[0].number)
         latest = replacements.groupBy(self.keys).agg(F.max("commit").alias("latest"))
         is_current = F.col("latest").isNull() | (F.col("commit") == F.col("latest"))
         return splittable_join(rows, latest, self.keys, "left").where(is_current).drop("latest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,34 +12,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators.relational import small_table
+from formline.operators.skew import fan_out
 from formline.schemas import TEXT, schema
 from formline.sources import storage
 from formline.sources.outputs import Outputs
 
+# Spark's file sources pass over files and folders with such names, and over empty files.
+_HIDDEN = r"/[._]|\._COPYING_/"
 
-def _read_underscored_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Spark's file sources pass over names starting with an underscore, so tasks open these."""
 
-    def read(path: str) -> bytes:
-        file_system, location = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/"))
-        with file_system.open_input_file(location) as file:
-            return file.read()
+def _read_passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks list a subfolder each, and what they find is dealt out again to be read."""
+    uri = quote(folder, safe=":/")
 
-    @F.arrow_udf("binary")
-    def contents(batch: pa.Array) -> pa.Array:
-        return pa.array(map(read, batch.to_pylist()), pa.binary())
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for subfolder in (name for batch in batches for name in batch["path"].to_pylist()):
+            everything = pyarrow.fs.FileSelector(root + subfolder, recursive=True)
+            for entry in file_system.get_file_info(everything):
+                path = entry.path[len(root) :]
+                is_page = entry.is_file and path.endswith(".bin")
+                if is_page and (entry.size == 0 or re.search(_HIDDEN, path)):
+                    yield pa.record_batch({"path": [path]})
 
-    files = small_table(spark, zip(paths), schema(path=TEXT))
-    return files.withColumn("content", contents("path"))
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for path in (name for batch in batches for name in batch["path"].to_pylist()):
+            with file_system.open_input_file(root + path) as file:
+                yield pa.record_batch({"path": [path], "content": [file.read()]})
+
+    subfolders = [(path[len(folder) :],) for path in storage.subfolders(spark, folder)]
+    found = fan_out(small_table(spark, subfolders, schema(path=TEXT)), ["path"]).mapInArrow(
+        find, "path string"
+    )
+    return fan_out(found, ["path"]).mapInArrow(read, "path string, content binary")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``kind``, ``page_key`` and undecoded ``content`` of the folder's non-empty ``.bin`` files."""
+    """``kind``, ``page_key`` and undecoded ``content`` of every ``.bin`` file in the subfolders."""
+    folder = storage.qualified(spark, folder)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder, pathGlobFilter="*.bin").select("path", "content")
-    underscored = storage.glob(spark, f"{folder}/{{_*/*,[^_]*/_*}}.bin")
-    if underscored:
-        files = files.unionByName(_read_underscored_files(spark, underscored))
+    below_folder = F.substr("path", F.lit(len(folder) + 1)).alias("path")
+    files = (
+        reader.load(folder, pathGlobFilter="*.bin")
+        .select(below_folder, "content")
+        .where((F.length("content") > 0) & ~F.col("path").rlike(_HIDDEN))
+        .unionByName(_read_passed_over_files(spark, folder))
+    )
     name = r"([^/]+)/([^/]+)\.bin\z"
     return files.select(
         F.regexp_extract("path", name, 1).alias("kind"),

@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formline.operators.relational import union_all
+
 logger = logging.getLogger(__name__)
 
 # Spark writes this file last, so a folder that has it is whole.
@@ -33,11 +37,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes of a single file; ``None`` for a folder."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
     file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return file_system.getContentSummary(location).getLength()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files. None of them is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return content_digest(files.select("path", "length", "modificationTime"))
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A digest of the tables' rows, whatever their order and files."""
+
+    def row_hashes(number: int, df: DataFrame) -> DataFrame:
+        # A hash passes over nulls, so it has to be told where they stand.
+        row_hash = F.xxhash64(F.lit(number), *df.columns, *map(F.isnull, df.columns))
+        return df.select(row_hash.cast("decimal(20)").alias("hash"))
+
+    (total,) = union_all(starmap(row_hashes, enumerate(tables))).agg(F.sum("hash")).first()
+    return f"{int(total or 0) % 2**64:016x}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -66,6 +87,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = _locate(spark, path)
+    listed = file_system.listStatus(location)
+    return [status.getPath().toString() for status in listed if status.isDirectory()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file, such as a configuration."""
     file_system, location = _locate(spark, path)
@@ -149,6 +176,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a checkpoint, which keeps partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 @contextmanager
 def briefly_stored(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the new folder is removed at the end of the block."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
+from formline.operators.ranking import number_rows
 from formline.operators.relational import collect_at_most, require_columns, strip_header_spaces
 from formline.schemas import RAW_TABLES, RESULT_HEADERS, RUN_HEADERS
 from formline.sources import storage
@@ -21,7 +22,6 @@ logger = logging.getLogger(__name__)
 MAX_LABELS = 10_000
 CODEBOOK_FILE = "code_labels.json"
 
-_BYTES_WORTH_SPREADING = range(256 * 1024, 8 * 1024 * 1024)
 _OTHER_HEADERS = {
     "race_entries": {"race_date": "date"},
     "race_results": RESULT_HEADERS,
@@ -30,53 +30,65 @@ _OTHER_HEADERS = {
 }
 
 
-def has_raw_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(storage.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "tsv"))
 
 
-def read_raw_table(
-    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
-) -> DataFrame:
-    """Read ``NAME.parquet``, or else ``NAME.tsv``, under the table's declared schema.
+def raw_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``NAME.parquet`` in the folder, or else ``NAME.tsv``."""
+    for form in ("parquet", "tsv"):
+        if storage.exists(spark, path := f"{data_dir}/{name}.{form}"):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.tsv")
 
-    Ask to ``spread`` when much work per row follows. A single file too small to be split among
-    the cores is then dealt out to them. Anything larger is never shuffled.
-    """
-    parquet, tsv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.tsv"
-    if not storage.exists(spark, parquet):
-        if not storage.exists(spark, tsv):
-            raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.tsv")
-        return read_raw_tsv(spark, tsv, name)
-    table = storage.read_snapshot(spark, parquet, RAW_TABLES[name])
-    if spread and (storage.file_size(spark, parquet) or 0) in _BYTES_WORTH_SPREADING:
-        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return table
+
+def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table, in whichever form the folder has it, under its declared schema."""
+    path = raw_table_path(spark, data_dir, name)
+    if path.endswith(".tsv"):
+        return read_raw_tsv(spark, path, name)
+    return storage.read_snapshot(spark, path, RAW_TABLES[name])
 
 
 def check_raw_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail unless the table exists and has its columns; Parquet would fill gaps with nulls."""
-    parquet = f"{data_dir}/{name}.parquet"
-    if storage.exists(spark, parquet):
-        require_columns(storage.read_snapshot(spark, parquet), RAW_TABLES[name].names, parquet)
+    path = raw_table_path(spark, data_dir, name)
+    if path.endswith(".tsv"):
+        _named_columns(read_tsv(spark, path), path, name)
     else:
-        read_raw_table(spark, data_dir, name)
+        require_columns(storage.read_snapshot(spark, path), RAW_TABLES[name].names, path)
+
+
+def _named_columns(text: DataFrame, path: str, name: str) -> DataFrame:
+    by_header = {header: column for column, header in _OTHER_HEADERS.get(name, {}).items()}
+    table = strip_header_spaces(text).withColumnsRenamed(by_header)
+    needed = [
+        column for column in RAW_TABLES[name].names if column not in ("line_id", "scraped_at")
+    ]
+    require_columns(table, needed, path)
+    return table if "scraped_at" in table.columns else table.withColumn("scraped_at", F.lit(None))
 
 
 def read_raw_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read tab-separated files as the raw table ``name``.
 
     Columns are found by name or by the Japanese header that the pages use, in any order, and
-    others are ignored. Without ``line_id``, rows are numbered in file order; without
-    ``scraped_at``, that is null.
+    others are ignored. Without ``line_id``, rows are numbered by file path and then by their place
+    in the file; without ``scraped_at``, that is null.
     """
-    schema = RAW_TABLES[name]
-    by_header = {header: column for column, header in _OTHER_HEADERS.get(name, {}).items()}
-    table = strip_header_spaces(read_tsv(spark, path)).withColumnsRenamed(by_header)
-    stand_ins = {"line_id": F.monotonically_increasing_id(), "scraped_at": F.lit(None)}
-    absent = set(schema.names) - set(table.columns)
-    table = table.withColumns({c: value for c, value in stand_ins.items() if c in absent})
-    require_columns(table, schema.names, path)
-    return table.select([F.col(field.name).cast(field.dataType) for field in schema])
+    # Spark reads files in any order, but each block of a file from its start to its end.
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    schema, text = RAW_TABLES[name], read_tsv(spark, path)
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in schema}
+    if "line_id" not in typed or "line_id" in text.columns:
+        return _named_columns(text, path, name).select(*typed.values())
+    del typed["line_id"]
+    placed = _named_columns(text.withColumns(place), path, name).select(*typed.values(), *place)
+    return number_rows(placed, list(place), "line_id").select(schema.names)
 
 
 def codebook_from_table(labels: DataFrame) -> Codebook:
@@ -104,7 +116,7 @@ def read_codebook(spark: SparkSession, data_dir: str) -> Codebook:
     """The data folder's ``code_labels``, in whichever form it has them; else the built-in ones."""
     if storage.exists(spark, f"{data_dir}/code_labels"):
         return codebook_from_json(spark, f"{data_dir}/code_labels")
-    if has_raw_table(spark, data_dir, "code_labels"):
+    if has_table(spark, data_dir, "code_labels"):
         return codebook_from_table(read_raw_table(spark, data_dir, "code_labels"))
     if storage.exists(spark, f"{data_dir}/{CODEBOOK_FILE}"):
         return Codebook(json.loads(storage.read_text(spark, f"{data_dir}/{CODEBOOK_FILE}")))

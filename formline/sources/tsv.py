@@ -11,6 +11,10 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from formline.sources.storage import ALWAYS_MARK_SUCCESS
 
+# Set to false to declare that no field holds a line break, so that one file can be read by many
+# tasks. A file that breaks the promise fails the job.
+LINE_BREAKS_SETTING = "spark.formline.tsvLineBreaks"
+
 _DIALECT = {
     "sep": "\t",
     "header": True,
@@ -41,7 +45,11 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     # Only text can hold a line break. Files without text are split among tasks at any line.
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
-    reader = spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False)
+    is_one_task = has_text and spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+    # Half of a row shows by its number of fields, which Spark counts only if it parses them all.
+    reader = spark.read.options(
+        **_DIALECT, multiLine=is_one_task, columnPruning=not has_text, enforceSchema=False
+    )
     return reader.csv(path, schema=schema, mode="FAILFAST")
 
 

@@ -11,16 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
-from formline.schemas import INT, LONG, TEXT, schema
+from formline.schemas import INT, LONG, RAW_TABLES, TEXT, schema
 from formline.sources import storage, tables
-from formline.sources.loads import AppendTable, KeyedTable
+from formline.sources.loads import BUCKETS_SETTING, AppendTable, KeyedTable
 from formline.sources.outputs import Outputs
-from formline.sources.page_files import import_page_files
-from formline.sources.tsv import export_tsv, read_numeric_tsv, read_tsv, write_tsv
+from formline.sources.page_files import import_page_files, read_page_files
+from formline.sources.tsv import (
+    LINE_BREAKS_SETTING,
+    export_tsv,
+    read_numeric_tsv,
+    read_tsv,
+    write_tsv,
+)
 from tests.builders import label_rows, write_tables
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 
 PAIRS = schema(key=TEXT, value=LONG)
+SPLIT_FILES = {LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": 2000}
 
 
 class TestTsv:
@@ -57,8 +64,31 @@ class TestTsv:
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             read_tsv(spark, str(tmp_path), schema(a=INT, b=INT)).collect()
 
+    def test_a_file_declared_free_of_line_breaks_is_split_and_held_to_that(self, spark, tmp_path):
+        path = tmp_path / "t.tsv"
+        path.write_text("a\tb\n" + 'x\t"y\tz"\n' * 500)
+        with settings(spark, SPLIT_FILES):
+            table = read_tsv(spark, str(path))
+            assert rows_of(table) == [("x", "y\tz")] * 500
+            assert table.select(F.spark_partition_id()).distinct().count() > 1
+            path.write_text('a\tb\nx\t"y\nz"\n')
+            with pytest.raises(Exception, match="FAILED_READ_FILE"):
+                read_tsv(spark, str(path)).select("a").collect()
+
 
 class TestRawTables:
+    @pytest.mark.parametrize("tuning", [{}, SPLIT_FILES], ids=["whole files", "split files"])
+    def test_lines_are_numbered_by_file_and_place(self, spark, tmp_path, tuning):
+        names = RAW_TABLES["race_results"].names[1:-1]
+        (tmp_path / "race_results.tsv").mkdir()
+        for part, lines in enumerate([range(1, 4), range(4, 300)]):
+            rows = [names, *([str(line)] * len(names) for line in lines)]
+            text = "".join("\t".join(row) + "\n" for row in rows)
+            (tmp_path / "race_results.tsv" / f"part-{part}.tsv").write_text(text)
+        with settings(spark, tuning):
+            table = tables.read_raw_table(spark, tmp_path, "race_results")
+        assert_same_rows(table.select("line_id", "finish"), [(n, str(n)) for n in range(1, 300)])
+
     def test_japanese_headers_in_any_order(self, spark, tmp_path):
         headers = "頭 数,レース名,馬 場,距離,天 気,着差,賞金,着 順,日付,映像,horse_id".split(",")
         cells = "16,新馬,良,芝1600,晴,-0.2,,1,2022/12/04,,0000000012".split(",")
@@ -98,12 +128,28 @@ def test_a_folder_of_page_files_is_imported_undecoded(spark, tmp_path):
         ("horse", "two words.v2", b"b"),
         ("horse", "_underscored", b"c"),
         ("_kind", "_both", b"d"),
+        ("horse", "empty", b""),
+        ("horse", "_empty", b""),
+        ("horse", ".dot", b"e"),
+        ("horse", "_a=b", b"f"),
+        (".kind", "plain", b"g"),
     ]
     for kind, key, content in pages:
         (tmp_path / "in" / kind).mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / kind / f"{key}.bin").write_bytes(content)
     (tmp_path / "in" / "result" / "notes.txt").write_text("no page")
     assert_same_rows(import_page_files(spark, f"{tmp_path}/in", f"{tmp_path}/table"), pages)
+    tasks = read_page_files(spark, f"{tmp_path}/in").withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in tasks.collect() if row.page_key[0] in "_."}) > 1
+
+
+def test_a_digest_depends_on_the_rows_alone(spark):
+    def digest(*rows):
+        return storage.content_digest(spark.createDataFrame(list(rows), "a string, b string"))
+
+    one, other = ("x", None), (None, "x")
+    assert digest(one, other) == digest(other, one)
+    assert len({digest(), digest(one), digest(other), digest(one, one)}) == 4
 
 
 def test_outputs_replace_themselves_but_nothing_else(spark, tmp_path):
@@ -148,11 +194,29 @@ class TestLoads:
         assert_same_rows(table.receipts(), [("c", 99)])
         assert table.read(only=pairs()).isEmpty()
 
-    def test_a_lookup_pushes_its_key_range_to_the_files(self, spark, tmp_path, pairs, capsys):
-        table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
-        table.replace("first", pairs(("a", 1), ("m", 2), ("z", 3)))
-        table.read(only=pairs(("k", 0), ("n", 0))).explain("formatted")
-        assert "GreaterThanOrEqual(key,k), LessThanOrEqual(key,n)" in capsys.readouterr().out
+    def test_many_small_loads_neither_read_nor_rewrite_other_keys(self, spark, tmp_path):
+        def with_value(keys, value):
+            return keys.select(F.col("id").cast("string").alias("key"), value.alias("value"))
+
+        table, one_key = KeyedTable(spark, tmp_path, PAIRS, ["key"]), spark.range(0, 1, 1, 1)
+        with settings(spark, {BUCKETS_SETTING: 8}):
+            table.replace("base", with_value(spark.range(50_000), F.xxhash64("id")))
+        table.replace("1", with_value(one_key, F.lit(1).cast("long")))
+        (own_bucket,) = tmp_path.glob("commit=1/*/bucket=*")
+        base = {path: path.read_bytes() for path in tmp_path.glob("commit=0/*/*/part-*")}
+        # The other buckets are corrupted on purpose, so that reading one would fail.
+        for path in (path for path in base if path.parent.name != own_bucket.name):
+            path.write_bytes(b"unreadable")
+
+        for load in range(2, 35):
+            table.replace(str(load), with_value(one_key, F.lit(load).cast("long")))
+        assert rows_of(table.read(only=with_value(one_key, F.lit(0)))) == [("0", 34)]
+        assert len(base) >= 8 and len(list(tmp_path.iterdir())) <= 2 * 9
+        for path, content in base.items():
+            path.write_bytes(content)
+        reopened = KeyedTable(spark, tmp_path, PAIRS, ["key"])
+        assert reopened.read().count() == 50_000 and len(reopened.loads()) == 35
+        assert {f"file://{path}" for path in base} < set(reopened.read().inputFiles())
 
     def test_a_stopped_load_is_invisible_and_can_be_repeated(self, spark, tmp_path, pairs):
         table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
@@ -162,16 +226,15 @@ class TestLoads:
         assert_same_rows(table.read(), [("a", 1)])
 
         table.replace("next", pairs(("a", 2), ("half", 0)))
-        (marker,) = tmp_path.glob("*/entry=next/_SUCCESS")
-        marker.unlink()
+        (tmp_path / "commit=1" / "_commit.json").unlink()
         restarted, reader = (KeyedTable(spark, tmp_path, PAIRS, ["key"]) for _ in range(2))
         assert_same_rows(reader.read(), [("a", 1)])
 
         restarted.replace("next", pairs(("a", 2)))
         assert_same_rows(reader.read(), [("a", 2)])
 
-    def test_compaction_shortens_reads_and_changes_nothing(self, spark, tmp_path, pairs):
-        table = KeyedTable(spark, tmp_path, PAIRS, ["key"], compact_after=2)
+    def test_merging_shortens_reads_and_changes_nothing(self, spark, tmp_path, pairs):
+        table = KeyedTable(spark, tmp_path, PAIRS, ["key"], merge_after=2)
         table.replace("one", pairs(("a", 1), ("b", 1), ("c", 1)))
         table.replace("two", pairs(("a", 2)), receipts=pairs(("b", 2)))
         table.replace("three", pairs(("a", 3)))
@@ -181,7 +244,7 @@ class TestLoads:
         current = [("a", 3, "three"), ("c", 1, "one"), ("d", 4, "four")]
         assert_same_rows(table.read(with_load=True), current)
         assert_same_rows(table.receipts(), [("b", 2)])
-        assert not any("entry=one" in path for path in table.read().inputFiles())
+        assert not any("commit=0" in path for path in table.read().inputFiles())
 
     def test_appending_applies_each_load_once(self, spark, tmp_path, pairs):
         table = AppendTable(spark, tmp_path, PAIRS)
@@ -189,5 +252,5 @@ class TestLoads:
             table.append(load, pairs((load, 1)))
         assert_same_rows(table.read(), [("one", 1), ("two", 1)])
         assert_same_rows(table.read_load("two"), [("two", 1)])
-        with pytest.raises(ValueError, match="name must match"):
-            table.append("../elsewhere", pairs())
+        table.append("../elsewhere", pairs())
+        assert {path.name for path in tmp_path.iterdir()} == {f"commit={n}" for n in range(3)}
