@@ -13,46 +13,57 @@ from formline.plans.inputs import Inputs
 from formline.racing import cleaning, labelled
 from formline.schemas import RUN_KEY, RUNNER_KEY
 from formline.sources.outputs import Outputs
-from formline.sources.storage import materialize
 
 # Raw results stand in finishing order. This order says nothing about the finish.
 LEAK_SAFE_ORDER = ("race_id", "umaban", "horse_id")
 
 
-def _export_checked(outputs: Outputs, name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    written = outputs.export(name, table)
+def _export_checked(
+    outputs: Outputs, name: str, table: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Clean once, into a typed copy. The text form and the checks are made from that."""
+    (typed,) = outputs.save(**{name: table})
+    cleaned = typed.drop("line_id")
     checks = {
-        f"{name}_repeats": quality.repeated_keys(written, key),
-        f"{name}_missing_values": quality.missing_values(written),
+        f"{name}_repeats": quality.repeated_keys(cleaned, key),
+        f"{name}_missing_values": quality.missing_values(cleaned),
     }
-    outputs.save(**checks)
-    return written
+    ordered = cleaned.orderBy(*map(F.asc_nulls_last, order)) if order else cleaned
+    outputs.export(name, ordered, **checks)
+    return cleaned
 
 
 def clean_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    name: str = "results",
 ) -> DataFrame:
     """Turn raw result rows into the typed table of finishers.
 
-    An unreadable cell gives null, or fails the job when ``strict``. Writes ``results.tsv``,
-    ordered by race and horse number, with ``results_repeats`` and ``results_missing_values``.
+    An unreadable cell gives null, or fails the job when ``strict``. Writes ``NAME.tsv``, ordered
+    by race and horse number, with ``NAME_repeats`` and ``NAME_missing_values``. The typed copy
+    ``NAME.parquet`` also keeps ``line_id``, by which later jobs tell a result from its amendment.
     """
     inputs = Inputs(spark, data_dir)
-    raw = inputs.raw("race_results", spread=True)
-    results = cleaning.typed_results(raw, inputs.codebook, strict=strict)
-    # A global sort reads its input twice, and the cleaning should run once.
-    ordered = materialize(results).orderBy(*map(F.asc_nulls_last, LEAK_SAFE_ORDER))
-    return _export_checked(inputs.coded_outputs(out_dir), "results", ordered, RUNNER_KEY)
+    raw = inputs.raw("race_results")
+    results = cleaning.typed_results(raw, inputs.codebook, strict=strict, keep=["line_id"])
+    return _export_checked(
+        inputs.coded_outputs(out_dir), name, results, RUNNER_KEY, LEAK_SAFE_ORDER
+    )
 
 
-def clean_race_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_race_info(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "race_info"
+) -> DataFrame:
     """Turn raw race headings into date, course, weather, going, class and venue.
 
-    Writes ``race_info.tsv`` and ``malformed_headings``.
+    Writes ``NAME.tsv`` and ``malformed_headings``.
     """
     inputs = Inputs(spark, data_dir)
     return inputs.coded_outputs(out_dir).export(
-        "race_info",
+        name,
         inputs.race_info(coded=True),
         malformed_headings=cleaning.malformed_headings(inputs.raw("race_headers")),
     )
@@ -68,10 +79,10 @@ def clean_history(
     """Turn horses' raw past runs into the typed history of finishes.
 
     For race day, pass ``source="horse_runs_refresh"`` and another ``name``. Writes ``NAME.tsv``,
-    ``NAME_repeats`` and ``NAME_missing_values``.
+    its typed copy ``NAME.parquet``, ``NAME_repeats`` and ``NAME_missing_values``.
     """
     inputs = Inputs(spark, data_dir)
-    history = cleaning.typed_history(inputs.raw(source, spread=True), inputs.codebook)
+    history = cleaning.typed_history(inputs.raw(source), inputs.codebook)
     return _export_checked(inputs.coded_outputs(out_dir), name, history, RUN_KEY)
 
 

@@ -13,6 +13,7 @@ from formline.plans.inputs import Inputs
 from formline.racing import form, pedigree
 from formline.racing.form import FORM_HORIZONS, POPULATION
 from formline.schemas import RUNNER_KEY
+from formline.session import concurrently
 from formline.sources.outputs import Outputs
 from formline.sources.storage import materialize
 
@@ -31,7 +32,7 @@ def last_n_form(
     """
     inputs = Inputs(spark, data_dir)
     population = inputs.population().select(POPULATION)
-    return form.horse_form(population, inputs.history(), horizons, inputs.horse_census())
+    return form.horse_form(population, inputs.history(), horizons)
 
 
 def export_features(
@@ -39,23 +40,30 @@ def export_features(
     race_info: DataFrame,
     history: DataFrame,
     out_dir: str | None = None,
-    census: DataFrame | None = None,
+    name: str = "features",
+) -> DataFrame:
+    """Write ``NAME.tsv`` and its typed copy from three cleaned tables. No runner may repeat."""
+    features = form.feature_table(results, race_info, history)
+    outputs = Outputs(results.sparkSession, out_dir)
+    (typed,) = outputs.save(**{name: features})
+    concurrently(
+        outputs.spark,
+        lambda: outputs.export(name, typed),
+        lambda: require_unique(typed, RUNNER_KEY),
+    )
+    return typed
+
+
+def training_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "features"
 ) -> DataFrame:
-    """Write ``features.tsv`` from three cleaned tables, and check that no runner repeats."""
-    features = form.feature_table(results, race_info, history, census)
-    written = Outputs(results.sparkSession, out_dir).export("features", features)
-    require_unique(written, RUNNER_KEY)
-    return written
-
-
-def training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the training table: each runner, its race's conditions and its form before that race.
 
-    Writes ``features.tsv``.
+    Writes ``NAME.tsv`` and ``NAME.parquet``.
     """
     inputs = Inputs(spark, data_dir)
     cleaned = inputs.results(coded=True), inputs.race_info(coded=True), inputs.history()
-    return export_features(*cleaned, inputs.coded_outputs(out_dir).folder, inputs.horse_census())
+    return export_features(*cleaned, inputs.coded_outputs(out_dir).folder, name)
 
 
 def same_surface_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -68,14 +76,14 @@ def same_surface_form(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 def previous_run_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each runner's last run: days of rest, finish, margin and change of distance."""
     inputs = Inputs(spark, data_dir)
-    return form.previous_run(inputs.population(), inputs.history(), inputs.horse_census())
+    return form.previous_run(inputs.population(), inputs.history())
 
 
 def form_relative_to_field(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Express each runner's form over its last ``n`` runs relative to the others in its race."""
     inputs = Inputs(spark, data_dir)
     population = inputs.population().select(POPULATION)
-    recent = form.with_form(population, inputs.history(), [n], inputs.horse_census())
+    recent = form.with_form(population, inputs.history(), [n])
     return form.relative_to_field(materialize(recent), *form.form_measures([n]))
 
 

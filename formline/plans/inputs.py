@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formline.functions.codes import Codebook
-from formline.functions.text import to_long
 from formline.models.config import ModelConfig, read_model_config
-from formline.operators.relational import union_all
 from formline.racing import cleaning, form, pages
 from formline.schemas import HISTORY, RACE_INFO, RESULTS
+from formline.sources import storage
 from formline.sources.outputs import Outputs
-from formline.sources.storage import exists
-from formline.sources.tables import has_raw_table, read_codebook, read_raw_table
+from formline.sources.tables import has_table, raw_table_path, read_codebook, read_raw_table
 from formline.sources.tsv import read_numeric_tsv
 
 
@@ -45,12 +43,16 @@ class Inputs:
         outputs.note_codebook(self.codebook)
         return outputs
 
-    def raw(self, name: str, *, spread: bool = False) -> DataFrame:
-        return read_raw_table(self.spark, self.data_dir, name, spread=spread)
+    def raw(self, name: str) -> DataFrame:
+        return read_raw_table(self.spark, self.data_dir, name)
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever the files of a raw table do."""
+        return storage.listing_digest(self.spark, raw_table_path(self.spark, self.data_dir, name))
 
     def cards(self) -> DataFrame:
         """Every download of a race card."""
-        return self.raw("race_cards", spread=True)
+        return self.raw("race_cards")
 
     def pages(self, kind: str | None = None) -> DataFrame:
         """The download that counts of each page, or of each page of one kind."""
@@ -60,7 +62,7 @@ class Inputs:
         """The cleaned finishers, repeats included, with the ``line_id`` of their raw row."""
         if self._has_only_file("results", "race_results"):
             return self._file("results", RESULTS)
-        raw = self.raw("race_results", spread=coded)
+        raw = self.raw("race_results")
         return cleaning.typed_results(raw, self._codes(coded), keep=["line_id"])
 
     def race_info(self, coded: bool = False) -> DataFrame:
@@ -71,7 +73,7 @@ class Inputs:
     def history(self, coded: bool = False) -> DataFrame:
         if self._has_only_file("history", "horse_runs"):
             return self._file("history", HISTORY)
-        return cleaning.typed_history(self.raw("horse_runs", spread=coded), self._codes(coded))
+        return cleaning.typed_history(self.raw("horse_runs"), self._codes(coded))
 
     def refreshed_history(self, coded: bool = False) -> DataFrame:
         """The histories that were read again for race day."""
@@ -90,25 +92,22 @@ class Inputs:
         """The runners of dated races, with the columns of their result and of their race."""
         return form.with_race_info(self.runners(coded), self.race_info(coded))
 
-    def horse_census(self) -> DataFrame | None:
-        """The ``horse_id`` of every raw result and run, to size horses without cleaning rows."""
-        tables = ("race_results", "horse_runs")
-        if not all(has_raw_table(self.spark, self.data_dir, name) for name in tables):
-            return None
-        return union_all(map(self.raw, tables)).select(to_long("horse_id").alias("horse_id"))
-
     def features(self, coded: bool = True) -> DataFrame:
         """The training table."""
         if self._has_only_file("features", "race_results"):
             return self._file("features", form.FEATURES)
         cleaned = self.results(coded), self.race_info(coded), self.history()
-        return form.feature_table(*cleaned, self.horse_census())
+        return form.feature_table(*cleaned)
 
     def _has_only_file(self, name: str, raw_name: str) -> bool:
-        has_raw = has_raw_table(self.spark, self.data_dir, raw_name)
-        return not has_raw and exists(self.spark, f"{self.data_dir}/{name}.tsv")
+        has_raw = has_table(self.spark, self.data_dir, raw_name)
+        return not has_raw and has_table(self.spark, self.data_dir, name)
 
     def _file(self, name: str, schema: StructType) -> DataFrame:
+        """The typed copy of a table, which may have more columns; or else its text form."""
+        typed = f"{self.data_dir}/{name}.parquet"
+        if storage.is_complete(self.spark, typed):
+            return storage.read_snapshot(self.spark, typed)
         return read_numeric_tsv(self.spark, f"{self.data_dir}/{name}.tsv", schema)
 
     def _codes(self, coded: bool) -> Codebook | None:
