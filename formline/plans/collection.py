@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.functions.text import compact_date
-from formline.operators.relational import cut_at, union_labelled
+from formline.operators.relational import cut_at, last_per_key, union_labelled
 from formline.plans.inputs import Inputs
 from formline.racing import extraction, frontier, pages
 from formline.racing.extraction import gaps, records, set_aside
 from formline.racing.pedigree import parent_links
-from formline.schemas import PAGE_KEY
+from formline.schemas import FETCH_ORDER, PAGE_KEY
 from formline.sources.outputs import Outputs
 from formline.sources.storage import materialize
+from formline.sources.tables import has_table
 
 FIRST_MONTH = "2023-01"
 LAST_MONTH = "2024-06"
@@ -108,23 +110,20 @@ def archive_pages(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    load: str = "crawl",
     cut_offs: Sequence[str] = ("2024-06-01",),
 ) -> DataFrame:
     """Merge downloads into the page archive, and list the size and hash of each archived page.
 
-    An archived result is skipped and any other page is overwritten. The downloads go in as one
-    load per period between the ``cut_offs``, so a stop loses at most one period's work. Give each
-    new crawl its own ``load`` name. Writes ``archive`` and ``archive_outcomes``.
+    An archived result is skipped and any other page is overwritten, so any crawl can be merged,
+    also twice. The downloads go in as one load per period between the ``cut_offs``, and a stop
+    loses at most one period's work. Writes ``archive``, and what each period's load did with its
+    pages as ``archive_outcomes``.
     """
     outputs = Outputs(spark, out_dir)
     archive = pages.PageArchive(spark, outputs.path("archive"))
     periods = cut_at(Inputs(spark, data_dir).raw("page_fetches"), "fetched_at", cut_offs)
-    loads = {f"{load}-{number}": fetches for number, fetches in enumerate(periods, start=1)}
-    for name, fetches in loads.items():
-        archive.load(name, fetches)
-    outcomes = {name: archive.outcome(name, fetches) for name, fetches in loads.items()}
-    outputs.save(archive_outcomes=union_labelled(outcomes, "load"))
+    outcomes = [materialize(archive.load(fetches)) for fetches in periods]
+    outputs.save(archive_outcomes=union_labelled(dict(enumerate(outcomes, start=1)), "load"))
     return archive.read().select(*PAGE_KEY, "fetch_id", *pages.fingerprint())
 
 
@@ -211,7 +210,14 @@ def parents_from_pedigrees(
 ) -> DataFrame:
     """Turn pedigree pages into one row of sire and dam per horse, for the ancestry jobs.
 
-    Writes ``horse_parents``.
+    The pages of a separate crawl count too if the folder has them as ``pedigree_fetches``. Of a
+    horse's pages in either, the latest is read. Writes ``horse_parents``.
     """
-    pedigrees = records(extraction.parse_pedigrees(Inputs(spark, data_dir).pages("pedigree")))
-    return Outputs(spark, out_dir).save(horse_parents=parent_links(materialize(pedigrees)))[0]
+    inputs = Inputs(spark, data_dir)
+    crawls = ["page_fetches", *filter(partial(has_table, spark, data_dir), ["pedigree_fetches"])]
+    parsed = {
+        name: extraction.parse_pedigrees(pages.stored_pages(inputs.raw(name), "pedigree"))
+        for name in crawls
+    }
+    latest = last_per_key(union_labelled(parsed, "crawl"), PAGE_KEY, [*FETCH_ORDER, "crawl"])
+    return Outputs(spark, out_dir).save(horse_parents=parent_links(materialize(records(latest))))[0]

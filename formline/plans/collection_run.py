@@ -90,24 +90,16 @@ def _for_each(spark: SparkSession, names: Sequence[str], action: Callable) -> di
     return dict(zip(names, concurrently(spark, *(partial(action, name) for name in names))))
 
 
-def collection_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_month: str = FIRST_MONTH,
-    last_month: str = LAST_MONTH,
-) -> DataFrame:
-    """Run the whole collection for a range of months, and count what each raw table got.
-
-    Writes the ``archive``, ``race_ids`` and the raw tables ``race_results``, ``race_headers``,
-    ``race_payouts``, ``horse_runs`` and ``pedigrees``, so ``out_dir`` can be the data folder of
-    cleaning and training. The checks go to ``results_missing_values``, ``results_repeats`` and
-    ``missing_pages``. A rerun with the same ``out_dir`` keeps the stages that are finished.
-    """
-    inputs = Inputs(spark, data_dir)
-    stages = Stages(spark, out_dir, data=inputs.data_dir, months=[first_month, last_month])
+def collect_raw_tables(
+    inputs: Inputs, stages: Stages, first_month: str, last_month: str
+) -> tuple[dict[str, _Collected], Stages]:
+    """Run the collection's stages. Also returns the folder for stages that build on its tables."""
+    spark = inputs.spark
     archive = PageArchive(spark, stages.path("archive"))
-    archive.load("crawl", inputs.raw("page_fetches"))
+    archive.load(inputs.raw("page_fetches"), inputs.version("page_fetches"))
+    stages = stages.depending_on(
+        archive.loads(), inputs.version("calendar_pages"), first_month, last_month
+    )
 
     def race_ids() -> DataFrame:
         days = records(parsed_calendars(inputs, month_range(spark, first_month, last_month)))
@@ -127,4 +119,24 @@ def collection_run(
         "missing_pages": lambda: union_labelled(missing, "table_name"),
     }
     _for_each(spark, list(checks), lambda name: stages.table(name, checks[name]))
+    return tables, stages
+
+
+def collection_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+) -> DataFrame:
+    """Run the whole collection for a range of months, and count what each raw table got.
+
+    Writes the ``archive``, ``race_ids`` and the raw tables ``race_results``, ``race_headers``,
+    ``race_payouts``, ``horse_runs`` and ``pedigrees``, so ``out_dir`` can be the data folder of
+    cleaning and training. The checks go to ``results_missing_values``, ``results_repeats`` and
+    ``missing_pages``. A rerun with the same ``out_dir`` keeps the stages that are finished, unless
+    the downloads or the months have changed.
+    """
+    inputs, stages = Inputs(spark, data_dir), Stages(spark, out_dir)
+    tables, _ = collect_raw_tables(inputs, stages, first_month, last_month)
     return union_labelled({name: table.counts() for name, table in tables.items()}, "table_name")

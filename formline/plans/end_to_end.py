@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.models.config import ModelConfig
@@ -18,33 +21,37 @@ from formline.schemas import HISTORY, LONG, RACE_INFO, RESULTS, RUN_KEY, RUNNER_
 from formline.session import concurrently
 from formline.sources.tables import check_raw_table
 
-_REQUIRED_TABLES = (
-    "race_results", "race_headers", "horse_runs",
-    "race_entries", "race_cards", "horse_runs_refresh",
-)
+_TRAINING_TABLES = ("race_results", "race_headers", "horse_runs")
+_RACE_DAY_TABLES = ("race_entries", "race_cards", "horse_runs_refresh")
+_REQUIRED_TABLES = (*_TRAINING_TABLES, *_RACE_DAY_TABLES)
 _STAGE_KEYS = {"clean_race_info": ["race_id"], "clean_history": RUN_KEY, "clean_refresh": RUN_KEY}
 
 
 def _training_stages(
-    inputs: Inputs, stages: Stages, config: ModelConfig, test_start: str
+    inputs: Inputs, after: Callable[..., Stages], config: ModelConfig, test_start: str
 ) -> dict[str, DataFrame]:
     # The stored results keep their line, which decides between a result and its amendment.
     results, race_info, history = concurrently(
         inputs.spark,
-        lambda: stages.table(
+        lambda: after("race_results").table(
             "clean_results",
             lambda: inputs.results(coded=True).orderBy(*LEAK_SAFE_ORDER),
             extended(RESULTS, line_id=LONG),
         ),
-        lambda: stages.table("clean_race_info", lambda: inputs.race_info(coded=True), RACE_INFO),
-        lambda: stages.table("clean_history", lambda: inputs.history(coded=True), HISTORY),
+        lambda: after("race_headers").table(
+            "clean_race_info", lambda: inputs.race_info(coded=True), RACE_INFO
+        ),
+        lambda: after("horse_runs").table(
+            "clean_history", lambda: inputs.history(coded=True), HISTORY
+        ),
     )
-    features = stages.table(
+    features = after(*_TRAINING_TABLES).table(
         "training_features", lambda: form.feature_table(results, race_info, history), form.FEATURES
     )
-    held_out = stages.table(
+    training = after(*_TRAINING_TABLES).depending_on(config, test_start)
+    held_out = training.table(
         "train_win_model",
-        lambda: train_and_judge(with_time_split(features, test_start), config, stages),
+        lambda: train_and_judge(with_time_split(features, test_start), config, training),
         HELD_OUT,
     )
     return {
@@ -56,11 +63,14 @@ def _training_stages(
     }
 
 
-def _race_day_stages(inputs: Inputs, stages: Stages) -> dict[str, DataFrame]:
-    refresh = stages.table("clean_refresh", lambda: inputs.refreshed_history(coded=True), HISTORY)
-    upcoming = stages.table(
+def _race_day_stages(inputs: Inputs, after: Callable[..., Stages]) -> dict[str, DataFrame]:
+    refresh = after("horse_runs_refresh").table(
+        "clean_refresh", lambda: inputs.refreshed_history(coded=True), HISTORY
+    )
+    upcoming = after("horse_runs_refresh", "race_entries").table(
         "upcoming_form", lambda: form.horse_form(inputs.entries(), refresh), form.UPCOMING_FORM
     )
+    stages = after(*_RACE_DAY_TABLES)
 
     def features() -> DataFrame:
         horses = horses_on_live_cards(inputs.cards(), inputs.codebook, stages)
@@ -85,7 +95,7 @@ def raw_to_ranking_run(
     Each of the nine stages writes ``STAGE.parquet``, and training also writes ``win_model``,
     ``win_importances`` and ``win_log_loss``. Returns each stage's rows, repeated keys and null
     cells; findings don't stop the run. A rerun with the same ``out_dir`` keeps the stages that are
-    finished.
+    finished and whose inputs have not changed.
     """
     inputs = Inputs(spark, data_dir)
     config = inputs.model_config(config_path)
@@ -95,11 +105,17 @@ def raw_to_ranking_run(
     if unknown:
         raise ValueError(f"These model inputs aren't known on race day: {', '.join(unknown)}")
 
-    stages = Stages(spark, out_dir, data=inputs.data_dir, config=config, test_start=test_start)
+    stages = Stages(spark, out_dir).depending_on(inputs.codebook)
+    listings = concurrently(spark, *(partial(inputs.version, table) for table in _REQUIRED_TABLES))
+    versions = dict(zip(_REQUIRED_TABLES, listings))
+
+    def after(*raw_tables: str) -> Stages:
+        return stages.depending_on(*map(versions.get, raw_tables))
+
     training, race_day = concurrently(
         spark,
-        lambda: _training_stages(inputs, stages, config, test_start),
-        lambda: _race_day_stages(inputs, stages),
+        lambda: _training_stages(inputs, after, config, test_start),
+        lambda: _race_day_stages(inputs, after),
     )
 
     def rank() -> DataFrame:
@@ -108,7 +124,8 @@ def raw_to_ranking_run(
         return ranked.orderBy("date", "race_id", "position")
 
     tables = training | race_day
-    tables["ranked_prediction"] = stages.table("ranked_prediction", rank, RANKING)
+    last = after(*_REQUIRED_TABLES).depending_on(config, test_start)
+    tables["ranked_prediction"] = last.table("ranked_prediction", rank, RANKING)
     health = {
         name: table_health(table, _STAGE_KEYS.get(name, RUNNER_KEY))
         for name, table in tables.items()

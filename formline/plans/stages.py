@@ -1,12 +1,13 @@
-"""Written stages of a long job, so that a rerun continues where the last one stopped."""
+"""Written stages of a long job, so that a rerun redoes only what is unfinished or out of date."""
 
 from __future__ import annotations
 
-import json
+import hashlib
 import logging
 from collections.abc import Callable
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from formline.sources import storage
@@ -16,26 +17,29 @@ logger = logging.getLogger(__name__)
 
 
 class Stages(Outputs):
-    """An output folder that belongs to one set of job parameters, and keeps finished tables."""
-
-    def __init__(self, spark: SparkSession, out_dir: str | None, **parameters: object) -> None:
-        super().__init__(spark, out_dir)
-        record = self.path("parameters.json")
-        wanted = json.dumps(parameters, sort_keys=True, default=str)
-        recorded = storage.read_text(spark, record) if storage.exists(spark, record) else ""
-        if not recorded:
-            storage.write_text(spark, record, wanted)
-        elif recorded != wanted:
-            raise ValueError(f"{self.folder} holds a run with other parameters: {recorded}")
+    """An output folder that keeps a finished table for as long as its inputs stay the same."""
+
+    digest = ""
+
+    def depending_on(self, *inputs: object) -> Stages:
+        """The same folder, for stages that also depend on these table versions and parameters."""
+        later = copy(self)
+        later.digest = hashlib.sha256(repr([self.digest, *inputs]).encode()).hexdigest()
+        return later
 
     def table(
         self, name: str, build: Callable[[], DataFrame], schema: StructType | None = None
     ) -> DataFrame:
-        """The stage's table as written. It is built unless a write of it has run to its end."""
+        """The stage's table as written. It is built unless it is whole and of the same inputs."""
         path = self.path(f"{name}.parquet")
-        if storage.is_complete(self.spark, path):
-            logger.info("Stage %s is finished already", name)
-            return storage.read_snapshot(self.spark, path, schema)
+        note = f"{path}/_inputs"
+        if storage.is_complete(self.spark, path) and storage.exists(self.spark, note):
+            if storage.read_text(self.spark, note) == self.digest:
+                logger.info("Stage %s is finished already", name)
+                return storage.read_snapshot(self.spark, path, schema)
+            # Building may replace what goes with the table, such as a model, and then be stopped.
+            storage.write_text(self.spark, note, "out of date")
         built = build()
         storage.write_snapshot(built.select(schema.names) if schema else built, path)
+        storage.write_text(self.spark, note, self.digest)
         return storage.read_snapshot(self.spark, path, schema or built.schema)

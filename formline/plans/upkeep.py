@@ -15,34 +15,34 @@ from formline.sources.outputs import Outputs
 
 
 def history_refresh_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str = "refresh"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, origin: str = "refresh"
 ) -> DataFrame:
     """Merge re-read horse pages into the stored history, replacing each horse's runs as a whole.
 
-    Writes ``history_store``, starting it from ``horse_runs`` if it is new. Give each new refresh
-    its own ``load`` name, which its rows show as their ``origin``.
+    Writes ``history_store``. Only a new store reads ``horse_runs``, to start from. Every run then
+    merges ``horse_runs_refresh``, whose rows show the given ``origin``.
     """
     inputs = Inputs(spark, data_dir)
     store = HistoryStore(spark, Outputs(spark, out_dir).path("history_store"), inputs.codebook)
-    store.merge("base", inputs.raw("horse_runs", spread=True))
-    store.merge(load, inputs.raw("horse_runs_refresh"))
+    if store.is_new():
+        store.merge("base", inputs.raw("horse_runs"))
+    store.merge(origin, inputs.raw("horse_runs_refresh"))
     return store.read()
 
 
-def results_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str = "pages"
-) -> DataFrame:
+def results_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the results on newly crawled pages into the stored table of runners.
 
-    Writes ``runner_store``, starting it from ``race_results`` if it is new. Give each new crawl
-    its own ``load`` name.
+    Writes ``runner_store``. Only a new store reads ``race_results``, to start from. Every run then
+    upserts the results in ``page_fetches``.
     """
     inputs = Inputs(spark, data_dir)
     store = RunnerStore(spark, Outputs(spark, out_dir).path("runner_store"))
-    store.upsert("base", inputs.runners(coded=True))
+    if store.is_new():
+        store.upsert(inputs.runners(coded=True))
     extracted = extraction.records(extraction.parse_results(inputs.pages("result")))
     incoming = typed_results(extracted, inputs.codebook, keep=["row_idx"])
-    store.upsert(load, form.runners(incoming, line="row_idx"))
+    store.upsert(form.runners(incoming, line="row_idx"))
     return store.read()
 
 
@@ -50,14 +50,13 @@ def incremental_form_update(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    load: str = "load",
     cut_offs: Sequence[str] = ("2024-06-13",),
 ) -> DataFrame:
     """Keep stored form current as late results, headers and runs arrive.
 
     The raw rows are applied as one load per period of ``scraped_at`` between the ``cut_offs``,
-    and each load recomputes only the horses it affects. Give each new delivery its own ``load``
-    name. Writes ``form_store``.
+    and each load recomputes only the horses it affects. The folder may hold just the new rows, or
+    the old ones as well. Writes ``form_store``.
     """
     inputs = Inputs(spark, data_dir)
     store = FormStore(spark, Outputs(spark, out_dir).path("form_store"))
@@ -65,6 +64,6 @@ def incremental_form_update(
         cut_at(inputs.raw(table), "scraped_at", cut_offs)
         for table in ("race_results", "race_headers", "horse_runs")
     )
-    for number, (results, headers, runs) in enumerate(zip(*periods), start=1):
-        store.apply(f"{load}-{number}", results, headers, runs)
+    for results, headers, runs in zip(*periods):
+        store.apply(results, headers, runs)
     return store.read()

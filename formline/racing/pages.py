@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.html import page_tables, page_text
 from formline.functions.text import is_blank
-from formline.operators.relational import last_per_key
-from formline.schemas import PAGE_KEY, RAW_TABLES, TEXT, extended
+from formline.operators.skew import broadcast_if_small, splittable_join
+from formline.schemas import FETCH_ORDER, PAGE_KEY, RAW_TABLES, TEXT, extended
 from formline.sources.loads import KeyedTable
 
 # A result is final once published, so its first download stands. Other pages go stale.
@@ -23,21 +25,31 @@ def precedence() -> Column:
     return F.when(F.col("kind") == FINAL_KIND, earliest).otherwise(latest)
 
 
-def stored_pages(fetches: DataFrame, kind: str | None = None) -> DataFrame:
-    """Each page's earliest non-empty download for results, and its latest for other kinds."""
-    keys = PAGE_KEY
-    if kind is not None:
-        # Partitioned by page key alone, the pages can be joined on it without moving again.
-        fetches, keys = fetches.where(F.col("kind") == kind), ["page_key"]
-    candidates = fetches.where(~is_blank("content")).withColumn("precedence", precedence())
-    return last_per_key(candidates, keys, ["precedence"]).drop("precedence")
+def _except(fetches: DataFrame, losers: DataFrame) -> DataFrame:
+    """Leave out some downloads. Bytes are never sorted, and move only if the losers are many."""
+    ids = broadcast_if_small(losers.select("fetch_id"), otherwise="shuffle_hash")
+    return fetches.join(ids, "fetch_id", "left_anti").select(fetches.columns)
 
 
-def superseding(pages: DataFrame, kept: DataFrame) -> DataFrame:
-    """The pages that are new, or take precedence over the download kept so far."""
-    standing = kept.select(*PAGE_KEY, precedence().alias("standing"))
-    wins = F.col("standing").isNull() | (precedence() > F.col("standing"))
-    return pages.join(standing, PAGE_KEY, "left").where(wins).select(pages.columns)
+def stored_pages(
+    fetches: DataFrame, kind: str | None = None, kept: DataFrame | None = None
+) -> DataFrame:
+    """Each page's earliest non-empty download for results, and its latest for other kinds.
+
+    With the downloads ``kept`` so far, only pages that are new or take precedence over those are
+    returned. The choice is made on narrow rows, and relies on ``fetch_id`` being unique.
+    """
+    candidates = fetches.where(~is_blank("content"))
+    if kind is not None:
+        candidates = candidates.where(F.col("kind") == kind)
+    offers = candidates.select(*PAGE_KEY, *FETCH_ORDER, F.lit(False).alias("is_kept"))
+    rivals = offers
+    if kept is not None:
+        rivals = offers.union(kept.select(*PAGE_KEY, *FETCH_ORDER, F.lit(True)))
+    standing = F.struct(precedence().alias("precedence"), "is_kept")
+    best = rivals.groupBy(PAGE_KEY).agg(F.max(standing).alias("best"), F.count("*").alias("n"))
+    contested = splittable_join(offers, best.where(F.col("n") > 1), PAGE_KEY)
+    return _except(candidates, contested.where(standing < F.col("best")))
 
 
 def fingerprint() -> list[Column]:
@@ -53,22 +65,28 @@ class PageArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = extended(RAW_TABLES["page_fetches"], shelf=TEXT)
-        self._table = KeyedTable(spark, path, schema, PAGE_KEY, partition_by=["shelf"])
+        self._table = KeyedTable(spark, path, schema, ["page_key", "kind"], partition_by=["shelf"])
 
     @staticmethod
     def _shelf(kind: Column) -> Column:
         # Kinds come from the data, so only those that are safe as a folder name become one.
         return F.when(kind.rlike(r"\A[a-z][a-z0-9_]{0,99}\z"), kind).otherwise("other-kinds")
 
-    def load(self, name: str, fetches: DataFrame) -> None:
-        """Merge downloads in. Only the pages that change the archive are written."""
-        winners = superseding(stored_pages(fetches), self._table.read())
-        self._table.replace(name, winners.withColumn("shelf", self._shelf(F.col("kind"))))
+    def loads(self) -> list[str]:
+        return self._table.loads()
 
-    def outcome(self, name: str, fetches: DataFrame) -> DataFrame:
-        """For each page among a load's downloads, whether the load ``stored`` or ``skipped`` it."""
-        stored = self._table.read_load(name).select(*PAGE_KEY, F.lit("stored").alias("outcome"))
+    def load(self, fetches: DataFrame, digest: str | None = None) -> DataFrame:
+        """Merge downloads in, and say for each page whether it was ``stored`` or ``skipped``.
+
+        Only the pages that change the archive are written, so repeating a load stores nothing.
+        With a ``digest`` of the downloads, a repeat of the last load isn't even worked out again.
+        """
+        name = self._table.name_for("crawl", digest or uuid.uuid4().hex)
         offered = fetches.select(PAGE_KEY).distinct()
+        if name not in self.loads():
+            winners = stored_pages(fetches, kept=self._table.read(only=offered))
+            self._table.replace(name, winners.withColumn("shelf", self._shelf(F.col("kind"))))
+        stored = self._table.read_load(name).select(*PAGE_KEY, F.lit("stored").alias("outcome"))
         return offered.join(stored, PAGE_KEY, "left").fillna("skipped", "outcome")
 
     def read(self, kind: str | None = None) -> DataFrame:

@@ -1,17 +1,19 @@
 """Stored racing tables that are brought up to date load by load instead of being rebuilt.
 
-Every method takes the load's name. A load that was stopped can simply be repeated, and one that
-was applied is skipped.
+A delivery is recognised by a digest of its rows, not by a name. One that was stopped can simply be
+repeated, repeating a finished one changes nothing, and new rows are always applied.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
 from formline.functions.text import to_long
-from formline.operators.relational import first_that_holds, union_all
+from formline.operators.relational import empty_table, first_that_holds, union_all
 from formline.operators.skew import splittable_join
 from formline.racing import form
 from formline.racing.cleaning import typed_history, typed_race_info, typed_results
@@ -25,12 +27,13 @@ from formline.schemas import (
     RUN_KEY,
     RUNNER_KEY,
     TEXT,
+    TIMESTAMP,
     extended,
     schema,
 )
 from formline.session import concurrently
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.sources.storage import materialize
+from formline.sources.storage import briefly_stored, content_digest, materialize
 
 
 def _as_of_last_load(table: KeyedTable, column: str, untouched: str) -> DataFrame:
@@ -40,22 +43,35 @@ def _as_of_last_load(table: KeyedTable, column: str, untouched: str) -> DataFram
     return table.read(with_load=True).withColumn(column, outcome).drop("load")
 
 
+def _not_yet_in(table: AppendTable | KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows, less as many copies of each as the table holds."""
+    rows = rows.select(table.schema.names)
+    return rows.exceptAll(table.read(only=rows)) if table.loads() else rows
+
+
 class HistoryStore:
     """Cleaned history in which a re-read page replaces its horse's runs as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, codebook: Codebook) -> None:
-        self._table = KeyedTable(spark, path, HISTORY, ["horse_id"])
+        self._table = KeyedTable(spark, path, extended(HISTORY, origin=TEXT), ["horse_id"])
         self._codebook = codebook
 
-    def merge(self, load: str, raw_runs: DataFrame) -> None:
+    def is_new(self) -> bool:
+        return not self._table.loads()
+
+    def merge(self, origin: str, raw_runs: DataFrame) -> None:
         """Replace every horse that has a raw row, even if none of its rows is a finish."""
         runs = typed_history(raw_runs, self._codebook).dropna(subset="horse_id")
         horses = raw_runs.select(to_long("horse_id").alias("horse_id")).dropna().distinct()
-        self._table.replace(load, runs, receipts=horses if self._table.loads() else None)
+        self._table.replace(
+            self._table.name_for(origin, content_digest(raw_runs)),
+            runs.withColumn("origin", F.lit(origin)),
+            receipts=None if self.is_new() else horses,
+        )
 
     def read(self) -> DataFrame:
-        """All runs, with the load that each came from as ``origin``."""
-        return self._table.read(with_load=True).withColumnRenamed("load", "origin")
+        """All runs, with the ``origin`` that each was merged under."""
+        return self._table.read()
 
 
 class RunnerStore:
@@ -64,15 +80,20 @@ class RunnerStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, extended(RESULTS, action=TEXT), RUNNER_KEY)
 
-    def upsert(self, load: str, runners: DataFrame) -> None:
+    def is_new(self) -> bool:
+        return not self._table.loads()
+
+    def upsert(self, runners: DataFrame) -> None:
         """Insert new runners and replace those that differ, nulls included."""
         row = F.struct(*RESULTS.names)
-        stored = self._table.read().select(*RUNNER_KEY, row.alias("stored"))
         action = first_that_holds(
             {"inserted": F.isnull("stored"), "updated": row != F.col("stored")}
         )
-        compared = runners.join(stored, RUNNER_KEY, "left").withColumn("action", action)
-        self._table.replace(load, compared.dropna(subset="action"))
+        with briefly_stored(runners.select(RESULTS.names)) as incoming:
+            stored = self._table.read(only=incoming).select(*RUNNER_KEY, row.alias("stored"))
+            compared = incoming.join(stored, RUNNER_KEY, "left").withColumn("action", action)
+            load = self._table.name_for("results", content_digest(incoming))
+            self._table.replace(load, compared.dropna(subset="action"))
 
     def read(self) -> DataFrame:
         """All runners, with the last load's ``action``: inserted, updated or unchanged."""
@@ -80,67 +101,82 @@ class RunnerStore:
 
 
 class FormStore:
-    """Every runner's form, recomputed only for the horses that a load affects.
+    """Every runner's form, recomputed only for the horses that a delivery affects.
 
-    A load affects a horse through a new run, a new result, or the late header of one of its races.
+    It affects a horse through a new run, a new result, or the late header of one of its races.
+    Rows that the store holds already are not new, so a delivery may repeat earlier ones. A run is
+    the same only if it was also read at the same time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._starts = AppendTable(spark, f"{path}/starts", schema(race_id=LONG, horse_id=LONG))
+        start = schema(race_id=LONG, horse_id=LONG)
+        run = schema(horse_id=LONG, date=DATE, rank=INT, prize=DOUBLE, scraped_at=TIMESTAMP)
+        layout = extended(start, date=DATE, **form.FORM_COLUMNS, change=TEXT)
+        self._starts = AppendTable(spark, f"{path}/starts", start, ["horse_id"])
+        self._fields = AppendTable(spark, f"{path}/fields", start, ["race_id"])
         self._races = KeyedTable(
             spark, f"{path}/races", schema(race_id=LONG, date=DATE), ["race_id"]
         )
-        self._runs = AppendTable(
-            spark, f"{path}/runs", schema(horse_id=LONG, date=DATE, rank=INT, prize=DOUBLE)
-        )
-        layout = schema(race_id=LONG, horse_id=LONG, date=DATE, **form.FORM_COLUMNS, change=TEXT)
+        self._runs = AppendTable(spark, f"{path}/runs", run, ["horse_id"])
         self._form = KeyedTable(spark, f"{path}/form", layout, ["horse_id"])
 
-    def apply(
-        self, load: str, raw_results: DataFrame, raw_headers: DataFrame, raw_runs: DataFrame
-    ) -> None:
-        """Store the load's cleaned rows, then the new form of the horses that they affect."""
+    def apply(self, raw_results: DataFrame, raw_headers: DataFrame, raw_runs: DataFrame) -> None:
+        """Store the delivery's new cleaned rows, then the form of the horses that they affect."""
+        load = content_digest(raw_results, raw_headers, raw_runs)
         if load in self._form.loads():
             return
-        starts = typed_results(raw_results).dropna(subset=RUNNER_KEY)
-        races = typed_race_info(raw_headers)
-        runs = typed_history(raw_runs).dropna(subset=RUN_KEY)
+        starts = typed_results(raw_results).select(RUNNER_KEY).dropna().distinct()
+        runs = typed_history(raw_runs, keep=["scraped_at"]).dropna(subset=RUN_KEY)
+
+        def store_starts() -> None:
+            self._fields.append(load, _not_yet_in(self._fields, starts))
+            self._starts.append(load, self._unsettled(self._fields, self._starts))
+
         concurrently(
             self._spark,
-            lambda: self._starts.append(load, starts),
-            lambda: self._races.replace(load, races),
-            lambda: self._runs.append(load, runs),
+            store_starts,
+            lambda: self._races.replace(
+                load, _not_yet_in(self._races, typed_race_info(raw_headers))
+            ),
+            lambda: self._runs.append(load, _not_yet_in(self._runs, runs)),
         )
         if self._form.loads():
             self._update_form(load)
         else:
-            everything = self._form_of(self._starts.read(), self._runs.read())
+            everything = self._form_of(self._starts.read(), self._races.read(), self._runs.read())
             self._form.replace(load, everything.withColumn("change", F.lit("added")))
 
     def read(self) -> DataFrame:
         """All form rows, with the last load's ``change``: added, revised or kept."""
         return _as_of_last_load(self._form, "change", "kept")
 
-    def _form_of(self, starts: DataFrame, runs: DataFrame) -> DataFrame:
-        return form.horse_form(form.with_race_info(starts.distinct(), self._races.read()), runs)
+    @staticmethod
+    def _form_of(starts: DataFrame, races: DataFrame, runs: DataFrame) -> DataFrame:
+        return form.horse_form(form.with_race_info(starts.distinct(), races), runs)
 
-    def _affected_horses(self, load: str) -> DataFrame:
+    @staticmethod
+    def _unsettled(
+        table: AppendTable | KeyedTable, follower: AppendTable | KeyedTable
+    ) -> DataFrame:
+        """The rows loaded since ``follower`` last caught up, those of stopped deliveries too."""
+        settled = set(follower.loads())
+        loads = takewhile(lambda load: load not in settled, reversed(table.loads()))
+        return union_all([empty_table(table.spark, table.schema), *map(table.read_load, loads)])
+
+    def _affected_horses(self) -> DataFrame:
         """The horses to recompute, with the date of each one's earliest new run."""
-        new_races = self._races.read_load(load).select("race_id")
         touched = [
-            self._runs.read_load(load),
-            self._starts.read_load(load),
-            splittable_join(self._starts.read(), new_races, ["race_id"], "left_semi"),
+            self._unsettled(self._runs, self._form),
+            self._unsettled(self._starts, self._form),
+            self._fields.read(only=self._unsettled(self._races, self._form)),
         ]
         return union_all(touched).groupBy("horse_id").agg(F.min("date").alias("first_new_run"))
 
     def _update_form(self, load: str) -> None:
-        horses = materialize(self._affected_horses(load))
-        fresh = self._form_of(
-            splittable_join(self._starts.read(), horses, ["horse_id"], "left_semi"),
-            splittable_join(self._runs.read(), horses, ["horse_id"], "left_semi"),
-        )
+        horses = materialize(self._affected_horses())
+        starts = self._starts.read(only=horses)
+        fresh = self._form_of(starts, self._races.read(only=starts), self._runs.read(only=horses))
         stored = self._form.read(only=horses).select(*RUNNER_KEY, F.col("date").alias("old_date"))
         has_moved = F.col("old_date") != F.col("date")
         change = first_that_holds(

@@ -12,7 +12,7 @@ from formline.functions.text import is_blank
 from formline.operators.relational import empty_table
 from formline.racing import extraction
 from formline.racing.cleaning import typed_history
-from formline.racing.pages import stored_pages, superseding
+from formline.racing.pages import stored_pages
 from formline.schemas import RAW_TABLES
 from formline.sources.loads import AppendTable, KeyedTable
 from formline.sources.storage import briefly_stored
@@ -42,7 +42,7 @@ def _mirror_pages(
 
     def apply(load: str, fetches: DataFrame) -> None:
         kept = table.receipts(only=fetches.select("page_key"))
-        with briefly_stored(parse(superseding(stored_pages(fetches), kept))) as parsed:
+        with briefly_stored(parse(stored_pages(fetches, kept=kept))) as parsed:
             # The table goes last: once it has the load, a replay finds nothing left to parse.
             unreadable.append(load, extraction.set_aside(parsed))
             table.replace(load, to_rows(parsed), receipts=parsed)

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from formline.plans import sql, upkeep
 from formline.racing.stores import FormStore
 from formline.schemas import RESULT_HEADERS, RESULT_IDS
 from tests import page_reader
-from tests.builders import label_rows, raw_table, write_tables
-from tests.helpers import assert_same_rows, database, read_rows
+from tests.builders import RACE, label_rows, raw_table, write_tables
+from tests.helpers import assert_same_rows, database, read_rows, rows_of
+from tests.page_builders import fetch, result_page
 
 
 def test_a_refresh_without_finishes_empties_its_horse(spark, tmp_path):
@@ -45,17 +48,54 @@ def test_upserting_crawled_results(spark, sample_dir, tmp_path):
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
     assert_same_rows(upkeep.results_upsert(spark, sample_dir, tmp_path / "out"), expected)
 
-    repeated = upkeep.results_upsert(spark, sample_dir, tmp_path / "out", load="again")
-    assert_same_rows(repeated, [(*row[:-1], "unchanged") for row in expected])
+    assert_same_rows(upkeep.results_upsert(spark, sample_dir, tmp_path / "out"), expected)
+
+
+def test_every_new_refresh_is_merged_even_one_seen_before(spark, tmp_path):
+    def ranks_after(*runs):
+        refresh = [{"horse_id": horse, "finish": finish} for horse, finish in runs]
+        data = write_tables(tmp_path, horse_runs=[{"horse_id": "1"}], horse_runs_refresh=refresh)
+        merged = upkeep.history_refresh_merge(spark, data, tmp_path / "out")
+        return sorted(rows_of(merged.select("horse_id", "rank")))
+
+    assert ranks_after(("1", "3")) == [(1, 3)]
+    assert ranks_after(("1", "4"), ("2", "5")) == [(1, 4), (2, 5)]
+    assert ranks_after(("1", "3")) == ranks_after(("1", "3")) == [(1, 3), (2, 5)]
+    assert len(list(tmp_path.glob("out/history_store/*"))) == 4
+
+
+def test_a_second_crawl_is_upserted(spark, tmp_path):
+    for page in (result_page((1, 1)), result_page((1, 2), (2, 1))):
+        data = write_tables(
+            tmp_path, race_results=[], page_fetches=[fetch(1, "result", RACE, 0, page)]
+        )
+        stored = upkeep.results_upsert(spark, data, tmp_path / "out")
+    assert_same_rows(
+        stored.select("horse_id", "rank", "action"), [(1, 2, "updated"), (2, 1, "inserted")]
+    )
+
+
+def test_deliveries_of_runs_may_repeat_earlier_rows(spark, tmp_path, monkeypatch):
+    def form_after(*finishes):
+        runs = [{"finish": finish} for finish in finishes]
+        data = write_tables(tmp_path, race_results=[{}], race_headers=[{}], horse_runs=runs)
+        stored = upkeep.incremental_form_update(spark, data, tmp_path / "out", cut_offs=[])
+        return rows_of(stored.select("rank_10races", "change"))
+
+    assert form_after("2") == [(2.0, "added")]
+    assert form_after("2", "5", "5") == form_after("2", "5", "5") == [(4.0, "revised")]
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(FormStore, "_update_form")
+        form_after("8")
+    assert form_after("5", "8") == [(5.0, "revised")]
 
 
 def test_form_is_recomputed_only_for_affected_horses(spark, tmp_path):
     store = FormStore(spark, str(tmp_path))
     early_race, late_race = "202306010101", "202306010102"
 
-    def apply(load, starts=(), headers=(), runs=()):
+    def apply(starts=(), headers=(), runs=()):
         store.apply(
-            load,
             raw_table(spark, "race_results", [{"race_id": r, "horse_id": h} for r, h in starts]),
             raw_table(spark, "race_headers", headers),
             raw_table(spark, "horse_runs", runs),
@@ -63,7 +103,6 @@ def test_form_is_recomputed_only_for_affected_horses(spark, tmp_path):
         return store.read().select("horse_id", "rank_3races", "change")
 
     apply(
-        "first",
         starts=[(early_race, "1"), (early_race, "2"), (early_race, "3"), (late_race, "4")],
         headers=[{"race_id": early_race}],
         runs=[{"horse_id": horse, "finish": "2"} for horse in "1234"],
@@ -71,14 +110,14 @@ def test_form_is_recomputed_only_for_affected_horses(spark, tmp_path):
     late_runs = [{"horse_id": "1", "finish": "6"}, {"horse_id": "2", "run_date": "2023/01/05"}]
     for _ in range(2):
         assert_same_rows(
-            apply("second", headers=[{"race_id": late_race}], runs=late_runs),
+            apply(headers=[{"race_id": late_race}], runs=late_runs),
             [(1, 4.0, "revised"), (2, 2.0, "kept"), (3, 2.0, "kept"), (4, 2.0, "added")],
         )
-    (rewritten,) = tmp_path.glob("form/*/entry=second")
+    rewritten = tmp_path / "form" / "commit=1"
     assert {row["horse_id"] for row in read_rows(rewritten)} == {1, 2, 4}
 
     moved = [{"race_id": late_race, "info2": "['2022年1月1日']"}]
     assert_same_rows(
-        apply("third", headers=moved), [(1, 4.0, "kept"), (2, 2.0, "kept"), (3, 2.0, "kept")]
+        apply(headers=moved), [(1, 4.0, "kept"), (2, 2.0, "kept"), (3, 2.0, "kept")]
     )
     assert store.read().select("date").distinct().collect() == [(date(2023, 1, 5),)]
