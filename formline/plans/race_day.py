@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,26 @@ from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
 from formline.functions.text import to_long
+from formline.operators.relational import collect_at_most, empty_table, union_all
 from formline.plans.inputs import Inputs
 from formline.racing import cards, extraction, form
 from formline.racing.cleaning import typed_history
 from formline.racing.extraction import records
 from formline.racing.pages import pages_for
-from formline.schemas import RUNNER_KEY
+from formline.schemas import BOOLEAN, ENTRY_KEY, RUNNER_KEY, extended
 from formline.session import concurrently
 from formline.sources import storage
 from formline.sources.outputs import Outputs
 
 MEETING_DAY = "20240623"
+SAVED_FORM = "upcoming_form"
 
+# Each day is a run of its own. More days than this are refused as a mistake in the entries.
+_MAX_RACE_DAYS = 10_000
 
-def _export_population(inputs: Inputs, outputs: Outputs, meeting_day: str) -> DataFrame:
+
+def entered_horses(inputs: Inputs, meeting_day: str) -> tuple[DataFrame, DataFrame]:
+    """The entries of a meeting day according to its pages, and its races without any, with why."""
     day = datetime.strptime(meeting_day, "%Y%m%d").date()
     lists = inputs.pages("race_list").where(F.col("page_key").startswith(f"{day:%Y%m%d}"))
     races = storage.materialize(
@@ -34,9 +41,18 @@ def _export_population(inputs: Inputs, outputs: Outputs, meeting_day: str) -> Da
     population = records(parsed).select(
         F.lit(day).alias("date"), *(F.col(name).cast("long") for name in RUNNER_KEY)
     )
-    return outputs.export(
-        "race_entries", population, races_without_entries=extraction.gaps(races, parsed)
-    )
+    return population, extraction.gaps(races, parsed)
+
+
+def reread_runs(inputs: Inputs, entries: DataFrame) -> DataFrame:
+    """The raw runs on the latest pages of the entered horses."""
+    entered = pages_for(inputs.pages("horse"), entries.select("horse_id"), to_long("page_key"))
+    return records(extraction.parse_histories(entered))
+
+
+def _export_population(inputs: Inputs, outputs: Outputs, meeting_day: str) -> DataFrame:
+    population, gaps = entered_horses(inputs, meeting_day)
+    return outputs.export("race_entries", population, races_without_entries=gaps)
 
 
 def prediction_population(
@@ -60,13 +76,44 @@ def race_eve_preparation(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     population = _export_population(inputs, outputs, meeting_day)
-    entered = pages_for(inputs.pages("horse"), population.select("horse_id"), to_long("page_key"))
-    (raw_runs,) = outputs.save(horse_runs_refresh=records(extraction.parse_histories(entered)))
+    (raw_runs,) = outputs.save(horse_runs_refresh=reread_runs(inputs, population))
     (history,) = outputs.save(history_refresh=typed_history(raw_runs, inputs.codebook))
     outputs.note_codebook(inputs.codebook)
-    (saved_form,) = outputs.save(upcoming_form=form.horse_form(population, history))
-    outputs.save(entries_without_history=population.join(saved_form, RUNNER_KEY, "left_anti"))
-    return saved_form
+    (saved,) = outputs.save(**{SAVED_FORM: form.with_form(population, history)})
+    outputs.save(entries_without_history=saved.where(~form.has_form()).select(ENTRY_KEY))
+    return saved.where(form.has_form())
+
+
+def _saved_form(
+    outputs: Outputs,
+    name: str,
+    entries: DataFrame,
+    add_form: Callable[[DataFrame], DataFrame],
+    reuse: bool,
+) -> DataFrame:
+    """All entries with their form, as saved under ``name``.
+
+    Debutants are saved too, with null form, so the table tells which entries it covers. To
+    ``reuse`` it is to compute form only for the others.
+    """
+    spark, path = outputs.spark, outputs.path(f"{name}.parquet")
+    if not (reuse and storage.is_complete(spark, path)):
+        return storage.snapshot(add_form(entries), path)
+    saved = storage.read_snapshot(spark, path)
+    uncovered = entries.join(saved, ENTRY_KEY, "left_anti")
+    if not uncovered.isEmpty():
+        with storage.briefly_stored(saved.unionByName(add_form(uncovered))) as widened:
+            saved = storage.snapshot(widened, path)
+    return saved.join(entries, ENTRY_KEY, "left_semi")
+
+
+def entries_with_saved_form(inputs: Inputs, outputs: Outputs, recompute: bool = False) -> DataFrame:
+    """All entries with their form: from the output folder where it has it, unless ``recompute``."""
+
+    def add_form(entries: DataFrame) -> DataFrame:
+        return form.with_form(entries, inputs.refreshed_history())
+
+    return _saved_form(outputs, SAVED_FORM, inputs.entries(), add_form, reuse=not recompute)
 
 
 def upcoming_form(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,18 +121,8 @@ def upcoming_form(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes ``upcoming_form``, which race-day jobs with the same ``out_dir`` reuse.
     """
-    inputs = Inputs(spark, data_dir)
-    computed = form.horse_form(inputs.entries(), inputs.refreshed_history())
-    return Outputs(spark, out_dir).save(upcoming_form=computed)[0]
-
-
-def entries_with_saved_form(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """All entries with the form saved in the output folder, computing that if there is none."""
-    path = outputs.path("upcoming_form.parquet")
-    if not storage.is_complete(inputs.spark, path):
-        upcoming_form(inputs.spark, inputs.data_dir, outputs.folder)
-    saved_form = storage.read_snapshot(inputs.spark, path, form.UPCOMING_FORM)
-    return cards.entries_with_form(inputs.entries(), saved_form)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    return entries_with_saved_form(inputs, outputs, recompute=True).where(form.has_form())
 
 
 def prior_history_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,20 +131,29 @@ def prior_history_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.form_lines(inputs.entries(), inputs.refreshed_history())
 
 
-def horses_on_live_cards(downloads: DataFrame, codebook: Codebook, outputs: Outputs) -> DataFrame:
-    """The horses on each race's latest complete card. Writes ``rejected_cards``."""
+def horses_on_live_cards(
+    downloads: DataFrame, codebook: Codebook, outputs: Outputs, rejected: str = "rejected_cards"
+) -> DataFrame:
+    """The horses on each race's latest complete card. Writes the ``rejected`` cards."""
     headings = storage.materialize(cards.card_headings(downloads, codebook))
-    outputs.save(rejected_cards=cards.rejected(headings))
+    outputs.save(**{rejected: cards.rejected(headings)})
     return cards.listed_horses(downloads, cards.live(headings), codebook)
 
 
 def prediction_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, race_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    race_id: str | None = None,
+    recompute_form: bool = False,
+    name: str = "prediction_features",
 ) -> DataFrame:
     """Build race-day rows in the training layout, for all races or for one ``race_id``.
 
     A horse gets a row when it is entered and stands on its race's live card, which is the latest
-    download with a complete heading. Writes ``prediction_features.tsv`` and ``rejected_cards``.
+    download with a complete heading. Form saved in ``out_dir`` is reused for the entries that it
+    covers; ask to ``recompute_form`` after histories were read again. Writes ``NAME.tsv``,
+    ``upcoming_form`` and ``rejected_cards``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     downloads = inputs.cards()
@@ -116,9 +162,72 @@ def prediction_features(
     horses, entries = concurrently(
         spark,
         lambda: horses_on_live_cards(downloads, inputs.codebook, outputs),
-        lambda: entries_with_saved_form(inputs, outputs),
+        lambda: entries_with_saved_form(inputs, outputs, recompute_form),
     )
-    return outputs.export("prediction_features", cards.card_features(horses, entries))
+    return outputs.export(name, cards.card_features(horses, entries))
+
+
+def export_race_day(
+    day: str,
+    entries: DataFrame,
+    history: DataFrame,
+    raw_refresh: DataFrame,
+    downloads: DataFrame,
+    codebook: Codebook,
+    out_dir: str | None = None,
+    name: str | None = None,
+    reuse_form: bool = False,
+) -> DataFrame:
+    """Do what :func:`race_day_features` does, from tables in place of a data folder."""
+    spark, midnight = entries.sparkSession, F.lit(day).cast("date").cast("timestamp_ntz")
+    outputs, name = Outputs(spark, out_dir), name or f"prediction_features_{day}"
+    entries = storage.materialize(entries.where(F.col("date") == midnight.cast("date")))
+    delivered = raw_refresh.where(F.col("scraped_at") < midnight)
+    refreshed = delivered.select(to_long("horse_id").alias("horse_id"))
+
+    def add_form(rows: DataFrame) -> DataFrame:
+        return form.with_refreshed_form(rows, history, typed_history(delivered), refreshed)
+
+    of_the_day = cards.of_races(downloads, entries)
+    horses, with_form = concurrently(
+        spark,
+        lambda: horses_on_live_cards(of_the_day, codebook, outputs, f"{name}_rejected_cards"),
+        lambda: _saved_form(outputs, f"{name}_form", entries, add_form, reuse_form),
+    )
+    features = cards.card_features(horses, with_form, keep=["refreshed"])
+    return outputs.export(name, features.select(*cards.FEATURES.names, "refreshed"))
+
+
+def race_day_features(
+    spark: SparkSession,
+    data_dir: str,
+    day: str,
+    out_dir: str | None = None,
+    name: str | None = None,
+    reuse_form: bool = False,
+) -> DataFrame:
+    """Build the race-day rows of one ``day``, as ``yyyy-MM-dd``, from the history known by then.
+
+    A horse whose page was read again before that day is ``refreshed``, and only that reading
+    counts for it. Any other horse's form comes from ``horse_runs``. Form is computed anew, unless
+    ``reuse_form``, and then only for entries that the saved form lacks. Writes ``NAME.tsv``,
+    ``NAME_form`` and ``NAME_rejected_cards``. The name holds the day by default, so days can
+    share a folder, and running one again leaves the others alone.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.entries(), inputs.history(), inputs.raw("horse_runs_refresh"), inputs.cards()
+    return export_race_day(day, *tables, inputs.codebook, out_dir, name, reuse_form)
+
+
+def successive_race_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse_form: bool = False
+) -> DataFrame:
+    """Run :func:`race_day_features` for each day with entries, in order, and return all rows."""
+    folder = Outputs(spark, out_dir).folder
+    dates = Inputs(spark, data_dir).entries().select("date").distinct().orderBy("date")
+    days = collect_at_most(dates.select(F.col("date").cast("string")), _MAX_RACE_DAYS)
+    written = [race_day_features(spark, data_dir, day, folder, None, reuse_form) for day, in days]
+    return union_all([empty_table(spark, extended(cards.FEATURES, refreshed=BOOLEAN)), *written])
 
 
 def race_card_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,11 +90,12 @@ def watch_cards(
     out_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    recompute_form: bool = False,
 ) -> DataFrame:
     """Log model-ready rows for every arriving version of the ``race_cards``."""
     inputs = Inputs(spark, data_dir)
     inbox = _inbox(data_dir, "race_cards", files_per_batch)
-    entries = materialize(entries_with_saved_form(inputs, Outputs(spark, out_dir)))
+    entries = materialize(entries_with_saved_form(inputs, Outputs(spark, out_dir), recompute_form))
     return cards.log_card_features(spark, inbox, out_dir, inputs.codebook, entries, every)
 
 
@@ -106,10 +107,11 @@ def watch_race_day(
     config_path: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    recompute_form: bool = False,
 ) -> DataFrame:
-    """Keep a board of current rankings from arriving ``race_cards``."""
+    """Keep a board of current rankings from arriving ``race_cards``, with a saved model."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    entries = materialize(entries_with_saved_form(inputs, outputs))
     model = saved_model(inputs, outputs, model_dir, config_path)
+    entries = materialize(entries_with_saved_form(inputs, outputs, recompute_form))
     inbox = _inbox(data_dir, "race_cards", files_per_batch)
     return cards.score_race_day(spark, inbox, out_dir, inputs.codebook, entries, model, every)

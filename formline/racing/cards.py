@@ -46,12 +46,20 @@ CONDITION_COLUMNS = [name for name in RACE_INFO.names if name not in ("race_id",
 FEATURES = schema(**typed_columns(*ENTRY_KEY, *RUNNER_COLUMNS, *CONDITION_COLUMNS), **FORM_COLUMNS)
 
 
+def of_races(cards: DataFrame, races: DataFrame) -> DataFrame:
+    """The downloads of the cards of the races that occur in a cleaned table."""
+    numbered = cards.withColumn("race_no", F.col("race_id").try_cast("long"))
+    wanted = races.select(F.col("race_id").alias("race_no")).distinct()
+    return splittable_join(numbered, wanted, ["race_no"], "left_semi").select(cards.columns)
+
+
 def card_runners(
     cards: DataFrame, codebook: Codebook | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of each card that have a horse number, in the columns of cleaned results."""
     carried = ["fetch_id", *keep]
-    table = F.get(html.page_tables("html", "Shutuba_Table"), 0)
+    n_cells = max(CARD_CELLS.values()) + 1
+    table = F.get(html.page_tables("html", "Shutuba_Table", positions=n_cells), 0)
     rows = (
         cards.where(fields.is_race_id())
         .select(*carried, "race_id", table["rows"].alias("rows"))
@@ -167,6 +175,22 @@ def mismatches(entries: DataFrame, conditions: DataFrame, horses: DataFrame) ->
     )
 
 
+def unranked_races(entries: DataFrame, headings: DataFrame, features: DataFrame) -> DataFrame:
+    """The races with entries that have no row in ``features``, with the reason."""
+    on_cards = headings.groupBy(F.col("race_id").try_cast("long").alias("race_id")).agg(
+        F.bool_or(F.isnull("problem")).alias("is_live")
+    )
+    problem = first_that_holds(
+        {
+            "no_card": F.isnull("is_live"),
+            "no_complete_card": ~F.col("is_live"),
+            "no_entered_horse_on_card": F.lit(True),
+        }
+    )
+    races = entries.select("race_id").subtract(features.select("race_id").distinct())
+    return races.join(on_cards, "race_id", "left").select("race_id", problem.alias("problem"))
+
+
 def odds_quotes(cards: DataFrame) -> DataFrame:
     """Each horse's first positive win odds on each download, accepted or not."""
     rows = card_runners(cards, keep=["fetched_at"])

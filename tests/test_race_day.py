@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -132,6 +132,56 @@ def test_one_race_is_built_from_its_live_card_and_the_saved_form(spark, tmp_path
     )
 
 
+def test_saved_form_serves_only_the_entries_that_it_covers(spark, tmp_path):
+    def form_after(days, finish, **options):
+        data = write_tables(
+            tmp_path,
+            race_entries=[{"race_date": date(2024, 6, day), "horse_id": "1"} for day in days],
+            horse_runs_refresh=[{"horse_id": "1", "finish": finish}],
+            race_cards=[card(1, 0, card_page((1, 2.0)))],
+        )
+        features = race_day.prediction_features(spark, data, tmp_path / "out", **options)
+        return {row.date.day: row.rank_3races for row in features.collect()}
+
+    assert form_after([15], "4") == {15: 4.0}
+    assert form_after([15, 22], "6") == {15: 4.0, 22: 6.0}
+    assert form_after([15], "8", recompute_form=True) == {15: 8.0}
+
+
+def test_each_race_day_uses_the_history_delivered_by_then(spark, tmp_path):
+    first, second = date(2024, 6, 15), date(2024, 6, 16)
+    midnight, before = datetime(2024, 6, 15), datetime(2024, 6, 14, 23, 59)
+    data = write_tables(
+        tmp_path,
+        race_entries=[
+            {"race_date": day, "horse_id": horse} for day in (first, second) for horse in "123"
+        ],
+        race_cards=[card(1, 0, card_page((1, 2.0), (2, 3.0), (3, 4.0)))],
+        horse_runs=[{"horse_id": horse, "scraped_at": datetime(2030, 1, 1)} for horse in "123"],
+        horse_runs_refresh=[
+            {"horse_id": "01", "finish": "7", "scraped_at": midnight},
+            {"horse_id": "2", "finish": "中", "scraped_at": before},
+        ],
+    )
+    shown = ["date", "horse_id", "rank_3races", "refreshed"]
+    expected = [(first, 1, 2.0, False), (second, 1, 7.0, True)]
+    expected += [
+        (day, *rest) for day in (first, second) for rest in ((2, None, True), (3, 2.0, False))
+    ]
+    assert_same_rows(
+        race_day.successive_race_days(spark, data, tmp_path / "out").select(shown), expected
+    )
+
+    other_day = set(tmp_path.glob(f"out/*{second}.tsv/*"))
+    write_tables(tmp_path, horse_runs=[])
+    for reuse_form, rank in ((True, 2.0), (False, None)):
+        again = race_day.race_day_features(
+            spark, data, str(first), tmp_path / "out", None, reuse_form
+        )
+        assert_same_rows(again.select("horse_id", "rank_3races"), [(1, rank), (2, None), (3, rank)])
+    assert other_day and set(tmp_path.glob(f"out/*{second}.tsv/*")) == other_day
+
+
 def test_race_eve_works_from_pages_alone(spark, sample_dir, tmp_path):
     fetches = read_rows(f"{sample_dir}/page_fetches.parquet")
     entered = page_reader.entered_horses(fetches, f"{MEETING_DAY:%Y%m%d}")
