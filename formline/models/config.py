@@ -16,11 +16,11 @@ from formline.sources import storage
 class Boosting:
     """The number and shape of the boosted trees."""
 
-    trees: int = 10
-    depth: int = 3
-    step_size: float = 0.5
-    min_leaf_rows: int = 100
-    bins: int = 64
+    trees: int = 100
+    depth: int = 5
+    step_size: float = 0.1
+    min_leaf_rows: int = 20
+    bins: int = 255
     seed: int = 100
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formline.functions.text import finite
 from formline.models.config import ModelConfig, read_model_config, write_model_config
+from formline.operators.encoding import quantile_edges
 from formline.operators.metrics import constant_log_loss, log_loss
 from formline.operators.ranking import position_within
 from formline.operators.relational import collect_at_most, require_columns, small_table
@@ -30,10 +35,15 @@ RANKING = schema(
     **typed_columns(*ENTRY_KEY, "umaban", "tansho_odds", "popularity"), pred=DOUBLE, position=INT
 )
 
-# MLlib's trees reject missing values. Below every real value, one split can single them out.
-_MISSING = -1e30
-_FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# MLlib's trees reject missing values. In a bin below all others, one split can single them out.
+_MISSING = -math.inf
+_LOWEST_NUMBER = -sys.float_info.max
+# MLlib takes its split candidates from a sample of ``maxBins`` squared rows, drawn per partition.
+# This is the most that it can square. So it reads every row, and finds exactly our own bins.
+_UNSAMPLED = 46_340
+# Training rows are dealt to tasks by their number alone, so that sums are added up alike anywhere.
+_ROWS_PER_TASK = (10_000, 1_000_000)
+_SMALL_TASKS = 64
 
 
 def with_time_split(rows: DataFrame, test_start: str) -> DataFrame:
@@ -48,51 +58,62 @@ def split_of(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _input_vector(rows: DataFrame, features: Sequence[str]) -> Column:
+def _numbers(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     require_columns(rows, features, "The win model's input")
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in features]
-    return array_to_vector(F.array(*values))
+    return [finite(F.col(name).cast("double")).alias(name) for name in features]
 
 
-def _training_examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Vectors and labels in a layout that depends on the rows alone.
+def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add ``features``, the numbers of the bins in which a row's inputs lie."""
+    values, bins = ([f"_{kind}_{name}" for name in edges] for kind in ("value", "bin"))
+    filled = [F.coalesce(number, F.lit(_MISSING)) for number in _numbers(rows, list(edges))]
+    splits = [[_MISSING, _LOWEST_NUMBER, *lowest[1:], math.inf] for lowest in edges.values()]
+    binning = Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins)
+    binned = binning.transform(rows.withColumns(dict(zip(values, filled))))
+    return binned.select(*rows.columns, array_to_vector(F.array(*bins)).alias("features"))
 
-    MLlib takes its split candidates from a sample of each partition, so a seed fixes the model
-    only together with the layout.
-    """
-    spark, vector, n_rows = rows.sparkSession, _input_vector(rows, features), rows.count()
+
+def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    return _with_bin_vector(rows, edges).select("features", F.col("target").alias("label"))
+
+
+def _training_examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    n_rows = rows.count()
     if n_rows == 0:
         # With nothing to learn from, one blank winner and one blank loser give even chances.
-        blank = array_to_vector(F.lit([_MISSING] * len(features)))
-        return spark.range(0, 2, 1, 1).select(blank.alias("features"), F.col("id").alias("label"))
-    tasks = max(
-        min(math.ceil(n_rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(n_rows / _MOST_ROWS_PER_TASK),
-    )
-    laid_out = rows.repartition(tasks, *RUNNER_KEY).sortWithinPartitions(RUNNER_KEY)
-    return laid_out.select(vector.alias("features"), F.col("target").alias("label"))
+        blank = array_to_vector(F.lit([0.0] * len(edges))).alias("features")
+        return rows.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").alias("label"))
+    most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
+    laid_out = rows.repartition(max(min(most, _SMALL_TASKS), fewest), *RUNNER_KEY)
+    # Boosting runs hundreds of small jobs, and each would carry the whole plan along.
+    return storage.checkpointed(_examples(laid_out.sortWithinPartitions(RUNNER_KEY), edges))
 
 
 @dataclass(frozen=True)
 class WinModel:
-    """Fitted trees, together with the configuration they were fitted under."""
+    """Fitted trees, the ``edges`` of the bins they split on, and the configuration of the fit."""
 
     config: ModelConfig
+    edges: dict[str, list[float]]
     trees: GBTClassificationModel
 
     @classmethod
     def fit(cls, rows: DataFrame, config: ModelConfig) -> WinModel:
-        """Fit on runners that have the configured features and a 0/1 ``target``."""
+        """Fit on runners that have the configured features and a 0/1 ``target``.
+
+        The same rows give the same model, whatever their order and the size of the cluster.
+        """
         boosting = config.boosting
+        edges = quantile_edges(rows.select(_numbers(rows, config.features)), boosting.bins)
         classifier = GBTClassifier(
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
             stepSize=boosting.step_size,
             minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=boosting.bins,
+            maxBins=_UNSAMPLED,
             seed=boosting.seed,
         )
-        return cls(config, classifier.fit(_training_examples(rows, config.features)))
+        return cls(config, edges, classifier.fit(_training_examples(rows, edges)))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -106,28 +127,27 @@ class WinModel:
         config = read_model_config(spark, f"{path}/config.yaml")
         if used_with is not None:
             config.require_same_inputs(used_with)
-        return cls(config, GBTClassificationModel.load(path))
+        edges = json.loads(storage.read_text(spark, f"{path}/bin_edges.json"))
+        return cls(config, edges, GBTClassificationModel.load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save as an ordinary MLlib model folder, with the configuration inside it."""
+        """Save as an ordinary MLlib model folder, with the configuration and the bins inside it."""
         self.trees.write().overwrite().save(path)
         write_model_config(spark, self.config, f"{path}/config.yaml")
+        storage.write_text(spark, f"{path}/bin_edges.json", json.dumps(self.edges))
         storage.write_text(spark, f"{path}/{storage.SUCCESS_MARKER}", "")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the probability of winning. It is not normalised within a race."""
-        inputs = rows.withColumn("features", _input_vector(rows, self.config.features))
-        pred = vector_to_array("probability")[1]
-        return self.trees.transform(inputs).select(*rows.columns, pred.alias("pred"))
+        scored = self.trees.transform(_with_bin_vector(rows, self.edges))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("pred"))
 
     def log_loss_by_trees(self, rows: DataFrame) -> list[float | None]:
         """The log loss after the first tree, the first two, and so on; ``None`` without rows."""
         if rows.isEmpty():
             return [None] * self.trees.getNumTrees
-        vector = _input_vector(rows, self.config.features)
-        examples = rows.select(vector.alias("features"), F.col("target").alias("label"))
         # MLlib's logistic loss is twice the log loss.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(examples)]
+        return [loss / 2 for loss in self.trees.evaluateEachIteration(_examples(rows, self.edges))]
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, numbered from the largest."""
@@ -158,9 +178,13 @@ def loss_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def ranking(model: WinModel, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Score race-day rows and number each race's runners, the likeliest winner first."""
-    shown = [name for name in RANKING.names if name != "position"]
-    scored = model.score(features).select(*keep, *shown)
+def with_positions(scored: DataFrame) -> DataFrame:
+    """Number each race's runners by ``pred``, the likeliest winner first."""
     placed = position_within(scored, ["date", "race_id"], [F.desc("pred"), "horse_id"])
     return placed.withColumn("position", F.col("position").cast("int"))
+
+
+def ranking(model: WinModel, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Score race-day rows and give each its position in its race."""
+    shown = [name for name in RANKING.names if name != "position"]
+    return with_positions(model.score(features).select(*keep, *shown))

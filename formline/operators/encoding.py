@@ -1,4 +1,4 @@
-"""One-hot encoding whose vocabulary is a table, so columns may have any number of values."""
+"""Model inputs: quantile bins, and one-hot encoding for columns with any number of values."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.ranking import number_rows
+from formline.operators.ranking import number_rows, total_before
+from formline.operators.relational import collect_at_most
 from formline.operators.skew import splittable_join
 from formline.sources.storage import materialize
 
@@ -40,3 +41,19 @@ def sparse_indicators(df: DataFrame, ids: Sequence[str], columns: Sequence[str])
     cells, indicators = _cells(df, ids, columns), indicator_table(df, columns)
     encoded = splittable_join(cells, indicators, ["column_name", "value"])
     return encoded.select(*ids, "indicator", "indicator_idx")
+
+
+def quantile_edges(df: DataFrame, n_bins: int) -> dict[str, list[float]]:
+    """Per column of doubles, the lowest value in each of up to ``n_bins`` equally full bins.
+
+    Every row counts and nothing is approximated, so the edges depend on the values alone. Equal
+    values share a bin, and nulls are in none.
+    """
+    counts = materialize(_cells(df, [], df.columns).groupBy("column_name", "value").count())
+    placed = total_before(counts, ["column_name"], ["value"], "count", "before")
+    bin_no = F.floor(F.col("before") * n_bins / max(df.count(), 1))
+    lowest = placed.groupBy("column_name", bin_no).min("value")
+    edges: dict[str, list[float]] = {name: [] for name in df.columns}
+    for name, _, value in sorted(collect_at_most(lowest, n_bins * len(edges))):
+        edges[name].append(value)
+    return edges

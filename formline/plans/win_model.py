@@ -1,7 +1,8 @@
 """Training, judging and applying the win model.
 
 Jobs that judge or apply the model take ``model_dir``, the ``win_model`` folder of an earlier
-:func:`train_win_model`. Without it they train first, and the same data gives the same model.
+:func:`train_win_model`. Without it, those that judge the model train it first, and the same data
+gives the same model. Scoring race cards never trains.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from formline.operators.relational import cut_at, small_table, union_all, union_
 from formline.plans.inputs import Inputs
 from formline.plans.race_day import prediction_features
 from formline.racing import betting
+from formline.racing.cleaning import typed_payouts
 from formline.racing.form import POPULATION
 from formline.schemas import BOOLEAN, DOUBLE, INT, RUNNER_KEY, schema
 from formline.session import concurrently
 from formline.sources.outputs import Outputs
-from formline.sources.storage import materialize
+from formline.sources.storage import materialize, read_snapshot
 
 TEST_START = "2023-10-01"
 MODEL_FOLDER = "win_model"
+IMPORTANCES = "win_importances"
 
 
 def _labelled_features(inputs: Inputs, test_start: str) -> DataFrame:
@@ -38,44 +41,43 @@ def _labelled_features(inputs: Inputs, test_start: str) -> DataFrame:
 
 
 def _model_and_rows(
-    spark: SparkSession, data_dir: str, test_start: str, model_dir: str | None
+    inputs: Inputs, test_start: str, model_dir: str | None, config_path: str | None
 ) -> tuple[WinModel, DataFrame]:
-    inputs = Inputs(spark, data_dir)
     rows = _labelled_features(inputs, test_start)
     if model_dir is not None:
-        return WinModel.load(spark, model_dir), rows
-    return WinModel.fit(split_of(rows, "train"), inputs.model_config()), rows
+        return WinModel.load(inputs.spark, model_dir), rows
+    return WinModel.fit(split_of(rows, "train"), inputs.model_config(config_path)), rows
 
 
-def _publish(model: WinModel, outputs: Outputs) -> None:
-    """Write ``win_importances`` and then ``win_model``."""
-    outputs.save(win_importances=model.importances(outputs.spark))
-    model.save(outputs.spark, outputs.path(MODEL_FOLDER))
+def train_and_judge(
+    rows: DataFrame,
+    config: ModelConfig,
+    outputs: Outputs,
+    model_name: str = MODEL_FOLDER,
+    importances_name: str = IMPORTANCES,
+) -> DataFrame:
+    """Fit on the training rows, write the model and its reports, and score the test rows."""
+    spark, model = outputs.spark, WinModel.fit(split_of(rows, "train"), config)
 
+    def judge() -> DataFrame:
+        (scored,) = outputs.save(win_scores=model.score(rows).select(*HELD_OUT.names, "split"))
+        outputs.save(win_log_loss=loss_report(scored))
+        return split_of(scored, "test").drop("split")
 
-def train_and_judge(rows: DataFrame, config: ModelConfig, outputs: Outputs) -> DataFrame:
-    """Fit on the training rows, write the model and its reports, and score the test rows."""
-    model = WinModel.fit(split_of(rows, "train"), config)
-    scored = model.score(rows)
-    concurrently(
-        outputs.spark,
-        lambda: _publish(model, outputs),
-        lambda: outputs.save(win_log_loss=loss_report(scored)),
-    )
-    return split_of(scored, "test").select(HELD_OUT.names)
+    return concurrently(
+        spark,
+        judge,
+        lambda: outputs.save(**{importances_name: model.importances(spark)}),
+        lambda: model.save(spark, outputs.path(model_name)),
+    )[0]
 
 
 def saved_model(
     inputs: Inputs, outputs: Outputs, model_dir: str | None, config_path: str | None
 ) -> WinModel:
-    """Load the model in ``model_dir``, or else the output folder's, training that if need be."""
-    spark, config = inputs.spark, inputs.model_config(config_path)
-    if model_dir is None:
-        model_dir = outputs.path(MODEL_FOLDER)
-        if not WinModel.is_saved(spark, model_dir):
-            training = split_of(_labelled_features(inputs, TEST_START), "train")
-            _publish(WinModel.fit(training, config), outputs)
-    return WinModel.load(spark, model_dir, config)
+    """Load the model in ``model_dir``, or else the one that was trained into the output folder."""
+    folder = f"{outputs.folder}/{MODEL_FOLDER}" if model_dir is None else model_dir
+    return WinModel.load(inputs.spark, folder, inputs.model_config(config_path))
 
 
 def time_split(spark: SparkSession, data_dir: str, test_start: str = TEST_START) -> DataFrame:
@@ -90,14 +92,16 @@ def train_win_model(
     out_dir: str | None = None,
     test_start: str = TEST_START,
     config_path: str | None = None,
+    model_name: str = MODEL_FOLDER,
+    importances_name: str = IMPORTANCES,
 ) -> DataFrame:
     """Train the win model on the races before ``test_start``, and score the later ones.
 
-    Writes ``win_model``, ``win_importances`` and ``win_log_loss``.
+    Writes the model, its importances, ``win_log_loss``, and all rows' scores as ``win_scores``.
     """
-    inputs = Inputs(spark, data_dir)
-    config = inputs.model_config(config_path)
-    return train_and_judge(_labelled_features(inputs, test_start), config, Outputs(spark, out_dir))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    config, rows = inputs.model_config(config_path), _labelled_features(inputs, test_start)
+    return train_and_judge(rows, config, outputs, model_name, importances_name)
 
 
 def ranked_prediction(
@@ -107,20 +111,32 @@ def ranked_prediction(
     model_dir: str | None = None,
     config_path: str | None = None,
     race_id: str | None = None,
+    recompute_form: bool = False,
 ) -> DataFrame:
     """Score race-day runners with the saved model and rank each race, likeliest winner first.
 
-    Writes what :func:`~formline.plans.race_day.prediction_features` writes.
+    Fails unless ``model_dir`` or else ``out_dir`` holds a model. Writes what
+    :func:`~formline.plans.race_day.prediction_features` writes.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    model, features = concurrently(
-        spark,
-        lambda: saved_model(inputs, outputs, model_dir, config_path),
-        lambda: prediction_features(spark, data_dir, outputs.folder, race_id),
-    )
+    outputs = Outputs(spark, out_dir)
+    model = saved_model(Inputs(spark, data_dir), outputs, model_dir, config_path)
+    features = prediction_features(spark, data_dir, outputs.folder, race_id, recompute_form)
     return ranking(model, features)
 
 
+def train_and_rank(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test_start: str = TEST_START,
+    config_path: str | None = None,
+) -> DataFrame:
+    """Run :func:`train_win_model`, and then :func:`ranked_prediction` with the model it saved."""
+    folder = Outputs(spark, out_dir).folder
+    train_win_model(spark, data_dir, folder, test_start, config_path)
+    return ranked_prediction(spark, data_dir, folder, config_path=config_path)
+
+
 def win_feature_importance(
     spark: SparkSession,
     data_dir: str,
@@ -130,25 +146,35 @@ def win_feature_importance(
 ) -> DataFrame:
     """Rank the model's inputs by their share of the gain of its splits.
 
-    A model trained here is written as ``win_model``, with ``win_importances`` beside it.
+    Without ``model_dir`` this is the model in ``out_dir``, trained there if there is none.
     """
-    model = saved_model(Inputs(spark, data_dir), Outputs(spark, out_dir), model_dir, config_path)
-    return model.importances(spark)
+    outputs = Outputs(spark, out_dir)
+    if model_dir is None and not WinModel.is_saved(spark, f"{outputs.folder}/{MODEL_FOLDER}"):
+        train_win_model(spark, data_dir, outputs.folder, config_path=config_path)
+    return saved_model(Inputs(spark, data_dir), outputs, model_dir, config_path).importances(spark)
 
 
 def win_model_log_loss(
-    spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_start: str = TEST_START,
+    model_dir: str | None = None,
+    config_path: str | None = None,
 ) -> DataFrame:
     """Report the model's log loss on training and test rows, beside that of the base rate."""
-    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    model, rows = _model_and_rows(Inputs(spark, data_dir), test_start, model_dir, config_path)
     return loss_report(model.score(rows))
 
 
 def win_model_learning_curve(
-    spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_start: str = TEST_START,
+    model_dir: str | None = None,
+    config_path: str | None = None,
 ) -> DataFrame:
     """Follow training and test log loss tree by tree, to see where more trees stop helping."""
-    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    model, rows = _model_and_rows(Inputs(spark, data_dir), test_start, model_dir, config_path)
     curves = (model.log_loss_by_trees(split_of(rows, split)) for split in ("train", "test"))
     points = [(n_trees, *losses) for n_trees, losses in enumerate(zip(*curves), start=1)]
     layout = schema(n_trees=INT, train_log_loss=DOUBLE, test_log_loss=DOUBLE)
@@ -160,24 +186,53 @@ def win_model_calibration(
     data_dir: str,
     test_start: str = TEST_START,
     model_dir: str | None = None,
+    config_path: str | None = None,
     bands: int = 10,
 ) -> DataFrame:
     """Compare predicted and actual win rates over equal bands of held-out scores."""
-    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
-    held_out = model.score(split_of(rows, "test"))
+    model, rows = _model_and_rows(Inputs(spark, data_dir), test_start, model_dir, config_path)
+    held_out = materialize(model.score(split_of(rows, "test")).select(HELD_OUT.names))
     return calibration_bands(held_out, "target", "pred", RUNNER_KEY, bands).withColumnsRenamed(
         {"mean_score": "mean_pred", "n_positive": "n_winners", "positive_rate": "win_rate"}
     )
 
 
 def model_pick_returns(
-    spark: SparkSession, data_dir: str, test_start: str = TEST_START, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_start: str = TEST_START,
+    model_dir: str | None = None,
+    config_path: str | None = None,
 ) -> DataFrame:
     """Judge the model race by race: did its top pick win, and what did a flat bet return?"""
-    model, rows = _model_and_rows(spark, data_dir, test_start, model_dir)
+    model, rows = _model_and_rows(Inputs(spark, data_dir), test_start, model_dir, config_path)
     return betting.top_picks(model.score(split_of(rows, "test")))
 
 
+def box_bet_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    box_sizes: Sequence[int] = (1, 2, 3, 4, 5),
+    scores: str | None = None,
+    test_start: str = TEST_START,
+    model_dir: str | None = None,
+    config_path: str | None = None,
+) -> DataFrame:
+    """Backtest betting every combination of each race's top picks, the model's and the market's.
+
+    ``scores`` is a Parquet table of held-out scores, such as the ``win_scores.parquet`` of
+    :func:`train_win_model`. With it, nothing is trained or scored.
+    """
+    inputs = Inputs(spark, data_dir)
+    if scores is None:
+        model, rows = _model_and_rows(inputs, test_start, model_dir, config_path)
+        scored = model.score(rows)
+    else:
+        scored = read_snapshot(spark, str(scores))
+    held_out = split_of(scored, "test") if "split" in scored.columns else scored
+    return betting.box_returns(held_out, typed_payouts(inputs.raw("race_payouts")), box_sizes)
+
+
 def win_model_walk_forward(
     spark: SparkSession,
     data_dir: str,
@@ -222,15 +277,15 @@ def win_model_tuning(
     test_start: str = TEST_START,
     validation_days: int = 92,
     depths: Sequence[int] = (2, 4),
-    step_sizes: Sequence[float] = (0.2, 0.5),
+    step_sizes: Sequence[float] = (0.1, 0.3),
     config_path: str | None = None,
 ) -> DataFrame:
     """Search tree depth, step size and number of trees on the days just before ``test_start``.
 
-    Each pair of depth and step size is fitted once, on the races before those days, and judged
-    after every tree. The best is fitted again on all races before ``test_start``, so test rows
-    influence nothing. Returns one row per pair, with its best number of trees. Writes the best
-    as ``win_model``, with ``win_importances`` and ``win_log_loss``.
+    Each pair of depth and step size is fitted once with the configured number of trees, on the
+    races before those days, and judged after every tree. The best is fitted again on all races
+    before ``test_start``, so test rows influence nothing. Returns one row per pair, with its best
+    number of trees. Writes for the best what :func:`train_win_model` writes.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     config = inputs.model_config(config_path)

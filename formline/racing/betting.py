@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import combinations, permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.metrics import binary_outcomes, log_loss
+from formline.operators.ranking import top_per_group
+from formline.operators.relational import one_row_each
 from formline.operators.skew import splittable_join
 
 # Payouts are quoted per this many yen.
 STAKE = 100
 # The bets on a single horse: win and place.
 SINGLE_BETS = ("単勝", "複勝")
+# The bets on horse numbers: how many a ticket names, and whether their order counts.
+TICKET_SHAPES = {
+    "単勝": (1, False),
+    "複勝": (1, False),
+    "馬連": (2, False),
+    "ワイド": (2, False),
+    "馬単": (2, True),
+    "三連複": (3, False),
+    "三連単": (3, True),
+}
 
 
 def market_metrics(rows: DataFrame) -> DataFrame:
@@ -71,3 +86,70 @@ def top_picks(scored: DataFrame) -> DataFrame:
             F.when(hit, STAKE * F.col("pick.tansho_odds")).otherwise(0.0).alias("returned"),
         )
     )
+
+
+def _leading_numbers(scored: DataFrame, n: int) -> DataFrame:
+    """Per race and ``picker``, model or market: its ``picks``, the first ``n`` horse numbers."""
+    standings = {
+        "model": {"standing": -F.max("pred")},
+        "market": {"standing": F.min("popularity").cast("double")},
+    }
+    numbers = scored.dropna(subset="umaban").groupBy("race_id", "umaban")
+    ranked = numbers.agg(one_row_each("picker", standings))
+    leading = top_per_group(
+        ranked, ["race_id", "picker"], [F.asc_nulls_last("standing"), "umaban"], n
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "umaban")))
+    return leading.groupBy("race_id", "picker").agg(in_order["umaban"].alias("picks"))
+
+
+def _ticket_places(n: int) -> Column:
+    """The tickets of a row's ``bet_type`` within ``n`` picks, as lists of places from 1."""
+    listed = []
+    for bet_type, (n_horses, is_ordered) in TICKET_SHAPES.items():
+        tickets = (permutations if is_ordered else combinations)(range(1, n + 1), n_horses)
+        as_text = F.lit(str(list(map(list, tickets))))
+        listed.append(
+            F.when(F.col("bet_type") == bet_type, F.from_json(as_text, "array<array<int>>"))
+        )
+    return F.coalesce(*listed)
+
+
+def box_returns(scored: DataFrame, payouts: DataFrame, box_sizes: Sequence[int]) -> DataFrame:
+    """What a stake on every ticket among a race's top picks returned, by picker, bet and box size.
+
+    A race is bet on only where it has payouts of the bet type. Each ticket is settled once, and
+    then counts for every box large enough to hold it.
+    """
+    if not box_sizes or min(box_sizes) < 1:
+        raise ValueError("A box holds at least one horse")
+    winning = payouts.where(F.col("bet_type").isin(*TICKET_SHAPES)).drop("popularity")
+    settled = winning.select("race_id", "bet_type").distinct()
+    numbers = F.transform("places", lambda place: F.get("picks", place - 1))
+    is_ordered = F.col("bet_type").isin([bet for bet, shape in TICKET_SHAPES.items() if shape[1]])
+    ticket = F.when(is_ordered, F.array_join(numbers.cast("array<string>"), "→")).otherwise(
+        F.array_join(F.sort_array(numbers).cast("array<string>"), "-")
+    )
+    bets = (
+        splittable_join(_leading_numbers(scored, max(box_sizes)), settled, ["race_id"])
+        .select("*", F.posexplode(_ticket_places(max(box_sizes))).alias("ticket_no", "places"))
+        .withColumns({"smallest_box": F.array_max("places"), "ticket": ticket})
+        .where(F.col("smallest_box") <= F.size("picks"))
+    )
+    # A race's first ticket is in every box that holds any, so it stands for the race.
+    tallies = {
+        "n_races": F.count_if(F.col("ticket_no") == 0),
+        "n_tickets": F.count("*"),
+        "n_hits": F.count("payout"),
+        "total_payout": F.zeroifnull(F.sum("payout")),
+    }
+    return (
+        splittable_join(bets, winning, ["race_id", "bet_type", "ticket"], "left")
+        .groupBy("picker", "bet_type", "smallest_box")
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .withColumn("box_size", F.explode(F.lit(sorted(set(box_sizes)))))
+        .where(F.col("smallest_box") <= F.col("box_size"))
+        .groupBy("picker", "bet_type", "box_size")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .withColumn("return_rate", F.col("total_payout") / (STAKE * F.col("n_tickets")))
+    )

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from formline.models.config import Boosting, read_model_config, write_model_config
 from formline.session import build_session
 from tests.helpers import as_if_large, settings
 
@@ -26,16 +28,31 @@ def spark() -> SparkSession:
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables that whole jobs are tested on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with enough winners to hold the models to their accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def few_trees(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A configuration file for tests that need some win model, but not the best."""
+    path = str(tmp_path_factory.mktemp("config") / "few_trees.yaml")
+    boosting = Boosting(trees=10, depth=3, step_size=0.5, min_leaf_rows=100)
+    write_model_config(spark, replace(read_model_config(spark), boosting=boosting), path)
+    return path
 
 
 @pytest.fixture(params=["no hot keys", "hot keys"])

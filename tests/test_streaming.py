@@ -70,9 +70,9 @@ def run_with_a_stop(spark, sample_dir, data_dir, tmp_path, monkeypatch):
 
 
 @pytest.fixture(scope="module")
-def model_dir(spark, sample_dir, tmp_path_factory):
+def model_dir(spark, sample_dir, few_trees, tmp_path_factory):
     folder = tmp_path_factory.mktemp("model")
-    win_model.train_win_model(spark, sample_dir, folder)
+    win_model.train_win_model(spark, sample_dir, folder, config_path=few_trees)
     return f"{folder}/win_model"
 
 

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from itertools import permutations, product
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.functions.codes import Codebook
+from formline.models import win
 from formline.models.config import Boosting, ModelConfig, read_model_config
 from formline.models.win import WinModel, loss_report, split_of, with_time_split
-from formline.plans import race_day, sql, win_model
+from formline.plans import race_day, sql, streams, win_model
 from tests.builders import write_tables
-from tests.helpers import area_under_roc, assert_same_rows, database, read_rows, rows_of
+from tests.helpers import area_under_roc, assert_same_rows, database, read_rows, rows_of, settings
 
 TEST_START = date(2023, 10, 1)
 
@@ -81,6 +84,41 @@ class TestTrainedModel:
         np.testing.assert_allclose(picks.returned, np.where(best.target, 100 * best.tansho_odds, 0))
         assert picks.hit.mean() >= 0.22
 
+    def test_its_boxes_return_what_ticket_by_ticket_settling_does(
+        self, spark, large_sample_dir, trained
+    ):
+        paid = defaultdict(dict)
+        payouts = database(large_sample_dir).sql(sql.statement("clean_payouts")).fetchall()
+        for race_id, bet_type, ticket, payout, _ in payouts:
+            paid[race_id, bet_type][ticket] = payout
+        horses = {"単勝": 1, "複勝": 1, "馬連": 2, "ワイド": 2, "馬単": 2, "三連複": 3, "三連単": 3}
+        numbered, totals = trained.held_out.dropna(subset="umaban"), defaultdict(int)
+        for picker, column in (("model", "pred"), ("market", "popularity")):
+            ordered = numbered.sort_values([column, "umaban"], ascending=[picker == "market", True])
+            for race_id, numbers in ordered.groupby("race_id").umaban:
+                for (bet_type, n), size in product(horses.items(), (1, 2, 4)):
+                    tickets = {
+                        "→".join(map(str, ticket)) if bet_type[-1] == "単" else "-".join(
+                            map(str, sorted(ticket))
+                        )
+                        for ticket in permutations(list(dict.fromkeys(map(int, numbers)))[:size], n)
+                    }
+                    won = [
+                        payout
+                        for ticket, payout in paid[race_id, bet_type].items()
+                        if ticket in tickets
+                    ]
+                    if tickets and paid[race_id, bet_type]:
+                        totals[picker, bet_type, size] += np.array(
+                            [1, len(tickets), len(won), sum(won)]
+                        )
+        expected = [(*key, *sums.tolist(), sums[3] / sums[1] / 100) for key, sums in totals.items()]
+        scores = trained.folder / "win_scores.parquet"
+        assert_same_rows(
+            win_model.box_bet_backtest(spark, large_sample_dir, (1, 2, 4), scores), expected
+        )
+        assert totals["model", "単勝", 1][2] >= 0.2 * totals["model", "単勝", 1][1]
+
     def test_it_ranks_favourites_first(self, spark, large_sample_dir, trained, monkeypatch):
         monkeypatch.delattr(WinModel, "fit")
         job = win_model.ranked_prediction
@@ -92,7 +130,7 @@ class TestTrainedModel:
         assert favourites.pred.mean() >= 2 * outsiders.pred.mean()
 
 
-def test_later_races_never_influence_the_model(spark, sample_dir, tmp_path):
+def test_later_races_never_influence_the_model(spark, sample_dir, few_trees, tmp_path):
     split = database(sample_dir).sql(sql.statement("time_split")).fetchall()
     test_races = {str(race_id) for race_id, _, day, *_ in split if day >= TEST_START}
     results = [
@@ -104,14 +142,45 @@ def test_later_races_never_influence_the_model(spark, sample_dir, tmp_path):
     rewritten = write_tables(tmp_path, race_results=results, **unchanged)
 
     def scores(folder):
-        held_out = win_model.train_win_model(spark, folder)
+        held_out = win_model.train_win_model(spark, folder, config_path=few_trees)
         return set(rows_of(held_out.select("race_id", "horse_id", "pred")))
 
     assert scores(sample_dir) <= scores(rewritten)
 
 
-def test_walking_forward_scores_each_period_with_earlier_races_only(spark, sample_dir, tmp_path):
-    scored = win_model.win_model_walk_forward(spark, sample_dir, tmp_path).toPandas()
+def test_the_clusters_size_does_not_change_the_model(spark, monkeypatch):
+    chance, draw = F.xxhash64("id"), F.xxhash64("id", F.lit(1))
+    rows = spark.range(25_000).select(
+        F.col("id").alias("race_id"),
+        F.lit(1).alias("horse_id"),
+        chance.alias("chance"),
+        F.hash("id").alias("noise"),
+        (draw < chance).cast("int").alias("target"),
+    )
+
+    def scores(parallelism):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        monkeypatch.setattr(win, "_SMALL_TASKS", parallelism)
+        with settings(spark, {"spark.sql.shuffle.partitions": parallelism}):
+            config = ModelConfig(("chance", "noise"), Boosting(trees=3))
+            model = WinModel.fit(rows.repartition(parallelism), config)
+        return model.score(rows).select("race_id", "pred")
+
+    assert_same_rows(scores(2), scores(4))
+
+
+def test_scoring_never_trains_unasked(spark, sample_dir, few_trees, tmp_path):
+    for job in (win_model.ranked_prediction, streams.watch_race_day):
+        with pytest.raises(FileNotFoundError, match="no completely saved win model"):
+            job(spark, sample_dir, tmp_path)
+    ranked = win_model.train_and_rank(spark, sample_dir, tmp_path, config_path=few_trees)
+    assert not ranked.isEmpty()
+    assert WinModel.is_saved(spark, f"{tmp_path}/win_model")
+
+
+def test_walking_forward_uses_earlier_races_only(spark, sample_dir, few_trees, tmp_path):
+    job = win_model.win_model_walk_forward
+    scored = job(spark, sample_dir, tmp_path, config_path=few_trees).toPandas()
     days = [row[2] for row in database(sample_dir).sql(sql.statement("time_split")).fetchall()]
     starts = [TEST_START, date(2024, 1, 1), date(2024, 4, 1)]
     assert sorted(scored.date) == sorted(day for day in days if day >= TEST_START)
@@ -127,12 +196,13 @@ def test_walking_forward_scores_each_period_with_earlier_races_only(spark, sampl
 
 def test_tuning_saves_the_best_settings(spark, sample_dir, tmp_path):
     trials = win_model.win_model_tuning(
-        spark, sample_dir, tmp_path, depths=[2], step_sizes=[0.01, 0.5]
+        spark, sample_dir, tmp_path, depths=[1], step_sizes=[0.001, 0.3]
     ).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert best == min(trials, key=lambda trial: trial.validation_log_loss)
     saved = WinModel.load(spark, f"{tmp_path}/win_model").config.boosting
-    assert (saved.depth, saved.step_size, saved.trees) == (2, 0.5, best.trees)
+    assert (saved.depth, saved.step_size, saved.trees) == (1, 0.3, best.trees)
+    assert best.trees > 10
 
 
 def test_drift_describes_both_sides(spark, sample_dir):
