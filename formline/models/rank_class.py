@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators.encoding import indicator_table
@@ -16,10 +17,12 @@ from formline.operators.metrics import accuracy
 from formline.operators.relational import collect_at_most, small_table
 from formline.operators.sampling import undersample, with_stratified_split
 from formline.operators.skew import splittable_join
-from formline.schemas import DOUBLE, INT, LONG, TEXT, schema
+from formline.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
 from formline.session import concurrently
 from formline.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 CLASSES = (1, 2, 3, 4)
 WINNERS, ALSO_RANS = CLASSES[0], CLASSES[-1]
 NUMERIC_INPUTS = (
@@ -31,11 +34,21 @@ TEXT_INPUTS = ("jockey_name", "sex")
 TEST_SHARE = 0.3
 SPLIT_SEED = 0
 SAMPLING_SEED = 71
+# The share of the training rows on which penalties are compared, and the seed that picks them.
+VALIDATION_SHARE = 0.25
+VALIDATION_SEED = 1
+
+
+@dataclass(frozen=True)
+class Solver:
+    """The ridge penalty, and when the solver stops; the last two are MLlib's defaults.
+
+    Some penalty is needed to keep the weight of a jockey who never won finite.
+    """
 
-# A light ridge penalty keeps the weight of a jockey who never won finite.
-_PENALTY = 0.01
-_MAX_ITERATIONS = 50
-_TOLERANCE = 1e-3
+    penalty: float = 0.01
+    max_iterations: int = 100
+    tolerance: float = 1e-6
 
 
 def with_class_split(
@@ -89,7 +102,7 @@ class Study:
     def prepare(cls, labelled_results: DataFrame) -> Study:
         """Label, split and encode the results whose numeric inputs are all known."""
         inputs = labelled_results.select("line_id", "rank", *NUMERIC_INPUTS, *TEXT_INPUTS)
-        complete = materialize(inputs).dropna(subset=list(NUMERIC_INPUTS))
+        complete = materialize(inputs.dropna(subset=list(NUMERIC_INPUTS)))
         rows, indicators = concurrently(
             complete.sparkSession,
             lambda: with_class_split(complete),
@@ -105,8 +118,8 @@ class Study:
         vectors = assembler.transform(rows).select("line_id", "rank_class", "split", "features")
         return cls(materialize(vectors), indicators, len(NUMERIC_INPUTS) + n_indicators)
 
-    def fit(self, chosen: Column) -> LogisticRegressionModel:
-        """Fit a multinomial regression on the rows for which ``chosen`` holds."""
+    def fit(self, chosen: Column, solver: Solver = Solver()) -> LogisticRegressionModel:
+        """Fit a multinomial regression on the ``chosen`` rows, and warn if it did not converge."""
         # MLlib numbers its classes from 0.
         label = (F.col("rank_class") - WINNERS).alias("label")
         examples = self.rows.where(chosen).select("features", label)
@@ -116,9 +129,25 @@ class Study:
             classes = self.rows.sparkSession.range(0, len(CLASSES), 1, 1)
             examples = classes.select(blank, F.col("id").alias("label"))
         regression = LogisticRegression(
-            family="multinomial", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+            family="multinomial",
+            regParam=solver.penalty,
+            maxIter=solver.max_iterations,
+            tol=solver.tolerance,
         )
-        return regression.fit(examples)
+        model = regression.fit(examples)
+        if not has_converged(model):
+            logger.warning(
+                "The regression did not converge in %d iterations", solver.max_iterations
+            )
+        return model
+
+    def for_validation(self) -> Study:
+        """The training rows alone, split again, so that settings are chosen without test rows."""
+        training = self.rows.where(is_training()).drop("split")
+        rows = with_stratified_split(
+            training, "rank_class", "line_id", VALIDATION_SHARE, VALIDATION_SEED
+        )
+        return replace(self, rows=rows)
 
     def score(self, model: LogisticRegressionModel) -> DataFrame:
         """Every row's most probable class, ``pred``, and its probability of winning."""
@@ -148,6 +177,16 @@ class Study:
         return numeric.unionByName(named.select(F.col("indicator").alias("feature"), "coefficient"))
 
 
+def has_converged(model: LogisticRegressionModel) -> bool:
+    return model.summary.totalIterations < model.getMaxIter()
+
+
+def fit_report(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
+    """One row: the ``penalty``, the solver's ``iterations``, and whether it ``converged``."""
+    row = model.getRegParam(), model.summary.totalIterations, has_converged(model)
+    return small_table(spark, [row], schema(penalty=DOUBLE, iterations=INT, converged=BOOLEAN))
+
+
 def accuracy_report(scored: DataFrame) -> DataFrame:
     return scored.groupBy("split").agg(
         F.count("*").alias("n_rows"), accuracy("rank_class", "pred").alias("accuracy")

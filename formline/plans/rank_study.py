@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.models import rank_class
-from formline.models.rank_class import Study
+from formline.models.rank_class import Solver, Study
 from formline.operators.encoding import sparse_indicators
+from formline.operators.metrics import log_loss
 from formline.operators.ranking import number_rows
-from formline.operators.relational import union_labelled
+from formline.operators.relational import union_all, union_labelled
 from formline.plans.cleaning import clean_results_labelled
 from formline.session import concurrently
 from formline.sources.outputs import Outputs
@@ -43,40 +45,72 @@ def one_hot_encode(
     return sparse_indicators(clean_results_labelled(spark, data_dir), ["line_id"], columns)
 
 
-def rank_class_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _study(spark: SparkSession, data_dir: str) -> Study:
+    return Study.prepare(clean_results_labelled(spark, data_dir))
+
+
+def _fit_and_score(
+    study: Study, chosen: Column, solver: Solver, outputs: Outputs, name: str
+) -> DataFrame:
+    model = study.fit(chosen, solver)
+    tables = {
+        f"{name}_scores": study.score(model),
+        f"{name}_fit": rank_class.fit_report(outputs.spark, model),
+    }
+    scored, _ = outputs.save(**tables)
+    outputs.save(**{f"{name}_accuracy": rank_class.accuracy_report(scored)})
+    return scored
+
+
+def rank_class_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    penalty: float = Solver.penalty,
+    max_iterations: int = Solver.max_iterations,
+    tolerance: float = Solver.tolerance,
+) -> DataFrame:
     """Fit the four-class regression on the training rows, and score all rows.
 
-    Writes ``rank_class_accuracy``.
+    Writes ``rank_class_scores``, ``rank_class_accuracy``, and in ``rank_class_fit`` whether the
+    solver converged.
     """
-    study = Study.prepare(clean_results_labelled(spark, data_dir))
-    scored = study.score(study.fit(rank_class.is_training()))
-    Outputs(spark, out_dir).save(rank_class_accuracy=rank_class.accuracy_report(scored))
-    return scored
+    study, solver = _study(spark, data_dir), Solver(penalty, max_iterations, tolerance)
+    outputs = Outputs(spark, out_dir)
+    return _fit_and_score(study, rank_class.is_training(), solver, outputs, "rank_class")
 
 
 def rank_class_model_balanced(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    penalty: float = Solver.penalty,
+    max_iterations: int = Solver.max_iterations,
+    tolerance: float = Solver.tolerance,
 ) -> DataFrame:
     """Fit on undersampled training rows, so that not nearly everyone is predicted an also-ran.
 
-    Writes ``balanced_class_counts`` and ``balanced_accuracy``.
+    Writes ``balanced_class_counts``, ``balanced_scores``, ``balanced_accuracy`` and
+    ``balanced_fit``.
     """
-    study = Study.prepare(clean_results_labelled(spark, data_dir))
-    kept = rank_class.balanced_training(study.rows)
-    scored = study.score(study.fit(kept))
-    Outputs(spark, out_dir).save(
-        balanced_class_counts=study.rows.where(kept).groupBy("rank_class").count(),
-        balanced_accuracy=rank_class.accuracy_report(scored),
-    )
-    return scored
+    study, solver = _study(spark, data_dir), Solver(penalty, max_iterations, tolerance)
+    outputs, kept = Outputs(spark, out_dir), rank_class.balanced_training(study.rows)
+    outputs.save(balanced_class_counts=study.rows.where(kept).groupBy("rank_class").count())
+    return _fit_and_score(study, kept, solver, outputs, "balanced")
 
 
-def rank_class_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_class_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    penalty: float = Solver.penalty,
+    max_iterations: int = Solver.max_iterations,
+    tolerance: float = Solver.tolerance,
+) -> DataFrame:
     """Compare the plain and the balanced regression by confusion counts and accuracy."""
-    study = Study.prepare(clean_results_labelled(spark, data_dir))
+    study, solver = _study(spark, data_dir), Solver(penalty, max_iterations, tolerance)
 
     def evaluate(chosen: Column) -> DataFrame:
-        return rank_class.confusion_table(study.score(study.fit(chosen)))
+        return rank_class.confusion_table(study.score(study.fit(chosen, solver)))
 
     plain, balanced = concurrently(
         spark,
@@ -86,9 +120,34 @@ def rank_class_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({"plain": plain, "balanced": balanced}, "model")
 
 
-def rank_class_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_class_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    penalty: float = Solver.penalty,
+    max_iterations: int = Solver.max_iterations,
+    tolerance: float = Solver.tolerance,
+) -> DataFrame:
     """List the balanced regression's weights for winning by input name, in ascending order."""
-    study = Study.prepare(clean_results_labelled(spark, data_dir))
-    weights = study.win_coefficients(study.fit(rank_class.balanced_training(study.rows)))
+    study, solver = _study(spark, data_dir), Solver(penalty, max_iterations, tolerance)
+    weights = study.win_coefficients(study.fit(rank_class.balanced_training(study.rows), solver))
     numbered = number_rows(weights, ["coefficient", "feature"])
     return numbered.withColumn("position", F.col("position").cast("int"))
+
+
+def rank_class_penalties(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.001, 0.01, 0.1)
+) -> DataFrame:
+    """Compare ridge penalties by the log loss for winners, on a share of the training rows.
+
+    Test rows are neither fitted nor scored.
+    """
+    study = _study(spark, data_dir).for_validation()
+    loss = log_loss((F.col("rank_class") == rank_class.WINNERS).cast("int"), "p_win")
+
+    def trial(penalty: float) -> DataFrame:
+        model = study.fit(rank_class.is_training(), Solver(penalty))
+        (measured,) = study.score(model).where(~rank_class.is_training()).agg(loss).first()
+        report = rank_class.fit_report(spark, model)
+        return report.withColumn("validation_log_loss", F.lit(measured).cast("double"))
+
+    return union_all(concurrently(spark, *(partial(trial, penalty) for penalty in penalties)))
