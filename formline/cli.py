@@ -16,6 +16,7 @@ from formline.plans import (
     cleaning,
     collection,
     collection_run,
+    crawl_run,
     end_to_end,
     features,
     horses,
@@ -32,7 +33,7 @@ from formline.sources.tsv import export_tsv
 
 _JOB_MODULES = (
     collection, collection_run, cleaning, checks, features, horses, win_model, market, rank_study,
-    race_day, end_to_end, upkeep, streams,
+    race_day, end_to_end, crawl_run, upkeep, streams,
 )
 
 

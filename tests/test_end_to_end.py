@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from formline import cli
 from formline.models.win import WinModel
-from formline.plans import end_to_end, race_day, sql
+from formline.plans import end_to_end, race_day, sql, win_model
+from formline.plans.crawl_run import crawl_to_ranking_run
 from formline.plans.end_to_end import raw_to_ranking_run
+from formline.racing import cards
 from formline.sources.tsv import read_tsv
 from tests.builders import write_tables
 from tests.helpers import database, read_rows, rows_of
@@ -21,15 +25,26 @@ def health(rows, key):
     return len(rows), n_duplicates, sum(value is None for row in rows for value in row)
 
 
-def test_a_stopped_run_resumes_and_reports_every_stage(spark, sample_dir, tmp_path, monkeypatch):
+def files_of(folder):
+    return {table.stem: set(table.glob("part-*")) for table in folder.glob("*.parquet")}
+
+
+def redone_since(before, folder):
+    return {name for name, files in files_of(folder).items() if files != before.get(name)}
+
+
+def test_a_stopped_run_resumes_and_reports_every_stage(
+    spark, sample_dir, few_trees, tmp_path, monkeypatch
+):
+    run = partial(raw_to_ranking_run, spark, sample_dir, tmp_path, few_trees)
     with monkeypatch.context() as patch, pytest.raises(NameError):
         patch.delattr(end_to_end, "ranking")
-        raw_to_ranking_run(spark, sample_dir, tmp_path)
+        run()
     # The refresh is left half-written. Training is finished, and must not happen again.
     for name in ("_SUCCESS", "part-*"):
         next((tmp_path / "clean_refresh.parquet").glob(name)).unlink()
     monkeypatch.delattr(WinModel, "fit")
-    report = {row[0]: row[1:] for row in rows_of(raw_to_ranking_run(spark, sample_dir, tmp_path))}
+    report = {row[0]: row[1:] for row in rows_of(run())}
 
     keys = {"clean_race_info": slice(1), "upcoming_form": slice(1, 3)}
     for stage in set(report) & set(sql.names()):
@@ -57,10 +72,59 @@ def test_inputs_are_checked_before_any_stage(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_empty_tables_give_zeros(spark, tmp_path):
-    report = raw_to_ranking_run(spark, write_tables(tmp_path, **dict.fromkeys(RAW_INPUTS, [])))
+def test_empty_tables_give_zeros_and_new_rows_redo_their_stages(spark, few_trees, tmp_path):
+    data, out = write_tables(tmp_path, **dict.fromkeys(RAW_INPUTS, [])), tmp_path / "out"
+    report = raw_to_ranking_run(spark, data, out, few_trees)
     assert [row[1:] for row in rows_of(report)] == [(0, 0, 0)] * 9
 
+    before = files_of(out)
+    write_tables(tmp_path, race_entries=[{}], horse_runs_refresh=[{}])
+    report = raw_to_ranking_run(spark, data, out, few_trees)
+    assert {row[0] for row in rows_of(report) if row[1]} == {"clean_refresh", "upcoming_form"}
+    assert redone_since(before, out) == {
+        "clean_refresh",
+        "upcoming_form",
+        "rejected_cards",
+        "prediction_features",
+        "ranked_prediction",
+    }
+
+
+def test_a_day_is_ranked_from_pages_alone(spark, sample_dir, few_trees, tmp_path):
+    tables = {
+        name: read_rows(f"{sample_dir}/{name}.parquet")
+        for name in ("calendar_pages", "page_fetches", "meeting_cards", "code_labels")
+    }
+    data, out, eve = write_tables(tmp_path, **tables), tmp_path / "out", tmp_path / "eve"
+    run = partial(crawl_to_ranking_run, spark, data, out, config_path=few_trees, model_name="mine")
+    ranked = run()
+
+    race_day.race_eve_preparation(spark, data, eve)
+    write_tables(eve, race_cards=tables["meeting_cards"])
+    step_by_step = win_model.ranked_prediction(spark, eve, eve, f"{out}/mine")
+    assert_same_rows(ranked.select(step_by_step.columns), step_by_step)
+    features = read_tsv(spark, f"{eve}/prediction_features.tsv", cards.FEATURES)
+    shared = [name for name in ranked.columns if name in features.columns]
+    assert len(shared) == 14 and ranked.count() > 0
+    assert_same_rows(ranked.select(shared), features.select(shared))
+
+    before, race_id = files_of(out), ranked.first().race_id
+    write_tables(
+        tmp_path, meeting_cards=[c for c in tables["meeting_cards"] if c["race_id"] != str(race_id)]
+    )
+    assert run().where(f"race_id = {race_id}").isEmpty()
+    assert redone_since(before, out) == {
+        "card_headings",
+        "prediction_features",
+        "unranked_races",
+        "ranking",
+    }
+    assert {"race_id": race_id, "problem": "no_card"} in read_rows(out / "unranked_races.parquet")
+
+    untrained = run(test_start="2000-01-01").toPandas().sort_values("horse_id")
+    assert untrained.pred.isna().all()
+    assert (untrained.position == untrained.groupby("race_id").cumcount() + 1).all()
+
 
 def test_the_command_line_passes_a_jobs_parameters(spark, tmp_path, capsys):
     data = write_tables(tmp_path, race_results=[{}], race_headers=[{}], horse_runs=[{}])
