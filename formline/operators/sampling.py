@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from formline.operators.relational import collect_at_most
-from formline.sources.storage import briefly_stored
+from formline.sources.storage import materialize, scratch_scope
 
 Sizes = Mapping[Hashable, int]
 
@@ -23,7 +23,8 @@ def _per_class(label: str, values: Mapping[Hashable, Column]) -> Column:
 
 def _last_buckets(queue: DataFrame, label: str, quotas: Callable[[Sizes], Sizes]) -> list[Row]:
     """Per class with a quota: the bucket in which it runs out, and the places left for that."""
-    with briefly_stored(queue.groupBy(label, "_bucket").count()) as histogram:
+    with scratch_scope(queue.sparkSession):
+        histogram = materialize(queue.groupBy(label, "_bucket").count())
         sizes = dict(collect_at_most(histogram.groupBy(label).sum("count"), MAX_CLASSES))
         wanted = {key: F.lit(min(n, sizes.get(key, 0))) for key, n in quotas(sizes).items()}
         if not wanted:

@@ -102,8 +102,7 @@ def _saved_form(
     saved = storage.read_snapshot(spark, path)
     uncovered = entries.join(saved, ENTRY_KEY, "left_anti")
     if not uncovered.isEmpty():
-        with storage.briefly_stored(saved.unionByName(add_form(uncovered))) as widened:
-            saved = storage.snapshot(widened, path)
+        saved = storage.snapshot(storage.materialize(saved.unionByName(add_form(uncovered))), path)
     return saved.join(entries, ENTRY_KEY, "left_semi")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from formline.functions.html import page_tables, page_text
 from formline.functions.text import is_blank
 from formline.operators.skew import broadcast_if_small, splittable_join
-from formline.schemas import FETCH_ORDER, PAGE_KEY, RAW_TABLES, TEXT, extended
+from formline.schemas import PAGE_KEY, RAW_TABLES, TEXT, extended
 from formline.sources.loads import KeyedTable
+from formline.sources.storage import materialize
 
 # A result is final once published, so its first download stands. Other pages go stale.
 FINAL_KIND = "result"
@@ -25,31 +26,31 @@ def precedence() -> Column:
     return F.when(F.col("kind") == FINAL_KIND, earliest).otherwise(latest)
 
 
-def _except(fetches: DataFrame, losers: DataFrame) -> DataFrame:
-    """Leave out some downloads. Bytes are never sorted, and move only if the losers are many."""
-    ids = broadcast_if_small(losers.select("fetch_id"), otherwise="shuffle_hash")
-    return fetches.join(ids, "fetch_id", "left_anti").select(fetches.columns)
-
-
 def stored_pages(
     fetches: DataFrame, kind: str | None = None, kept: DataFrame | None = None
 ) -> DataFrame:
     """Each page's earliest non-empty download for results, and its latest for other kinds.
 
     With the downloads ``kept`` so far, only pages that are new or take precedence over those are
-    returned. The choice is made on narrow rows, and relies on ``fetch_id`` being unique.
+    returned. The choice is made on narrow rows. The pages' bytes are never sorted, and are
+    shuffled only if very many pages have several downloads. No two may share a ``fetch_id``.
     """
     candidates = fetches.where(~is_blank("content"))
     if kind is not None:
         candidates = candidates.where(F.col("kind") == kind)
-    offers = candidates.select(*PAGE_KEY, *FETCH_ORDER, F.lit(False).alias("is_kept"))
-    rivals = offers
+
+    def standing(is_kept: bool) -> Column:
+        return F.struct(precedence().alias("precedence"), F.lit(is_kept).alias("is_kept"))
+
+    rivals = candidates.select(*PAGE_KEY, standing(False).alias("standing"))
     if kept is not None:
-        rivals = offers.union(kept.select(*PAGE_KEY, *FETCH_ORDER, F.lit(True)))
-    standing = F.struct(precedence().alias("precedence"), "is_kept")
-    best = rivals.groupBy(PAGE_KEY).agg(F.max(standing).alias("best"), F.count("*").alias("n"))
-    contested = splittable_join(offers, best.where(F.col("n") > 1), PAGE_KEY)
-    return _except(candidates, contested.where(standing < F.col("best")))
+        rivals = rivals.union(kept.select(*PAGE_KEY, standing(True)))
+    pages = rivals.groupBy(PAGE_KEY).agg(F.max("standing").alias("best"), F.count("*").alias("n"))
+    contested = materialize(pages.where(F.col("n") > 1).drop("n"))
+    contested = broadcast_if_small(contested, F.octet_length(F.concat(*PAGE_KEY)), "shuffle_hash")
+    wins = F.isnull("best") | (standing(False) == F.col("best"))
+    compared = splittable_join(candidates, contested, PAGE_KEY, "left")
+    return compared.where(wins).select(fetches.columns)
 
 
 def fingerprint() -> list[Column]:

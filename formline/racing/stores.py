@@ -33,7 +33,7 @@ from formline.schemas import (
 )
 from formline.session import concurrently
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.sources.storage import briefly_stored, content_digest, materialize
+from formline.sources.storage import content_digest, materialize
 
 
 def _as_of_last_load(table: KeyedTable, column: str, untouched: str) -> DataFrame:
@@ -89,11 +89,11 @@ class RunnerStore:
         action = first_that_holds(
             {"inserted": F.isnull("stored"), "updated": row != F.col("stored")}
         )
-        with briefly_stored(runners.select(RESULTS.names)) as incoming:
-            stored = self._table.read(only=incoming).select(*RUNNER_KEY, row.alias("stored"))
-            compared = incoming.join(stored, RUNNER_KEY, "left").withColumn("action", action)
-            load = self._table.name_for("results", content_digest(incoming))
-            self._table.replace(load, compared.dropna(subset="action"))
+        incoming = materialize(runners.select(RESULTS.names))
+        stored = self._table.read(only=incoming).select(*RUNNER_KEY, row.alias("stored"))
+        compared = incoming.join(stored, RUNNER_KEY, "left").withColumn("action", action)
+        load = self._table.name_for("results", content_digest(incoming))
+        self._table.replace(load, compared.dropna(subset="action"))
 
     def read(self) -> DataFrame:
         """All runners, with the last load's ``action``: inserted, updated or unchanged."""

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ logger = logging.getLogger(__name__)
 SUCCESS_MARKER = "_SUCCESS"
 ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -129,14 +132,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that is removed when the application ends."""
+    """A new, empty shared folder. It ends with its :func:`scratch_scope`, or the application."""
     folder = new_folder(spark, "scratch")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if (scoped := _scoped_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        scoped.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this thread made inside it."""
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            discard(spark, folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder a job writes to: the caller's, or else a new one."""
     if out_dir is not None:
@@ -163,17 +182,12 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, and cut its lineage.
+    """Compute a table once into a :func:`scratch_folder`, and cut its lineage.
 
     It survives the loss of executors as a checkpoint does. Being Parquet, it also lets later
-    steps prune columns and lets Spark choose joins by its real size. The new folder is removed
-    when the application ends.
+    steps prune columns and lets Spark choose joins by its real size.
     """
-    folder = new_folder(df.sparkSession, "scratch")
-    stored = snapshot(df, folder)
-    file_system, location = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return stored
+    return snapshot(df, scratch_folder(df.sparkSession))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -182,13 +196,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_root(df.sparkSession))
     return df.checkpoint()
-
-
-@contextmanager
-def briefly_stored(df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the new folder is removed at the end of the block."""
-    folder = new_folder(df.sparkSession, "scratch")
-    try:
-        yield snapshot(df, folder)
-    finally:
-        discard(df.sparkSession, folder)

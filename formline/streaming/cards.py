@@ -12,7 +12,7 @@ from formline.models.win import RANKING, WinModel, ranking
 from formline.racing import cards
 from formline.schemas import FETCH_ORDER, LONG, TEXT, TIMESTAMP, extended, schema
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.sources.storage import briefly_stored
+from formline.sources.storage import materialize
 from formline.streaming.inbox import Inbox, run_batches
 
 REJECTED_CARDS = schema(fetch_id=LONG, fetched_at=TIMESTAMP, race_id=TEXT, problem=TEXT)
@@ -30,9 +30,9 @@ def _run_card_batches(
     rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_CARDS)
 
     def apply_batch(load: str, downloads: DataFrame) -> None:
-        with briefly_stored(cards.card_headings(downloads, codebook)) as headings:
-            rejected.append(load, cards.rejected(headings))
-            apply(load, downloads, headings)
+        headings = materialize(cards.card_headings(downloads, codebook))
+        rejected.append(load, cards.rejected(headings))
+        apply(load, downloads, headings)
 
     run_batches(inbox.stream(spark, "race_cards"), apply_batch, f"{folder}/checkpoint", every)
 
@@ -86,8 +86,8 @@ def score_race_day(
         is_newer = F.isnull("shown") | (fetch > F.col("shown"))
         newer = latest.join(shown, "race_id", "left").where(is_newer)
         horses = cards.listed_horses(downloads, newer, codebook)
-        with briefly_stored(cards.card_features(horses, entries_with_form, FETCH_ORDER)) as rows:
-            board.replace(load, ranking(model, rows, FETCH_ORDER), receipts=newer)
+        rows = materialize(cards.card_features(horses, entries_with_form, FETCH_ORDER))
+        board.replace(load, ranking(model, rows, FETCH_ORDER), receipts=newer)
 
     _run_card_batches(spark, inbox, folder, codebook, apply, every)
     leading = ["date", "race_id", "horse_id", "fetch_id"]

@@ -16,7 +16,7 @@ from formline.racing.form import FORM_HORIZONS, FORM_NAME, FORM_VALUES, RUN_ORDE
 from formline.schemas import DATE, DOUBLE, INT, LONG, RUN_KEY, RUNNER_KEY, schema
 from formline.session import concurrently
 from formline.sources.loads import KeyedTable
-from formline.sources.storage import briefly_stored
+from formline.sources.storage import materialize
 from formline.streaming.inbox import Inbox, run_batches
 
 
@@ -54,20 +54,20 @@ def maintain_running_form(
     table = KeyedTable(spark, f"{folder}/table", layout, ["horse_id"])
 
     def apply(load: str, batch: DataFrame) -> None:
-        with briefly_stored(batch) as runs:
-            counts = runs.groupBy("horse_id").agg(F.count("*").alias("n_runs"))
-            newest = top_per_group(runs, ["horse_id"], [*map(F.desc, RUN_ORDER)], depth)
-            parts = [
-                counts,
-                newest.select("horse_id", F.array(F.struct(*RUN_ORDER)).alias("recent")),
-                table.read(only=counts).select("horse_id", "n_runs", "recent"),
-            ]
-            # At most ``depth`` stored and ``depth`` new runs meet here, however large the horse.
-            candidates = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-            merged = union_all(parts).groupBy("horse_id").agg(
-                F.sum("n_runs").alias("n_runs"), F.slice(candidates, 1, depth).alias("recent")
-            )
-            table.replace(load, merged.withColumns({"last_date": F.get("recent.date", 0), **means}))
+        runs = materialize(batch)
+        counts = runs.groupBy("horse_id").agg(F.count("*").alias("n_runs"))
+        newest = top_per_group(runs, ["horse_id"], [*map(F.desc, RUN_ORDER)], depth)
+        parts = [
+            counts,
+            newest.select("horse_id", F.array(F.struct(*RUN_ORDER)).alias("recent")),
+            table.read(only=counts).select("horse_id", "n_runs", "recent"),
+        ]
+        # At most ``depth`` stored and ``depth`` new runs meet here, however large the horse.
+        candidates = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+        merged = union_all(parts).groupBy("horse_id").agg(
+            F.sum("n_runs").alias("n_runs"), F.slice(candidates, 1, depth).alias("recent")
+        )
+        table.replace(load, merged.withColumns({"last_date": F.get("recent.date", 0), **means}))
 
     runs = typed_history(inbox.stream(spark, "horse_runs")).dropna(subset=RUN_KEY)
     run_batches(runs.select("horse_id", *RUN_ORDER), apply, f"{folder}/checkpoint", every)
@@ -92,16 +92,16 @@ def join_training_population(
     )
 
     def apply(load: str, batch: DataFrame) -> None:
-        with briefly_stored(batch) as rows:
-            lines = rows.where(F.col("side") == "result").select(runners.schema.names)
-            concurrently(
-                spark,
-                lambda: runners.replace(load, form.runners(lines.union(runners.read(only=lines)))),
-                lambda: races.replace(load, rows.where(F.col("side") == "header")),
-            )
-            touched = rows.select("race_id").distinct()
-            joined = form.with_race_info(runners.read(only=touched), races.read(only=touched))
-            labelled.replace(load, joined.withColumn("target", form.is_win()))
+        rows = materialize(batch)
+        lines = rows.where(F.col("side") == "result").select(runners.schema.names)
+        concurrently(
+            spark,
+            lambda: runners.replace(load, form.runners(lines.union(runners.read(only=lines)))),
+            lambda: races.replace(load, rows.where(F.col("side") == "header")),
+        )
+        touched = rows.select("race_id").distinct()
+        joined = form.with_race_info(runners.read(only=touched), races.read(only=touched))
+        labelled.replace(load, joined.withColumn("target", form.is_win()))
 
     finishers = typed_results(results.stream(spark, "race_results"), keep=["line_id"])
     sides = {

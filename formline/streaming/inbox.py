@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.schemas import RAW_TABLES
+from formline.sources.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,20 @@ def run_batches(
     every: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Call ``apply(load name, rows)`` for each micro-batch.
+    """Call ``apply(load name, rows)`` for each micro-batch, and then remove its scratch tables.
 
     By default this processes what has arrived and returns. With ``every``, such as
     ``"30 seconds"``, it keeps running.
     """
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(f"batch-{number}", rows)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

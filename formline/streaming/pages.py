@@ -15,7 +15,7 @@ from formline.racing.cleaning import typed_history
 from formline.racing.pages import stored_pages
 from formline.schemas import RAW_TABLES
 from formline.sources.loads import AppendTable, KeyedTable
-from formline.sources.storage import briefly_stored
+from formline.sources.storage import materialize
 from formline.streaming.inbox import Inbox, run_batches
 
 _ORIGIN = ("kind", "page_key", "fetched_at")
@@ -42,10 +42,10 @@ def _mirror_pages(
 
     def apply(load: str, fetches: DataFrame) -> None:
         kept = table.receipts(only=fetches.select("page_key"))
-        with briefly_stored(parse(stored_pages(fetches, kept=kept))) as parsed:
-            # The table goes last: once it has the load, a replay finds nothing left to parse.
-            unreadable.append(load, extraction.set_aside(parsed))
-            table.replace(load, to_rows(parsed), receipts=parsed)
+        parsed = materialize(parse(stored_pages(fetches, kept=kept)))
+        # The table goes last: once it has the load, a replay finds nothing left to parse.
+        unreadable.append(load, extraction.set_aside(parsed))
+        table.replace(load, to_rows(parsed), receipts=parsed)
 
     arriving = inbox.stream(spark, "page_fetches")
     of_kind = arriving.where((F.col("kind") == kind) & ~is_blank("content"))

@@ -171,6 +171,13 @@ class TestSharedFolder:
         folder = storage.new_folder(self.session("yarn", "hdfs:///shared/"), "scratch")
         assert folder.startswith("hdfs:///shared/formline-scratch-")
 
+    def test_a_scope_removes_only_the_tables_made_inside_it(self, spark):
+        lasting = storage.materialize(spark.range(3))
+        with storage.scratch_scope(spark):
+            files = storage.materialize(lasting).inputFiles()
+        assert files and not any(storage.exists(spark, file) for file in files)
+        assert lasting.count() == 3
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             storage.new_folder(self.session("yarn", None), "scratch")
