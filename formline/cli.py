@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,11 +38,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in :mod:`formline.plans` that is called as ``job(spark, data_dir)``."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in the modules that is called as ``job(spark, data_dir)``."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -65,10 +66,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("formline", description="Horse-racing analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("formline", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of raw tables")
@@ -80,13 +81,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, save_as, show = map(options.pop, ("job", "master", "save_as", "show"))
     spark = build_session(master)
     if save_as and exists(spark, save_as):
         raise SystemExit(f"{save_as} exists already")
-    result = jobs()[job](spark, **options)
+    result = jobs(modules)[job](spark, **options)
     if save_as:
         result = (export_tsv if save_as.endswith(".tsv") else snapshot)(result, save_as)
     if show:

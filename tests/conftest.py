@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from dataclasses import replace
 from pathlib import Path
@@ -12,6 +13,8 @@ from formline.models.config import Boosting, read_model_config, write_model_conf
 from formline.session import build_session
 from tests.helpers import as_if_large, settings
 
+MAX_LOSSES = 15
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -60,3 +63,23 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Run a test twice, the second time with every key of over 20 rows counting as hot."""
     with settings(spark, as_if_large(20) if request.param == "hot keys" else {}):
         yield
+
+
+@pytest.fixture
+def vanishing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While a test runs, keep losing finished shuffles, as happens with an executor."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    only_executor = spark.conf.get("spark.executor.id")
+    finished = threading.Event()
+
+    def lose_outputs():
+        for _ in range(MAX_LOSSES):
+            if finished.wait(0.3):
+                return
+            tracker.removeOutputsOnExecutor(only_executor)
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
