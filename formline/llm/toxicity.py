@@ -31,6 +31,8 @@ NGRAM_LENGTHS = range(3, 7)
 HASH_BITS = 22
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# A longer text is hashed in overlapping stretches, which bounds the working memory.
+_CHARACTERS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,15 +44,8 @@ class ToxicityModel:
     intercept: float
 
 
-def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a bucket, in order; only ``wanted`` if given.
-
-    Case is folded, controls count as spaces, and a space stands before and after every text.
-    """
-    lowered = pc.utf8_lower(texts).to_pylist()
-    joined = "".join(f" {text} " for text in lowered).encode("utf-32-le")
-    characters = np.maximum(np.frombuffer(joined, "<u4"), ord(" "))
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in lowered])
+def _keys(characters: np.ndarray, rows: np.ndarray, wanted: np.ndarray | None) -> list[np.ndarray]:
+    """Per length, one number for the row and bucket of each n-gram that lies within a row."""
     hashes, keys = characters * _MULTIPLIER, []
     for length in range(2, NGRAM_LENGTHS.stop):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * _MULTIPLIER
@@ -60,7 +55,23 @@ def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
             if wanted is not None:
                 counts &= wanted.take(buckets)
             keys.append(firsts[counts].astype(np.int64) << HASH_BITS | buckets[counts])
-    distinct = sorted_distinct(np.concatenate(keys))
+    return keys
+
+
+def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a bucket, in order; only ``wanted`` if given.
+
+    Case is folded, controls count as spaces, and a space stands before and after every text.
+    """
+    lowered = pc.utf8_lower(texts).to_pylist()
+    joined = "".join(f" {text} " for text in lowered).encode("utf-32-le")
+    characters = np.maximum(np.frombuffer(joined, "<u4"), ord(" "))
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in lowered])
+    distinct = np.empty(0, np.int64)
+    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+        stretch = slice(start, start + _CHARACTERS_AT_ONCE + NGRAM_LENGTHS[-1] - 1)
+        keys = _keys(characters[stretch], rows[stretch], wanted)
+        distinct = sorted_distinct(np.concatenate([distinct, *keys]))
     return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1)
 
 
