@@ -7,9 +7,6 @@ import pytest
 import corpus_pipeline
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpora import prose
-from tests.test_lost_executors import vanishing_shuffles
-
-__all__ = ["vanishing_shuffles"]
 
 # The corpus is made up, with one document planted for each stage to act on.
 QUESTION, FOOTER = prose("question", 14), prose("footer", 60)
