@@ -7,12 +7,15 @@ empty tables as their operators describe. Rows that share a ``doc_id`` stay or g
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm import decontamination, jaccard, line_dedup, mixing, quality
 from formline.llm.frames import unused_name
 from formline.llm.queries import read_table, standard_mix
+from formline.session import build_session
 from formline.sources.outputs import Outputs
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         [docs] = outputs.save(**{name: stage(spark, docs, sf_dir)})
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="the folder for the stages' tables")
+    parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data_dir, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()
