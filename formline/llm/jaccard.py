@@ -10,8 +10,8 @@ Pairs never become rows, since a group of n near copies has n * n of them:
 1. Documents with equal shingle sets are reduced to one original with a number of copies.
 2. Originals that share a band with another are dealt into blocks of bounded size, similar texts
    together.
-3. Two blocks that meet in a band form a tile, which one task examines. It reports each text's
-   number of links and a spanning forest of them. A large group is many tiles on many tasks.
+3. Two blocks that may hold candidates form a tile, which one task examines. It reports each
+   text's number of links and a spanning forest of them. A large group is many tiles on many tasks.
 4. The forests are merged into connected components.
 """
 
@@ -25,7 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.batches import map_rows, map_texts
@@ -63,7 +63,7 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> list[list]:
 
 
 def _copy_classes(sketches: DataFrame) -> DataFrame:
-    """Per document: the ``original`` with its shingle set, and how many ``copies`` have that set."""
+    """Per document: the ``original`` with its shingle set, and how many ``copies`` have it."""
     sets = sketches.groupBy("doc_id").agg(
         F.min("digest").alias("digest"), F.max("n_shingles").alias("n_shingles")
     )
@@ -89,35 +89,46 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks(members: DataFrame, originals: DataFrame, block_texts: int) -> DataFrame:
-    """Per text in a shared bucket: its own ``block``, and the blocks that it ``meets`` in any."""
-    # Near copies nearly all share some band with the first of them, so they form one family.
-    anchored = members.groupBy("doc_id").agg(F.min("anchor").alias("anchor")).join(originals, "doc_id")
+    """Per text in a shared bucket: its own ``block``, and the blocks that it ``meets``.
+
+    Near copies nearly all share some band with the first of them, which makes them one family.
+    Buckets only have to tell which families a text meets. It then meets each of their blocks once,
+    however many bands it shares with them.
+    """
+    anchors = members.groupBy("doc_id").agg(F.min("anchor").alias("anchor"))
+    anchored = anchors.join(originals, "doc_id")
     n_blocks = F.greatest(
         F.ceil(F.count("*") / block_texts),
         F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES),
         F.least(F.ceil(8 * F.count("*") / block_texts), F.lit(_SMALL_BLOCKS)),
     )
     families = anchored.groupBy("anchor").agg(n_blocks.alias("n_blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-    blocks = materialize(
+    placed = materialize(
         splittable_join(anchored, families, ["anchor"]).select(
-            "doc_id", "digest", "copies", block.alias("block")
+            "doc_id", "digest", "copies", F.struct("anchor", "n_blocks").alias("family")
         )
     )
-    present = members.join(blocks, "doc_id").select("bucket", "block").distinct()
+    present = members.join(placed, "doc_id").select("bucket", "family").distinct()
     met = splittable_join(members.select("doc_id", "bucket"), present, ["bucket"])
-    meets = met.groupBy("doc_id").agg(F.collect_set("block").alias("meets"))
-    return materialize(blocks.join(meets, "doc_id"))
+
+    def blocks_of(family: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("long"), family.n_blocks - 1)
+        return F.transform(numbers, lambda number: F.xxhash64(family.anchor, number))
+
+    own = F.xxhash64("family.anchor", F.pmod(F.xxhash64("doc_id"), F.col("family.n_blocks")))
+    meets = F.flatten(F.transform(F.collect_set("family"), blocks_of))
+    meetings = met.groupBy("doc_id").agg(meets.alias("meets"))
+    return materialize(placed.withColumn("block", own).drop("family").join(meetings, "doc_id"))
 
 
 def _examine_tiles(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
     band_shape, fewest_matches = similarity.band_shape, similarity.fewest_matches()
     for (low, high), tile in groupby(rows, itemgetter(0, 1)):
         texts = {row[2]: row[3:] for row in tile}
-        if len(texts) < 2:
+        blocks, copies, packed_values, packed_sets = zip(*texts.values())
+        if len(texts) < 2 or {low, high} != set(blocks):
             continue
         ids = np.array(list(texts))
-        blocks, copies, packed_values, packed_sets = zip(*texts.values())
         values = np.frombuffer(b"".join(packed_values), "<u2").reshape(len(ids), -1)
         sets = [np.frombuffer(packed, np.uint64) for packed in packed_sets]
         left = np.flatnonzero(np.equal(blocks, low))
@@ -164,11 +175,12 @@ def similarity_classes(
     sketches = materialize(map_texts(texts, partial(_sketch, similarity=similarity), _SKETCH))
     classes = _copy_classes(sketches)
     originals = classes.where(F.col("doc_id") == F.col("original"))
-    members = _shared_buckets(sketches.join(originals, ["doc_id", "digest"], "left_semi"), similarity)
+    different = sketches.join(originals, ["doc_id", "digest"], "left_semi")
+    members = _shared_buckets(different, similarity)
     links = _tile_links(texts, _blocks(members, originals, block_texts), similarity)
     roots = component_roots(links.where(F.col("root") < F.col("node")))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
-    linked = linked.withColumnRenamed("node", "original")
+    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = totals.join(roots, "node", "left").withColumnRenamed("node", "original")
     return splittable_join(classes, linked, ["original"], "left").select(
         "doc_id",
         F.coalesce("root", "original").alias("class_id"),
