@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.llm.frames import ascii_lower, let, text_or_empty, without_documents
+from formline.llm.frames import ascii_lower, for_text_join, let, text_or_empty, without_documents
 from formline.operators.relational import union_all
 from formline.operators.skew import broadcast_if_small, splittable_join
 from formline.sources.storage import materialize
@@ -136,7 +136,7 @@ def _occurrences(texts: DataFrame, candidates: DataFrame, windows: DataFrame) ->
         return F.transform("places", passage)
 
     suspects = candidates.where(F.size("places") > 0).select("doc", "places")
-    suspects = texts.join(broadcast_if_small(suspects, 32 * F.size("places")), "doc")
+    suspects = texts.join(for_text_join(suspects, 32 * F.size("places")), "doc")
     known = windows.select("item_id", F.array_join("words", " ").alias("passage"))
     return splittable_join(
         suspects.select("doc", F.inline(let(_words(), passages))),

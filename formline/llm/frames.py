@@ -47,6 +47,14 @@ def sample_by_id(df: DataFrame, max_ids: int) -> DataFrame:
     return df.where(draw <= F.lit(cut_off))
 
 
+def for_text_join(decisions: DataFrame, more_bytes: Column | None = None) -> DataFrame:
+    """Prepare a stored, narrow table to be joined to texts, which are then never sorted.
+
+    They are not even shuffled if the table measures small enough to be broadcast.
+    """
+    return broadcast_if_small(decisions, more_bytes, otherwise="shuffle_hash")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs``, with all its columns, less the rows of each ``doc_id`` in ``unwanted``.
 
@@ -54,4 +62,4 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     name = unused_name(docs, "unwanted_id")
     ids = materialize(unwanted.select(F.col("doc_id").alias(name)))
-    return docs.join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+    return docs.join(for_text_join(ids), F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.batches import map_rows, map_texts
 from formline.llm.components import component_roots, local_roots
-from formline.llm.frames import without_documents
+from formline.llm.frames import for_text_join, without_documents
 from formline.llm.minhash import (
     Similarity,
     exact_similarities,
@@ -38,7 +38,7 @@ from formline.llm.minhash import (
     shingle_sets,
     signatures,
 )
-from formline.operators.skew import broadcast_if_small, fan_out, splittable_join
+from formline.operators.skew import fan_out, splittable_join
 from formline.sources.storage import materialize
 
 BLOCK_TEXTS = 1024
@@ -143,7 +143,7 @@ def _examine_tiles(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tu
 
 def _tile_links(texts: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: the smallest ``root`` it reaches there, and its ``n_links``."""
-    wanted = broadcast_if_small(blocks.withColumnRenamed("digest", "chosen"), 8 * F.size("meets"))
+    wanted = for_text_join(blocks.withColumnRenamed("digest", "chosen"), 8 * F.size("meets"))
     sketch = partial(_sketch, similarity=similarity)
     sketched = map_texts(texts.join(wanted, "doc_id"), sketch, f"{_SKETCH}, shingles binary")
     tiles = (

@@ -19,9 +19,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.llm.frames import WHITE_SPACE, ascii_lower, let, text_or_empty, unused_name
+from formline.llm.frames import (
+    WHITE_SPACE,
+    ascii_lower,
+    for_text_join,
+    let,
+    text_or_empty,
+    unused_name,
+)
 from formline.operators.relational import cut_at, union_all
-from formline.operators.skew import broadcast_if_small
 from formline.sources import storage
 
 MIN_KEY_LENGTH = 10
@@ -166,7 +172,7 @@ def remove_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
     """Rewrite ``text`` without the lines in ``losses``; set ``n_lines`` and ``n_dropped``."""
     name = unused_name(docs, "loss")
     loss = F.col(name)
-    losses = broadcast_if_small(losses, 4 * F.size("line_nos")).select(F.struct("*").alias(name))
+    losses = for_text_join(losses, 4 * F.size("line_nos")).select(F.struct("*").alias(name))
     same_text = (F.col("doc_id") == loss.doc_id) & (F.xxhash64("text") == loss.text_hash)
 
     def remaining(lines):

@@ -8,6 +8,7 @@ no tokenizer and see through inflections and small changes of spelling.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.llm.batches import map_texts, sorted_distinct, text_chunks
-from formline.llm.frames import sample_by_id, text_or_empty
-from formline.operators.skew import broadcast_if_small
-from formline.sources.storage import materialize
+from formline.llm.frames import for_text_join, sample_by_id, text_or_empty
+from formline.sources.storage import materialize, read_text, write_text
 
 NGRAM_LENGTHS = range(3, 7)
 # N-grams are hashed into 2 ** HASH_BITS buckets.
@@ -160,7 +160,7 @@ def train_toxicity_model(
     label = (F.col("toxic").cast("int") > 0).cast("int").alias("label")
     marked = materialize(sample_by_id(labels.select("doc_id", label).dropna(), max_examples))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    labelled = texts.join(broadcast_if_small(marked), "doc_id")
+    labelled = texts.join(for_text_join(marked), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")))
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == v) for v in (0, 1))).first()
     buckets, ratios = log_count_ratios(examples, n_clean, n_toxic, max_features, min_chi_squared)
@@ -172,6 +172,17 @@ def train_toxicity_model(
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    fields = {"buckets": model.buckets.tolist(), "weights": model.weights.tolist()}
+    write_text(spark, path, json.dumps({**fields, "intercept": model.intercept}))
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    saved = json.loads(read_text(spark, path))
+    buckets, weights = np.array(saved["buckets"], np.int64), np.array(saved["weights"], float)
+    return ToxicityModel(buckets, weights, saved["intercept"])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, and as ``score`` the probability that its text is toxic.
 
