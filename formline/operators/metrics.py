@@ -14,10 +14,10 @@ from formline.operators.ranking import number_rows
 _SMALLEST_PROBABILITY = 1e-15
 
 
-def log_loss(target: str, probability: ColumnOrName) -> Column:
+def log_loss(target: ColumnOrName, probability: ColumnOrName) -> Column:
     """The mean of ``-ln`` of the probability given to what happened, held above 1e-15."""
     probability = as_column(probability)
-    given = F.when(F.col(target) == 1, probability).otherwise(1 - probability)
+    given = F.when(as_column(target) == 1, probability).otherwise(1 - probability)
     return F.avg(-F.ln(F.greatest(given, F.lit(_SMALLEST_PROBABILITY))))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formline.functions.codes import Codebook
 from formline.functions.text import to_long
 from formline.operators.relational import collect_at_most, empty_table, union_all
+from formline.operators.skew import splittable_join
 from formline.plans.inputs import Inputs
 from formline.racing import cards, extraction, form
 from formline.racing.cleaning import typed_history
@@ -221,11 +222,18 @@ def race_day_features(
 def successive_race_days(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse_form: bool = False
 ) -> DataFrame:
-    """Run :func:`race_day_features` for each day with entries, in order, and return all rows."""
-    folder = Outputs(spark, out_dir).folder
-    dates = Inputs(spark, data_dir).entries().select("date").distinct().orderBy("date")
-    days = collect_at_most(dates.select(F.col("date").cast("string")), _MAX_RACE_DAYS)
-    written = [race_day_features(spark, data_dir, day, folder, None, reuse_form) for day, in days]
+    """Do what :func:`race_day_features` does for each day with entries, and return all rows."""
+    inputs, folder = Inputs(spark, data_dir), Outputs(spark, out_dir).folder
+    entries = storage.materialize(inputs.entries())
+    # The long history is cleaned once, for the horses of all days together.
+    horses = entries.select("horse_id").distinct()
+    runs = splittable_join(inputs.history(), horses, ["horse_id"], "left_semi")
+    tables = entries, storage.materialize(runs), inputs.raw("horse_runs_refresh"), inputs.cards()
+    dates = entries.select("date").distinct().orderBy("date").select(F.col("date").cast("string"))
+    written = [
+        export_race_day(day.date, *tables, inputs.codebook, folder, reuse_form=reuse_form)
+        for day in collect_at_most(dates, _MAX_RACE_DAYS)
+    ]
     return union_all([empty_table(spark, extended(cards.FEATURES, refreshed=BOOLEAN)), *written])
 
 

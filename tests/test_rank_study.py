@@ -4,10 +4,11 @@ import math
 
 import pytest
 
-from formline.models.rank_class import NUMERIC_INPUTS
+from formline.models.rank_class import NUMERIC_INPUTS, Study, is_training
 from formline.plans import rank_study, sql
+from formline.plans.cleaning import clean_results_labelled
 from tests.builders import write_tables
-from tests.helpers import area_under_roc, database, read_rows
+from tests.helpers import area_under_roc, assert_same_rows, database, read_rows
 
 
 def test_the_split_and_the_sample_meet_their_quotas(spark, large_sample_dir):
@@ -37,6 +38,25 @@ def test_the_plain_model_separates_winners(spark, large_sample_dir, tmp_path):
     assert area_under_roc(test.rank_class == 1, test.p_win) >= 0.70
     report = read_rows(tmp_path / "rank_class_accuracy.parquet")
     assert {row["split"]: row["accuracy"] for row in report}["test"] == pytest.approx(accuracy)
+    assert read_rows(tmp_path / "rank_class_fit.parquet")[0]["converged"]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_dir, tmp_path, caplog):
+    rank_study.rank_class_model(spark, sample_dir, tmp_path, max_iterations=2)
+    report = read_rows(tmp_path / "rank_class_fit.parquet")
+    assert report == [{"penalty": 0.01, "iterations": 2, "converged": False}]
+    assert "did not converge" in caplog.text
+
+
+def test_penalties_are_compared_without_test_rows(spark, sample_dir, monkeypatch):
+    study = Study.prepare(clean_results_labelled(spark, sample_dir))
+    validating = study.for_validation().rows
+    assert_same_rows(
+        validating.select("line_id"), study.rows.where(is_training()).select("line_id")
+    )
+    monkeypatch.setattr(Study, "prepare", lambda _: study)
+    light, crushing = rank_study.rank_class_penalties(spark, sample_dir, [0.01, 100.0]).collect()
+    assert light.converged and light.validation_log_loss < crushing.validation_log_loss
 
 
 def test_the_balanced_model_predicts_every_class(spark, large_sample_dir, tmp_path):
