@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.batches import map_rows
-from formline.llm.frames import WHITE_SPACE, text_or_empty, unused_name
+from formline.llm.frames import WHITE_SPACE, for_text_join, text_or_empty, unused_name
 from formline.operators.ranking import number_rows, top_per_group, total_before
 from formline.operators.skew import broadcast_if_small, splittable_join
 from formline.sources.storage import materialize
@@ -165,7 +165,7 @@ def _rate_rows(
         tokens, rates = _tilts(sources, multipliers, max_copies)
         rates = rates.round(12)
         spare = sources["target"].to_numpy() - (tokens * np.floor(rates)).sum(axis=1)
-        described = sources.select(["group", "source_size", "target"])
+        described = sources.select(["group", "source_size", "target", "reach"])
         yield described.append_column("spare", pa.array(spare)).append_column(
             "rates", pa.array(list(rates), pa.list_(pa.float64()))
         )
@@ -189,7 +189,8 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round every ``rate`` down, and then up for as many documents as ``spare`` tokens allow.
 
     Documents queue for the extra copy as in Pareto sampling (Rosen, 1997), which serves each with
-    a probability close to the fraction in its rate.
+    a probability close to the fraction in its rate. What the last one served leaves over is filled
+    from those who stand within ``reach`` tokens behind it, so the rest of a queue never meets.
     """
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
@@ -200,7 +201,8 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     order = ["turn", "doc_id", "size"]
     queue = total_before(rated.withColumns(queueing), ["group"], order, "claim", "before")
     is_served = F.col("before") + F.col("claim") <= F.col("spare")
-    waiting = queue.where((F.col("claim") > 0) & ~is_served)
+    is_near = F.col("before") <= F.col("spare") + F.col("reach")
+    waiting = queue.where((F.col("claim") > 0) & ~is_served & is_near)
     gaps = (
         top_per_group(waiting, ["group"], ["before"], _STANDBYS)
         .groupBy("group")
@@ -251,10 +253,11 @@ def plan_mix(
     given = weights.groupBy(_group()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialize(
         sized.groupBy("group", "level")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("n"))
         .groupBy("group")
         .agg(
             F.sum("size").alias("source_size"),
+            (F.max("largest") + _STANDBYS * F.sum("size") / F.sum("n")).alias("reach"),
             F.collect_list(F.struct("level", "size")).alias("cells"),
         )
         .join(given, "group", "left")
@@ -265,7 +268,8 @@ def plan_mix(
     rates = materialize(
         sources.mapInArrow(
             partial(_rate_rows, multipliers=multipliers, max_copies=max_copies),
-            "group string, source_size long, target double, spare double, rates array<double>",
+            "group string, source_size long, target double, reach double, spare double, "
+            "rates array<double>",
         )
     )
     rates = broadcast_if_small(rates, F.octet_length("group") + 8 * n_levels)
@@ -284,7 +288,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     planned_id, copies = unused_name(docs, "planned_id"), unused_name(docs, "copies")
     taken = plan.where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies"))
-    taken = broadcast_if_small(materialize(taken.toDF(planned_id, copies)))
+    taken = for_text_join(materialize(taken.toDF(planned_id, copies)))
     repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(planned_id)))
     copy_no = F.explode(F.sequence(F.lit(1), F.col(copies)))
     return repeated.withColumn("copy_no", copy_no).drop(planned_id, copies)
