@@ -19,7 +19,7 @@ from formline.llm import (
     toxicity,
     warc,
 )
-from formline.llm.frames import text_or_empty
+from formline.llm.frames import read_table, text_or_empty
 from formline.sources import storage
 
 # The weights that sources get in turn, in the order of their names.
@@ -27,10 +27,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC files, and describe each page's record as read back from them."""
     folder = storage.output_folder(spark, out_dir)
