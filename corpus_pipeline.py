@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm import decontamination, jaccard, line_dedup, mixing, quality
-from formline.llm.frames import unused_name
-from formline.llm.queries import read_table, standard_mix
+from formline.llm.frames import read_table, unused_name
+from formline.llm.queries import standard_mix
 from formline.session import build_session
 from formline.sources.outputs import Outputs
 
