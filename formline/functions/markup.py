@@ -27,7 +27,7 @@ _NOT_CONTENT = _pattern(r"<!--.*?(?:-->|\Z)|<script\b(?:[^<]++|<(?!/script))*+[^
 _TAG = _pattern(rf"</?[a-z][^\s/>]*+{_REST}")
 _TAG_OR_NOT_CONTENT = _pattern(rf"{_NOT_CONTENT.pattern}|({_TAG.pattern})")
 _QUOTED_VALUE = _pattern(r"""=\s*(?:"[^"]*"|'[^']*')""")
-_QUOTED_BRACKET = _pattern(r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<""")
+_QUOTED_BRACKET = _pattern(rf"""{_NOT_CONTENT.pattern}|=\s*+(?:"[^"<]*+|'[^'<]*+)(<)""")
 _BREAK = _pattern(rf"<br{_REST}")
 _LINK = _pattern(rf"<a{_REST}")
 _TABLE_TAG = _pattern(rf"<(/?)table{_REST}")
@@ -56,10 +56,10 @@ def content(page: bytes | str, encoding: str) -> str:
     """The decoded page without comments and scripts.
 
     A ``<`` in a quoted attribute value becomes a character reference, so that nothing later takes
-    it for the start of a tag. Only pages that may have one are walked tag by tag.
+    it for the start of a tag. Only pages that may have one in their content are walked tag by tag.
     """
     markup = decode(page, encoding)
-    if _QUOTED_BRACKET.search(markup):
+    if any(_QUOTED_BRACKET.findall(markup)):
         return _TAG_OR_NOT_CONTENT.sub(_defused, markup)
     return _NOT_CONTENT.sub("", markup)
 
