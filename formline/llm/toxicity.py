@@ -1,9 +1,12 @@
 """A toxicity classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-This follows Wang and Manning (2012). A feature is the presence of an n-gram, multiplied by the log
+This follows Wang and Manning (2012). A feature is the frequency of an n-gram, multiplied by the log
 of how much more often toxic texts hold it than others. A logistic regression is fitted to those
 features. Its penalty then hardly restrains telling n-grams and silences the rest. Characters need
 no tokenizer and see through inflections and small changes of spelling.
+
+A frequency is 1 plus the log of a count. Presence alone would not tell a text that is full of a
+suspect word from a long one that happens to hold it once.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formline.llm.batches import map_texts, sorted_distinct, text_chunks
+from formline.llm.batches import map_texts, text_chunks
 from formline.llm.frames import for_text_join, sample_by_id, text_or_empty
 from formline.sources.storage import materialize, read_text, write_text
 
@@ -37,7 +40,7 @@ _CHARACTERS_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hash buckets that count, what each adds to the log odds, and the intercept."""
+    """The ascending hash buckets that count, their log odds per frequency, and the intercept."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -45,48 +48,59 @@ class ToxicityModel:
 
 
 def _keys(characters: np.ndarray, rows: np.ndarray, wanted: np.ndarray | None) -> list[np.ndarray]:
-    """Per length, one number for the row and bucket of each n-gram that lies within a row."""
+    """Per length, one number for the row and bucket of each n-gram that lies within a row.
+
+    N-grams that start in the overlap are left to the next stretch.
+    """
     hashes, keys = characters * _MULTIPLIER, []
     for length in range(2, NGRAM_LENGTHS.stop):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ characters[length - 1 :]) * _MULTIPLIER
         if length in NGRAM_LENGTHS:
-            buckets, firsts = hashes >> (32 - HASH_BITS), rows[: len(hashes)]
-            counts = firsts == rows[length - 1 :]
+            buckets = hashes[:_CHARACTERS_AT_ONCE] >> (32 - HASH_BITS)
+            firsts = rows[: len(buckets)]
+            taken = firsts == rows[length - 1 :][: len(buckets)]
             if wanted is not None:
-                counts &= wanted.take(buckets)
-            keys.append(firsts[counts].astype(np.int64) << HASH_BITS | buckets[counts])
+                taken &= wanted.take(buckets)
+            keys.append(firsts[taken].astype(np.int64) << HASH_BITS | buckets[taken])
     return keys
 
 
-def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a bucket, in order; only ``wanted`` if given.
+def ngram_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The pairs of a text's number and a bucket, in order, and how often each occurs.
 
-    Case is folded, controls count as spaces, and a space stands before and after every text.
+    ``wanted`` masks the buckets to count. Case is folded, controls count as spaces, and a space
+    stands before and after every text.
     """
     lowered = pc.utf8_lower(texts).to_pylist()
     joined = "".join(f" {text} " for text in lowered).encode("utf-32-le")
     characters = np.maximum(np.frombuffer(joined, "<u4"), ord(" "))
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in lowered])
-    distinct = np.empty(0, np.int64)
-    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+
+    def count_from(start: int) -> tuple[np.ndarray, np.ndarray]:
         stretch = slice(start, start + _CHARACTERS_AT_ONCE + NGRAM_LENGTHS[-1] - 1)
         keys = _keys(characters[stretch], rows[stretch], wanted)
-        distinct = sorted_distinct(np.concatenate([distinct, *keys]))
-    return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1)
+        return np.unique(np.concatenate(keys), return_counts=True)
+
+    keys, counts = count_from(0)
+    for start in range(_CHARACTERS_AT_ONCE, len(characters), _CHARACTERS_AT_ONCE):
+        more_keys, more_counts = count_from(start)
+        keys, codes = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(codes, np.concatenate([counts, more_counts]))
+    return keys >> HASH_BITS, keys & (2**HASH_BITS - 1), counts
 
 
-def _features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a position in ``buckets``, in order."""
+def _features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs of a text's number and a position in ``buckets``, in order, and their frequency."""
     wanted = np.zeros(2**HASH_BITS, bool)
     wanted[buckets] = True
-    rows, found = _present(texts, wanted)
-    return rows, np.searchsorted(buckets, found)
+    rows, found, counts = ngram_counts(texts, wanted)
+    return rows, np.searchsorted(buckets, found), 1 + np.log(counts)
 
 
 def _count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 * 2**HASH_BITS, np.int32)
     for labels, texts in text_chunks(batches):
-        rows, buckets = _present(texts)
+        rows, buckets, _ = ngram_counts(texts)
         np.add.at(counts, 2 * buckets + labels["label"].to_numpy()[rows], np.int32(1))
     clean, toxic = counts[0::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic)
@@ -118,18 +132,18 @@ def log_count_ratios(
 
 
 def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's ``label``, and the ratios of the buckets that it holds as ``features``."""
+    """Each example's ``label``, and its buckets' frequencies times their ratios as ``features``."""
 
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for labels, texts in text_chunks(batches):
-            rows, found = _features(texts, buckets)
+            rows, found, frequencies = _features(texts, buckets)
             offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
             # The fields in which MLlib stores a sparse vector.
             fields = {
                 "type": np.zeros(len(texts), np.int8),
                 "size": np.full(len(texts), len(buckets), np.int32),
                 "indices": pa.ListArray.from_arrays(offsets, found.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(offsets, ratios[found]),
+                "values": pa.ListArray.from_arrays(offsets, frequencies * ratios[found]),
             }
             yield labels.append_column("features", pa.record_batch(fields).to_struct_array())
 
@@ -143,15 +157,16 @@ def train_toxicity_model(
     *,
     max_examples: int = 200_000,
     max_features: int = 20_000,
-    min_chi_squared: float = 20.0,
+    min_chi_squared: float = 10.83,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` or not, 1 or 0.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. The features are the at most
     ``max_features`` buckets whose chi-squared statistic against the label is highest and reaches
-    ``min_chi_squared``; without that floor, chance n-grams would add up over a long text.
-    ``penalty`` weighs the squared coefficients against the summed log loss.
+    ``min_chi_squared``, by default the value that chance reaches once in a thousand times. Without
+    that floor, chance n-grams would add up over a long text. ``penalty`` weighs the squared
+    coefficients against the summed log loss.
 
     Null labels are skipped. Equal texts count once, as toxic if any of them is marked so. If
     nothing tells the classes apart, as with no examples at all, every text scores the smoothed
@@ -190,8 +205,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scores(texts: pa.Array) -> list[np.ndarray]:
-        rows, found = _features(texts, model.buckets)
-        log_odds = model.intercept + np.bincount(rows, model.weights[found], len(texts))
-        return [np.exp(-np.logaddexp(0, -log_odds))]
+        rows, found, frequencies = _features(texts, model.buckets)
+        evidence = np.bincount(rows, frequencies * model.weights[found], len(texts))
+        return [np.exp(-np.logaddexp(0, -model.intercept - evidence))]
 
     return map_texts(docs.select("doc_id", "text"), scores, "score double")
