@@ -12,6 +12,7 @@ suspect word from a long one that happens to hold it once.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from formline.llm.batches import map_texts, text_chunks
 from formline.llm.frames import for_text_join, sample_by_id, text_or_empty
 from formline.sources.storage import materialize, read_text, write_text
 
+logger = logging.getLogger(__name__)
+
 NGRAM_LENGTHS = range(3, 7)
 # N-grams are hashed into 2 ** HASH_BITS buckets.
 HASH_BITS = 22
@@ -159,6 +162,7 @@ def train_toxicity_model(
     max_features: int = 20_000,
     min_chi_squared: float = 10.83,
     penalty: float = 0.1,
+    max_iterations: int = 100,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` or not, 1 or 0.
 
@@ -166,7 +170,8 @@ def train_toxicity_model(
     ``max_features`` buckets whose chi-squared statistic against the label is highest and reaches
     ``min_chi_squared``, by default the value that chance reaches once in a thousand times. Without
     that floor, chance n-grams would add up over a long text. ``penalty`` weighs the squared
-    coefficients against the summed log loss.
+    coefficients against the summed log loss. A fit that has not converged after ``max_iterations``
+    is returned as it stands, with a warning.
 
     Null labels are skipped. Equal texts count once, as toxic if any of them is marked so. If
     nothing tells the classes apart, as with no examples at all, every text scores the smoothed
@@ -182,8 +187,12 @@ def train_toxicity_model(
     if not len(buckets):
         return ToxicityModel(buckets, ratios, math.log((n_toxic + 1) / (n_clean + 1)))
     # Standardising the features would undo their scaling.
-    regression = LogisticRegression(regParam=penalty / (n_clean + n_toxic), standardization=False)
+    regression = LogisticRegression(
+        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=max_iterations
+    )
     fitted = regression.fit(materialize(_scaled_vectors(examples, buckets, ratios)))
+    if fitted.summary.totalIterations >= max_iterations:
+        logger.warning("The toxicity model did not converge in %d iterations", max_iterations)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
