@@ -39,6 +39,8 @@ HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A longer text is hashed in overlapping stretches, which bounds the working memory.
 _CHARACTERS_AT_ONCE = 500_000
+# The solver passes over the examples many times, and smaller tasks would be mostly overhead.
+_EXAMPLES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -190,7 +192,8 @@ def train_toxicity_model(
     regression = LogisticRegression(
         regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=max_iterations
     )
-    fitted = regression.fit(materialize(_scaled_vectors(examples, buckets, ratios)))
+    vectors = materialize(_scaled_vectors(examples, buckets, ratios))
+    fitted = regression.fit(vectors.coalesce(math.ceil((n_clean + n_toxic) / _EXAMPLES_PER_TASK)))
     if fitted.summary.totalIterations >= max_iterations:
         logger.warning("The toxicity model did not converge in %d iterations", max_iterations)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
