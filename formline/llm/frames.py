@@ -46,9 +46,14 @@ def sample_by_id(df: DataFrame, max_ids: int) -> DataFrame:
     if n_rows <= max_ids:
         return df
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
-    likely = df.select(draw.alias("draw")).where(F.col("draw") <= 2.0**64 * max_ids / n_rows)
-    cut_off = likely.orderBy("draw").limit(max_ids).agg(F.max("draw")).first()[0]
-    return df.where(draw <= F.lit(cut_off))
+    # Twice the ids wanted lie under this bound, unless rows repeat them. Then it has to grow.
+    bound = 2.0**64 * max_ids / n_rows
+    while True:
+        lowest = df.where(draw <= bound).select(draw.alias("draw")).distinct().orderBy("draw")
+        n_ids, cut_off = lowest.limit(max_ids).agg(F.count("*"), F.max("draw")).first()
+        if n_ids == max_ids or bound >= 2**63:
+            return df.where(draw <= F.lit(cut_off))
+        bound *= 16
 
 
 def for_text_join(decisions: DataFrame, more_bytes: Column | None = None) -> DataFrame:
