@@ -7,27 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.relational import union_all
 from formline.operators.skew import fan_out, splittable_join
 from formline.sources.storage import materialize
 
 
+def _branches(links: DataFrame, lineages: DataFrame | None, node: str) -> DataFrame:
+    """Per link, an array per generation: the parent itself, and then the parent's lineage."""
+    older = []
+    if lineages is not None:
+        older = lineages.drop(node).columns
+        of_parents = lineages.withColumnRenamed(node, "_parent")
+        links = splittable_join(links, of_parents, ["_parent"], "left")
+    generations = enumerate([F.array("_parent"), *map(F.col, older)], start=1)
+    return links.select(node, *(ids.alias(f"_generation_{n}") for n, ids in generations))
+
+
+def _lineages(branches: DataFrame, node: str) -> DataFrame:
+    """Per node, its branches put together generation by generation."""
+    merged = [F.flatten(F.collect_list(name)).alias(name) for name in branches.drop(node).columns]
+    return branches.groupBy(node).agg(*merged)
+
+
 def ancestor_paths(nodes: DataFrame, node: str, parents: Sequence[str], depth: int) -> DataFrame:
     """One row of ``node``, ``ancestor`` and ``length`` per path of one to ``depth`` links.
 
-    ``nodes`` has one row per node; a null parent is no link. Only the newest generation is joined
-    in each step, and a node has at most ``len(parents) ** length`` paths of a length.
+    ``nodes`` has one row per node; a null parent is no link. A node has at most
+    ``len(parents) ** length`` paths of a length. Each parent's lineage is built once, as arrays,
+    and handed to its children whole. Paths become rows only after the last shuffle, which is by
+    ``node``, so grouping them by node and anything else moves none of them.
     """
-    links = nodes.select(F.col(node).alias("ancestor"), F.array(*parents).alias("_parents"))
-
-    def step_up(tips: DataFrame, length: int) -> DataFrame:
-        parent = F.explode(F.array_compact("_parents")).alias("ancestor")
-        return tips.select(node, parent, F.lit(length).alias("length"))
+    links = nodes.select(node, F.explode(F.array(*parents)).alias("_parent"))
+    links = links.where(F.col("_parent").isNotNull())
+    with_children = links.select(F.col("_parent").alias(node)).distinct()
+    links_of_parents = materialize(links.join(with_children, node, "left_semi"))
+    lineages = None
+    for _ in range(depth - 1):
+        lineages = _lineages(_branches(links_of_parents, lineages, node), node)
 
-    generations = [step_up(fan_out(links, ["ancestor"]).withColumnRenamed("ancestor", node), 1)]
-    for length in range(2, depth + 1):
-        generations.append(step_up(splittable_join(generations[-1], links, ["ancestor"]), length))
-    return union_all(generations)
+    most_paths = nodes.count() * sum(len(parents) ** length for length in range(1, depth + 1))
+    branches = fan_out(_branches(links, lineages, node), [node], most_paths)
+    generations = F.posexplode(F.array(*branches.drop(node).columns)).alias("_at", "_ancestors")
+    return branches.select(node, generations).select(
+        node, F.explode("_ancestors").alias("ancestor"), (F.col("_at") + 1).alias("length")
+    )
 
 
 def chain_ends(nodes: DataFrame, node: str, parent: str) -> DataFrame:

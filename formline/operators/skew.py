@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ SALTS = 256
 # The estimated size up to which a table is sent to every executor instead of being shuffled.
 BROADCAST_BYTES_SETTING = "spark.formline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# The number of rows that one task sorts or groups, in steps that are sized by their rows.
+TASK_ROWS_SETTING = "spark.formline.taskRows"
+DEFAULT_TASK_ROWS = 400_000
 # What a row of a few numbers takes in the hash table of a join.
 _ROW_BYTES = 64
 # How often the sample sees a key of just the threshold's size.
@@ -87,13 +91,22 @@ def broadcast_if_small(
     return df.hint(otherwise) if otherwise else df
 
 
-def fan_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows.
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_for(spark: SparkSession, n_rows: int) -> int:
+    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def fan_out(df: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that multiplies rows, to ``n_rows`` if that is known.
 
     Adaptive execution merges tasks by the size of their input, which says nothing about such a
     step. It leaves a stated number of partitions alone.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    return df.repartition(max(_shuffle_partitions(spark), _tasks_for(spark, n_rows)), *keys)
 
 
 def expanding_join(

@@ -40,6 +40,20 @@ def test_an_inbred_ancestor_counts_once_per_path(spark):
     )
 
 
+def test_paths_to_ancestors_are_never_shuffled(spark):
+    rows = [
+        {"horse_id": str(n), "sire_id": str(2 * n), "dam_id": str(2 * n + 1)} for n in range(1, 64)
+    ]
+    found = pedigree.ancestors(raw_table(spark, "horse_parents", rows), 5)
+    shuffles = [line for line in executed_plan(found).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("ancestor" in line for line in shuffles)
+    lengths = {n: n.bit_length() - 1 for n in range(2, 64)}
+    assert_same_rows(
+        found.where("horse_id = '1'"),
+        [("1", str(n), length, 1, 0.5**length) for n, length in lengths.items()],
+    )
+
+
 def test_joint_favourites_are_all_predicted_to_win(spark):
     odds = [(1, 2.0), (0, 2.0), (0, 4.0), (0, None), (1, 0.0)]
     rows = spark.createDataFrame(
