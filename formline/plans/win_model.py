@@ -262,7 +262,8 @@ def win_model_walk_forward(
         )
 
     periods = zip(starts, cut_at(rows, "date", starts)[1:])
-    scored = union_all(concurrently(spark, *(partial(fold, *period) for period in periods)))
+    folds = concurrently(spark, *(partial(fold, *period) for period in periods))
+    scored = materialize(union_all(folds))
     losses = scored.groupBy("fold_start", "n_train").agg(
         F.count("*").alias("n_rows"), log_loss("target", "pred").alias("log_loss")
     )

@@ -16,7 +16,15 @@ from formline.models.config import Boosting, ModelConfig, read_model_config
 from formline.models.win import WinModel, loss_report, split_of, with_time_split
 from formline.plans import race_day, sql, streams, win_model
 from tests.builders import write_tables
-from tests.helpers import area_under_roc, assert_same_rows, database, read_rows, rows_of, settings
+from tests.helpers import (
+    area_under_roc,
+    assert_same_rows,
+    database,
+    executed_plan,
+    read_rows,
+    rows_of,
+    settings,
+)
 
 TEST_START = date(2023, 10, 1)
 
@@ -259,6 +267,14 @@ class TestSmallModels:
         with pytest.raises(ValueError, match="lacks the columns: signal"):
             model.score(rows.drop("signal"))
 
+    def test_each_fold_is_scored_once(self, spark, rows, tmp_path, monkeypatch):
+        dated = rows.withColumn("date", F.date_add("date", (2 * F.col("race_id")).cast("int")))
+        monkeypatch.setattr(win_model.Inputs, "features", lambda _: dated)
+        monkeypatch.setattr(win_model.Inputs, "model_config", lambda *_: self.CONFIG)
+        scored = win_model.win_model_walk_forward(spark, tmp_path)
+        assert scored.count() == dated.where(F.col("date") >= TEST_START).count()
+        assert "UDF" not in executed_plan(scored)
+
     def test_without_training_rows_chances_are_even(self, spark, rows):
         all_test = with_time_split(rows, "2023-01-01")
         model = WinModel.fit(split_of(all_test, "train"), self.CONFIG)
