@@ -89,6 +89,21 @@ def _training_examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) ->
     return storage.checkpointed(_examples(laid_out.sortWithinPartitions(RUNNER_KEY), edges))
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Runners cut into bins once, for any number of fits with the same features and bins."""
+
+    edges: dict[str, list[float]]
+    n_bins: int
+    examples: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, config: ModelConfig) -> TrainingSet:
+        n_bins = config.boosting.bins
+        edges = quantile_edges(rows.select(_numbers(rows, config.features)), n_bins)
+        return cls(edges, n_bins, _training_examples(rows, edges))
+
+
 @dataclass(frozen=True)
 class WinModel:
     """Fitted trees, the ``edges`` of the bins they split on, and the configuration of the fit."""
@@ -98,13 +113,15 @@ class WinModel:
     trees: GBTClassificationModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, config: ModelConfig) -> WinModel:
+    def fit(cls, rows: DataFrame | TrainingSet, config: ModelConfig) -> WinModel:
         """Fit on runners that have the configured features and a 0/1 ``target``.
 
         The same rows give the same model, whatever their order and the size of the cluster.
         """
         boosting = config.boosting
-        edges = quantile_edges(rows.select(_numbers(rows, config.features)), boosting.bins)
+        binned = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, config)
+        if (list(binned.edges), binned.n_bins) != (list(config.features), boosting.bins):
+            raise ValueError("The training set was made for other features or bins than these")
         classifier = GBTClassifier(
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
@@ -113,7 +130,7 @@ class WinModel:
             maxBins=_UNSAMPLED,
             seed=boosting.seed,
         )
-        return cls(config, edges, classifier.fit(_training_examples(rows, edges)))
+        return cls(config, binned.edges, classifier.fit(binned.examples))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:

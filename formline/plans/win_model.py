@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.models.config import Boosting, ModelConfig, read_model_config
-from formline.models.win import HELD_OUT, WinModel, loss_report, ranking, split_of, with_time_split
+from formline.models.win import (
+    HELD_OUT,
+    TrainingSet,
+    WinModel,
+    loss_report,
+    ranking,
+    split_of,
+    with_time_split,
+)
 from formline.operators.metrics import calibration_bands, log_loss
 from formline.operators.quality import range_drift
 from formline.operators.relational import cut_at, small_table, union_all, union_labelled
@@ -293,7 +301,8 @@ def win_model_tuning(
     rows = _labelled_features(inputs, test_start)
     training = split_of(rows, "train")
     validation_start = date.fromisoformat(test_start) - timedelta(days=validation_days)
-    fitting, validation = cut_at(training, "date", [validation_start.isoformat()])
+    earlier, validation = cut_at(training, "date", [validation_start.isoformat()])
+    fitting = TrainingSet.of(earlier, config)
 
     def trial(depth: int, step_size: float) -> tuple[Boosting, float | None]:
         boosting = replace(config.boosting, depth=depth, step_size=step_size)

@@ -286,6 +286,22 @@ class TestSmallModels:
         ]
         assert rows_of(model.importances(spark)) == [("noise", 0.0, 1), ("signal", 0.0, 2)]
 
+    def test_all_trials_share_their_bins(self, spark, rows, tmp_path, monkeypatch):
+        calls, find_edges = [], win.quantile_edges
+
+        def counted(*arguments):
+            calls.append(arguments)
+            return find_edges(*arguments)
+
+        monkeypatch.setattr(win, "quantile_edges", counted)
+        priced = rows.withColumns(dict.fromkeys(("tansho_odds", "popularity", "umaban"), F.lit(1)))
+        monkeypatch.setattr(win_model.Inputs, "features", lambda _: priced)
+        monkeypatch.setattr(win_model.Inputs, "model_config", lambda *_: self.CONFIG)
+        assert win_model.win_model_tuning(spark, tmp_path).count() == 4
+        assert len(calls) == 2
+        with pytest.raises(ValueError, match="other features or bins"):
+            WinModel.fit(win.TrainingSet.of(rows, self.CONFIG), ModelConfig(("signal",)))
+
 
 def test_a_configuration_needs_only_its_features(spark, tmp_path):
     path = tmp_path / "config.yaml"
