@@ -2,6 +2,9 @@
 
 Spark can neither decode EUC-JP nor read loose HTML, so one Arrow batch function turns each page
 into arrays of texts and links. Choosing tables, columns and ids from those stays in the JVM.
+
+Pages are far larger than the rows that Spark's batches are sized for. So using these functions
+limits the session's Arrow batches to 4 MB, unless it has a limit of its own.
 """
 
 from __future__ import annotations
@@ -11,27 +14,42 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from formline.functions import markup
 from formline.functions.text import ColumnOrName, first_digits
+from formline.session import prefer_arrow_batches_of
 
 PAGE_ENCODING = "euc_jp"
 
+_BATCH_BYTES = 4 * 1024 * 1024
+# As Python objects, a page's cells take several times the memory that they take in Arrow.
+_PAGES_AT_ONCE = 64
+
 # The helper travels inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 
-def _per_page(page: ColumnOrName, read: Callable[[Any], Any], returns: str) -> Column:
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
+def _batch_reader(
+    read: Callable[[Any], Any], arrow_type: pa.DataType
+) -> Callable[[pa.Array], pa.Array]:
+    def read_few(pages: pa.Array) -> pa.Array:
+        return pa.array([read(one.as_py()) if one.is_valid else None for one in pages], arrow_type)
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(one.as_py()) if one.is_valid else None for one in pages], arrow_type)
+        starts = range(0, max(len(pages), 1), _PAGES_AT_ONCE)
+        return pa.concat_arrays([read_few(pages.slice(at, _PAGES_AT_ONCE)) for at in starts])
+
+    return read_pages
+
 
+def _per_page(page: ColumnOrName, read: Callable[[Any], Any], returns: str) -> Column:
+    prefer_arrow_batches_of(SparkSession.active(), _BATCH_BYTES)
+    spark_type = DataType.fromDDL(returns)
+    read_pages = _batch_reader(read, to_arrow_type(spark_type))
     # Without this mark, each filter on the result is pushed below it and parses the page again.
     return F.arrow_udf(read_pages, spark_type).asNondeterministic()(page)
 

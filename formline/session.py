@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ARROW_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -31,6 +33,12 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def prefer_arrow_batches_of(spark: SparkSession, n_bytes: int) -> None:
+    """From now on send Python batches of about this size, unless the session states its own."""
+    if spark.conf.get(ARROW_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES_SETTING, str(n_bytes))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formline.functions import html, markup
-from tests import page_reader
+from formline.session import ARROW_BATCH_BYTES_SETTING
+from tests import helpers, page_reader
 from tests.helpers import evaluate
 
 
@@ -107,3 +110,24 @@ def test_grids_agree_with_a_tree_parser(rows):
     rows, _, spans = zip(*markup.grid(table))
     found = list(zip(markup.in_columns(spans, None), map(markup.hrefs, rows)))
     assert found == page_reader.lay_out(page_reader.parse(page).first("table")).rows
+
+
+def test_a_batch_is_never_held_whole_as_python_objects():
+    read_pages = html._batch_reader(str.split, pa.list_(pa.string()))
+    pages = pa.array(["cell " * 100, None] * 2_000)
+    assert read_pages(pages[:0]).to_pylist() == []
+    tracemalloc.start()
+    found = read_pages(pages)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.to_pylist() == [["cell"] * 100, None] * 2_000
+    assert peak < 1_000_000
+
+
+def test_pages_travel_in_small_batches_unless_the_session_says_otherwise(spark):
+    with helpers.settings(spark, {ARROW_BATCH_BYTES_SETTING: 12345}):
+        html.page_text("cell")
+        assert spark.conf.get(ARROW_BATCH_BYTES_SETTING) == "12345"
+        spark.conf.unset(ARROW_BATCH_BYTES_SETTING)
+        html.page_text("cell")
+        assert spark.conf.get(ARROW_BATCH_BYTES_SETTING) == str(4 * 1024 * 1024)
