@@ -109,6 +109,19 @@ def fan_out(df: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
     return df.repartition(max(_shuffle_partitions(spark), _tasks_for(spark, n_rows)), *keys)
 
 
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``n_rows`` rows by ``keys``, so that more rows mean more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, of which narrow rows take a fraction of their memory,
+    and never makes more than the session's shuffle partitions. Small tables are left to it.
+    """
+    spark = df.sparkSession
+    n_tasks = _tasks_for(spark, n_rows)
+    if n_tasks <= min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return df
+    return df.repartition(n_tasks, *keys)
+
+
 def expanding_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from formline.operators.skew import (
     expanding_join,
     find_hot_keys,
     hot_key_rows,
+    in_bounded_tasks,
     split_off_hot_keys,
     splittable_join,
 )
@@ -148,7 +149,8 @@ def look_back(
     aggregate gives for no input when there are none. Rows are never paired with events: the work
     is a sort of both tables, and an entity of any size is spread over many tasks.
 
-    Both tables are computed once, into a stored timeline. Entities are sized from its key columns.
+    Both tables are computed once, into a stored timeline. Entities are sized from its key columns,
+    and the number of tasks that sort it from its length.
     """
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
@@ -159,7 +161,7 @@ def look_back(
     happenings = events.withColumn("_is_event", F.lit(True))
     timeline = materialize(happenings.unionByName(questions, allowMissingColumns=True))
     ordinary, hot = split_off_hot_keys(timeline, keys)
-    answers = plan.for_ordinary_keys(ordinary)
+    answers = plan.for_ordinary_keys(in_bounded_tasks(ordinary, keys, timeline.count()))
     return answers if hot is None else answers.unionByName(plan.for_hot_keys(hot))
 
 

@@ -129,6 +129,19 @@ def test_ordinary_keys_take_one_shuffle_and_no_join(spark):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_a_longer_timeline_is_sorted_by_more_tasks(spark):
+    def answers(n_events):
+        events = spark.range(n_events).select((F.col("id") % 1000).alias("key"), "id")
+        return look_back(events, events, ["key"], "id", {"latest": LastN(3, F.max("id"))})
+
+    with settings(spark, {"spark.formline.taskRows": 1000}):
+        assert [answers(n).rdd.getNumPartitions() for n in (6_000, 12_000)] == [12, 24]
+        answered = answers(6_000)
+        assert executed_plan(answered).count("Exchange") == 1
+    expected = [(n % 1000, n, n // 1000, n - 1000 if n >= 1000 else None) for n in range(6_000)]
+    assert_same_rows(answered, expected)
+
+
 def test_one_huge_entity_is_answered_by_many_tasks(spark):
     events = spark.range(200_000).select(F.lit(1).alias("key"), F.col("id").alias("time"), "id")
     latest = {"latest": LastN(3, F.max("id"))}
