@@ -43,7 +43,9 @@ _LOWEST_NUMBER = -sys.float_info.max
 _UNSAMPLED = 46_340
 # Training rows are dealt to tasks by their number alone, so that sums are added up alike anywhere.
 _ROWS_PER_TASK = (10_000, 1_000_000)
-_SMALL_TASKS = 64
+# For every tree level each task sends whole histograms, however few rows it has. So beyond this
+# many, tasks grow to their full size first, and are then added this many at a time.
+_SMALL_TASKS = 12
 
 
 def with_time_split(rows: DataFrame, test_start: str) -> DataFrame:
@@ -66,25 +68,31 @@ def _numbers(rows: DataFrame, features: Sequence[str]) -> list[Column]:
 def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Add ``features``, the numbers of the bins in which a row's inputs lie."""
     values, bins = ([f"_{kind}_{name}" for name in edges] for kind in ("value", "bin"))
-    filled = [F.coalesce(number, F.lit(_MISSING)) for number in _numbers(rows, list(edges))]
+    numbers = _numbers(rows, list(edges))
     splits = [[_MISSING, _LOWEST_NUMBER, *lowest[1:], math.inf] for lowest in edges.values()]
     binning = Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins)
-    binned = binning.transform(rows.withColumns(dict(zip(values, filled))))
-    return binned.select(*rows.columns, array_to_vector(F.array(*bins)).alias("features"))
+    binned = binning.transform(rows.withColumns(dict(zip(values, numbers))))
+    # Filled column by column, all inputs become one generated method, too long to be compiled.
+    filled = F.transform(F.array(*bins), F.zeroifnull)
+    return binned.select(*rows.columns, array_to_vector(filled).alias("features"))
 
 
 def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     return _with_bin_vector(rows, edges).select("features", F.col("target").alias("label"))
 
 
+def _training_tasks(n_rows: int) -> int:
+    most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
+    return min(most, _SMALL_TASKS * math.ceil(fewest / _SMALL_TASKS))
+
+
 def _training_examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     n_rows = rows.count()
     if n_rows == 0:
         # With nothing to learn from, one blank winner and one blank loser give even chances.
         blank = array_to_vector(F.lit([0.0] * len(edges))).alias("features")
         return rows.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").alias("label"))
-    most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
-    laid_out = rows.repartition(max(min(most, _SMALL_TASKS), fewest), *RUNNER_KEY)
+    laid_out = rows.repartition(_training_tasks(n_rows), *RUNNER_KEY)
     # Boosting runs hundreds of small jobs, and each would carry the whole plan along.
     return storage.checkpointed(_examples(laid_out.sortWithinPartitions(RUNNER_KEY), edges))
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
@@ -177,6 +178,11 @@ def test_the_clusters_size_does_not_change_the_model(spark, monkeypatch):
     assert_same_rows(scores(2), scores(4))
 
 
+def test_training_tasks_fill_up_before_more_are_added():
+    n_rows = (1, 45_000, 500_000, 5_000_000, 25_000_000)
+    assert [win._training_tasks(n) for n in n_rows] == [1, 5, 12, 12, 36]
+
+
 def test_scoring_never_trains_unasked(spark, sample_dir, few_trees, tmp_path):
     for job in (win_model.ranked_prediction, streams.watch_race_day):
         with pytest.raises(FileNotFoundError, match="no completely saved win model"):
@@ -311,3 +317,16 @@ def test_a_configuration_needs_only_its_features(spark, tmp_path):
     path.write_text("features: [age, age]")
     with pytest.raises(ValueError, match="different column names"):
         read_model_config(spark, path)
+
+
+def test_many_inputs_are_binned_by_code_short_enough_to_compile(spark, capsys):
+    edges = {f"input_{n}": [0.0, 1.0, 5.0] for n in range(40)}
+    cells = [None, float("nan"), float("inf"), -3.0, 0.5, 1.0, 9.0]
+    table = spark.createDataFrame([(cell,) * len(edges) for cell in cells], list(edges))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        binned = win._with_bin_vector(table, edges).select("features")
+        binned.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert all(int(size) <= 8_000 for size in method_sizes)
+    assert [set(row.features) for row in binned.collect()] == [{n} for n in (0, 0, 0, 1, 1, 2, 3)]
