@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations, permutations
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.metrics import binary_outcomes, log_loss
 from formline.operators.ranking import top_per_group
-from formline.operators.relational import one_row_each
+from formline.operators.relational import one_row_each, union_all
 from formline.operators.skew import splittable_join
+from formline.sources.storage import materialize
 
 # Payouts are quoted per this many yen.
 STAKE = 100
@@ -103,53 +104,67 @@ def _leading_numbers(scored: DataFrame, n: int) -> DataFrame:
     return leading.groupBy("race_id", "picker").agg(in_order["umaban"].alias("picks"))
 
 
-def _ticket_places(n: int) -> Column:
-    """The tickets of a row's ``bet_type`` within ``n`` picks, as lists of places from 1."""
-    listed = []
-    for bet_type, (n_horses, is_ordered) in TICKET_SHAPES.items():
-        tickets = (permutations if is_ordered else combinations)(range(1, n + 1), n_horses)
-        as_text = F.lit(str(list(map(list, tickets))))
-        listed.append(
-            F.when(F.col("bet_type") == bet_type, F.from_json(as_text, "array<array<int>>"))
-        )
-    return F.coalesce(*listed)
+def _by_shape(value: Callable[[int, bool], Column]) -> Column:
+    """What ``value`` gives for the entry of a row's ``bet_type`` in :data:`TICKET_SHAPES`."""
+    shapes = TICKET_SHAPES.items()
+    return F.coalesce(*(F.when(F.col("bet_type") == bet, value(*shape)) for bet, shape in shapes))
+
+
+def _box_stakes(picks: DataFrame, winning: DataFrame, box_size: Column) -> DataFrame:
+    """The races and tickets bet on. A box's tickets follow from its number of horses."""
+    n_boxed = F.least("n_picks", "box_size").cast("long")
+
+    def n_tickets(n_horses: int, is_ordered: bool) -> Column:
+        ordered = math.prod(n_boxed - taken for taken in range(n_horses))
+        return ordered if is_ordered else F.floor(ordered / math.factorial(n_horses))
+
+    return (
+        splittable_join(picks, winning.select("race_id", "bet_type").distinct(), ["race_id"])
+        .groupBy("picker", "bet_type", F.size("picks").alias("n_picks"))
+        .agg(F.count("*").alias("n_races"))
+        .withColumn("box_size", box_size)
+        .withColumn("n_tickets", F.col("n_races") * _by_shape(n_tickets))
+        .where(F.col("n_tickets") > 0)
+    )
+
+
+def _box_hits(picks: DataFrame, winning: DataFrame, box_size: Column) -> DataFrame:
+    """The winning tickets that name different picks only, written as a bet on them would be."""
+    picked, named = F.col("picks").cast("array<string>"), F.col("named")
+    ascending = F.array_intersect(F.sort_array("picks").cast("array<string>"), named)
+
+    def written(n_horses: int, is_ordered: bool) -> Column:
+        text = F.array_join(named, "→") if is_ordered else F.array_join(ascending, "-")
+        return F.when(F.size(named) == n_horses, text)
+
+    places = F.transform(named, lambda number: F.array_position(picked, number))
+    return (
+        splittable_join(winning, picks, ["race_id"])
+        .withColumn("named", F.array_intersect(F.split("ticket", "[-→]"), picked))
+        .where(F.col("ticket") == _by_shape(written))
+        .groupBy("picker", "bet_type", F.array_max(places).alias("smallest_box"))
+        .agg(F.count("payout").alias("n_hits"), F.sum("payout").alias("total_payout"))
+        .withColumn("box_size", box_size)
+        .where(F.col("smallest_box") <= F.col("box_size"))
+    )
 
 
 def box_returns(scored: DataFrame, payouts: DataFrame, box_sizes: Sequence[int]) -> DataFrame:
     """What a stake on every ticket among a race's top picks returned, by picker, bet and box size.
 
-    A race is bet on only where it has payouts of the bet type. Each ticket is settled once, and
-    then counts for every box large enough to hold it.
+    A race is bet on only where it has payouts of the bet type. Each winning ticket is held against
+    the picks once, and then counts for every box large enough to hold it. Losing tickets are
+    counted without being listed, so larger boxes cost no more rows.
     """
     if not box_sizes or min(box_sizes) < 1:
         raise ValueError("A box holds at least one horse")
     winning = payouts.where(F.col("bet_type").isin(*TICKET_SHAPES)).drop("popularity")
-    settled = winning.select("race_id", "bet_type").distinct()
-    numbers = F.transform("places", lambda place: F.get("picks", place - 1))
-    is_ordered = F.col("bet_type").isin([bet for bet, shape in TICKET_SHAPES.items() if shape[1]])
-    ticket = F.when(is_ordered, F.array_join(numbers.cast("array<string>"), "→")).otherwise(
-        F.array_join(F.sort_array(numbers).cast("array<string>"), "-")
-    )
-    bets = (
-        splittable_join(_leading_numbers(scored, max(box_sizes)), settled, ["race_id"])
-        .select("*", F.posexplode(_ticket_places(max(box_sizes))).alias("ticket_no", "places"))
-        .withColumns({"smallest_box": F.array_max("places"), "ticket": ticket})
-        .where(F.col("smallest_box") <= F.size("picks"))
-    )
-    # A race's first ticket is in every box that holds any, so it stands for the race.
-    tallies = {
-        "n_races": F.count_if(F.col("ticket_no") == 0),
-        "n_tickets": F.count("*"),
-        "n_hits": F.count("payout"),
-        "total_payout": F.zeroifnull(F.sum("payout")),
-    }
+    tables = materialize(_leading_numbers(scored, max(box_sizes))), materialize(winning)
+    box_size = F.explode(F.lit(sorted(set(box_sizes))))
+    tallies = ("n_races", "n_tickets", "n_hits", "total_payout")
     return (
-        splittable_join(bets, winning, ["race_id", "bet_type", "ticket"], "left")
-        .groupBy("picker", "bet_type", "smallest_box")
-        .agg(*(tally.alias(name) for name, tally in tallies.items()))
-        .withColumn("box_size", F.explode(F.lit(sorted(set(box_sizes)))))
-        .where(F.col("smallest_box") <= F.col("box_size"))
+        union_all([_box_stakes(*tables, box_size), _box_hits(*tables, box_size)])
         .groupBy("picker", "bet_type", "box_size")
-        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies))
         .withColumn("return_rate", F.col("total_payout") / (STAKE * F.col("n_tickets")))
     )

@@ -84,3 +84,28 @@ def test_every_way_a_race_can_be_missing_from_a_history(spark):
         audits.history_coverage(population, history).select("horse_id", "n_same_day", "status"),
         zip(range(1, 6), [2, 1, 0, 0, 0], statuses),
     )
+
+
+def test_a_box_is_settled_without_listing_its_tickets(spark):
+    runners = [(1, n, 1 / n, n) for n in range(1, 13)] + [(2, 7, 0.5, 1)]
+    scored = spark.createDataFrame(runners, "race_id long, umaban int, pred double, popularity int")
+    # Made up for the test: after the first, each bet's tickets are miswritten or name no pick.
+    tickets = {
+        "馬連": ["2-11", "11-2", "2→11", "2-2", "02-11", "1-2-3", "2-13", "2-11-", "2"],
+        "三連単": ["3→1→2", "3-1-2", "3→1→1", "3→1"],
+    }
+    paid = [(race, bet, one, 500, 1) for race in (1, 2) for bet in tickets for one in tickets[bet]]
+    layout = "race_id long, bet_type string, ticket string, payout long, popularity int"
+    returns = betting.box_returns(scored, spark.createDataFrame(paid, layout), (2, 3, 14))
+    assert_same_rows(
+        returns.where("picker = 'model'").drop("picker", "return_rate"),
+        [
+            ("馬連", 2, 1, 1, 0, 0),
+            ("馬連", 3, 1, 3, 0, 0),
+            ("馬連", 14, 1, 66, 1, 500),
+            ("三連単", 3, 1, 6, 1, 500),
+            ("三連単", 14, 1, 1320, 1, 500),
+        ],
+    )
+    generators = [line for line in executed_plan(returns).splitlines() if "Generate" in line]
+    assert all("box_size" in line for line in generators)
