@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.text import finite
+from formline.models import boosting
 from formline.models.config import ModelConfig, read_model_config, write_model_config
 from formline.operators.encoding import quantile_edges
 from formline.operators.metrics import constant_log_loss, log_loss
@@ -35,13 +32,9 @@ RANKING = schema(
     **typed_columns(*ENTRY_KEY, "umaban", "tansho_odds", "popularity"), pred=DOUBLE, position=INT
 )
 
-# MLlib's trees reject missing values. In a bin below all others, one split can single them out.
-_MISSING = -math.inf
-_LOWEST_NUMBER = -sys.float_info.max
-# MLlib takes its split candidates from a sample of ``maxBins`` squared rows, drawn per partition.
-# This is the most that it can square. So it reads every row, and finds exactly our own bins.
-_UNSAMPLED = 46_340
-# Training rows are dealt to tasks by their number alone, so that sums are added up alike anywhere.
+_TREES_FILE = "trees.json"
+# What the success marker of a model's folder is called while its files are being written.
+_UNFINISHED = "_UNFINISHED"
 _ROWS_PER_TASK = (10_000, 1_000_000)
 # For every tree level each task sends whole histograms, however few rows it has. So beyond this
 # many, tasks grow to their full size first, and are then added this many at a time.
@@ -65,36 +58,50 @@ def _numbers(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     return [finite(F.col(name).cast("double")).alias(name) for name in features]
 
 
+def _bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> Column:
+    require_columns(rows, edges, "The win model's input")
+    return boosting.bin_vector([F.col(name).cast("double") for name in edges], list(edges.values()))
+
+
 def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add ``features``, the numbers of the bins in which a row's inputs lie."""
-    values, bins = ([f"_{kind}_{name}" for name in edges] for kind in ("value", "bin"))
-    numbers = _numbers(rows, list(edges))
-    splits = [[_MISSING, _LOWEST_NUMBER, *lowest[1:], math.inf] for lowest in edges.values()]
-    binning = Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins)
-    binned = binning.transform(rows.withColumns(dict(zip(values, numbers))))
-    # Filled column by column, all inputs become one generated method, too long to be compiled.
-    filled = F.transform(F.array(*bins), F.zeroifnull)
-    return binned.select(*rows.columns, array_to_vector(filled).alias("features"))
+    """Add ``features``, the numbers of the bins in which a row's inputs lie.
 
+    Missing values have a bin below all others, so one split can single them out.
+    """
+    return rows.withColumn("features", _bin_vector(rows, edges))
 
-def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    return _with_bin_vector(rows, edges).select("features", F.col("target").alias("label"))
 
+def _width(edges: Mapping[str, Sequence[float]]) -> int:
+    """The most bins that an input can fall into, that of missing values included."""
+    return max(1, *map(len, edges.values())) + 1
 
-def _training_tasks(n_rows: int) -> int:
-    most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
-    return min(most, _SMALL_TASKS * math.ceil(fewest / _SMALL_TASKS))
+
+def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    label = F.col("target").cast("double").alias("label")
+    return _with_bin_vector(rows, edges).select("features", label)
 
 
-def _training_examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    n_rows = rows.count()
-    if n_rows == 0:
-        # With nothing to learn from, one blank winner and one blank loser give even chances.
-        blank = array_to_vector(F.lit([0.0] * len(edges))).alias("features")
-        return rows.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").alias("label"))
-    laid_out = rows.repartition(_training_tasks(n_rows), *RUNNER_KEY)
-    # Boosting runs hundreds of small jobs, and each would carry the whole plan along.
-    return storage.checkpointed(_examples(laid_out.sortWithinPartitions(RUNNER_KEY), edges))
+def _training_tasks(n_rows: int, n_cores: int = _SMALL_TASKS) -> int:
+    most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
+    at_once = min(_SMALL_TASKS, n_cores)
+    return max(1, min(most, at_once * math.ceil(fewest / at_once)))
+
+
+def _mllib_trees(spark: SparkSession, path: str) -> list[boosting.Tree]:
+    """The trees of a win model that was saved as an MLlib model folder."""
+    saved = {(n, node.id): node for n, node in spark.read.parquet(f"{path}/data").collect()}
+    trees = []
+    for number, _, weight in sorted(spark.read.parquet(f"{path}/treesMetadata").collect()):
+        tree, reached = [], [saved[number, 0]]
+        while len(tree) < len(reached):
+            node, split = reached[len(tree)], ()
+            if node.leftChild >= 0:
+                last_left = math.floor(node.split.leftCategoriesOrThreshold[0])
+                split = node.split.featureIndex, last_left, len(reached), node.gain * node.rawCount
+                reached += [saved[number, node.leftChild], saved[number, node.rightChild]]
+            tree.append(boosting.Node(weight * node.prediction, *split))
+        trees.append(tree)
+    return trees
 
 
 @dataclass(frozen=True)
@@ -103,13 +110,18 @@ class TrainingSet:
 
     edges: dict[str, list[float]]
     n_bins: int
-    examples: DataFrame
+    n_rows: int
+    packs: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, config: ModelConfig) -> TrainingSet:
         n_bins = config.boosting.bins
         edges = quantile_edges(rows.select(_numbers(rows, config.features)), n_bins)
-        return cls(edges, n_bins, _training_examples(rows, edges))
+        n_rows = rows.count()
+        n_tasks = _training_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+        packs = boosting.packed(_examples(rows, edges), _width(edges)).repartition(n_tasks)
+        # Boosting runs hundreds of small jobs, and each would carry the whole plan along.
+        return cls(edges, n_bins, n_rows, storage.checkpointed(packs))
 
 
 @dataclass(frozen=True)
@@ -118,7 +130,7 @@ class WinModel:
 
     config: ModelConfig
     edges: dict[str, list[float]]
-    trees: GBTClassificationModel
+    trees: list[boosting.Tree]
 
     @classmethod
     def fit(cls, rows: DataFrame | TrainingSet, config: ModelConfig) -> WinModel:
@@ -126,19 +138,11 @@ class WinModel:
 
         The same rows give the same model, whatever their order and the size of the cluster.
         """
-        boosting = config.boosting
         binned = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, config)
-        if (list(binned.edges), binned.n_bins) != (list(config.features), boosting.bins):
+        if (list(binned.edges), binned.n_bins) != (list(config.features), config.boosting.bins):
             raise ValueError("The training set was made for other features or bins than these")
-        classifier = GBTClassifier(
-            maxIter=boosting.trees,
-            maxDepth=boosting.depth,
-            stepSize=boosting.step_size,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=_UNSAMPLED,
-            seed=boosting.seed,
-        )
-        return cls(config, binned.edges, classifier.fit(binned.examples))
+        trees = boosting.fit(binned.packs, binned.n_rows, _width(binned.edges), config.boosting)
+        return cls(config, binned.edges, trees)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -153,30 +157,40 @@ class WinModel:
         if used_with is not None:
             config.require_same_inputs(used_with)
         edges = json.loads(storage.read_text(spark, f"{path}/bin_edges.json"))
-        return cls(config, edges, GBTClassificationModel.load(path))
+        if not storage.exists(spark, f"{path}/{_TREES_FILE}"):
+            return cls(config, edges, _mllib_trees(spark, path))
+        trees = json.loads(storage.read_text(spark, f"{path}/{_TREES_FILE}"))
+        return cls(config, edges, [[boosting.Node(*node) for node in tree] for tree in trees])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save as an ordinary MLlib model folder, with the configuration and the bins inside it."""
-        self.trees.write().overwrite().save(path)
+        """Save the trees, the configuration and the bins into a folder, and then mark it whole."""
+        if self.is_saved(spark, path):
+            storage.rename(spark, f"{path}/{storage.SUCCESS_MARKER}", f"{path}/{_UNFINISHED}")
+        storage.write_text(spark, f"{path}/{_UNFINISHED}", "")
+        storage.write_text(spark, f"{path}/{_TREES_FILE}", json.dumps(self.trees))
         write_model_config(spark, self.config, f"{path}/config.yaml")
         storage.write_text(spark, f"{path}/bin_edges.json", json.dumps(self.edges))
-        storage.write_text(spark, f"{path}/{storage.SUCCESS_MARKER}", "")
+        storage.rename(spark, f"{path}/{_UNFINISHED}", f"{path}/{storage.SUCCESS_MARKER}")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the probability of winning. It is not normalised within a race."""
-        scored = self.trees.transform(_with_bin_vector(rows, self.edges))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("pred"))
+        pred = boosting.probability(self.trees, _bin_vector(rows, self.edges), _width(self.edges))
+        return rows.select("*", pred.alias("pred"))
 
     def log_loss_by_trees(self, rows: DataFrame) -> list[float | None]:
         """The log loss after the first tree, the first two, and so on; ``None`` without rows."""
-        if rows.isEmpty():
-            return [None] * self.trees.getNumTrees
-        # MLlib's logistic loss is twice the log loss.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(_examples(rows, self.edges))]
+        examples = _examples(rows, self.edges)
+        curve = boosting.log_loss_by_trees(self.trees, examples, _width(self.edges))
+        losses = dict(collect_at_most(curve, len(self.trees)))
+        return [losses.get(n_trees) for n_trees in range(1, len(self.trees) + 1)]
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, numbered from the largest."""
-        shares = zip(self.config.features, self.trees.featureImportances.toArray().tolist())
+        gains = [
+            math.fsum(node.gain for tree in self.trees for node in tree if node.feature == feature)
+            for feature in range(len(self.config.features))
+        ]
+        shares = zip(self.config.features, (gain / (sum(gains) or 1) for gain in gains))
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
         return small_table(spark, rows, schema(feature=TEXT, importance=DOUBLE, position=INT))

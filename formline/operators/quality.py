@@ -1,4 +1,4 @@
-"""Data checks. Each reads its table once, however many columns it looks at."""
+"""Data checks. Each looks at all its columns in the same pass, however many they are."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from formline.operators.relational import (
     one_row_each,
     small_table,
 )
+from formline.operators.skew import grouped_in_bounded_tasks
 
 _DRIFT_DECIMALS = 6
 
@@ -92,7 +93,10 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
 def table_health(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: the table's rows, its rows beyond the first of each key, and its null cells."""
     nulls = sum(F.col(name).isNull().cast("int") for name in df.columns)
-    per_key = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(nulls).alias("_nulls"))
+    sums = F.count("*").alias("_rows"), F.sum("_nulls").alias("_nulls")
+    per_key = grouped_in_bounded_tasks(
+        df.select(*keys, nulls.alias("_nulls")), keys, lambda rows: rows.groupBy(*keys).agg(*sums)
+    )
     totals = {"n_rows": "_rows", "n_duplicates": F.col("_rows") - 1, "n_null_cells": "_nulls"}
     return per_key.agg(*(F.coalesce(F.sum(v), F.lit(0)).alias(name) for name, v in totals.items()))
 

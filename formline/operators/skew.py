@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,6 +122,22 @@ def in_bounded_tasks(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFra
     return df.repartition(n_tasks, *keys)
 
 
+def grouped_in_bounded_tasks(
+    df: DataFrame, keys: Sequence[str], per_key: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregation by ``keys`` that hardly repeat, with a bounded number of them per task.
+
+    Left to Spark, a task that reads the table would hold nearly all its rows to combine them. Only
+    oversized keys gain from that, so only they are still combined before the shuffle.
+    """
+    n_rows = df.count()
+    if in_bounded_tasks(df, keys, n_rows) is df:
+        return per_key(df)
+    ordinary, hot = split_off_hot_keys(df, keys)
+    grouped = per_key(in_bounded_tasks(ordinary, keys, n_rows))
+    return grouped if hot is None else grouped.unionByName(per_key(hot))
+
+
 def expanding_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from formline.plans.win_model import MODEL_FOLDER, TEST_START, train_and_judge
 from formline.racing import cards, form
 from formline.schemas import HISTORY, LONG, RACE_INFO, RESULTS, RUN_KEY, RUNNER_KEY, extended
 from formline.session import concurrently
+from formline.sources.storage import materialize
 from formline.sources.tables import check_raw_table
 
 _TRAINING_TABLES = ("race_results", "race_headers", "horse_runs")
@@ -35,7 +36,8 @@ def _training_stages(
         inputs.spark,
         lambda: after("race_results").table(
             "clean_results",
-            lambda: inputs.results(coded=True).orderBy(*LEAK_SAFE_ORDER),
+            # A sort reads its input twice, first to find its ranges.
+            lambda: materialize(inputs.results(coded=True)).orderBy(*LEAK_SAFE_ORDER),
             extended(RESULTS, line_id=LONG),
         ),
         lambda: after("race_headers").table(
@@ -126,8 +128,8 @@ def raw_to_ranking_run(
     tables = training | race_day
     last = after(*_REQUIRED_TABLES).depending_on(config, test_start)
     tables["ranked_prediction"] = last.table("ranked_prediction", rank, RANKING)
-    health = {
-        name: table_health(table, _STAGE_KEYS.get(name, RUNNER_KEY))
+    checks = (
+        partial(table_health, table, _STAGE_KEYS.get(name, RUNNER_KEY))
         for name, table in tables.items()
-    }
-    return union_labelled(health, "stage")
+    )
+    return union_labelled(dict(zip(tables, concurrently(spark, *checks))), "stage")
