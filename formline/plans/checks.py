@@ -14,6 +14,7 @@ from formline.plans.inputs import Inputs
 from formline.racing import audits
 from formline.racing.form import form_measures
 from formline.schemas import RESULT_IDS, RUN_KEY, RUNNER_KEY
+from formline.sources.storage import materialize
 
 
 def raw_table_profile(
@@ -116,7 +117,9 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Estimate quantiles of the continuous model inputs, for bin edges and range checks."""
     continuous = ["tansho_odds", "impost", "weight", "weight_diff", *form_measures()]
-    return sketches.quantiles(Inputs(spark, data_dir).features(coded=False), continuous, percents)
+    # Form is computed in many small tasks, and one task would have to merge a sketch from each.
+    values = materialize(Inputs(spark, data_dir).features(coded=False).select(continuous))
+    return sketches.quantiles(values, continuous, percents)
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
