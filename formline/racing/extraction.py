@@ -8,6 +8,8 @@ for both outputs, :func:`records` and :func:`set_aside`, and a bad page never st
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import update_wrapper
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,6 @@ from formline.functions.text import (
 from formline.operators.relational import first_that_holds
 from formline.schemas import FETCH_ORDER, PAGE_KEY, PAYOUT_CELLS, RESULT_HEADERS, RUN_HEADERS
 
-Parser = Callable[[DataFrame], DataFrame]
-
 # The path of the link that carries each id, and the id's number of digits.
 ID_LINKS = {
     "horse_id": ("/horse/", 10),
@@ -53,27 +53,45 @@ def gaps(wanted: DataFrame, parsed: DataFrame) -> DataFrame:
     return checked.fillna("no_page", "problem").where(F.col("problem") != "")
 
 
-def _parsed(
-    pages: DataFrame, found: Column, rows: Column, problems: Mapping[str, Column]
-) -> DataFrame:
+class _Reading(NamedTuple):
     """``rows`` and ``problems`` see what was read from the page as the column ``found``."""
-    problems = {"empty_page": F.col("is_empty"), **problems, "no_rows": F.size("records") == 0}
-    return (
-        pages.withColumns({"found": found, "is_empty": is_blank("content")})
-        .drop("content")
-        .withColumn("records", rows)
-        .withColumn("problem", first_that_holds(problems))
-        .drop("found", "is_empty")
-    )
+
+    found: Column
+    rows: Column
+    problems: Mapping[str, Column]
+
+    def judged(self, read: DataFrame) -> DataFrame:
+        no_rows = F.size("records") == 0
+        problems = {"empty_page": F.col("is_empty"), **self.problems, "no_rows": no_rows}
+        with_records = read.withColumn("records", self.rows)
+        return with_records.withColumn("problem", first_that_holds(problems)).drop("found")
+
+
+def _read(pages: DataFrame, found: Mapping[str, Column]) -> DataFrame:
+    return pages.withColumns({**found, "is_empty": is_blank("content")}).drop("content")
+
+
+class Parser:
+    """Turns a description of how to read one page into a function of a table of pages."""
+
+    def __init__(self, reading: Callable[[], _Reading]) -> None:
+        update_wrapper(self, reading)
+        self.reading = reading
+
+    def __call__(self, pages: DataFrame) -> DataFrame:
+        reading = self.reading()
+        return reading.judged(_read(pages, {"found": reading.found})).drop("is_empty")
 
 
 def parse_together(pages: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     """Apply several parsers in one pass over the pages. :func:`part` gives each one's outcome."""
-    for name, parse in parsers.items():
-        parsed = parse(pages.withColumn("kept", F.col("content")))
-        outcome = parsed.withColumn(name, F.struct("records", "problem")).drop("records", "problem")
-        pages = outcome.withColumnRenamed("kept", "content")
-    return pages.drop("content")
+    readings = {name: parser.reading() for name, parser in parsers.items()}
+    # Read in one step, the pages go to one Python worker per task instead of one per parser.
+    read = _read(pages, {name: reading.found for name, reading in readings.items()})
+    for name, reading in readings.items():
+        parsed = reading.judged(read.withColumn("found", F.col(name)))
+        read = parsed.withColumn(name, F.struct("records", "problem")).drop("records", "problem")
+    return read.drop("is_empty")
 
 
 def part(parsed_together: DataFrame, name: str) -> DataFrame:
@@ -99,13 +117,14 @@ def _cells_by_header(row: Column, headers: Mapping[str, str]) -> list[Column]:
     ]
 
 
-def parse_calendars(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_calendars() -> _Reading:
     """The meeting days linked in each month's calendar table, as ``kaisai_date``."""
     days = _record_per_id(
         F.col("found"), lambda href: first_match(href, "kaisai_date=([0-9]{8})"), "kaisai_date"
     )
     links = F.get(html.element_links("content", "table.Calendar_Table"), 0)
-    return _parsed(pages, links, days, {"no_calendar_table": F.isnull("found")})
+    return _Reading(links, days, {"no_calendar_table": F.isnull("found")})
 
 
 def meeting_day_of_list() -> Column:
@@ -113,7 +132,8 @@ def meeting_day_of_list() -> Column:
     return F.substring("page_key", 1, 8)
 
 
-def parse_race_lists(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_race_lists() -> _Reading:
     """The ``race_id`` in the first link of each list item. Later links lead to videos."""
     races = _record_per_id(
         F.col("found"),
@@ -121,10 +141,11 @@ def parse_race_lists(pages: DataFrame) -> DataFrame:
         "race_id",
         meeting_day_of_list().alias("kaisai_date"),
     )
-    return _parsed(pages, html.element_links("content", ".RaceList_DataItem"), races, {})
+    return _Reading(html.element_links("content", ".RaceList_DataItem"), races, {})
 
 
-def parse_entry_lists(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_entry_lists() -> _Reading:
     """The ``horse_id`` in the first link of each horse's cell on a race's entry page."""
     horses = _record_per_id(
         F.col("found"),
@@ -132,10 +153,11 @@ def parse_entry_lists(pages: DataFrame) -> DataFrame:
         "horse_id",
         F.col("page_key").alias("race_id"),
     )
-    return _parsed(pages, html.element_links("content", "td.Horse_Info"), horses, {})
+    return _Reading(html.element_links("content", "td.Horse_Info"), horses, {})
 
 
-def parse_results(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_results() -> _Reading:
     """Every row of the results table, non-finishers included, with four ids from its links.
 
     Ids are read row by row, so a missing link costs that one id and shifts no other.
@@ -147,10 +169,11 @@ def parse_results(pages: DataFrame) -> DataFrame:
 
     table = F.get(html.page_tables("content", "race_table_01", positions=0), 0)
     rows = _record_per_row(F.col("found.rows"), "race_id", fields)
-    return _parsed(pages, table, rows, {"no_results_table": F.isnull("found")})
+    return _Reading(table, rows, {"no_results_table": F.isnull("found")})
 
 
-def parse_race_headings(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_race_headings() -> _Reading:
     """A result page's ``title``, and its two lines of conditions as the token lists ``info1``
     (course, weather, going, start) and ``info2`` (date, meeting, class)."""
     title = F.get("found.h1", 0)
@@ -162,8 +185,7 @@ def parse_race_headings(pages: DataFrame) -> DataFrame:
         words(meeting_line).alias("info2"),
     )
     is_whole = title.isNotNull() & meeting_line.isNotNull()
-    return _parsed(
-        pages,
+    return _Reading(
         html.texts_within("content", "div.data_intro", "h1", "p"),
         F.when(is_whole, F.array(heading)),
         {"no_heading": F.isnull("found"), "incomplete_heading": ~is_whole},
@@ -175,7 +197,8 @@ def with_stored_lists(headings: DataFrame) -> DataFrame:
     return headings.withColumns({name: list_text(name) for name in ("info1", "info2")})
 
 
-def parse_payouts(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_payouts() -> _Reading:
     """The rows of all payout tables on a result page, numbered through the tables."""
 
     def fields(row: Column) -> list[Column]:
@@ -183,10 +206,11 @@ def parse_payouts(pages: DataFrame) -> DataFrame:
 
     rows = _record_per_row(F.flatten("found.rows"), "race_id", fields)
     tables = html.page_tables("content", "pay_table", positions=len(PAYOUT_CELLS))
-    return _parsed(pages, tables, rows, {"no_payout_table": F.size("found") == 0})
+    return _Reading(tables, rows, {"no_payout_table": F.size("found") == 0})
 
 
-def parse_histories(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_histories() -> _Reading:
     """A horse's past runs, from the first table that has both a date and a finish header."""
 
     def lists_runs(table: Column) -> Column:
@@ -199,10 +223,11 @@ def parse_histories(pages: DataFrame) -> DataFrame:
     rows = _record_per_row(
         F.col("found.rows"), "horse_id", lambda row: _cells_by_header(row, RUN_HEADERS)
     )
-    return _parsed(pages, table, rows, {"no_past_runs_table": F.isnull("found")})
+    return _Reading(table, rows, {"no_past_runs_table": F.isnull("found")})
 
 
-def parse_pedigrees(pages: DataFrame) -> DataFrame:
+@Parser
+def parse_pedigrees() -> _Reading:
     """A horse's ancestors: ``generation`` 1 holds the parents, and even slots the sires."""
 
     def generation(cells: Column, column_no: Column) -> Column:
@@ -219,4 +244,4 @@ def parse_pedigrees(pages: DataFrame) -> DataFrame:
 
     columns = html.table_columns("content", "blood_table")
     ancestors = F.flatten(F.transform("found", generation))
-    return _parsed(pages, columns, ancestors, {"no_pedigree_table": F.isnull("found")})
+    return _Reading(columns, ancestors, {"no_pedigree_table": F.isnull("found")})
