@@ -158,16 +158,49 @@ def _advanced(trees: Sequence[Tree], block: Block) -> Block:
     return bins, signs, _margins(trees, bins, margins)
 
 
+def _bundles(widths: Sequence[int]) -> list[list[int]]:
+    """The inputs in groups with no more combinations of bins than the widest input has bins."""
+    bundles: list[list[int]] = []
+    for feature in sorted(range(len(widths)), key=lambda feature: -widths[feature]):
+        room = max(widths) // widths[feature]
+        for bundle in bundles:
+            if math.prod(widths[member] for member in bundle) <= room:
+                bundle.append(feature)
+                break
+        else:
+            bundles.append([feature])
+    return bundles
+
+
+def _unbundled(totals: np.ndarray, bundles: list[list[int]], widths: Sequence[int]) -> np.ndarray:
+    """Totals per bundle and combination of bins, as totals per input and bin."""
+    apart = np.zeros((*totals.shape[:2], len(widths), max(widths)), totals.dtype)
+    for at, bundle in enumerate(bundles):
+        shape = [widths[feature] for feature in bundle]
+        together = totals[:, :, at, : math.prod(shape)].reshape(*totals.shape[:2], *shape)
+        for own, feature in enumerate(bundle, start=2):
+            others = tuple(axis for axis in range(2, together.ndim) if axis != own)
+            apart[:, :, feature, : widths[feature]] = together.sum(others)
+    return apart
+
+
 def _histograms(
-    blocks: RDD, newer: Sequence[Tree] | None, width: int, unit: int, tree: Tree, nodes: list[int]
+    blocks: RDD,
+    newer: Sequence[Tree] | None,
+    widths: Sequence[int],
+    unit: int,
+    tree: Tree,
+    nodes: list[int],
 ) -> np.ndarray:
     """Per node: the count and the sum of the residuals, per input and bin. A 1 sums as ``unit``.
 
     ``newer`` are the trees that the blocks' margins lack. With ``None``, labels are the residuals.
+    Inputs with few bins are summed together, in one step for their combination of bins.
     """
+    bundles, width = _bundles(widths), max(widths)
 
     def of_task(some: Iterable[Block]) -> Iterator[np.ndarray]:
-        starts = np.full(len(tree), -1)
+        starts = np.full(len(tree), -1, np.min_scalar_type(-len(nodes) * width))
         starts[nodes] = np.arange(len(nodes)) * width
         totals = 0
         for bins, signs, margins in some:
@@ -181,15 +214,18 @@ def _histograms(
                 residuals *= 4 / (1 + np.exp(2 * residuals * _margins(newer, bins, margins)))
             # As one complex number, a row's count and residual are added in one step.
             amounts = 1 + 1j * np.rint(residuals * unit)
-            sums = np.zeros((len(bins), len(nodes) * width), complex)
-            for of_input, line in zip(sums, bins):
-                np.add.at(of_input, start + line, amounts)
-            by_node = sums.reshape(len(bins), len(nodes), width).swapaxes(0, 1)
+            sums = np.zeros((len(bundles), len(nodes) * width), complex)
+            for of_bundle, (first, *others) in zip(sums, bundles):
+                line = bins[first]
+                for feature in others:
+                    line = line * widths[feature] + bins[feature]
+                np.add.at(of_bundle, (start + line).astype(np.intp), amounts)
+            by_node = sums.reshape(len(bundles), len(nodes), width).swapaxes(0, 1)
             totals += np.stack([by_node.real, by_node.imag], 1).astype(np.int64)
         yield totals
 
     depth = 1 if blocks.getNumPartitions() <= _TASKS_PER_SUM else 2
-    return blocks.mapPartitions(of_task).treeReduce(add, depth)
+    return _unbundled(blocks.mapPartitions(of_task).treeReduce(add, depth), bundles, widths)
 
 
 def _best_split(histogram: np.ndarray, min_leaf_rows: int) -> tuple[float, int, int]:
@@ -230,8 +266,11 @@ def _grown(
     return tree
 
 
-def fit(packs: DataFrame, n_rows: int, width: int, boosting: Boosting) -> list[Tree]:
-    """Boost on ``n_rows`` :func:`packed` rows. The session needs a checkpoint folder."""
+def fit(packs: DataFrame, n_rows: int, widths: Sequence[int], boosting: Boosting) -> list[Tree]:
+    """Boost on ``n_rows`` :func:`packed` rows, whose inputs have ``widths`` bins.
+
+    The session needs a checkpoint folder.
+    """
     sizes = boosting.trees, boosting.depth + 1, boosting.min_leaf_rows
     if min(sizes) < 1 or not 0 < boosting.step_size <= 1:
         raise ValueError(f"No trees can be grown with {boosting}")
@@ -240,7 +279,7 @@ def fit(packs: DataFrame, n_rows: int, width: int, boosting: Boosting) -> list[T
     # The sum over all rows has to fit into 64 bits.
     unit = 2 ** min(_BINARY_PLACES, 60 - math.ceil(math.log2(n_rows)))
     kept = StorageLevel.MEMORY_AND_DISK_DESER
-    cached = [packs.rdd.mapPartitions(partial(_blocks, width)).persist(kept)]
+    cached = [packs.rdd.mapPartitions(partial(_blocks, max(widths))).persist(kept)]
     trees, newer = [], []
     try:
         while len(trees) < boosting.trees:
@@ -249,7 +288,7 @@ def fit(packs: DataFrame, n_rows: int, width: int, boosting: Boosting) -> list[T
                 newer = []
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
                     cached[-1].checkpoint()
-            measure = partial(_histograms, cached[-1], newer if trees else None, width, unit)
+            measure = partial(_histograms, cached[-1], newer if trees else None, widths, unit)
             trees.append(_grown(measure, boosting, boosting.step_size if trees else 1.0, unit))
             newer = [*newer, trees[-1]]
             if len(cached) > 1:

@@ -71,9 +71,13 @@ def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> D
     return rows.withColumn("features", _bin_vector(rows, edges))
 
 
+def _widths(edges: Mapping[str, Sequence[float]]) -> list[int]:
+    """The number of bins that each input can fall into, that of missing values included."""
+    return [max(1, len(lowest)) + 1 for lowest in edges.values()]
+
+
 def _width(edges: Mapping[str, Sequence[float]]) -> int:
-    """The most bins that an input can fall into, that of missing values included."""
-    return max(1, *map(len, edges.values())) + 1
+    return max(_widths(edges))
 
 
 def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -141,7 +145,7 @@ class WinModel:
         binned = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, config)
         if (list(binned.edges), binned.n_bins) != (list(config.features), config.boosting.bins):
             raise ValueError("The training set was made for other features or bins than these")
-        trees = boosting.fit(binned.packs, binned.n_rows, _width(binned.edges), config.boosting)
+        trees = boosting.fit(binned.packs, binned.n_rows, _widths(binned.edges), config.boosting)
         return cls(config, binned.edges, trees)
 
     @staticmethod

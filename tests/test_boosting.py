@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -93,3 +95,27 @@ def test_a_half_replaced_model_is_not_taken_for_saved(spark, model, tmp_path, mo
     with pytest.raises(NameError):
         model.save(spark, str(tmp_path))
     assert not WinModel.is_saved(spark, str(tmp_path))
+
+
+def one_task(blocks, sent):
+    """Stands in for an RDD of one partition, and notes what its task sends."""
+
+    def run(of_task):
+        sent.extend(of_task(blocks))
+        return SimpleNamespace(treeReduce=lambda *_: sum(sent))
+
+    return SimpleNamespace(mapPartitions=run, getNumPartitions=lambda: 1)
+
+
+def test_inputs_with_few_bins_are_summed_together():
+    widths, draws = [4, 256, 2, 32, 3, 5], np.random.default_rng(0)
+    bins = np.array([draws.integers(0, width, 5_000) for width in widths], np.uint8)
+    signs, sent = draws.choice([-1, 1], 5_000), []
+    task = one_task([(bins, signs, np.zeros(5_000))], sent)
+    tree = [boosting.Node(0.0, 1, 99, 1), boosting.Node(0.0), boosting.Node(0.0)]
+    histograms = boosting._histograms(task, None, widths, 1, tree, [2, 1])
+    assert sent[0].shape == (2, 2, 3, 256)
+    for (counts, sums), reached in zip(histograms, (bins[1] > 99, bins[1] <= 99), strict=True):
+        lines = bins[:, reached]
+        assert np.array_equal(counts, [np.bincount(line, minlength=256) for line in lines])
+        assert np.array_equal(sums, [np.bincount(line, signs[reached], 256) for line in lines])
