@@ -149,17 +149,18 @@ def look_back(
     aggregate gives for no input when there are none. Rows are never paired with events: the work
     is a sort of both tables, and an entity of any size is spread over many tasks.
 
-    Both tables are computed once, into a stored timeline. Entities are sized from its key columns,
-    and the number of tasks that sort it from its length.
+    Both tables are computed once, and stored apart so that events aren't padded to the width of the
+    rows. Entities are sized from the key columns, and the number of sorting tasks from the lengths.
     """
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
     plan = _LookBack(keys, time, tie_break, measures)
+    rows, events = materialize(rows), materialize(events)
     questions = rows.select(
         *plan.instant, F.lit(False).alias("_is_event"), F.struct(*rows.columns).alias("_row")
     )
     happenings = events.withColumn("_is_event", F.lit(True))
-    timeline = materialize(happenings.unionByName(questions, allowMissingColumns=True))
+    timeline = happenings.unionByName(questions, allowMissingColumns=True)
     ordinary, hot = split_off_hot_keys(timeline, keys)
     answers = plan.for_ordinary_keys(in_bounded_tasks(ordinary, keys, timeline.count()))
     return answers if hot is None else answers.unionByName(plan.for_hot_keys(hot))

@@ -190,3 +190,13 @@ def test_both_tables_are_computed_once_even_with_a_hot_key(spark):
         answers = look_back(table, table, ["key"], "time", {"previous": LastN(1, F.max("time"))})
         assert "Union" in executed_plan(answers)
     assert computed.value == 200
+
+
+def test_events_are_stored_without_the_columns_of_the_rows(spark):
+    events = spark.range(0, 9, 1, 1).select(F.lit(1).alias("key"), F.col("id").alias("time"))
+    rows = events.where("time = 5").withColumn("note", F.lit("kept"))
+    answers = look_back(rows, events, ["key"], "time", {"previous": LastN(1, F.max("time"))})
+    stored = [spark.read.parquet(path) for path in answers.inputFiles()]
+    layouts = {table.count(): table.columns for table in stored}
+    assert layouts == {9: events.columns, 1: rows.columns}
+    assert_same_rows(answers, [(1, 5, "kept", 5, 4)])
