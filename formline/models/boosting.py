@@ -62,14 +62,17 @@ Tree = list[Node]
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _leaves(tree: Tree, bins: np.ndarray) -> np.ndarray:
-    """The number of the leaf that each row reaches."""
-    at = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
-    for number, node in enumerate(tree):
-        if node.feature is not None:
-            step = (bins[node.feature] > node.last_left).astype(at.dtype) + (node.left - number)
-            at += step * (at == number).view(np.uint8)
-    return at
+def _leaves(tree: Tree, bins: np.ndarray, start: int = 0) -> np.ndarray:
+    """The number of the leaf that each row reaches from the node numbered ``start``."""
+    node, kind = tree[start], np.min_scalar_type(len(tree))
+    if node.feature is None:
+        return np.full(bins.shape[1], start, kind)
+    goes_right = (bins[node.feature] > node.last_left).view(np.uint8)
+    if tree[node.left].feature is None and tree[node.left + 1].feature is None:
+        return goes_right.astype(kind, copy=False) + node.left
+    left, right = _leaves(tree, bins, node.left), _leaves(tree, bins, node.left + 1)
+    # A negative difference wraps around, and the sum wraps back.
+    return left + goes_right * (right - left)
 
 
 def _margins(trees: Sequence[Tree], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:

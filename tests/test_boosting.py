@@ -119,3 +119,25 @@ def test_inputs_with_few_bins_are_summed_together():
         lines = bins[:, reached]
         assert np.array_equal(counts, [np.bincount(line, minlength=256) for line in lines])
         assert np.array_equal(sums, [np.bincount(line, signs[reached], 256) for line in lines])
+
+
+@pytest.mark.parametrize("n_splits", [31, 200])
+def test_a_tree_is_walked_in_three_column_steps_per_split(n_splits):
+    steps = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *operands, out=()):
+            steps.append(ufunc)
+            return ufunc(*map(np.asarray, (*operands, *out))).view(Counted)
+
+    def walked(row, at=0):
+        node = tree[at]
+        if node.feature is None:
+            return at
+        return walked(row, node.left + (row[node.feature] > node.last_left))
+
+    splits = [boosting.Node(0.0, n % 11, 100 + n % 50, 2 * n + 1) for n in range(n_splits)]
+    tree = splits + [boosting.Node(0.0)] * (n_splits + 1)
+    bins = np.random.default_rng(0).integers(0, 256, (11, 2_000), np.uint8)
+    assert boosting._leaves(tree, bins.view(Counted)).tolist() == list(map(walked, bins.T.tolist()))
+    assert len(steps) <= 3 * n_splits
