@@ -49,11 +49,13 @@ def quantile_edges(df: DataFrame, n_bins: int) -> dict[str, list[float]]:
     Every row counts and nothing is approximated, so the edges depend on the values alone. Equal
     values share a bin, and nulls are in none.
     """
-    counts = materialize(_cells(df, [], df.columns).groupBy("column_name", "value").count())
-    placed = total_before(counts, ["column_name"], ["value"], "count", "before")
+    # Every cell is hashed, and a column's number costs less to hash than its name.
+    cells = df.select(F.posexplode(F.array(*df.columns)).alias("column_no", "value"))
+    counts = materialize(cells.dropna(subset="value").groupBy("column_no", "value").count())
+    placed = total_before(counts, ["column_no"], ["value"], "count", "before")
     bin_no = F.floor(F.col("before") * n_bins / max(df.count(), 1))
-    lowest = placed.groupBy("column_name", bin_no).min("value")
-    edges: dict[str, list[float]] = {name: [] for name in df.columns}
-    for name, _, value in sorted(collect_at_most(lowest, n_bins * len(edges))):
-        edges[name].append(value)
-    return edges
+    lowest = placed.groupBy("column_no", bin_no).min("value")
+    edges: list[list[float]] = [[] for _ in df.columns]
+    for column_no, _, value in sorted(collect_at_most(lowest, n_bins * len(edges))):
+        edges[column_no].append(value)
+    return dict(zip(df.columns, edges))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from formline.models import boosting, win
 from formline.models.config import Boosting, ModelConfig, write_model_config
 from formline.models.win import TrainingSet, WinModel
+from formline.operators import encoding
 from formline.sources import storage
 from tests.helpers import assert_same_rows, rows_of
 
@@ -141,3 +142,18 @@ def test_a_tree_is_walked_in_three_column_steps_per_split(n_splits):
     bins = np.random.default_rng(0).integers(0, 256, (11, 2_000), np.uint8)
     assert boosting._leaves(tree, bins.view(Counted)).tolist() == list(map(walked, bins.T.tolist()))
     assert len(steps) <= 3 * n_splits
+
+
+def test_bin_edges_are_counted_without_hashing_column_names(spark, monkeypatch):
+    kinds = []
+
+    def watched(counts):
+        kinds.extend(kind for _, kind in counts.dtypes)
+        return storage.materialize(counts)
+
+    monkeypatch.setattr(encoding, "materialize", watched)
+    cells = [(float(n), None, float(n // 6)) for n in range(8)]
+    table = spark.createDataFrame(cells, "spread double, empty double, lumpy double")
+    edges = encoding.quantile_edges(table, 4)
+    assert list(edges.items()) == [("spread", [0, 2, 4, 6]), ("empty", []), ("lumpy", [0, 1])]
+    assert kinds and "string" not in kinds
