@@ -139,10 +139,17 @@ def train_and_rank(
     test_start: str = TEST_START,
     config_path: str | None = None,
 ) -> DataFrame:
-    """Run :func:`train_win_model`, and then :func:`ranked_prediction` with the model it saved."""
-    folder = Outputs(spark, out_dir).folder
-    train_win_model(spark, data_dir, folder, test_start, config_path)
-    return ranked_prediction(spark, data_dir, folder, config_path=config_path)
+    """Run :func:`train_win_model`, and do what :func:`ranked_prediction` does with the saved model.
+
+    Race-day rows need no model, so they are built while it is trained.
+    """
+    outputs = Outputs(spark, out_dir)
+    _, features = concurrently(
+        spark,
+        lambda: train_win_model(spark, data_dir, outputs.folder, test_start, config_path),
+        lambda: prediction_features(spark, data_dir, outputs.folder),
+    )
+    return ranking(saved_model(Inputs(spark, data_dir), outputs, None, config_path), features)
 
 
 def win_feature_importance(

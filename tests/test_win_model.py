@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
@@ -330,3 +331,21 @@ def test_many_inputs_are_binned_by_code_short_enough_to_compile(spark, capsys):
     # The JVM only interprets methods of more than 8,000 bytes.
     assert all(int(size) <= 8_000 for size in method_sizes)
     assert [set(row.features) for row in binned.collect()] == [{n} for n in (0, 0, 0, 1, 1, 2, 3)]
+
+
+def test_race_day_rows_are_built_while_the_model_is_trained(spark, tmp_path, monkeypatch):
+    both_running, saved = threading.Barrier(2, timeout=10), []
+
+    def train(*_):
+        both_running.wait()
+        saved.append("model")
+
+    def build_rows(*_):
+        both_running.wait()
+        return "rows"
+
+    monkeypatch.setattr(win_model, "train_win_model", train)
+    monkeypatch.setattr(win_model, "prediction_features", build_rows)
+    monkeypatch.setattr(win_model, "saved_model", lambda *_: saved.pop())
+    monkeypatch.setattr(win_model, "ranking", lambda *given: given)
+    assert win_model.train_and_rank(spark, tmp_path, tmp_path) == ("model", "rows")
