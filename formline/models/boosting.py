@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
 from operator import add
@@ -58,6 +58,8 @@ class Node(NamedTuple):
 
 # The root comes first, and every other node after its parent.
 Tree = list[Node]
+# Per input, the lowest value in each of its bins.
+Edges = Mapping[str, Sequence[float]]
 # The bins with a line per input, the labels as -1 and 1, and the margins so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -87,17 +89,27 @@ def _by_input(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(cells.reshape(len(vectors), -1).T)
 
 
-def bin_vector(values: Sequence[Column], edges: Sequence[Sequence[float]]) -> Column:
+def bin_counts(edges: Edges) -> list[int]:
+    """The number of bins that each input can fall into, that of missing values included."""
+    return [max(1, len(lowest)) + 1 for lowest in edges.values()]
+
+
+def _binned(columns: Sequence[pa.Array], edges: Edges) -> np.ndarray:
+    """The bins of columns of doubles, as a line per input in the smallest type that holds them."""
+    bins = np.empty((len(edges), len(columns[0])), np.min_scalar_type(max(bin_counts(edges)) - 1))
+    for line, column, lowest in zip(bins, columns, edges.values(), strict=True):
+        cells = column.to_numpy(zero_copy_only=False)
+        line[:] = np.where(np.isfinite(cells), np.searchsorted(lowest[1:], cells, "right") + 1, 0)
+    return bins
+
+
+def bin_vector(values: Sequence[Column], edges: Edges) -> Column:
     """Each double's bin from 1, given each bin's lowest value. What is not finite is in bin 0."""
-    later_edges = [np.array(lowest[1:], float) for lowest in edges]
 
     def find_bins(*columns: pa.Array) -> pa.Array:
-        numbers = (column.to_numpy(zero_copy_only=False) for column in columns)
-        bins = np.empty((len(columns[0]), len(columns)), np.int32)
-        for at, (cells, lowest) in enumerate(zip(numbers, later_edges)):
-            bins[:, at] = np.where(np.isfinite(cells), lowest.searchsorted(cells, "right") + 1, 0)
+        bins = _binned(columns, edges)
         starts = np.arange(0, bins.size + 1, len(columns), np.int32)
-        return pa.ListArray.from_arrays(starts, bins.ravel())
+        return pa.ListArray.from_arrays(starts, bins.T.ravel().astype(np.int32))
 
     return F.arrow_udf(find_bins, "array<int>")(*values)
 
@@ -112,13 +124,13 @@ def probability(trees: Sequence[Tree], features: Column, width: int) -> Column:
     return F.arrow_udf(predict, "double")(features)
 
 
-def log_loss_by_trees(trees: Sequence[Tree], examples: DataFrame, width: int) -> DataFrame:
-    """The ``log_loss`` of the first ``n_trees`` on rows of ``features`` and ``label``."""
+def log_loss_by_trees(trees: Sequence[Tree], examples: DataFrame, edges: Edges) -> DataFrame:
+    """The ``log_loss`` of the first ``n_trees`` on rows of doubles that end in a ``label``."""
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, n_rows = np.zeros(len(trees)), 0
         for batch in filter(len, batches):
-            bins, signs = _by_input(batch["features"], width), 2 * batch["label"].to_numpy() - 1
+            bins, signs = _binned(batch.columns[:-1], edges), 2 * batch["label"].to_numpy() - 1
             margins, n_rows = np.zeros(len(batch)), n_rows + len(batch)
             for at, tree in enumerate(trees):
                 margins = _margins([tree], bins, margins)

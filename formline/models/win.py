@@ -58,9 +58,13 @@ def _numbers(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     return [finite(F.col(name).cast("double")).alias(name) for name in features]
 
 
-def _bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> Column:
+def _doubles(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> list[Column]:
     require_columns(rows, edges, "The win model's input")
-    return boosting.bin_vector([F.col(name).cast("double") for name in edges], list(edges.values()))
+    return [F.col(name).cast("double").alias(f"input_{at}") for at, name in enumerate(edges)]
+
+
+def _bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> Column:
+    return boosting.bin_vector(_doubles(rows, edges), edges)
 
 
 def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -71,13 +75,12 @@ def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> D
     return rows.withColumn("features", _bin_vector(rows, edges))
 
 
-def _widths(edges: Mapping[str, Sequence[float]]) -> list[int]:
-    """The number of bins that each input can fall into, that of missing values included."""
-    return [max(1, len(lowest)) + 1 for lowest in edges.values()]
+def _width(edges: Mapping[str, Sequence[float]]) -> int:
+    return max(boosting.bin_counts(edges))
 
 
-def _width(edges: Mapping[str, Sequence[float]]) -> int:
-    return max(_widths(edges))
+def _labelled(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    return rows.select(*_doubles(rows, edges), F.col("target").cast("double").alias("label"))
 
 
 def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -145,7 +148,8 @@ class WinModel:
         binned = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, config)
         if (list(binned.edges), binned.n_bins) != (list(config.features), config.boosting.bins):
             raise ValueError("The training set was made for other features or bins than these")
-        trees = boosting.fit(binned.packs, binned.n_rows, _widths(binned.edges), config.boosting)
+        widths = boosting.bin_counts(binned.edges)
+        trees = boosting.fit(binned.packs, binned.n_rows, widths, config.boosting)
         return cls(config, binned.edges, trees)
 
     @staticmethod
@@ -183,8 +187,7 @@ class WinModel:
 
     def log_loss_by_trees(self, rows: DataFrame) -> list[float | None]:
         """The log loss after the first tree, the first two, and so on; ``None`` without rows."""
-        examples = _examples(rows, self.edges)
-        curve = boosting.log_loss_by_trees(self.trees, examples, _width(self.edges))
+        curve = boosting.log_loss_by_trees(self.trees, _labelled(rows, self.edges), self.edges)
         losses = dict(collect_at_most(curve, len(self.trees)))
         return [losses.get(n_trees) for n_trees in range(1, len(self.trees) + 1)]
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from formline.models.config import Boosting, ModelConfig, write_model_config
 from formline.models.win import TrainingSet, WinModel
 from formline.operators import encoding
 from formline.sources import storage
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, executed_plan, rows_of
 
 CONFIG = ModelConfig(("chance", "gappy", "code"), Boosting(trees=6, depth=4, bins=300))
 
@@ -157,3 +158,15 @@ def test_bin_edges_are_counted_without_hashing_column_names(spark, monkeypatch):
     edges = encoding.quantile_edges(table, 4)
     assert list(edges.items()) == [("spread", [0, 2, 4, 6]), ("empty", []), ("lumpy", [0, 1])]
     assert kinds and "string" not in kinds
+
+
+def python_steps(table):
+    """The steps of a plan that each keep a Python worker of their own beside the task."""
+    return re.findall("ArrowEvalPython|MapInArrow", executed_plan(table))
+
+
+def test_a_learning_curve_sends_its_rows_to_python_once(rows, model, monkeypatch):
+    curves = []
+    monkeypatch.setattr(win, "collect_at_most", lambda curve, _: curves.append(curve) or [])
+    model.log_loss_by_trees(rows)
+    assert python_steps(curves[0]) == ["MapInArrow"]
