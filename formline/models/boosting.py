@@ -144,8 +144,8 @@ def log_loss_by_trees(trees: Sequence[Tree], examples: DataFrame, edges: Edges)
     return summed.groupBy("n_trees").agg(mean.alias("log_loss"))
 
 
-def packed(examples: DataFrame, width: int) -> DataFrame:
-    """Rows of ``features`` and a 0/1 ``label`` as packs of many rows, column by column."""
+def packed(examples: DataFrame, edges: Edges) -> DataFrame:
+    """Rows of doubles that end in a 0/1 ``label`` as packs of many rows' bins, column by column."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +154,7 @@ def packed(examples: DataFrame, width: int) -> DataFrame:
                 labels = rows["label"].to_numpy(zero_copy_only=False)
                 if not np.isin(labels, (0, 1)).all():
                     raise ValueError("Every label has to be 0 or 1")
-                cells = _by_input(rows["features"], width), (2 * labels - 1).astype(np.int8)
+                cells = _binned(rows.columns[:-1], edges), (2 * labels - 1).astype(np.int8)
                 yield pa.record_batch([[cell.tobytes()] for cell in cells], names=["bins", "signs"])
 
     return examples.mapInArrow(pack, "bins binary, signs binary")

@@ -63,16 +63,14 @@ def _doubles(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> list[Colu
     return [F.col(name).cast("double").alias(f"input_{at}") for at, name in enumerate(edges)]
 
 
-def _bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> Column:
-    return boosting.bin_vector(_doubles(rows, edges), edges)
-
-
-def _with_bin_vector(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add ``features``, the numbers of the bins in which a row's inputs lie.
+def _with_bin_vector(
+    rows: DataFrame, edges: Mapping[str, Sequence[float]], name: str = "features"
+) -> DataFrame:
+    """Add the numbers of the bins in which a row's inputs lie.
 
     Missing values have a bin below all others, so one split can single them out.
     """
-    return rows.withColumn("features", _bin_vector(rows, edges))
+    return rows.withColumn(name, boosting.bin_vector(_doubles(rows, edges), edges))
 
 
 def _width(edges: Mapping[str, Sequence[float]]) -> int:
@@ -83,11 +81,6 @@ def _labelled(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFram
     return rows.select(*_doubles(rows, edges), F.col("target").cast("double").alias("label"))
 
 
-def _examples(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    label = F.col("target").cast("double").alias("label")
-    return _with_bin_vector(rows, edges).select("features", label)
-
-
 def _training_tasks(n_rows: int, n_cores: int = _SMALL_TASKS) -> int:
     most, fewest = (math.ceil(n_rows / per_task) for per_task in _ROWS_PER_TASK)
     at_once = min(_SMALL_TASKS, n_cores)
@@ -126,7 +119,7 @@ class TrainingSet:
         edges = quantile_edges(rows.select(_numbers(rows, config.features)), n_bins)
         n_rows = rows.count()
         n_tasks = _training_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
-        packs = boosting.packed(_examples(rows, edges), _width(edges)).repartition(n_tasks)
+        packs = boosting.packed(_labelled(rows, edges), edges).repartition(n_tasks)
         # Boosting runs hundreds of small jobs, and each would carry the whole plan along.
         return cls(edges, n_bins, n_rows, storage.checkpointed(packs))
 
@@ -182,8 +175,9 @@ class WinModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the probability of winning. It is not normalised within a race."""
-        pred = boosting.probability(self.trees, _bin_vector(rows, self.edges), _width(self.edges))
-        return rows.select("*", pred.alias("pred"))
+        pred = boosting.probability(self.trees, F.col("_bins"), _width(self.edges))
+        binned = _with_bin_vector(rows, self.edges, "_bins")
+        return binned.select("*", pred.alias("pred")).drop("_bins")
 
     def log_loss_by_trees(self, rows: DataFrame) -> list[float | None]:
         """The log loss after the first tree, the first two, and so on; ``None`` without rows."""

@@ -170,3 +170,9 @@ def test_a_learning_curve_sends_its_rows_to_python_once(rows, model, monkeypatch
     monkeypatch.setattr(win, "collect_at_most", lambda curve, _: curves.append(curve) or [])
     model.log_loss_by_trees(rows)
     assert python_steps(curves[0]) == ["MapInArrow"]
+
+
+def test_packing_and_scoring_take_one_python_worker_per_task(rows, model, monkeypatch):
+    monkeypatch.setattr(storage, "checkpointed", lambda packs: packs)
+    assert python_steps(TrainingSet.of(rows, CONFIG).packs) == ["MapInArrow"]
+    assert python_steps(model.score(rows)) == ["ArrowEvalPython"]
