@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formline.operators.quality import repeated_keys
 from formline.operators.ranking import shared_position_within
 from formline.operators.relational import all_present, last_per_key, union_labelled
-from formline.operators.skew import grouped_in_bounded_tasks, splittable_join
+from formline.operators.skew import broadcast_if_small, grouped_in_bounded_tasks, splittable_join
 from formline.operators.temporal import (
     N_EARLIER,
     LastN,
@@ -132,7 +132,9 @@ def with_refreshed_form(
 def feature_table(results: DataFrame, race_info: DataFrame, history: DataFrame) -> DataFrame:
     """The training table: each runner with its race's conditions and its form before it."""
     picked = grouped_in_bounded_tasks(results, RUNNER_KEY, runners)
-    return with_form(with_race_info(picked.drop("line_id"), race_info), history)
+    # A task holds only races. Their runners, many times as many, pass through it unsorted.
+    races = broadcast_if_small(race_info, otherwise="shuffle_hash")
+    return with_form(with_race_info(picked.drop("line_id"), races), history)
 
 
 def surface_form(population: DataFrame, history: DataFrame, n: int) -> DataFrame:
