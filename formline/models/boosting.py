@@ -1,10 +1,13 @@
-"""Gradient-boosted trees over binned inputs, as one Spark aggregation per tree level.
+"""Gradient-boosted trees over binned inputs, as at most one Spark aggregation per tree level.
 
 The trees are those of MLlib's ``GBTClassifier``: the first is fitted to labels of -1 and 1, each
 later one to the gradient of the log loss, and a split takes away the most variance. MLlib visits
 every row as an object at every level. Here tasks sum whole columns of bins, and only for the
 smaller side of each split, since the other side is what is left of their parent.
 
+Successive trees tend to start with the same splits. So a tree's first pass, which has to visit all
+rows anyway, sums them apart at the cuts of earlier trees, and a split that recurs needs no pass.
+
 Residuals are summed as whole numbers, so no order or layout of the rows changes a tree.
 """
 
@@ -32,6 +35,8 @@ _PACK_ROWS, _PACKS_PER_BLOCK = 10_000, 13
 _BINARY_PLACES = 34
 # The most nodes measured in one pass, which bounds what a task sends however deep the tree.
 _NODES_PER_PASS = 64
+# The most cuts of earlier trees in a tree's first pass. Each adds a histogram to what a task sends.
+_REUSED_CUTS = 12
 # Blocks are cached anew with their margins after the first number of trees, and their lineage is
 # cut after the second.
 _TREES_PER_CACHE, _TREES_PER_CHECKPOINT = 4, 52
@@ -62,6 +67,8 @@ Tree = list[Node]
 Edges = Mapping[str, Sequence[float]]
 # The bins with a line per input, the labels as -1 and 1, and the margins so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# One pass over the rows, which gives the histograms of some leaves of a tree.
+Measure = Callable[[Tree, list[int]], np.ndarray]
 
 
 def _leaves(tree: Tree, bins: np.ndarray, start: int = 0) -> np.ndarray:
@@ -213,6 +220,7 @@ def _histograms(
     Inputs with few bins are summed together, in one step for their combination of bins.
     """
     bundles, width = _bundles(widths), max(widths)
+    skips_rows = len(nodes) < sum(node.feature is None for node in tree)
 
     def of_task(some: Iterable[Block]) -> Iterator[np.ndarray]:
         starts = np.full(len(tree), -1, np.min_scalar_type(-len(nodes) * width))
@@ -220,7 +228,7 @@ def _histograms(
         totals = 0
         for bins, signs, margins in some:
             start = starts.take(_leaves(tree, bins))
-            if len(tree) > 1:
+            if skips_rows:
                 rows = np.flatnonzero(start >= 0)
                 bins, start = bins.take(rows, 1), start[rows]
                 signs, margins = signs[rows], margins[rows]
@@ -254,30 +262,81 @@ def _best_split(histogram: np.ndarray, min_leaf_rows: int) -> tuple[float, int,
     return float(gains.max()), int(feature), int(last_left)
 
 
+def _recent_cuts(trees: Sequence[Tree]) -> tuple[int | None, list[int]]:
+    """The input that the last tree splits first, and its latest cuts from the roots down."""
+    leading = trees[-1][0].feature if trees else None
+    if leading is None:
+        return None, []
+    cuts = set()
+    for tree in reversed(trees):
+        reached = [tree[0]]
+        while reached and len(cuts) < _REUSED_CUTS:
+            node = reached.pop(0)
+            sides = tree[node.left : node.left + 2]
+            if node.feature == leading and any(side.feature is not None for side in sides):
+                cuts.add(node.last_left)
+                reached += sides
+    return leading, sorted(cuts)
+
+
+def _first_pass(
+    measure: Measure, feature: int | None, cuts: Sequence[int]
+) -> tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]:
+    """The histogram of all rows, and by ``feature`` and cut that of the rows up to each cut."""
+    ladder = []
+    for cut in cuts:
+        ladder += [Node(0.0, feature, cut, len(ladder) + 1), Node(0.0)]
+    ladder.append(Node(0.0))
+    steps = [number for number, node in enumerate(ladder) if node.feature is None]
+    *up_to, whole = measure(ladder, steps).cumsum(0)
+    return whole, {(feature, cut): histogram for cut, histogram in zip(cuts, up_to)}
+
+
 def _grown(
-    measure: Callable[[Tree, list[int]], np.ndarray], boosting: Boosting, weight: float, unit: int
+    measure: Measure, boosting: Boosting, weight: float, unit: int, earlier: Sequence[Tree]
 ) -> Tree:
+    """The next tree. The ``earlier`` ones only tell what to measure ahead, never where to split.
+
+    A waiting node whose rows are a range of the leading input's bins carries the histogram of the
+    rows ``below`` that range. Other nodes carry ``None``.
+    """
+
     def leaf(totals: np.ndarray) -> Node:
         return Node(weight * float(totals[1] / totals[0]) / unit)
 
-    (whole,) = measure([Node(0.0)], [0])
-    tree = [leaf(whole[:, 0].sum(-1))]
-    waiting = [(0, 0, whole)] if boosting.depth else []
-    while waiting:
-        taken, waiting, halved = waiting[-_NODES_PER_PASS:], waiting[:-_NODES_PER_PASS], {}
-        for number, level, histogram in taken:
-            gain, feature, last_left = _best_split(histogram, boosting.min_leaf_rows)
-            if gain <= 0:
-                continue
-            sides = [part.sum(-1) for part in np.split(histogram[:, feature], [last_left + 1], -1)]
-            left, is_right_smaller = len(tree), int(sides[1][0] < sides[0][0])
-            tree[number] = Node(tree[number].value, feature, last_left, left, gain / unit**2)
-            tree += map(leaf, sides)
-            if level + 1 < boosting.depth:
-                halved[left + is_right_smaller] = left + 1 - is_right_smaller, level + 1, histogram
-        for smaller, histogram in zip(halved, measure(tree, list(halved)) if halved else ()):
-            larger, level, of_parent = halved[smaller]
-            waiting += [(smaller, level, histogram), (larger, level, of_parent - histogram)]
+    def children(parent: tuple, side: int, of_side: np.ndarray) -> list[tuple]:
+        number, level, histogram, below = parent
+        split = tree[number]
+        of_left = of_side if side == split.left else histogram - of_side
+        is_range = below is not None and split.feature == leading
+        return [
+            (split.left, level + 1, of_left, below if is_range else None),
+            (split.left + 1, level + 1, histogram - of_left, below + of_left if is_range else None),
+        ]
+
+    leading, cuts = _recent_cuts(earlier)
+    whole, up_to = _first_pass(measure, leading, cuts)
+    tree, halved = [leaf(whole[:, 0].sum(-1))], {}
+    waiting = [(0, 0, whole, np.zeros_like(whole))] if boosting.depth else []
+    while waiting or halved:
+        if not waiting or len(halved) == _NODES_PER_PASS:
+            for smaller, histogram in zip(halved, measure(tree, list(halved))):
+                waiting += children(halved[smaller], smaller, histogram)
+            halved = {}
+        number, level, histogram, below = parent = waiting.pop()
+        gain, feature, last_left = _best_split(histogram, boosting.min_leaf_rows)
+        if gain <= 0:
+            continue
+        sides = [part.sum(-1) for part in np.split(histogram[:, feature], [last_left + 1], -1)]
+        left, is_right_smaller = len(tree), int(sides[1][0] < sides[0][0])
+        tree[number] = Node(tree[number].value, feature, last_left, left, gain / unit**2)
+        tree += map(leaf, sides)
+        if level + 1 >= boosting.depth:
+            continue
+        if below is not None and (feature, last_left) in up_to:
+            waiting += children(parent, left, up_to[feature, last_left] - below)
+        else:
+            halved[left + is_right_smaller] = parent
     return tree
 
 
@@ -304,7 +363,8 @@ def fit(packs: DataFrame, n_rows: int, widths: Sequence[int], boosting: Boosting
                 if len(trees) % _TREES_PER_CHECKPOINT == 0:
                     cached[-1].checkpoint()
             measure = partial(_histograms, cached[-1], newer if trees else None, widths, unit)
-            trees.append(_grown(measure, boosting, boosting.step_size if trees else 1.0, unit))
+            weight = boosting.step_size if trees else 1.0
+            trees.append(_grown(measure, boosting, weight, unit, trees))
             newer = [*newer, trees[-1]]
             if len(cached) > 1:
                 cached.pop(0).unpersist()

@@ -27,7 +27,7 @@ from formline.operators.skew import (
     split_off_hot_keys,
     splittable_join,
 )
-from formline.sources.storage import materialize
+from formline.sources.storage import materialize, materialize_together
 
 N_EARLIER = "n_earlier"
 
@@ -155,7 +155,7 @@ def look_back(
     if any(measure.n < 1 for measure in measures.values()):
         raise ValueError("A measure has to cover at least one event")
     plan = _LookBack(keys, time, tie_break, measures)
-    rows, events = materialize(rows), materialize(events)
+    rows, events = materialize_together(rows, events)
     questions = rows.select(
         *plan.instant, F.lit(False).alias("_is_event"), F.struct(*rows.columns).alias("_row")
     )

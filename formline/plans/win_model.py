@@ -206,7 +206,8 @@ def win_model_calibration(
 ) -> DataFrame:
     """Compare predicted and actual win rates over equal bands of held-out scores."""
     model, rows = _model_and_rows(Inputs(spark, data_dir), test_start, model_dir, config_path)
-    held_out = materialize(model.score(split_of(rows, "test")).select(HELD_OUT.names))
+    scored = model.score(split_of(rows, "test"))
+    held_out = materialize(scored.select(*RUNNER_KEY, "target", "pred"))
     return calibration_bands(held_out, "target", "pred", RUNNER_KEY, bands).withColumnsRenamed(
         {"mean_score": "mean_pred", "n_positive": "n_winners", "positive_rate": "win_rate"}
     )

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.operators.relational import union_all
+from formline.session import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -190,6 +192,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return snapshot(df, scratch_folder(df.sparkSession))
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Like :func:`materialize`, with each table's tasks filling the cores that the others leave."""
+    spark = tables[0].sparkSession
+    # Made by this thread, the folders end with its scratch scope.
+    writes = [partial(snapshot, df, scratch_folder(spark)) for df in tables]
+    return concurrently(spark, *writes)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a checkpoint, which keeps partitions and their order."""
     context = df.sparkSession.sparkContext

@@ -176,3 +176,28 @@ def test_packing_and_scoring_take_one_python_worker_per_task(rows, model, monkey
     monkeypatch.setattr(storage, "checkpointed", lambda packs: packs)
     assert python_steps(TrainingSet.of(rows, CONFIG).packs) == ["MapInArrow"]
     assert python_steps(model.score(rows)) == ["ArrowEvalPython"]
+
+
+def nested(tree, at=0):
+    """A tree's values and splits, whatever the numbers of its nodes."""
+    node = tree[at]
+    sides = [] if node.feature is None else [node.left, node.left + 1]
+    return node._replace(left=0), [nested(tree, side) for side in sides]
+
+
+@pytest.mark.parametrize("depth", [2, 4])
+def test_splits_that_recur_take_no_pass_and_change_no_tree(spark, depth, monkeypatch):
+    odds, noise, draw = (F.pmod(F.xxhash64("id", F.lit(n)), 16) for n in range(3))
+    rows = spark.range(0, 8_000, 1, 1).select(
+        odds.alias("odds"), noise.alias("noise"), (draw > odds).cast("int").alias("target")
+    )
+    config = ModelConfig(("noise", "odds"), Boosting(trees=8, depth=depth))
+    binned, passes, measure = TrainingSet.of(rows, config), [], boosting._histograms
+    monkeypatch.setattr(boosting, "_histograms", lambda *given: passes.append(1) or measure(*given))
+    trees = WinModel.fit(binned, config).trees
+    assert len(passes) < 8 * depth
+
+    passes.clear()
+    monkeypatch.setattr(boosting, "_REUSED_CUTS", 0)
+    assert list(map(nested, WinModel.fit(binned, config).trees)) == list(map(nested, trees))
+    assert len(passes) == 8 * depth

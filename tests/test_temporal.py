@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -17,6 +18,7 @@ from formline.operators.temporal import (
 )
 from formline.racing import form
 from formline.racing.cleaning import typed_history
+from formline.sources import storage
 from tests.builders import HORSE, raw_table
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings
 
@@ -200,3 +202,19 @@ def test_events_are_stored_without_the_columns_of_the_rows(spark):
     layouts = {table.count(): table.columns for table in stored}
     assert layouts == {9: events.columns, 1: rows.columns}
     assert_same_rows(answers, [(1, 5, "kept", 5, 4)])
+
+
+def test_both_tables_are_stored_at_once_and_end_with_the_callers_scope(spark, monkeypatch):
+    both_running, folders, write = threading.Barrier(2, timeout=10), [], storage.write_snapshot
+
+    def watched(table, folder):
+        both_running.wait()
+        folders.append(folder)
+        write(table, folder)
+
+    monkeypatch.setattr(storage, "write_snapshot", watched)
+    events = spark.range(0, 3, 1, 1).select(F.lit(1).alias("key"), F.col("id").alias("time"))
+    with storage.scratch_scope(spark):
+        answers = look_back(events, events, ["key"], "time", {})
+        assert_same_rows(answers, [(1, n, n) for n in range(3)])
+    assert [storage.exists(spark, folder) for folder in folders] == [False, False]
